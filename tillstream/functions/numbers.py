@@ -7,6 +7,11 @@ from pyspark.sql.types import DecimalType
 _PRICE_PATTERN = r"\A(?: *[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *|NaN|Inf|-Inf)\z"
 
 
+def widened(number: Column) -> Column:
+    """A whole number in a type whose sums and products may pass 64 bits."""
+    return number.cast("decimal(20,0)")
+
+
 def rounded_ratio(numerator: Column, denominator: Column, result: DecimalType) -> Column:
     """One whole number over a positive other, halves away from zero; null if that one is zero.
 
@@ -18,7 +23,7 @@ def rounded_ratio(numerator: Column, denominator: Column, result: DecimalType) -
     bottom = F.nullif(denominator.cast("decimal(32,0)"), F.lit(0))
     half = F.when(top < 0, -bottom).otherwise(bottom)
     units = F.call_function("div", top * (2 * unit) + half, bottom * 2)
-    return (units.cast("decimal(20,0)") / unit).cast(result)
+    return (widened(units) / unit).cast(result)
 
 
 def is_price_text(text: Column) -> Column:

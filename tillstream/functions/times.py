@@ -83,10 +83,22 @@ def is_weekend(time: Column | str) -> Column:
     return F.weekday(utc_date(time)) >= 5
 
 
+def monday_of(date: Column | str) -> Column:
+    """The Monday of the week that holds a date."""
+    return F.date_sub(date, F.weekday(date))
+
+
 def week_start(time: Column | str) -> Column:
     """The Monday of the UTC week that holds a timestamp."""
-    date = utc_date(time)
-    return F.date_sub(date, F.weekday(date))
+    return monday_of(utc_date(time))
+
+
+def hours_between(start: datetime, end: datetime) -> Column:
+    """An array of the starts of all hours from ``start`` up to, but excluding, ``end``."""
+    starts = F.sequence(
+        F.lit(to_epoch_micros(start)), F.lit(to_epoch_micros(end) - 1), F.lit(micros(HOUR))
+    )
+    return F.transform(starts, F.timestamp_micros)
 
 
 def parse_event_time(text: Column) -> Column:

@@ -1 +1 @@
-"""Models learned from stored events."""
+"""Models learned from events and logs: propensity, tastes, segments, traffic and job speed."""

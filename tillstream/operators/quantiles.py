@@ -1,44 +1,66 @@
-"""Exact percentiles of large groups, found by narrowing down instead of sorting."""
+"""Exact percentiles of large groups, found by narrowing down instead of sorting.
+
+A first pass counts each group's whole-number values in buckets, which shows the bucket that holds
+each wanted position. A second pass counts the single values of those buckets only. No task ever
+sees more than one group's buckets or one bucket's distinct values.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.workspace import materialize
 
+# A bucket spans about a million values: a second, when the values are microseconds.
+_BUCKET_BITS = 20
+
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], bucket_bits: int
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], **counts: Column
 ) -> DataFrame:
-    """Per key and ``percent``, the whole-number value at position ``ceiling(percent% of rows)``.
+    """Per key, its number of ``rows`` and each ``p<percent>``: the value at that share of them.
 
-    A first pass counts the rows in buckets of ``2 ** bucket_bits`` values and finds the bucket that
-    holds each position. A second pass counts the single values of those buckets only. No task ever
-    sees more than one group's buckets or one bucket's values.
+    Positions are counted from 1 and taken upwards, so ``p100`` is the greatest value. ``counts``
+    are conditions whose rows are counted in the same pass. Keys and values must not be null.
     """
-    values = rows.select(*keys, value, F.shiftright(value, bucket_bits).alias("bucket"))
-
-    group = Window.partitionBy(*keys)
-    position = F.call_function("div", F.col("percent") * F.col("group_rows") + 99, F.lit(100))
-    wanted = (
-        values.groupBy(*keys, "bucket")
-        .count()
-        .withColumn("group_rows", F.sum("count").over(group))
-        .withColumn("rows_below", F.sum("count").over(group.orderBy("bucket")) - F.col("count"))
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("position", position - F.col("rows_below"))
-        .where(F.col("position").between(1, F.col("count")))
-        .select(*keys, "bucket", "percent", "position")
+    bucketed = rows.withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
+    totals = ["rows", *counts]
+    histogram = bucketed.groupBy(*keys, "bucket").agg(
+        F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in counts.items())
     )
+    wanted = materialize(_locate(histogram, keys, percents, totals), "percentile-buckets")
 
     reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value))
+    found = (F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents)
     return (
-        values.join(materialize(wanted, "percentile-buckets"), [*keys, "bucket"])
-        .groupBy(*keys, "percent", "position", value)
+        bucketed.select(*keys, "bucket", value)
+        .join(wanted, [*keys, "bucket"])
+        .groupBy(*keys, *totals, "percent", "position", value)
         .count()
         .withColumn("reached", reached)
         .where(F.col("reached") >= F.col("position"))
-        .groupBy(*keys, "percent")
-        .agg(F.min(value).alias(value))
+        .groupBy(*keys, *totals)
+        .agg(*found)
+    )
+
+
+def _locate(
+    histogram: DataFrame, keys: Sequence[str], percents: Sequence[int], totals: Sequence[str]
+) -> DataFrame:
+    """Per key and percent: the bucket, the ``position`` within it, and the key's totals."""
+    group = Window.partitionBy(*keys)
+    position = F.call_function("div", F.col("percent") * F.col("rows") + 99, F.lit(100))
+    return (
+        histogram.select(
+            *keys,
+            "bucket",
+            F.col("rows").alias("rows_within"),
+            (F.sum("rows").over(group.orderBy("bucket")) - F.col("rows")).alias("rows_below"),
+            *(F.sum(name).over(group).alias(name) for name in totals),
+        )
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("position", position - F.col("rows_below"))
+        .where(F.col("position").between(1, F.col("rows_within")))
+        .select(*keys, "bucket", "percent", "position", *totals)
     )

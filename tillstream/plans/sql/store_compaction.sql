@@ -1,0 +1,7 @@
+SELECT event_date,
+    count(*) AS events,
+    coalesce(sum(price), 0)::DECIMAL(20, 2) AS price_sum,
+    max(ingested_at) AS last_ingested_at,
+    ceil(count(*) / 2000000)::BIGINT AS files
+FROM {{measured}}
+GROUP BY event_date

@@ -1 +1 @@
-"""Batch reports on ingestion health, data quality, sales and shoppers."""
+"""Read-only reports: each takes DataFrames and returns one."""

@@ -64,8 +64,9 @@ class EventStore:
         self.spark = spark
         self.retry = retry
         self.ids_follow_time = ids_follow_time
-        self._appends = AppendTable(Folder(spark, path) / "appends", STORED_SCHEMA)
-        self._generations = Folder(spark, path) / "generations"
+        self.folder = Folder(spark, path)
+        self._appends = AppendTable(self.folder / "appends", STORED_SCHEMA)
+        self._generations = self.folder / "generations"
 
     def create(self, history: str | None = None) -> EventStore:
         """Set the store up if it is absent.
@@ -78,6 +79,16 @@ class EventStore:
                 self._publish(staged, _Manifest(history=history and Folder(self.spark, history).uri))
         return self
 
+    def restore(self, stored: DataFrame) -> None:
+        """Fill a new store with events exported from another, as a commit per day of ingestion."""
+        day = F.coalesce(utc_date("ingested_at").cast("string"), F.lit("unstamped"))
+        commits = stored.select(*STORED_FIELDS, F.concat(F.lit("restored-"), day).alias("commit"))
+        with self.folder.staging() as staged:
+            writer = commits.hint("rebalance", "commit").write.partitionBy("commit")
+            writer.parquet((staged / "appends").path)
+            staged.move("appends", self.folder, "appends")
+        self.create()
+
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All stored events, or those that happened on the given UTC dates."""
         manifest = self._manifest()

@@ -116,19 +116,29 @@ def is_filled(line: Column) -> Column:
     return F.ltrim(line) != ""
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """The record lines of files that carry their text: ``file_name, modified_at, line_no, line``."""
+def is_record() -> Column:
+    """Whether a numbered line is a record, and not blank or the header."""
+    return (F.col("line_no") > F.col("header_no")) & is_filled(F.col("line"))
+
+
+def number_lines(files: DataFrame) -> DataFrame:
+    """Replace the text of visible files with ``header_no, line_no, line``: at least one row each."""
     header_no = F.array_position(F.transform("lines", is_filled), True)
     return (
         files.where(is_visible())
-        .select("file_name", "modified_at", text_lines().alias("lines"))
+        .withColumn("lines", text_lines())
         .withColumn("header_no", header_no)
         .select("*", F.posexplode_outer("lines").alias("index", "line"))
         .withColumn("line_no", F.col("index").cast("long") + 1)
-        .transform(_record_lines)
+        .drop("file_text", "lines", "index")
     )
 
 
+def split_lines(files: DataFrame) -> DataFrame:
+    """The records of files that carry their text: ``file_name, modified_at, line_no, line``."""
+    return _record_lines(number_lines(files))
+
+
 def read_lines(files: DataFrame, large_paths: list[str] | None = None) -> DataFrame:
     """Like :func:`split_lines` for a folder's files, also reading those that came without text.
 
@@ -171,8 +181,7 @@ def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def _record_lines(lines: DataFrame) -> DataFrame:
-    is_record = (F.col("line_no") > F.col("header_no")) & is_filled(F.col("line"))
-    return lines.where(is_record).select("file_name", "modified_at", "line_no", "line")
+    return lines.where(is_record()).select("file_name", "modified_at", "line_no", "line")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
