@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
@@ -18,7 +18,7 @@ def literal_glob(path: str) -> str:
 
 
 class Folder:
-    """A path with the few file operations that the jobs need around Spark's own reads and writes."""
+    """A path with the few file operations that jobs need around Spark's own reads and writes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -90,20 +90,16 @@ class Folder:
         self._file_system.setTimes(self._entry(name), epoch_millis, -1)
 
     def write_json(self, name: str, content: dict) -> None:
-        """Write a small new JSON file."""
-        stream = self._file_system.create(self._entry(name), False)
-        try:
+        """Write a small new JSON file, which appears only when it is complete."""
+        hidden = f"_writing-{uuid4().hex}"
+        with closing(self._file_system.create(self._entry(hidden))) as stream:
             stream.write(bytearray(json.dumps(content).encode()))
-        finally:
-            stream.close()
+        self.move(hidden, self, name)
 
     def read_json(self, name: str) -> dict:
         """Read a small JSON file."""
-        stream = self._file_system.open(self._entry(name))
-        try:
+        with closing(self._file_system.open(self._entry(name))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:

@@ -13,8 +13,7 @@ MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
-# How events write their time. The calendar has no year zero.
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# How events write their time: yyyy-MM-dd HH:mm:ss. The calendar has no year zero.
 EVENT_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
@@ -103,16 +102,19 @@ def hours_between(start: datetime, end: datetime) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as UTC. Any other spelling or an impossible time gives null."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(EVENT_TIME_FORMAT + "X"))
-    return F.when(text.rlike(rf"\A{EVENT_TIME_PATTERN}\z"), parsed)
+    since_epoch = F.timestamp_diff("SECOND", _local_epoch(), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(rf"\A{EVENT_TIME_PATTERN}\z"), F.timestamp_seconds(since_epoch))
 
 
 def format_utc(time: Column | str) -> Column:
     """A timestamp as UTC text without a zone, with its fraction of a second if it has one."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch).cast("string")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), _local_epoch()).cast("string")
 
 
 def format_event_time(time: Column | str) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss`` in UTC, fractions dropped."""
     return format_utc(F.timestamp_seconds(F.unix_seconds(time)))
+
+
+def _local_epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

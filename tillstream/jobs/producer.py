@@ -5,21 +5,24 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
 from tillstream.functions.measures import total
 from tillstream.operators.events import events_from_actions
-from tillstream.reports.landing import file_event_tally
+from tillstream.reports.landing import tally_by_file
 from tillstream.sinks.landing import ROWS_PER_FILE, write_landing_files
 from tillstream.sinks.parquet_tables import AppendTable
-from tillstream.sources.landing import scan_files
+from tillstream.sources.landing import read_well_formed
 
 log = logging.getLogger(__name__)
 
+_REPORT_SCHEMA = "file_name string, events long, purchases long, views long"
+
 
 @dataclass(frozen=True)
 class ProducerRun:
-    """The totals of one run, and in ``per_file`` the same counts for each file it landed."""
+    """The totals of one run, and in ``per_file`` the same counts for each file it filled."""
 
     files: int
     events: int
@@ -35,18 +38,17 @@ def produce(
     report_folder: str,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> ProducerRun:
-    """Land one event per action, and add what each new file holds to a table in ``report_folder``."""
+    """Land one event per action, and add each new file's counts to a table in ``report_folder``."""
     spark = actions.sparkSession
-    numbers = write_landing_files(events_from_actions(actions, catalog), landing_folder, rows_per_file)
+    events = events_from_actions(actions, catalog)
+    numbers = write_landing_files(events, landing_folder, rows_per_file)
 
-    files = scan_files(spark, landing_folder, whole_file_bytes=None, numbers=numbers)
-    report = AppendTable(
-        Folder(spark, report_folder), "file_name string, events long, purchases long, views long"
-    )
+    landed = read_well_formed(spark, landing_folder, numbers)
+    report = AppendTable(Folder(spark, report_folder), _REPORT_SCHEMA)
     commit = f"run-{uuid4().hex}"
-    file_count = report.append(file_event_tally(files), commit)
-    per_file = report.read([commit] if file_count else [])
+    files = report.append(tally_by_file(landed, is_event=F.lit(True)), commit)
+    per_file = report.read([commit] if files else [])
 
     totals = per_file.agg(total("events"), total("purchases"), total("views")).first()
-    log.info("Landed %d files with %d events: %d purchases, %d views", file_count, *totals)
-    return ProducerRun(file_count, *totals, per_file)
+    log.info("Landed %d files with %d events: %d purchases, %d views", files, *totals)
+    return ProducerRun(files, *totals, per_file)

@@ -8,14 +8,14 @@ Products are ranked once per shelf. A user's best products can only come from th
 shelves they favour, so users are never scored against the whole range.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import is_purchase
 from tillstream.workspace import materialize
 
-# What a user who only looked adds to a product's demand, next to a buyer's 1.
-_LOOK_WEIGHT = 0.1
+# What a buyer adds to a product's demand, next to the 1 of a user who only looked.
+_BUYER_WEIGHT = 10
 
 # Everyone's taste for the whole shop, next to the 1 that each product met adds to its category.
 _SHOP_TASTE = 1.0
@@ -23,14 +23,9 @@ _SHOP_TASTE = 1.0
 
 def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     """Per user, the likeliest products that they have not bought: ``place, product_id, score``."""
-    contacts = materialize(
-        events.groupBy("user_id", "product_id").agg(
-            F.bool_or(is_purchase()).alias("bought"),
-            F.max_by(F.xxhash64("product_category"), "event_timestamp").alias("category"),
-        ),
-        "product-contacts",
-    )
-    shelves = materialize(_stock_shelves(contacts), "shelves")
+    contacts = events.groupBy("user_id", "product_id").agg(F.bool_or(is_purchase()).alias("bought"))
+    contacts = materialize(contacts, "product-contacts")
+    shelves = materialize(_stock_shelves(events, contacts), "shelves")
 
     # Going as much deeper as the user has bought from a shelf leaves enough that they have not.
     depth = F.sequence(F.lit(1), F.col("bought_there").cast("int") + places)
@@ -54,33 +49,33 @@ def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
-def _stock_shelves(contacts: DataFrame) -> DataFrame:
-    """Each product on the shop's shelf and on that of the category most users met it in."""
-    demand = F.when(F.col("bought"), 1.0).otherwise(_LOOK_WEIGHT)
-    products = (
-        contacts.groupBy("product_id", "category")
-        .agg(F.sum(demand.cast("decimal(2,1)")).alias("demand"))
+def _stock_shelves(events: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each product ranked on the shop's shelf and on that of the category most events give it."""
+    categories = (
+        events.groupBy("product_id", F.col("product_category").alias("category"))
+        .count()
         .groupBy("product_id")
-        .agg(
-            F.max(F.struct("demand", "category"))["category"].alias("category"),
-            F.sum("demand").cast("double").alias("demand"),
-        )
+        .agg(F.max(F.struct("count", "category"))["category"].alias("category"))
     )
+    weight = F.when(F.col("bought"), _BUYER_WEIGHT).otherwise(1)
+    demand = contacts.groupBy("product_id").agg(F.sum(weight).alias("demand"))
+
+    # A shelf is a struct, so that the shop's, which has no category, can be joined on as well.
+    shelves = F.array(F.struct("category"), F.struct(F.lit(None).cast("string").alias("category")))
     on_shelf = Window.partitionBy("shelf")
-    return products.withColumn("shelf", F.explode(_shelves_of_category())).select(
-        "product_id",
-        "shelf",
-        F.row_number().over(on_shelf.orderBy(F.desc("demand"), "product_id")).alias("rank"),
-        (F.col("demand") / F.sum("demand").over(on_shelf)).alias("shelf_share"),
-        (F.col("demand") / products.agg(F.sum("demand")).scalar()).alias("shop_share"),
+    return (
+        demand.join(categories, "product_id")
+        .withColumn("shelf", F.explode(shelves))
+        .select(
+            "product_id",
+            "shelf",
+            F.row_number().over(on_shelf.orderBy(F.desc("demand"), "product_id")).alias("rank"),
+            (F.col("demand") / F.sum("demand").over(on_shelf)).alias("shelf_share"),
+            (F.col("demand") / demand.agg(F.sum("demand")).scalar()).alias("shop_share"),
+        )
     )
 
 
-def _shelves_of_category() -> Column:
-    whole_shop = F.struct(F.lit(None).cast("long").alias("category"))
-    return F.array(F.struct("category"), whole_shop)
-
-
 def _tastes(contacts: DataFrame, shelves: DataFrame) -> DataFrame:
     """Per user and shelf: their ``taste`` for it beyond everyone's, and what they bought there."""
     all_tastes = F.sum("taste").over(Window.partitionBy("user_id")) + _SHOP_TASTE

@@ -36,7 +36,8 @@ def unseen_events(
     known = stored_ids(stored)
     if row_count is not None and row_count <= MAX_BROADCAST_IDS:
         offered = F.broadcast(events.select("event_id"))
-        known = F.broadcast(known.join(offered, "event_id", "left_semi").distinct())
+        # The store holds each id once, so there are no more matches than offered ids.
+        known = F.broadcast(known.join(offered, "event_id", "left_semi"))
     return first_per_key(events, ["event_id"], order).join(known, "event_id", "left_anti")
 
 

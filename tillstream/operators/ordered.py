@@ -1,14 +1,15 @@
 """Look back and ahead along each key's rows, even when one key holds most of them.
 
-A window partitioned by key gives all of a key's rows to one task. :func:`scan` instead cuts the
-rows, sorted by key and order, into blocks of about equal size and runs the window inside each
-block. Only a key that lies on a cut needs anything from another block, and what it needs is one
-summary row per block. The rows are therefore shuffled once, whatever their distribution.
+A window partitioned by key gives all of a key's rows to one task. :func:`scan` first finds the
+keys that are too large for that and cuts their rows, in order, into blocks of about equal size.
+The window then runs inside each block, and all that a block needs from the others is one summary
+row each. The rows are shuffled once, whatever their distribution.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -81,86 +82,103 @@ def scan(
     balance_by: DataFrame | None = None,
     **columns: Running,
 ) -> DataFrame:
-    """Add running ``columns`` to rows, per key and in ``order``. Without keys, all rows are one run.
+    """Add running ``columns`` to rows, per key and in ``order``. With no keys, all rows are one run.
 
-    The cuts come from a sample of ``rows``, or of ``balance_by`` where that is a cheaper table with
-    the same key and order columns. The sample affects only the balance, never the result.
+    Large keys are found in a sample of ``rows``, or of ``balance_by`` where that is a cheaper table
+    with the same key and order columns. The sample affects only the balance, never the result.
     """
-    cuts = _sample_cuts(rows if balance_by is None else balance_by, [*keys, *order])
-    blocks = _assign_blocks(rows, keys, order, cuts)
-
-    position = F.struct(*order)
-    summaries = (
-        blocks.where("_on_cut")
-        .groupBy("_block", *keys)
-        .agg(*(run.summarize(run.value, position).alias(name) for name, run in columns.items()))
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    position = F.struct(key_hash.alias("key_hash"), *order)
+    cuts = _sample_cuts(rows if balance_by is None else balance_by, position)
+    if not len(cuts):
+        near = _folded(columns, keys, order)
+        return rows.withColumns(
+            {name: run.combine(near[name], F.lit(None)) for name, run in columns.items()}
+        )
+
+    is_large = key_hash.isin(cuts.field("key_hash").unique().to_pylist())
+    cut_array = rows.sparkSession.createDataFrame(
+        pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
     )
-    carried = summaries.select(
-        F.struct("_block", *keys).alias("_carried_to"),
-        *(
-            run.fold(F.col(name)).over(_others(keys, ["_block"], run.ahead)).alias(f"_far_{name}")
-            for name, run in columns.items()
-        ),
+    blocks = (
+        rows.withColumns({"_cuts": cut_array.scalar(), "_position": position})
+        .withColumn("_block", F.when(is_large, _block_number(len(cuts))))
+        .drop("_cuts", "_position")
     )
-    near = {
-        f"_near_{name}": run.fold(run.value).over(_others(["_block", *keys], order, run.ahead))
-        for name, run in columns.items()
-    }
+    block = ["_block", *keys]
+    near = _folded(columns, block, order)
+    # Every large key has a cut and every cut adds a block: at most 2 * MAX_BLOCKS rows.
+    carried = F.broadcast(_carried(blocks.where(is_large), columns, keys, order))
     results = (
         run.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
         for name, run in columns.items()
     )
-    # A block has two cuts, so at most 2 * MAX_BLOCKS rows are carried.
     return (
-        blocks.withColumns(near)
-        .join(F.broadcast(carried), F.struct("_block", *keys) == F.col("_carried_to"), "left")
+        blocks.withColumns({f"_near_{name}": value for name, value in near.items()})
+        .join(carried, F.struct(*block) == F.col("_carried_to"), "left")
         .select(*rows.columns, *results)
     )
 
 
-def _others(partition: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
-    """The rows on one side of the current one. A frame that is open at its end takes quadratic
-    time, so looking ahead is done by looking back in reverse order."""
-    direction = F.desc if ahead else F.asc
-    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+def _sample_cuts(rows: DataFrame, position: Column) -> pa.StructArray:
+    """The sorted positions at which a key that fills a whole block starts another.
 
+    They are fixed here, so that every stage and every retried task cuts in the same places.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(max(tasks * _BLOCKS_PER_TASK, MIN_BLOCKS), MAX_BLOCKS)
+    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(rows.count(), 1))
 
-@dataclass(frozen=True)
-class _Cuts:
-    """A sorted array of the positions at which a new block starts, and its length."""
+    def ends_full_block(sampled: Column, rank: Column) -> Column:
+        block_start = F.get("sample", rank - _SAMPLES_PER_BLOCK)
+        return (rank % _SAMPLES_PER_BLOCK == 0) & (block_start["key_hash"] == sampled["key_hash"])
 
-    positions: Column
-    count: int
+    cuts = (
+        rows.select(position.alias("position"))
+        .sample(fraction, seed=0)
+        .agg(F.sort_array(F.collect_list("position")).alias("sample"))
+        .select(F.slice(F.filter("sample", ends_full_block), 1, MAX_BLOCKS).alias("cuts"))
+    )
+    return cuts.toArrow()["cuts"][0].values
 
 
-def _sample_cuts(rows: DataFrame, columns: Sequence[str]) -> _Cuts:
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(max(tasks * _BLOCKS_PER_TASK, MIN_BLOCKS), MAX_BLOCKS)
-    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(rows.count(), 1))
-    sample = rows.select(F.struct(*columns).alias("position")).sample(fraction, seed=0)
-    evenly_spaced = F.filter(
-        F.sort_array(F.collect_list("position")), lambda _, rank: (rank + 1) % _SAMPLES_PER_BLOCK == 0
-    )
-    # Fixed here, so that every stage and every retried task cuts in the same places.
-    cuts = sample.agg(F.slice(evenly_spaced, 1, MAX_BLOCKS - 1).alias("cuts")).toArrow()
-    return _Cuts(spark.createDataFrame(cuts).scalar(), len(cuts["cuts"][0]))
+def _block_number(cut_count: int) -> Column:
+    """How many of ``_cuts`` lie at or before ``_position``, by binary search."""
 
+    def advance(block: Column, step: Column) -> Column:
+        is_past = F.get("_cuts", block + step - 1) <= F.col("_position")
+        return F.when(is_past, block + step).otherwise(block)
 
-def _assign_blocks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts
+    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
+def _folded(
+    columns: Mapping[str, Running], partition: Sequence[str], order: Sequence[str]
+) -> dict[str, Column]:
+    return {
+        name: run.fold(run.value).over(_one_side(partition, order, run.ahead))
+        for name, run in columns.items()
+    }
+
+
+def _carried(
+    blocks: DataFrame, columns: Mapping[str, Running], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``_block``, found by binary search, and ``_on_cut``: whether the key may go on outside it."""
-    position, block = F.struct(*keys, *order), F.col("_block")
-    blocks = rows.withColumns({"_cuts": cuts.positions, "_block": F.lit(0)})
-    for power in reversed(range(cuts.count.bit_length())):
-        further = block + 2**power
-        is_past = F.get("_cuts", further - 1) <= position
-        blocks = blocks.withColumn("_block", F.when(is_past, further).otherwise(block))
-
-    def has_key_of(cut: Column) -> Column:
-        return F.struct(*(cut[key].alias(key) for key in keys)) == F.struct(*keys)
-
-    on_cut = has_key_of(F.get("_cuts", block - 1)) | has_key_of(F.get("_cuts", block))
-    return blocks.withColumn("_on_cut", on_cut if keys else F.lit(True)).drop("_cuts")
+    """Per block, what the other blocks of its key contribute to each column."""
+    summaries = blocks.groupBy("_block", *keys).agg(
+        *(run.summarize(run.value, F.struct(*order)).alias(name) for name, run in columns.items())
+    )
+    summarized = {name: replace(run, value=F.col(name)) for name, run in columns.items()}
+    far = _folded(summarized, keys, ["_block"])
+    return summaries.select(
+        F.struct("_block", *keys).alias("_carried_to"),
+        *(value.alias(f"_far_{name}") for name, value in far.items()),
+    )
+
+
+def _one_side(partition: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
+    # A frame that is open at its end takes quadratic time, so looking ahead reverses the order.
+    direction = F.desc if ahead else F.asc
+    ordered = Window.partitionBy(*partition).orderBy(*map(direction, order))
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

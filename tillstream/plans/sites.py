@@ -1,12 +1,13 @@
 """Fresh landing folders, stores and databases for the named queries to run their jobs in."""
 
-import math
+from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.folders import Folder
+from tillstream.jobs.loader import open_store
 from tillstream.plans.period import RULES
-from tillstream.settings import Landing, Pace, Settings, Store
+from tillstream.settings import Pace, Settings, Store, load_settings
 from tillstream.sinks.database import Database
 from tillstream.sinks.event_store import EventStore
 from tillstream.sources.archive import restore_files
@@ -14,47 +15,55 @@ from tillstream.sources.landing import is_visible
 from tillstream.sources.tables import read_table, table_path
 from tillstream.workspace import new_workspace, runs_in_one_process
 
-DATABASE_URL_SETTING = "spark.tillstream.database.url"
+SETTINGS_FILE_SETTING = "spark.tillstream.settings"
 
-_MAX_FILES_PER_BATCH = 100_000
+_BACKLOG_PACE = Pace(max_files=100_000)
 
 
-def landing_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the data set's landing files."""
-    folder = new_workspace(spark, "landing").path
-    restore_files(read_table(spark, data_dir, "landing_files"), folder)
-    return folder
+def new_site(spark: SparkSession, pace: Pace = _BACKLOG_PACE) -> Settings:
+    """The session's settings, moved to a new landing folder and a new Parquet store."""
+    folder = new_workspace(spark, "site")
+    settings = _session_settings(spark)
+    return replace(
+        settings,
+        landing=replace(settings.landing, folder=(folder / "landing").path),
+        pace=pace,
+        store=Store((folder / "store").path),
+        rules=RULES,
+        database=None,
+    )
 
 
-def history_store(folder: Folder, data_dir: str) -> EventStore:
-    """A new store that starts with the data set's stored events."""
-    return EventStore(folder.spark, folder.path).create(table_path(data_dir, "user_events"))
+def landed_site(spark: SparkSession, data_dir: str, pace: Pace = _BACKLOG_PACE) -> Settings:
+    """A :func:`new_site` in whose landing folder all of the data set's files are waiting."""
+    site = new_site(spark, pace)
+    restore_files(read_table(spark, data_dir, "landing_files"), site.landing.folder)
+    return site
 
 
-def backlog_pace(files: DataFrame, batches: int) -> Pace:
-    """The fastest pace that still cuts a backlog of files into that many full batches."""
-    share = math.floor(files.where(is_visible()).count() / batches)
-    return Pace(max_files=min(max(share, Pace.max_files), _MAX_FILES_PER_BATCH))
+def history_store(spark: SparkSession, site: Settings, data_dir: str) -> EventStore:
+    """The site's store, set up to start with the data set's stored events."""
+    return open_store(spark, site).create(history=table_path(data_dir, "user_events"))
 
 
-def ingest_settings(spark: SparkSession, pace: Pace | None = None) -> Settings:
-    """Settings with a new landing folder and a new store, to work off a backlog with."""
-    site = new_workspace(spark, "ingest")
-    return Settings(
-        landing=Landing((site / "landing").path),
-        pace=pace or Pace(max_files=_MAX_FILES_PER_BATCH),
-        store=Store((site / "store").path),
-        rules=RULES,
-    )
+def paced(files: DataFrame, batches: int) -> Pace:
+    """The fastest pace that still cuts a backlog of files into that many full batches."""
+    share = files.where(is_visible()).count() // batches
+    return Pace(max_files=min(max(share, Pace.max_files), _BACKLOG_PACE.max_files))
 
 
-def new_database(folder: Folder) -> Database:
-    """An unused table: in the database that the session names, or else in an embedded one."""
-    spark = folder.spark
-    if url := spark.conf.get(DATABASE_URL_SETTING, None):
-        return Database(url, table=f"events_{folder.path[-12:]}")
+def new_database(spark: SparkSession) -> Database:
+    """An unused table: in the database of the session's settings, or else in an embedded one."""
+    if database := _session_settings(spark).database:
+        return replace(database, table=f"events_{uuid4().hex[:16]}")
+    folder = new_workspace(spark, "database")
     if not (runs_in_one_process(spark) and folder.mount_path):
         raise RuntimeError(
-            f"Executors cannot reach an embedded database; set {DATABASE_URL_SETTING} to a JDBC URL"
+            "Executors cannot reach an embedded database. Name a database server in a settings "
+            f"file and give that file's path as {SETTINGS_FILE_SETTING}"
         )
-    return Database(f"jdbc:derby:{folder.create().mount_path}/database;create=true")
+    return Database(f"jdbc:derby:{folder.mount_path};create=true", lookup_indexes=False)
+
+
+def _session_settings(spark: SparkSession) -> Settings:
+    return load_settings(spark.conf.get(SETTINGS_FILE_SETTING, None))

@@ -1,45 +1,50 @@
 """What landed: the contents and faults of each file, copies, gaps and the fate of every record.
 
-``files`` has one row per file with ``file_name``, ``modified_at`` and ``file_text``, from an archive
-table or from a folder. Hidden files are left out everywhere.
+``files`` has one row per file with ``file_name``, ``modified_at`` and ``file_text``, from an
+archive table or from a folder. Hidden files are left out everywhere.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.identifiers import is_uuid
-from tillstream.functions.measures import is_purchase, is_view, total
-from tillstream.operators.dedup import mark_stored
+from tillstream.functions.measures import is_purchase, is_view
+from tillstream.operators.dedup import stored_ids, unseen_events
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.ordered import last_before, scan
 from tillstream.operators.validation import DEFAULT_RULES, Rules, drop_corrupt, screen
 from tillstream.sources import landing
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, spread
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def file_event_tally(files: DataFrame) -> DataFrame:
-    """The events, purchases and views in each file, whether or not they are valid."""
-    lines = landing.split_fields(landing.number_lines(files))
+def tally_by_file(rows: DataFrame, is_event: Column) -> DataFrame:
+    """Per ``file_name``, the rows that are events and how many of them are purchases and views."""
     return (
-        lines.withColumn("event_type", F.lower(F.trim("event_type")))
+        rows.withColumn("event_type", F.lower(F.trim("event_type")))
         .groupBy("file_name")
         .agg(
-            F.count_if(_is_event()).alias("events"),
-            F.count_if(_is_event() & is_purchase()).alias("purchases"),
-            F.count_if(_is_event() & is_view()).alias("views"),
+            F.count_if(is_event).alias("events"),
+            F.count_if(is_event & is_purchase()).alias("purchases"),
+            F.count_if(is_event & is_view()).alias("views"),
         )
     )
 
 
+def file_event_tally(files: DataFrame) -> DataFrame:
+    """The events, purchases and views in each file, whether or not they are valid."""
+    return tally_by_file(landing.split_fields(_all_lines(files)), _is_event())
+
+
 def landing_file_check(files: DataFrame) -> DataFrame:
     """Where each file departs from the agreed name, header, line ending, ids and prices."""
     ends_complete = F.col("file_text").endswith("\n")
-    lines = landing.number_lines(files.withColumn("ends_complete", ends_complete))
+    lines = _all_lines(files.withColumn("ends_complete", ends_complete))
     is_agreed_header = (F.col("line_no") == F.col("header_no")) & F.col("line").isin(
         landing.HEADER, _BYTE_ORDER_MARK + landing.HEADER
     )
@@ -110,35 +115,32 @@ def ingest_reconciliation(
 
     The five outcomes add up to ``records``, which proves that none is lost.
     """
-    screened = screen(landing.parse_records(landing.split_lines(files)), rules)
-    verdicts = materialize(
-        screened.select("modified_at", "file_name", "reason", "event_id"), "record-verdicts"
-    )
-    is_valid, is_corrupt = F.col("reason").isNull(), F.col("reason") == "corrupt_record"
-    screening = verdicts.groupBy("file_name").agg(
-        F.count("*").alias("records"),
-        F.count_if(is_corrupt).alias("corrupt"),
-        F.count_if(~is_corrupt).alias("rejected"),
-    )
-    valid = mark_stored(verdicts.where(is_valid), stored)
-    is_stored = F.col("is_stored")
-    # Stored ids are counted per file and the others per id, which goes to its first file.
-    storing = valid.groupBy(is_stored, F.when(is_stored, F.col("file_name")).otherwise(F.col("event_id"))).agg(
-        F.min(F.struct("modified_at", "file_name"))["file_name"].alias("file_name"),
-        F.when(is_stored, F.count("*")).alias("already_stored"),
-        F.when(~is_stored, 1).alias("inserted"),
-    ).select("file_name", "already_stored", "inserted")
-    others = ("corrupt", "rejected", "already_stored", "inserted")
+    screened = screen(landing.parse_records(_all_lines(files).where(landing.is_record())), rules)
+    verdicts = materialize(screened.select(*landing.ARRIVAL_ORDER, "reason", "event_id"), "verdicts")
+    reason = F.col("reason")
+    valid = verdicts.where(reason.isNull())
+    counted = {
+        "listed": files.where(landing.is_visible()),
+        "records": verdicts,
+        "corrupt": verdicts.where(reason == "corrupt_record"),
+        "rejected": verdicts.where(reason != "corrupt_record"),
+        "already_stored": valid.join(stored_ids(stored), "event_id", "left_semi"),
+        "inserted": unseen_events(valid, stored, landing.ARRIVAL_ORDER),
+    }
+    labelled = (rows.select("file_name", F.lit(name).alias("as")) for name, rows in counted.items())
+    explained = sum(F.col(name) for name in ("corrupt", "rejected", "already_stored", "inserted"))
     return (
-        files.where(landing.is_visible())
-        .select("file_name")
-        .unionByName(screening, allowMissingColumns=True)
-        .unionByName(storing, allowMissingColumns=True)
+        reduce(DataFrame.unionByName, labelled)
         .groupBy("file_name")
-        .agg(*(total(name).alias(name) for name in ("records", *others)))
-        .withColumn("repeated", F.col("records") - sum(map(F.col, others)))
+        .agg(*(F.count_if(F.col("as") == name).alias(name) for name in counted))
         .select(
-            "file_name", "records", "corrupt", "rejected", "already_stored", "repeated", "inserted"
+            "file_name",
+            "records",
+            "corrupt",
+            "rejected",
+            "already_stored",
+            (F.col("records") - explained).alias("repeated"),
+            "inserted",
         )
     )
 
@@ -154,8 +156,12 @@ def redelivery_clusters(rows: DataFrame) -> DataFrame:
         .select("file_name", F.lower(F.trim("event_id")).alias("event_id"))
         .where(is_uuid(F.col("event_id")))
     )
-    lowest = holdings.groupBy("event_id").agg(F.min("file_name").alias("target"))
-    links = lookup_join(holdings, lowest, ["event_id"]).withColumnRenamed("file_name", "source")
+    shared = (
+        holdings.groupBy("event_id")
+        .agg(F.min("file_name").alias("target"), F.max("file_name").alias("highest"))
+        .where(F.col("target") != F.col("highest"))
+    )
+    links = lookup_join(holdings, shared, ["event_id"]).withColumnRenamed("file_name", "source")
     linked = connected_components(links).withColumnRenamed("node", "file_name")
 
     clusters = linked.groupBy("component").agg(
@@ -173,5 +179,9 @@ def redelivery_clusters(rows: DataFrame) -> DataFrame:
     )
 
 
+def _all_lines(files: DataFrame) -> DataFrame:
+    return spread(landing.number_lines(files), "file_name", "line_no")
+
+
 def _is_event() -> Column:
     return landing.is_record() & F.col("fault").isNull()

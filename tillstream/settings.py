@@ -28,7 +28,7 @@ class Landing:
 
 @dataclass(frozen=True)
 class Pace:
-    """How the stream is cut into batches. A ``max_files`` of 0 takes all files that are waiting."""
+    """How the stream is cut into batches. A ``max_files`` of 0 takes all waiting files."""
 
     max_files: int = 5
     interval_seconds: float = 10
@@ -64,11 +64,13 @@ _SECTIONS = {
 }
 
 
-def load_settings(path: str | Path) -> Settings:
+def load_settings(path: str | Path | None) -> Settings:
     """Read a settings file, or take the defaults if there is none. Unknown names are errors.
 
     ``${NAME}`` in a database property is taken from the environment, to keep secrets off disk.
     """
+    if path is None:
+        return Settings()
     if not Path(path).is_file():
         log.warning("There is no settings file at %s; the defaults apply", path)
         return Settings()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import utc_date
+from tillstream.operators.summaries import summary_rows
 from tillstream.schema import STORED_FIELDS, STORED_SCHEMA, TABLE_COMMENT
 
 
@@ -22,7 +23,7 @@ def create_event_table(spark: SparkSession, name: str, location: str) -> None:
 
 
 def load_history(events: DataFrame, name: str) -> None:
-    """Copy in the stored events that the table lacks, so a repeated or resumed load doubles none."""
+    """Copy in the events that the table lacks, so a repeated or resumed load doubles none."""
     missing = events.join(events.sparkSession.table(name), "event_id", "left_anti")
     dated = missing.select(*STORED_FIELDS, utc_date("event_timestamp").alias("event_date"))
     # Rebalancing gathers quiet dates into one task and spreads a busy one over many.
@@ -33,13 +34,13 @@ def describe_columns(spark: SparkSession, name: str) -> DataFrame:
     """The event columns as the table reports them, each with its number of non-null values."""
     table = spark.table(name).drop("event_date")
     described = (
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.lit(column.dataType.simpleString()).alias("data_type"),
-            F.count(column.name).alias("filled_rows"),
-            F.lit(column.metadata.get("comment", "")).alias("column_comment"),
-        )
+        {
+            "column_name": F.lit(column.name),
+            "ordinal": F.lit(ordinal),
+            "data_type": F.lit(column.dataType.simpleString()),
+            "filled_rows": F.count(column.name),
+            "column_comment": F.lit(column.metadata.get("comment", "")),
+        }
         for ordinal, column in enumerate(table.schema, start=1)
     )
-    return table.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
+    return summary_rows(table, described)

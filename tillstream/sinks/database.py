@@ -40,16 +40,29 @@ log = logging.getLogger(__name__)
 _TIMES = ("event_timestamp", "ingested_at")
 _TIME_TEXT = "VARCHAR(32)"
 
+# The columns by which events are looked up.
+_INDEXES = {
+    "user": "user_id",
+    "product": "product_id",
+    "type": "event_type",
+    "category": "product_category",
+    "time": "event_timestamp, event_type",
+}
+
 
 @dataclass(frozen=True)
 class Database:
-    """Where the event table lives, and how many connections a job may open to it at once."""
+    """Where the event table lives, and how many connections a job may open to it at once.
+
+    With ``lookup_indexes`` a new table gets an index for each usual way to look events up.
+    """
 
     url: str
     table: str = "user_events"
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_request: int = 5000
+    lookup_indexes: bool = True
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]{0,39}", self.table):
@@ -117,11 +130,11 @@ class EventDatabase:
             f"CAST({name} AS {_TIME_TEXT}) AS {name}" if name in _TIMES else name
             for name in STORED_FIELDS
         )
-        rows = self.spark.read.jdbc(
+        rows = self.spark.read.option("fetchsize", self.database.rows_per_request).jdbc(
             self.database.url,
             f"(SELECT {', '.join(columns)} FROM {self.database.table}) events",
             predicates=[_id_range(low, high) for low, high in pairwise(bounds)],
-            properties={"fetchsize": str(self.database.rows_per_request), **self.database.properties},
+            properties=dict(self.database.properties),
         )
         times = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in _TIMES}
         return rows.toDF(*STORED_FIELDS).withColumns(times)
@@ -154,7 +167,7 @@ class EventDatabase:
         return self.retry.run(attempt)
 
     def create_statements(self) -> list[str]:
-        """The statements that set up the event table with its key, checks and comments."""
+        """The statements that set up the event table with its key, checks, indexes and comments."""
         table = self.database.table
         types = self._staging_types() | dict.fromkeys(_TIMES, "TIMESTAMP")
         types["event_id"] = self._dialect.id_type
@@ -166,6 +179,11 @@ class EventDatabase:
             "CHECK (price >= 0)",
         ]
         statements = [f"CREATE TABLE {table} ({', '.join(parts)})"]
+        if self.database.lookup_indexes:
+            statements.extend(
+                f"CREATE INDEX {table}_by_{name} ON {table} ({columns})"
+                for name, columns in _INDEXES.items()
+            )
         if self._dialect.has_comments:
             statements.append(f"COMMENT ON TABLE {table} IS '{TABLE_COMMENT}'")
             statements.extend(
@@ -178,7 +196,9 @@ class EventDatabase:
         """The statement that moves the unseen rows of a staging table into the event table."""
         table = self.database.table
         casts = {"event_id": self._dialect.id_type, **dict.fromkeys(_TIMES, "TIMESTAMP")}
-        values = (f"CAST({name} AS {casts[name]})" if name in casts else name for name in STORED_FIELDS)
+        values = (
+            f"CAST({name} AS {casts[name]})" if name in casts else name for name in STORED_FIELDS
+        )
         # DISTINCT, because a task that is run again stages its rows again.
         return (
             f"INSERT INTO {table} ({', '.join(STORED_FIELDS)}) "
@@ -200,12 +220,12 @@ class EventDatabase:
 
     def _connect(self):
         """Connect the way Spark's tasks do, so that jars added to the session are found."""
-        jvm = self.spark._jvm
-        settings = {**self.database.properties, "url": self.database.url, "dbtable": self.database.table}
+        jvm, database = self.spark._jvm, self.database
+        settings = {**database.properties, "url": database.url, "dbtable": database.table}
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(
             jvm.PythonUtils.toScalaMap(settings)
         )
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.database.url)
+        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
         return dialect.createConnectionFactory(options).apply(-1)
 
     def _staging_types(self) -> dict[str, str]:

@@ -24,7 +24,8 @@ from tillstream.schema import STORED_FIELDS, STORED_SCHEMA
 from tillstream.sinks.parquet_tables import AppendTable
 from tillstream.sinks.retry import DEFAULT_RETRY, Retry
 
-ROWS_PER_FILE = 2_000_000
+MIN_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 4_000_000
 
 # Compacted files are sorted like this, so that Parquet's statistics can serve lookups by type,
 # category and product. Users and ids get Bloom filters; time is served by the date folders.
@@ -75,8 +76,9 @@ class EventStore:
         until the first compaction, so a store of any size is taken over without a copy.
         """
         if not self._generations.partition_values("generation"):
+            manifest = _Manifest(history=history and Folder(self.spark, history).uri)
             with self._generations.staging() as staged:
-                self._publish(staged, _Manifest(history=history and Folder(self.spark, history).uri))
+                self._publish(staged, manifest)
         return self
 
     def restore(self, stored: DataFrame) -> None:
@@ -92,12 +94,20 @@ class EventStore:
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All stored events, or those that happened on the given UTC dates."""
         manifest = self._manifest()
-        return self._events(manifest, self._open_commits(manifest), dates)
+        recent = self._uncompacted(manifest, self.commits())
+        if dates is not None:
+            days = [F.lit(day.isoformat()).cast("date") for day in dates]
+            recent = recent.where(utc_date("event_timestamp").isin(days))
+        return self._compacted(manifest, dates).unionByName(recent)
+
+    def commits(self) -> list[str]:
+        """The names of the commits that added events."""
+        return self._appends.commits()
 
-    def appended(self, origin_schema: str, commits: Sequence[str] | None = None) -> DataFrame:
+    def appended(self, origin_schema: str) -> DataFrame:
         """Inserted events with their ``commit`` and the columns that said where they came from."""
         schema = StructType([*STORED_SCHEMA, *StructType.fromDDL(origin_schema)])
-        return AppendTable(self._appends.folder, schema).read_with_commit(commits)
+        return AppendTable(self._appends.folder, schema).read_with_commit()
 
     def insert(
         self,
@@ -121,34 +131,36 @@ class EventStore:
 
         return self.retry.run(write)
 
-    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> None:
+    def compact(self, rows_per_file: int | None = None) -> None:
         """Rewrite the commits into few files per event date, without changing a row.
 
         Only dates with new events are rewritten. Nothing is visible until the end and nothing is
         deleted, so a stopped compaction is simply run again; see :meth:`superseded` for clean-up.
+        Unless ``rows_per_file`` is given, files are as large as leaves every core some work.
         """
         current = self._manifest()
-        commits = self._appends.commits()
-        fresh = sorted(set(commits) - set(current.absorbed_commits))
-        sizes = _rows_per_date(self._uncompacted(current, fresh))
+        commits = self.commits()
+        fresh = self._uncompacted(current, commits)
+        sizes = _rows_per_date(fresh)
         if not sizes:
             return
-        for day, rows in _rows_per_date(self._compacted(current, sizes)).items():
+        settled = self._compacted(current, sizes)
+        for day, rows in _rows_per_date(settled).items():
             sizes[day] += rows
 
         generation = current.generation + 1
         rewritten = {day.isoformat(): generation for day in sizes}
         manifest = _Manifest(generation, None, current.generation_of_date | rewritten, commits)
-        events = self._uncompacted(current, fresh).unionByName(self._compacted(current, sizes))
+        rows_per_file = rows_per_file or self._fitting_file_size(sum(sizes.values()))
         files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
         with self._generations.staging() as staged:
-            _write_by_date(events, files, (staged / "generation").path)
+            _write_by_date(fresh.unionByName(settled), files, (staged / "generation").path)
             self._publish(staged, manifest)
 
     def superseded(self) -> list[str]:
         """Folders that compaction has replaced. A retention job may remove them after a while."""
         manifest = self._manifest()
-        absorbed = set(manifest.absorbed_commits).intersection(self._appends.commits())
+        absorbed = set(manifest.absorbed_commits).intersection(self.commits())
         paths = [self._appends.commit_folder(commit).path for commit in sorted(absorbed)]
         for generation in range(manifest.generation):
             for day in self._generation(generation).partition_values("event_date"):
@@ -156,6 +168,10 @@ class EventStore:
                     paths.append((self._generation(generation) / f"event_date={day}").path)
         return paths
 
+    def _fitting_file_size(self, rows: int) -> int:
+        rows_per_core = rows // self.spark.sparkContext.defaultParallelism
+        return min(max(rows_per_core // 2, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+
     def _generation(self, number: int) -> Folder:
         return self._generations / f"generation={number}"
 
@@ -169,20 +185,9 @@ class EventStore:
         (staged / "generation").write_json(_MANIFEST, asdict(manifest))
         staged.move("generation", self._generations, f"generation={manifest.generation}")
 
-    def _open_commits(self, manifest: _Manifest) -> list[str]:
-        return sorted(set(self._appends.commits()) - set(manifest.absorbed_commits))
-
-    def _events(
-        self, manifest: _Manifest, commits: list[str], dates: Collection[date] | None
-    ) -> DataFrame:
-        recent = self._uncompacted(manifest, commits)
-        if dates is not None:
-            days = [F.lit(day.isoformat()).cast("date") for day in dates]
-            recent = recent.where(utc_date("event_timestamp").isin(days))
-        return self._compacted(manifest, dates).unionByName(recent)
-
     def _uncompacted(self, manifest: _Manifest, commits: list[str]) -> DataFrame:
-        paths = [self._appends.commit_folder(commit).path for commit in commits]
+        fresh = sorted(set(commits) - set(manifest.absorbed_commits))
+        paths = [self._appends.commit_folder(commit).path for commit in fresh]
         return self._read_paths([manifest.history, *paths] if manifest.history else paths)
 
     def _compacted(self, manifest: _Manifest, dates: Collection[date] | None) -> DataFrame:
@@ -199,7 +204,7 @@ class EventStore:
 
 
 def _rows_per_date(events: DataFrame) -> dict[date, int]:
-    """The number of events on each date: an entry per calendar day, however many rows there are."""
+    """The number of events on each date: one entry per calendar day, whatever the volume."""
     return dict(events.groupBy(utc_date("event_timestamp")).count().collect())
 
 

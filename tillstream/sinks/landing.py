@@ -4,7 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
@@ -14,6 +14,7 @@ from tillstream.schema import EVENT_FIELDS, TEXT_FIELDS
 from tillstream.sources.landing import CSV_DIALECT, FILE_NAME_PATTERN
 
 ROWS_PER_FILE = 10
+BULK_ROWS_PER_FILE = 1_000_000
 
 _FILE_NAME = "events_{time:%Y%m%d_%H%M%S}_{number:06d}.csv"
 _WRITE_OPTIONS = {
@@ -63,10 +64,14 @@ def _as_text(events: DataFrame) -> DataFrame:
     """The eight fields as they are written. No value may span lines, so breaks become spaces."""
     if dict(events.dtypes)["event_timestamp"] != "string":
         events = events.withColumn("event_timestamp", format_event_time("event_timestamp"))
-    text = {name: F.regexp_replace(name, r"[\r\n]", " ") for name in (*TEXT_FIELDS, "event_timestamp")}
+    text = {name: _on_one_line(F.col(name)) for name in (*TEXT_FIELDS, "event_timestamp")}
     return events.withColumns({**text, "price": format_price(F.col("price"))}).select(*EVENT_FIELDS)
 
 
+def _on_one_line(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+
+
 def _next_number(landing: Folder) -> int:
     numbered = (re.fullmatch(FILE_NAME_PATTERN, name) for name in landing.names("events_"))
     return max((int(match[1]) + 1 for match in numbered if match), default=0)

@@ -5,7 +5,7 @@ Writing under the same name again does nothing, which makes a replayed micro-bat
 needs one writer per table and a file system with atomic renames, such as HDFS or a shared mount.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -48,11 +48,6 @@ class AppendTable:
                 staged.move("rows", self.folder, f"commit={commit}")
         return row_count
 
-    def append_row(self, values: Mapping[str, object], commit: str | int) -> None:
-        """Publish a single row, such as the record of a batch."""
-        columns = (F.lit(values[c.name]).cast(c.dataType).alias(c.name) for c in self.schema)
-        self.append(self.folder.spark.range(1, numPartitions=1).select(*columns), commit)
-
     def read(self, commits: Sequence[str | int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all that are published now."""
         return self.read_with_commit(commits).drop("commit")
@@ -74,14 +69,16 @@ class UpsertTable:
     ``snapshot_every`` writes the whole table is saved, so a read never merges more than that many.
     """
 
-    def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 30
-    ):
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 30):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
         self._changes = AppendTable(folder / "changes", f"{schema}, removed boolean")
         self._snapshots = AppendTable(folder / "snapshots", schema)
 
+    def has(self, version: int) -> bool:
+        """Whether a write with this number has changed the table."""
+        return self._changes.has(version)
+
     def version(self) -> int | None:
         """The number of the newest write that changed a row."""
         return max(map(int, self._changes.commits()), default=None)

@@ -26,13 +26,13 @@ ARRIVAL_ORDER = ("modified_at", "file_name", "line_no")
 ARRIVAL_SCHEMA = "modified_at timestamp, file_name string, line_no long"
 
 # A file up to this size is read by one task in one pass; a larger one is shared between tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 # Spark ignores files that look a week older than the newest one, unless it is told otherwise.
 ANY_FILE_AGE = "36500d"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_LINE_SCHEMA = ", ".join(f"{name} string" for name in (*EVENT_FIELDS, "misshapen"))
+_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 
 
 def is_visible() -> Column:
@@ -52,20 +52,13 @@ def file_number(name: Column) -> Column:
 
 
 def scan_files(
-    spark: SparkSession,
-    folder: str,
-    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
-    numbers: range | None = None,
+    spark: SparkSession, folder: str, whole_file_bytes: int | None = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """One row per visible, non-empty file: ``file_name, modified_at, file_path, file_text``.
 
     ``file_text`` is null for files above ``whole_file_bytes``; :func:`read_lines` fetches those.
-    With ``numbers``, only the files with such a running number are opened.
     """
     listed = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(literal_glob(folder))
-    if numbers is not None:
-        number = file_number(F.col("_metadata.file_name"))
-        listed = listed.where(number.between(numbers.start, numbers.stop - 1))
     return _describe(listed, whole_file_bytes)
 
 
@@ -122,7 +115,7 @@ def is_record() -> Column:
 
 
 def number_lines(files: DataFrame) -> DataFrame:
-    """Replace the text of visible files with ``header_no, line_no, line``: at least one row each."""
+    """Replace each visible file's text with one or more rows of ``header_no, line_no, line``."""
     header_no = F.array_position(F.transform("lines", is_filled), True)
     return (
         files.where(is_visible())
@@ -171,8 +164,10 @@ def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.min(F.when(is_filled(F.col("line")), F.col("serial"))).alias("first_filled"),
     )
     in_file = Window.partitionBy("file_name")
-    shifts = splits.withColumn("shift", F.sum("lines").over(in_file.orderBy("split")) - F.col("last"))
-    shifts = shifts.withColumn("header_no", F.min(F.col("first_filled") + F.col("shift")).over(in_file))
+    last_line_no = F.sum("lines").over(in_file.orderBy("split"))
+    shifts = splits.withColumn("shift", last_line_no - F.col("last")).withColumn(
+        "header_no", F.min(F.col("first_filled") + F.col("shift")).over(in_file)
+    )
     return (
         lines.join(materialize(shifts, "landing-splits"), ["file_name", "split"])
         .withColumn("line_no", F.col("serial") + F.col("shift"))
@@ -191,7 +186,7 @@ def split_fields(lines: DataFrame) -> DataFrame:
     """
     options = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
     # Unpacked by a generator: filters cannot move below it, so each line is parsed only once.
-    fields = F.inline(F.array(F.from_csv("line", _LINE_SCHEMA, options)))
+    fields = F.inline(F.array(F.from_csv("line", f"{_TEXT_SCHEMA}, misshapen string", options)))
     fault = F.when(F.col("misshapen").isNotNull(), "field_count").when(
         ~is_price_text(F.col("price")), "bad_price"
     )
@@ -224,6 +219,19 @@ def read_records(
     return parse_records(read_lines(scan_files(spark, folder, whole_file_bytes)))
 
 
+def read_well_formed(spark: SparkSession, folder: str, numbers: range | None = None) -> DataFrame:
+    """``file_name`` and the eight fields as text, from files that this library wrote.
+
+    Such files need neither line numbers nor a place for corrupt lines, so Spark's CSV source reads
+    them directly. With ``numbers``, only the files with such a running number are opened.
+    """
+    reader = spark.read.schema(_TEXT_SCHEMA).options(**CSV_DIALECT, header=True, mode="FAILFAST")
+    rows, name = reader.csv(literal_glob(folder)), F.col("_metadata.file_name")
+    if numbers is not None:
+        rows = rows.where(file_number(name).between(numbers.start, numbers.stop - 1))
+    return rows.select(name, *EVENT_FIELDS)
+
+
 def watch_records(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The records of a landing folder as a plain stream, to build other streaming queries on.
 

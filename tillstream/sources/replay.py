@@ -28,7 +28,7 @@ def replay_in_order(rows: DataFrame, order: Sequence[str], folder: str, batches:
     End ``order`` with a unique column, so that rows which tie can be spread over several files.
     """
     spark = rows.sparkSession
-    ranges = max(batches, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    ranges = max(batches * spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
     rows.repartitionByRange(ranges, *order).write.parquet(folder)
 
     feed = Folder(spark, folder)

@@ -12,11 +12,11 @@ from tillstream.functions.numbers import rounded_ratio
 from tillstream.functions.times import HOUR, MINUTE, micros, slot_number, slot_start, to_seconds
 from tillstream.operators.validation import DEFAULT_RULES, Rules, accepted, rejected, screen
 from tillstream.schema import EVENT_COLUMNS
-from tillstream.sinks.parquet_tables import AppendTable, UpsertTable
+from tillstream.sinks.parquet_tables import AppendTable
 from tillstream.sinks.quarantine import Quarantine
 from tillstream.sources.landing import corrupt_lines, read_lines
 from tillstream.sources.tables import RECEIPT_SCHEMA
-from tillstream.streaming.live_table import LiveTable
+from tillstream.streaming.live_table import LiveAggregate, LiveTable
 from tillstream.workspace import cached
 
 
@@ -74,21 +74,18 @@ class DeadLetterSplit(LiveTable):
         return self.quarantine.open_rows()
 
 
-class RejectAlerts(LiveTable):
+class RejectAlerts(LiveAggregate):
     """The hours in which too many incoming rows were rejected, each with its worst file."""
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder, rules: Rules = DEFAULT_RULES, tolerated_percent: int = 20):
-        super().__init__(folder)
-        self.rules = rules
-        self.tolerated_percent = tolerated_percent
-        self._hours = UpsertTable(
-            folder / "hours",
+        super().__init__(
+            folder,
             "hour_start timestamp, records long, rejected long, alerting boolean, "
             "worst struct<negated_rejects: long, file_name: string>",
             ["hour_start"],
         )
+        self.rules = rules
+        self.tolerated_percent = tolerated_percent
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Running counts per hour, and per file within the hour."""
@@ -103,7 +100,7 @@ class RejectAlerts(LiveTable):
             )
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
         # Counts only grow, so the worst file is the one that was, or one that has just changed.
         badness = F.struct((-F.col("rejected")).alias("negated_rejects"), "file_name")
         changed = batch.groupBy("hour_start").agg(
@@ -111,18 +108,17 @@ class RejectAlerts(LiveTable):
             F.max("rejected").alias("rejected"),
             F.min(F.when(F.col("is_file"), badness)).alias("worst_changed"),
         )
-        before = self._hours.read(before=batch_id).select("hour_start", "worst")
-        hours = changed.join(before, "hour_start", "left").withColumns(
+        before = self.table.read().select("hour_start", "worst")
+        return changed.join(before, "hour_start", "left").withColumns(
             {
                 "worst": F.least("worst", "worst_changed"),
                 "alerting": 100 * F.col("rejected") > self.tolerated_percent * F.col("records"),
             }
         )
-        self._hours.upsert(hours, batch_id)
 
     def read(self) -> DataFrame:
         return (
-            self._hours.read()
+            self.table.read()
             .where("alerting")
             .select(
                 "hour_start",
@@ -134,22 +130,18 @@ class RejectAlerts(LiveTable):
         )
 
 
-class SlidingThroughput(LiveTable):
+class SlidingThroughput(LiveAggregate):
     """Ingestion rate and latency over periods that start every minute.
 
     The stream keeps one row per minute, and periods are added up from minutes when they are read.
     An event thus updates one row of state and not one for each period it lies in.
     """
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder, minutes: int = 10, goal: timedelta = LATENCY_GOAL):
-        super().__init__(folder)
+        schema = "minute long, events long, max_latency long, slow_events long"
+        super().__init__(folder, schema, ["minute"])
         self.minutes = minutes
         self.goal = goal
-        self._minutes = UpsertTable(
-            folder / "minutes", "minute long, events long, max_latency long, slow_events long", ["minute"]
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
@@ -162,14 +154,11 @@ class SlidingThroughput(LiveTable):
             )
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._minutes.upsert(batch, batch_id)
-
     def read(self) -> DataFrame:
         first_minutes = F.sequence(F.col("minute") - (self.minutes - 1), "minute")
         rate = rounded_ratio(F.sum("events"), F.lit(self.minutes), DecimalType(20, 2))
         return (
-            self._minutes.read()
+            self.table.read()
             .withColumn("first_minute", F.explode(first_minutes))
             .groupBy(F.timestamp_seconds(F.col("first_minute") * 60).alias("period_start"))
             .agg(

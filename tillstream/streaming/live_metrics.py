@@ -11,7 +11,7 @@ from tillstream.folders import Folder
 from tillstream.functions.measures import LATENCY_GOAL, total
 from tillstream.jobs.loader import BatchAudit, Loader
 from tillstream.settings import Settings
-from tillstream.sinks.parquet_tables import AppendTable
+from tillstream.sinks.record_log import RecordLog
 from tillstream.sources.landing import scan_files
 
 log = logging.getLogger(__name__)
@@ -27,7 +27,7 @@ class LiveMetrics:
     """A table with one row per batch. Give :meth:`publish` to the ingest job as ``after_batch``.
 
     ``delay_seconds`` runs from the landing of the batch's oldest file to the storing of its
-    events. ``alert`` is the first that applies of ``backlog`` (more files are waiting than the next
+    events. ``alert`` is the first that applies of ``backlog`` (more files wait than the next
     batch may take), ``slow_batch`` (the batch overran the interval) and ``delay`` (over the goal).
     """
 
@@ -35,12 +35,12 @@ class LiveMetrics:
         self.spark = spark
         self.settings = settings
         self.goal = goal
-        self._table = AppendTable(Folder(spark, settings.store.folder) / "metrics", _SCHEMA)
+        self._log = RecordLog(Folder(spark, settings.store.folder) / "metrics", _SCHEMA)
         self._files_read_before: dict[int, int] = {}
 
     def read(self) -> DataFrame:
         """The rows published so far."""
-        return self._table.read()
+        return self._log.read()
 
     def publish(self, audit: BatchAudit) -> None:
         """Add the row of a batch that has just been written."""
@@ -68,7 +68,7 @@ class LiveMetrics:
             "falling_behind": alert is not None,
             "alert": alert,
         }
-        self._table.append_row(row, audit.batch_id)
+        self._log.add(audit.commit, row)
 
     def _waiting_files(self, audit: BatchAudit) -> int:
         """The files in the folder less those read; the audit trail is consulted once per start."""

@@ -1,11 +1,13 @@
 """The common shape of tables that a stream keeps current."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
+from tillstream.sinks.parquet_tables import UpsertTable
 from tillstream.streaming.runner import start_query
 
 
@@ -24,7 +26,8 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, interval_seconds: float | None = 10) -> StreamingQuery:
         """Follow a stream, resuming where the last run stopped."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return start_query(writer.foreachBatch(self.write), self.folder / "progress", interval_seconds)
+        progress = self.folder / "progress"
+        return start_query(writer.foreachBatch(self.write), progress, interval_seconds)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what the stream holds now, and return the table."""
@@ -42,3 +45,27 @@ class LiveTable(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last batch."""
+
+
+class LiveAggregate(LiveTable):
+    """A live table whose running totals Spark keeps as state; each batch upserts those that moved."""
+
+    output_mode = "update"
+
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
+        super().__init__(folder)
+        self.table = UpsertTable(folder / "table", schema, keys)
+
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """The table's new rows, from the totals that a batch has changed."""
+        return batch
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # A replayed batch is still computed, because only that makes Spark save its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.table.upsert(self.changed_rows(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

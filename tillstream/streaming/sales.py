@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tillstream.folders import Folder
 from tillstream.functions.measures import SALES_COLUMNS, SALES_SCHEMA, is_purchase, sales
 from tillstream.functions.times import HOUR, slot_start
-from tillstream.sinks.parquet_tables import AppendTable, UpsertTable
-from tillstream.streaming.live_table import LiveTable
+from tillstream.sinks.parquet_tables import AppendTable
+from tillstream.streaming.live_table import LiveAggregate, LiveTable
 
 _HALF_CENT = Decimal("0.005")
 
 
-class CategoryHourly(LiveTable):
+class CategoryHourly(LiveAggregate):
     """Views, purchases, revenue and exact distinct users per hour and category.
 
     Spark keeps a row of state per hour and category, and one per user in it. A streaming
@@ -22,16 +22,11 @@ class CategoryHourly(LiveTable):
     them before the shuffle. A user is new if the first and last batch to bring them are the same.
     """
 
-    output_mode = "update"
     _KEYS = ("hour_start", "product_category")
 
     def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._hours = UpsertTable(
-            folder / "hours",
-            f"hour_start timestamp, product_category string, {SALES_SCHEMA}, active_users long",
-            self._KEYS,
-        )
+        schema = f"hour_start timestamp, product_category string, {SALES_SCHEMA}, active_users long"
+        super().__init__(folder, schema, self._KEYS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         per_user = [*self._KEYS, "user_id"]
@@ -46,33 +41,23 @@ class CategoryHourly(LiveTable):
             )
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
         is_user = F.col("is_user")
         changed = batch.groupBy(*self._KEYS).agg(
             *(F.max(F.when(~is_user, F.col(name))).alias(name) for name in SALES_COLUMNS),
             F.count_if(is_user & F.col("is_new")).alias("new_users"),
         )
-        before = self._hours.read(before=batch_id).select(*self._KEYS, "active_users")
+        before = self.table.read().select(*self._KEYS, "active_users")
         hours = changed.join(before, list(self._KEYS), "left")
-        active_users = F.zeroifnull("active_users") + F.col("new_users")
-        self._hours.upsert(hours.withColumn("active_users", active_users), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._hours.read()
+        return hours.withColumn("active_users", F.zeroifnull("active_users") + F.col("new_users"))
 
 
-class ProductTotals(LiveTable):
+class ProductTotals(LiveAggregate):
     """Running totals and the latest paid price of every product."""
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._products = UpsertTable(
-            folder / "products",
-            f"product_id string, {SALES_SCHEMA}, last_price decimal(10,2), last_priced_at timestamp",
-            ["product_id"],
-        )
+        latest = "last_price decimal(10,2), last_priced_at timestamp"
+        super().__init__(folder, f"product_id string, {SALES_SCHEMA}, {latest}", ["product_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Chosen by event time, so that an old purchase which comes late replaces no newer price.
@@ -84,12 +69,6 @@ class ProductTotals(LiveTable):
             latest["event_timestamp"].alias("last_priced_at"),
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._products.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._products.read()
-
 
 class PriceAlerts(LiveTable):
     """Purchases of unlisted products, without a price, or too far from the catalog's price."""
@@ -110,7 +89,9 @@ class PriceAlerts(LiveTable):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         price, base = F.col("price"), F.col("base_price")
         listed = self.catalog.select(
-            "product_id", base.try_cast("decimal(20,2)").alias("base_price"), F.lit(True).alias("listed")
+            "product_id",
+            base.try_cast("decimal(20,2)").alias("base_price"),
+            F.lit(True).alias("listed"),
         )
         # The half cent allows for a fair price having been taken to whole cents.
         alert = (

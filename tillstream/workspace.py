@@ -47,6 +47,12 @@ def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tupl
     return materialize(observed, label), observation.get
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores before costly work, if they come from too few files for that."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, *keys)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
