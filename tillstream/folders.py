@@ -4,17 +4,37 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tillstream.session import listing_defaults, session_defaults
+
+WILDCARD_PATTERN = r"[\\*?\[\]{}]"
 
 
 def literal_glob(path: str) -> str:
     """A path that Spark's readers take literally, even if it holds wildcard characters."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(WILDCARD_PATTERN, r"\\\g<0>", path)
+
+
+def read_paths(
+    spark: SparkSession,
+    paths: Iterable[str],
+    schema: StructType | str,
+    file_format: str = "parquet",
+    **options: str | bool,
+) -> DataFrame:
+    """Read any number of files or folders as one table, which is empty if there are none."""
+    literal_paths = [literal_glob(path) for path in paths]
+    if not literal_paths:
+        return spark.read.load([], file_format, schema)
+    with session_defaults(spark, listing_defaults(spark)):
+        return spark.read.load(literal_paths, file_format, schema, **options)
 
 
 class Folder:
@@ -62,7 +82,7 @@ class Folder:
         return self
 
     def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
+        """The sorted names of entries that start with ``prefix``; none if the folder is absent."""
         if not self.exists():
             return []
         # Joined in the JVM: fetching the entries one at a time costs three calls for each.

@@ -47,8 +47,9 @@ class DailyTotals:
         due = due & (stored_at >= instant(since)) if since else due | stored_at.isNull()
 
         version = to_epoch_micros(until)
-        added = events.where(due).groupBy(utc_date("event_timestamp").alias("event_date"), "product_id")
-        merged = added.agg(*sales()).alias("added").join(self._table.read().alias("kept"), _KEYS, "left")
+        dated = events.where(due).withColumn("event_date", utc_date("event_timestamp"))
+        added = dated.groupBy(*_KEYS).agg(*sales()).alias("added")
+        merged = added.join(self._table.read().alias("kept"), _KEYS, "left")
         sums = (
             (F.col(f"added.{name}") + F.coalesce(f"kept.{name}", F.lit(0))).alias(name)
             for name in SALES_COLUMNS

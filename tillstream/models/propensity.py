@@ -68,8 +68,9 @@ class PropensityModel:
         labelled = examples.withColumn("label", F.col("converted").cast("long"))
         # One example of each outcome keeps the fit defined when training shows one or none.
         prior = self.folder.spark.range(2, numPartitions=1).toDF("label")
-        training = labelled.unionByName(prior, allowMissingColumns=True).select("label", _features())
-        LogisticRegression(regParam=1e-4, tol=1e-4).fit(training).save(self._weights)
+        training = labelled.unionByName(prior, allowMissingColumns=True)
+        regression = LogisticRegression(regParam=1e-4, tol=1e-4)
+        regression.fit(training.select("label", _features())).save(self._weights)
 
     def score(self, views: DataFrame) -> DataFrame:
         """Add each view's ``probability``. Unknown products and users count as average ones."""

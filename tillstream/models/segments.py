@@ -12,6 +12,7 @@ from tillstream.functions.times import utc_date
 from tillstream.workspace import materialize, materialize_measured
 
 _TRAITS = ["views", "purchases", "active_days"]
+_MOMENTS = {"mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max}
 _MAX_ITERATIONS = 300
 
 
@@ -23,7 +24,7 @@ def segment_users(events: DataFrame, segments: int = 4) -> DataFrame:
     """
     moments = {
         f"{name}_{trait}": moment(F.log1p(trait))
-        for name, moment in (("mean", F.avg), ("least", F.min), ("most", F.max), ("spread", F.stddev_pop))
+        for name, moment in _MOMENTS.items()
         for trait in _TRAITS
     }
     users, scale = materialize_measured(_user_traits(events), "user-traits", **moments)
@@ -53,8 +54,9 @@ def _user_traits(events: DataFrame) -> DataFrame:
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
     """Each point's segment. An unlucky start can leave one empty, and is then tried again."""
+    k_means = KMeans(k=segments, weightCol="count", maxIter=_MAX_ITERATIONS)
     for seed in count():
-        model = KMeans(k=segments, weightCol="count", maxIter=_MAX_ITERATIONS, seed=seed).fit(points)
+        model = k_means.setSeed(seed).fit(points)
         activity = [center.sum() for center in model.clusterCenters()]
         by_activity = sorted(range(len(activity)), key=activity.__getitem__)
         segment = F.array_position(F.lit(by_activity), F.col("prediction")).cast("int") - 1

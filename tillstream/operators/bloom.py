@@ -31,7 +31,7 @@ class BloomTable:
         blocks = max(1, math.ceil(rows.count() / _VALUES_PER_BLOCK))
         words = (F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS))
         hashed = _hashed(rows, column, blocks).select("block", "bits")
-        # A task meets few values of any one block, so two hashes travel lighter than partial blocks.
+        # A task meets few values of any one block, so hashes travel lighter than partial blocks.
         hashed.repartition("block").groupBy("block").agg(*words).write.parquet(self.folder.path)
         self.folder.write_json(_SHAPE_FILE, {"blocks": blocks})
 

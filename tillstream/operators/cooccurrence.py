@@ -71,7 +71,9 @@ def _upper_triangle(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
             pending, pending_rows = [], 0
 
 
-def _matrix_rows(items: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _matrix_rows(
+    items: np.ndarray, sizes: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each item with the items that follow it in any basket, and in how many baskets they do.
 
     ``items`` holds the baskets one after another, and ``sizes`` their lengths.
@@ -79,6 +81,7 @@ def _matrix_rows(items: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np
     basket_ends = np.repeat(np.cumsum(sizes), sizes)
     places_by_item = np.split(np.argsort(items, kind="stable"), np.cumsum(np.bincount(items))[:-1])
     for item, places in enumerate(places_by_item):
-        lengths = basket_ends[places] - places - 1
-        later = np.arange(lengths.sum()) + np.repeat(basket_ends[places] - np.cumsum(lengths), lengths)
+        ends = basket_ends[places]
+        lengths = ends - places - 1
+        later = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
         yield item, *np.unique(items[later], return_counts=True)

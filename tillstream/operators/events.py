@@ -26,7 +26,7 @@ def enrich_with_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def identify_actions(actions: DataFrame) -> DataFrame:
-    """Take each action once and give it the ``user_id``, time text and ``event_id`` of its event."""
+    """Take each action once and give it its event's ``user_id``, time text and ``event_id``."""
     named = actions.dropDuplicates(["action_id"]).withColumns(
         {
             "user_id": format_entity_id("USER", F.col("user_no")),

@@ -40,8 +40,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    ends = F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
-    return edges.where(F.col("source") != F.col("target")).select(*ends).distinct()
+    return (
+        edges.where(F.col("source") != F.col("target"))
+        .select(F.least("source", "target"), F.greatest("source", "target"))
+        .toDF("source", "target")
+        .distinct()
+    )
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -65,7 +69,7 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
-    """``node, score``: the weighted PageRank of ``node`` rows under ``source, target, weight`` edges.
+    """``node, score``: the PageRank of ``node`` rows under ``source, target, weight`` edges.
 
     Jumps and the score of dead ends spread evenly. The scores add up to 1, and each is within the
     relative ``tolerance`` of its limit.
@@ -94,7 +98,8 @@ def page_rank(
             total=F.sum("checked_score"),
         )
         if measured["total"] is None or measured["most"] <= measured["least"] * (1 + tolerance):
-            return scores.select("node", (F.col("checked_score") / measured["total"]).alias("score"))
+            score = F.col("checked_score") / measured["total"]
+            return scores.select("node", score.alias("score"))
         jump = measured["mean"]
 
 

@@ -79,10 +79,11 @@ def scan(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    /,
     balance_by: DataFrame | None = None,
     **columns: Running,
 ) -> DataFrame:
-    """Add running ``columns`` to rows, per key and in ``order``. With no keys, all rows are one run.
+    """Add running ``columns`` to rows, per key and in ``order``. No keys make all rows one run.
 
     Large keys are found in a sample of ``rows``, or of ``balance_by`` where that is a cheaper table
     with the same key and order columns. The sample affects only the balance, never the result.

@@ -226,5 +226,6 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 def rejected(screened: DataFrame) -> DataFrame:
     """The screened rows that failed, with their original values and the reason."""
-    others = [name for name in screened.columns if name not in (*EVENT_FIELDS, "original", "reason")]
+    verdict = (*EVENT_FIELDS, "original", "reason")
+    others = [name for name in screened.columns if name not in verdict]
     return screened.where(F.col("reason").isNotNull()).select(*others, "original.*", "reason")

@@ -68,3 +68,8 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of the users per day and category, and estimate the weeks from those."""
     sketches = estimates.daily_user_sketches(read_table(spark, data_dir, "user_events"))
     return estimates.weekly_users(materialize(sketches, "user-sketches"))
+
+
+def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the users and products with at least one percent of all events."""
+    return estimates.heavy_hitters(read_table(spark, data_dir, "user_events"))

@@ -1,7 +1,7 @@
 """What landed: the contents and faults of each file, copies, gaps and the fate of every record.
 
-``files`` has one row per file with ``file_name``, ``modified_at`` and ``file_text``, from an
-archive table or from a folder. Hidden files are left out everywhere.
+``files`` is an archive table, with one row per file: ``file_name``, ``modified_at`` and
+``file_text``. Hidden files are left out everywhere.
 """
 
 import math
@@ -98,7 +98,7 @@ def file_sequence_gaps(files: DataFrame) -> DataFrame:
     numbers = files.select(landing.file_number(F.col("file_name")).alias("number")).dropna()
     number, previous = F.col("number"), F.col("previous")
     return (
-        scan(numbers.distinct(), [], ["number"], numbers, previous=last_before(number))
+        scan(numbers.distinct(), [], ["number"], balance_by=numbers, previous=last_before(number))
         .where(number - previous > 1)
         .select(
             (previous + 1).alias("first_missing"),
@@ -116,8 +116,8 @@ def ingest_reconciliation(
     The five outcomes add up to ``records``, which proves that none is lost.
     """
     screened = screen(landing.parse_records(_all_lines(files).where(landing.is_record())), rules)
-    verdicts = materialize(screened.select(*landing.ARRIVAL_ORDER, "reason", "event_id"), "verdicts")
     reason = F.col("reason")
+    verdicts = materialize(screened.select(*landing.ARRIVAL_ORDER, reason, "event_id"), "verdicts")
     valid = verdicts.where(reason.isNull())
     counted = {
         "listed": files.where(landing.is_visible()),

@@ -44,7 +44,7 @@ def retry_episodes(logs: DataFrame, attempts: int = 3) -> DataFrame:
         parse_entries(logs, attempts),
         ["instance_id"],
         ["line_no"],
-        logs,
+        balance_by=logs,
         previous=last_before(F.when(ends, entry)),
     )
 
@@ -78,7 +78,7 @@ def restart_continuity(logs: DataFrame) -> DataFrame:
         parse_entries(logs).where(kind.isin(BATCH, START)),
         ["instance_id"],
         ["line_no"],
-        logs,
+        balance_by=logs,
         before=last_before(F.when(kind == BATCH, entry)),
         after=first_after(entry),
     )

@@ -107,26 +107,21 @@ def hourly_throughput_backlog(events: DataFrame, start: datetime, end: datetime)
 
     def hour_of(time: str) -> Column:
         """Hours since the start. Times outside the period share the hour on either side of it."""
-        hour = F.floor(to_seconds(micros_between(instant(start), time)) / (HOUR.seconds))
-        return F.least(F.greatest(hour.cast("long"), F.lit(-1)), F.lit(hours))
-
-    def change(hour: str, created: Column, ingested: Column) -> Column:
-        waits = F.when(F.col("created_in") < F.col("stored_in"), created - ingested)
-        return F.struct(
-            F.col(hour).alias("hour"),
-            created.alias("created"),
-            ingested.alias("ingested"),
-            waits.alias("waiting"),
-        )
+        hour = F.floor(micros_between(instant(start), time) / micros(HOUR))
+        return F.least(F.greatest(hour, F.lit(-1)), F.lit(hours))
 
-    count, none = F.col("count"), F.lit(0).cast("long")
+    count, zero = F.col("count"), F.lit(0).cast("long")
+    waiting = F.when(F.col("created_in") < F.col("stored_in"), count)
+    on_creation = ("created_in", count, zero, waiting)
+    on_storing = ("stored_in", zero, count, -waiting)
     changes = (
         _stamped(events)
-        .groupBy(
-            hour_of("event_timestamp").alias("created_in"), hour_of("ingested_at").alias("stored_in")
-        )
+        .withColumn("created_in", hour_of("event_timestamp"))
+        .withColumn("stored_in", hour_of("ingested_at"))
+        .groupBy("created_in", "stored_in")
         .count()
-        .select(F.inline(F.array(change("created_in", count, none), change("stored_in", none, count))))
+        .select(F.stack(F.lit(2), *on_creation, *on_storing))
+        .toDF("hour", "created", "ingested", "waiting")
     )
     every_hour = events.sparkSession.range(hours).toDF("hour")
     hour_start = F.timestamp_micros(to_epoch_micros(start) + F.col("hour") * micros(HOUR))
@@ -153,7 +148,8 @@ def late_arrival_profile(
     arrivals = stamped.groupBy(*arrival).agg(
         F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases")
     )
-    seen = scan(arrivals, [], arrival, stamped, newest=max_before(F.col("event_timestamp")))
+    newest = max_before(F.col("event_timestamp"))
+    seen = scan(arrivals, [], arrival, balance_by=stamped, newest=newest)
 
     def losses(limit: int) -> dict[str, Column]:
         is_late = micros_between("event_timestamp", "newest") > limit * MICROS_PER_SECOND

@@ -56,8 +56,7 @@ def user_activity_summary(events: DataFrame) -> DataFrame:
 
 
 def user_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Each user's visits, with the first and last product and the sales. A longer pause than
-    ``gap`` starts a new one."""
+    """Each user's visits, cut at pauses above ``gap``, with first and last product and sales."""
     event = F.struct("event_timestamp", "event_id", "product_id")
     spans = activity_spans(
         events, gap, F.min(event).alias("entry"), F.max(event).alias("exit"), *sales()
@@ -96,12 +95,12 @@ def purchase_attribution(events: DataFrame, look_back: timedelta = DAY) -> DataF
         views=count_before(step == _VIEW),
         latest=min_before(view),
     )
+    wait = time + F.col("latest.negated_time")
+    seconds = F.call_function("div", wait, F.lit(MICROS_PER_SECOND))
 
     def at_purchase(value: Column) -> Column:
         return F.max(F.when((step == _PURCHASE) & (wait <= micros(look_back)), value))
 
-    wait = time + F.col("latest.negated_time")
-    seconds = F.call_function("div", wait, F.lit(MICROS_PER_SECOND))
     return (
         counted.where(step != _VIEW)
         .groupBy("event_id", *keys)

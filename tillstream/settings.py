@@ -3,7 +3,8 @@
 import logging
 import os
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 from string import Template
 
@@ -52,6 +53,7 @@ class Settings:
     rules: Rules = DEFAULT_RULES
     retry: Retry = DEFAULT_RETRY
     database: Database | None = None
+    spark: Mapping[str, str] = field(default_factory=dict)
 
 
 _SECTIONS = {
@@ -61,6 +63,7 @@ _SECTIONS = {
     "rules": Rules,
     "retry": Retry,
     "database": Database,
+    "spark": dict,
 }
 
 

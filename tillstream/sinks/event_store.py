@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, literal_glob, read_paths
 from tillstream.functions.times import utc_date
 from tillstream.operators.dedup import unseen_events
 from tillstream.operators.events import stamp_ingested_at
 from tillstream.schema import STORED_FIELDS, STORED_SCHEMA
 from tillstream.sinks.parquet_tables import AppendTable
 from tillstream.sinks.retry import DEFAULT_RETRY, Retry
+from tillstream.sources.replay import stream_parquet
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 4_000_000
@@ -100,6 +101,14 @@ class EventStore:
             recent = recent.where(utc_date("event_timestamp").isin(days))
         return self._compacted(manifest, dates).unionByName(recent)
 
+    def stream(self) -> DataFrame:
+        """Every stored event once, as a stream: the history, and each commit as it is published."""
+        reader = self.spark.readStream.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
+        appended = reader.parquet(literal_glob(self._appends.folder.create().path))
+        if history := self._generation(0).read_json(_MANIFEST)["history"]:
+            return stream_parquet(self.spark, history, STORED_SCHEMA).unionByName(appended)
+        return appended
+
     def commits(self) -> list[str]:
         """The names of the commits that added events."""
         return self._appends.commits()
@@ -200,7 +209,7 @@ class EventStore:
         )
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(STORED_SCHEMA).parquet(*paths, recursiveFileLookup=True)
+        return read_paths(self.spark, paths, STORED_SCHEMA, recursiveFileLookup=True)
 
 
 def _rows_per_date(events: DataFrame) -> dict[date, int]:

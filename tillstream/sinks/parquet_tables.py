@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, read_paths
 from tillstream.operators.dedup import first_per_key
 
 
@@ -56,10 +56,8 @@ class AppendTable:
         """Like :meth:`read`, with the name of each row's write in ``commit``."""
         schema = StructType(list(self.schema)).add("commit", "string")
         names = self.commits() if commits is None else commits
-        reader = self.folder.spark.read.schema(schema)
-        if names:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(self.commit_folder(name).path for name in names))
+        paths = (self.commit_folder(name).path for name in names)
+        return read_paths(self.folder.spark, paths, schema, basePath=self.folder.path)
 
 
 class UpsertTable:

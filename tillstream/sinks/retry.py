@@ -1,9 +1,9 @@
 """Ride out short outages of a store by trying a write again."""
 
 import logging
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from time import sleep
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -45,7 +45,7 @@ class Retry:
             except STORE_ERRORS as error:
                 warning = RETRY_MESSAGE.format(attempt=attempt, attempts=self.attempts)
                 log.warning("%s: %s; next try in %g s", warning, _summary(error), wait)
-            time.sleep(wait)
+            sleep(wait)
         try:
             return action()
         except STORE_ERRORS as error:

@@ -14,7 +14,8 @@ _NUMBER = r"(\d+)"
 
 def _pattern(message: str, **fields: str) -> str:
     """A pattern for text that starts like ``message``, with patterns in place of its fields."""
-    return r"\A\Q" + message.format(**{name: rf"\E{part}\Q" for name, part in fields.items()}) + r"\E"
+    unquoted = {name: rf"\E{part}\Q" for name, part in fields.items()}
+    return rf"\A\Q{message.format(**unquoted)}\E"
 
 
 def parse_entries(logs: DataFrame, attempts: int = 3) -> DataFrame:
@@ -29,7 +30,8 @@ def parse_entries(logs: DataFrame, attempts: int = 3) -> DataFrame:
     retry = _pattern(RETRY_MESSAGE, attempt=_NUMBER, attempts=str(attempts))
 
     line, message = F.col("log_line"), F.col("message")
-    millis = F.unix_millis(parse_event_time(line.substr(1, 19))) + line.substr(21, 3).try_cast("int")
+    second = parse_event_time(line.substr(1, 19))
+    millis = F.unix_millis(second) + line.substr(21, 3).try_cast("int")
     kind = (
         F.when(message.rlike(batch), BATCH)
         .when(message == START_MESSAGE, START)

@@ -8,12 +8,17 @@ The format: names starting with ``.`` or ``_`` are hidden; lines end in LF or CR
 ignored; the first other line is the header, whatever it says; fields bind by position.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.folders import Folder, literal_glob
+from tillstream.folders import WILDCARD_PATTERN, Folder, literal_glob, read_paths
 from tillstream.functions.numbers import is_price_text
+from tillstream.functions.times import from_epoch_micros
 from tillstream.schema import EVENT_FIELDS
+from tillstream.session import listing_defaults, session_defaults
 from tillstream.workspace import materialize
 
 # The agreed layout of landing files. The group in the name is the producer's running number.
@@ -35,6 +40,16 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 _TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
 
 
+@dataclass(frozen=True)
+class OpenedFiles:
+    """Files that were read together: their record ``lines``, and what is known without parsing."""
+
+    lines: DataFrame
+    count: int
+    oldest_millis: int | None
+    read_at: datetime
+
+
 def is_visible() -> Column:
     """Whether ``file_name`` is input. Producers hide a file while they write it."""
     return ~F.substring("file_name", 1, 1).isin(".", "_")
@@ -52,11 +67,11 @@ def file_number(name: Column) -> Column:
 
 
 def scan_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int | None = WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per visible, non-empty file: ``file_name, modified_at, file_path, file_text``.
+    """One row per visible, non-empty file, with ``file_name``, ``modified_at`` and ``file_text``.
 
-    ``file_text`` is null for files above ``whole_file_bytes``; :func:`read_lines` fetches those.
+    ``file_text`` is null for files above ``whole_file_bytes``; :func:`open_files` fetches those.
     """
     listed = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(literal_glob(folder))
     return _describe(listed, whole_file_bytes)
@@ -66,7 +81,7 @@ def watch_files(
     spark: SparkSession,
     folder: str,
     max_files: int | None = None,
-    whole_file_bytes: int | None = WHOLE_FILE_BYTES,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
     max_file_age: str = ANY_FILE_AGE,
 ) -> DataFrame:
     """A stream of what :func:`scan_files` gives: each file once, oldest first, then by name."""
@@ -78,21 +93,22 @@ def watch_files(
     # Files of equal age are taken in listing order. HDFS and object stores list by name; a
     # mounted folder does so only through a wildcard.
     pattern = literal_glob(watched.path) + ("/[^._]*" if watched.mount_path else "")
-    return _describe(reader.load(pattern), whole_file_bytes)
+    with session_defaults(spark, listing_defaults(spark)):
+        return _describe(reader.load(pattern), whole_file_bytes)
 
 
-def _describe(listed: DataFrame, whole_file_bytes: int | None) -> DataFrame:
+def _describe(listed: DataFrame, whole_file_bytes: int) -> DataFrame:
     def described(files: DataFrame, text: Column) -> DataFrame:
         return files.select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
             F.col("path").alias("file_path"),
+            # A stream saves its current time with each batch, so a replay gets the same one.
+            F.current_timestamp().alias("read_at"),
             text.alias("file_text"),
         ).where(is_visible())
 
     content = F.make_valid_utf8(F.col("content").cast("string"))
-    if whole_file_bytes is None:
-        return described(listed, content)
     fits = F.col("_metadata.file_size") <= whole_file_bytes
     # Marked as never null, so that a search for the large files opens none of the small ones.
     small = described(listed.where(fits), F.coalesce(content, F.lit("")))
@@ -127,29 +143,35 @@ def number_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def split_lines(files: DataFrame) -> DataFrame:
-    """The records of files that carry their text: ``file_name, modified_at, line_no, line``."""
-    return _record_lines(number_lines(files))
+def open_files(files: DataFrame) -> OpenedFiles:
+    """Cut a scan or a micro-batch of files into ``file_name, modified_at, line_no, line`` rows."""
+    listing = _summarize(files)
+    if listing.has_wildcards:
+        # Spark repeats all files of a micro-batch for each name with a character such as "[".
+        files = files.dropDuplicates(["file_path"])
+        listing = _summarize(files)
+    lines = _record_lines(number_lines(files))
+    if listing.large_paths:
+        lines = lines.unionByName(_read_in_splits(files.sparkSession, listing.large_paths))
+    read_at = from_epoch_micros(listing.read_at or 0)
+    return OpenedFiles(lines, listing.files, listing.oldest_millis, read_at)
 
 
-def read_lines(files: DataFrame, large_paths: list[str] | None = None) -> DataFrame:
-    """Like :func:`split_lines` for a folder's files, also reading those that came without text.
-
-    A caller that has gathered the paths of those files already passes them as ``large_paths``.
-    """
-    if large_paths is None:
-        large = files.where(F.col("file_text").isNull()).select("file_path")
-        large_paths = [row.file_path for row in large.collect()]
-    lines = split_lines(files)
-    if large_paths:
-        lines = lines.unionByName(_read_in_splits(files.sparkSession, large_paths))
-    return lines
+def _summarize(files: DataFrame) -> Row:
+    large_path = F.when(F.col("file_text").isNull(), F.col("file_path"))
+    return files.agg(
+        F.count("*").alias("files"),
+        F.unix_millis(F.min("modified_at")).alias("oldest_millis"),
+        F.unix_micros(F.max("read_at")).alias("read_at"),
+        F.collect_list(large_path).alias("large_paths"),
+        F.bool_or(F.col("file_path").rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
+    ).first()
 
 
 def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number the lines of each split on its own, then shift them by the splits before it."""
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = spark.read.text([literal_glob(path) for path in paths], lineSep="\n").select(
+    lines = read_paths(spark, paths, "value string", "text", lineSep="\n").select(
         F.url_decode(encoded_name).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split"),
@@ -216,7 +238,7 @@ def read_records(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """All records of a landing folder."""
-    return parse_records(read_lines(scan_files(spark, folder, whole_file_bytes)))
+    return parse_records(open_files(scan_files(spark, folder, whole_file_bytes)).lines)
 
 
 def read_well_formed(spark: SparkSession, folder: str, numbers: range | None = None) -> DataFrame:
@@ -230,12 +252,3 @@ def read_well_formed(spark: SparkSession, folder: str, numbers: range | None = N
     if numbers is not None:
         rows = rows.where(file_number(name).between(numbers.start, numbers.stop - 1))
     return rows.select(name, *EVENT_FIELDS)
-
-
-def watch_records(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The records of a landing folder as a plain stream, to build other streaming queries on.
-
-    Each file is read by one task. Jobs that must take files of any size work on micro-batches of
-    :func:`watch_files` instead.
-    """
-    return parse_records(split_lines(watch_files(spark, folder, max_files, whole_file_bytes=None)))

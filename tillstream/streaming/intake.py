@@ -11,44 +11,44 @@ from tillstream.functions.measures import LATENCY_GOAL, latency_micros
 from tillstream.functions.numbers import rounded_ratio
 from tillstream.functions.times import HOUR, MINUTE, micros, slot_number, slot_start, to_seconds
 from tillstream.operators.validation import DEFAULT_RULES, Rules, accepted, rejected, screen
-from tillstream.schema import EVENT_COLUMNS
+from tillstream.schema import EVENT_COLUMNS, PARSED_COLUMNS
 from tillstream.sinks.parquet_tables import AppendTable
 from tillstream.sinks.quarantine import Quarantine
-from tillstream.sources.landing import corrupt_lines, read_lines
+from tillstream.sources.landing import corrupt_lines, open_files, parse_records
 from tillstream.sources.tables import RECEIPT_SCHEMA
-from tillstream.streaming.live_table import LiveAggregate, LiveTable
+from tillstream.streaming.live_table import LiveAggregate, LiveLog, LiveTable
 from tillstream.workspace import cached
 
 
-class FileBatches(LiveTable):
-    """Which batch read each landed file, and how many records the file held."""
+class LandedRecords(LiveLog):
+    """Every record of a stream of files, parsed but not validated."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._table = AppendTable(folder / "files", "file_name string, records long, batch_id long")
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        sizes = read_lines(batch).groupBy("file_name").agg(F.count("*").alias("records"))
-        self._table.append(sizes.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+    schema = f"file_name string, line_no long, {PARSED_COLUMNS}"
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def new_rows(self, batch: DataFrame) -> DataFrame:
+        return parse_records(open_files(batch).lines)
 
 
-class CorruptLines(LiveTable):
+class CorruptLines(LiveLog):
     """The text of every landed line that does not parse, for whoever has to fix its producer."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
-        self._table = AppendTable(
-            folder / "lines", "file_name string, line_no long, corrupt_record string, fault string"
-        )
+    schema = "file_name string, line_no long, corrupt_record string, fault string"
+
+    def new_rows(self, batch: DataFrame) -> DataFrame:
+        return corrupt_lines(open_files(batch).lines).hint("rebalance")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.append(corrupt_lines(read_lines(batch)).hint("rebalance"), batch_id)
+
+class FileBatches(LiveLog):
+    """How many records each landed file held, and the ``batch_id`` of the batch that read it."""
+
+    schema = "file_name string, records long"
+
+    def new_rows(self, batch: DataFrame) -> DataFrame:
+        return open_files(batch).lines.groupBy("file_name").agg(F.count("*").alias("records"))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        files = self.table.read_with_commit()
+        return files.withColumn("batch_id", F.col("commit").cast("long")).drop("commit")
 
 
 class DeadLetterSplit(LiveTable):
@@ -77,13 +77,14 @@ class DeadLetterSplit(LiveTable):
 class RejectAlerts(LiveAggregate):
     """The hours in which too many incoming rows were rejected, each with its worst file."""
 
+    keys = ("hour_start",)
+    schema = (
+        "hour_start timestamp, records long, rejected long, alerting boolean, "
+        "worst struct<negated_rejects: long, file_name: string>"
+    )
+
     def __init__(self, folder: Folder, rules: Rules = DEFAULT_RULES, tolerated_percent: int = 20):
-        super().__init__(
-            folder,
-            "hour_start timestamp, records long, rejected long, alerting boolean, "
-            "worst struct<negated_rejects: long, file_name: string>",
-            ["hour_start"],
-        )
+        super().__init__(folder)
         self.rules = rules
         self.tolerated_percent = tolerated_percent
 
@@ -137,9 +138,11 @@ class SlidingThroughput(LiveAggregate):
     An event thus updates one row of state and not one for each period it lies in.
     """
 
+    keys = ("minute",)
+    schema = "minute long, events long, max_latency long, slow_events long"
+
     def __init__(self, folder: Folder, minutes: int = 10, goal: timedelta = LATENCY_GOAL):
-        schema = "minute long, events long, max_latency long, slow_events long"
-        super().__init__(folder, schema, ["minute"])
+        super().__init__(folder)
         self.minutes = minutes
         self.goal = goal
 

@@ -78,5 +78,5 @@ class LiveMetrics:
             (read,) = trail.where(F.col("batch_id") < audit.batch_id).agg(total("files")).first()
         read += audit.files
         self._files_read_before = {audit.batch_id + 1: read}
-        landed = scan_files(self.spark, self.settings.landing.folder, whole_file_bytes=None).count()
+        landed = scan_files(self.spark, self.settings.landing.folder).count()
         return max(landed - read, 0)

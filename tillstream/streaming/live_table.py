@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.sinks.parquet_tables import UpsertTable
+from tillstream.sinks.parquet_tables import AppendTable, UpsertTable
 from tillstream.streaming.runner import start_query
 
 
@@ -47,14 +47,36 @@ class LiveTable(ABC):
         """The table as of the last batch."""
 
 
+class LiveLog(LiveTable):
+    """A live table to which each batch only adds rows."""
+
+    schema: str
+
+    def __init__(self, folder: Folder):
+        super().__init__(folder)
+        self.table = AppendTable(folder / "table", self.schema)
+
+    @abstractmethod
+    def new_rows(self, batch: DataFrame) -> DataFrame:
+        """The rows that a batch adds."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(self.new_rows(batch).select(*self.table.schema.names), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 class LiveAggregate(LiveTable):
-    """A live table whose running totals Spark keeps as state; each batch upserts those that moved."""
+    """A live table of totals that Spark keeps as state. Each batch upserts those that moved."""
 
     output_mode = "update"
+    schema: str
+    keys: Sequence[str]
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
+    def __init__(self, folder: Folder):
         super().__init__(folder)
-        self.table = UpsertTable(folder / "table", schema, keys)
+        self.table = UpsertTable(folder / "table", self.schema, self.keys)
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         """The table's new rows, from the totals that a batch has changed."""

@@ -1,14 +1,26 @@
 """Start streaming queries in one way: with saved progress, paced or until the backlog is done."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.folders import Folder
+from tillstream.session import listing_defaults, session_defaults
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# No event is too late, so state never expires and has to be kept off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A mounted folder renames atomically and gets Hadoop's own checksums. Spark's general way of
+# saving progress would add nothing there but some twenty shell commands for each file.
+_MOUNT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 def start_query(
@@ -22,30 +34,14 @@ def start_query(
     if interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
-    with _stream_defaults(progress.spark):
-        return writer.option("checkpointLocation", progress.path).start()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts.
-
-    State is kept off the heap because no event is too late, so none of it ever expires. Spark
-    would also list a batch's files with one task each, which takes longer than reading them.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
+        writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
+    spark = progress.spark
     defaults = {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        **listing_defaults(spark),
+        **_STATE_DEFAULTS,
+        **(_MOUNT_DEFAULTS if progress.mount_path else {}),
     }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    # A query copies the session's settings when it starts.
+    with session_defaults(spark, defaults):
+        return writer.option("checkpointLocation", progress.path).start()

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.folders import Folder
 from tillstream.functions.measures import SALES_COLUMNS, SALES_SCHEMA, is_purchase, sales
 from tillstream.functions.times import HOUR, slot_start
-from tillstream.sinks.parquet_tables import AppendTable
-from tillstream.streaming.live_table import LiveAggregate, LiveTable
+from tillstream.streaming.live_table import LiveAggregate, LiveLog
 
 _HALF_CENT = Decimal("0.005")
 
@@ -22,18 +21,15 @@ class CategoryHourly(LiveAggregate):
     them before the shuffle. A user is new if the first and last batch to bring them are the same.
     """
 
-    _KEYS = ("hour_start", "product_category")
-
-    def __init__(self, folder: Folder):
-        schema = f"hour_start timestamp, product_category string, {SALES_SCHEMA}, active_users long"
-        super().__init__(folder, schema, self._KEYS)
+    keys = ("hour_start", "product_category")
+    schema = f"hour_start timestamp, product_category string, {SALES_SCHEMA}, active_users long"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        per_user = [*self._KEYS, "user_id"]
+        per_user = [*self.keys, "user_id"]
         return (
             stream.withColumn("hour_start", slot_start("event_timestamp", HOUR))
             .withColumn("batch_time", F.current_timestamp())
-            .groupingSets([self._KEYS, per_user], *per_user)
+            .groupingSets([self.keys, per_user], *per_user)
             .agg(
                 (F.grouping("user_id") == 0).alias("is_user"),
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
@@ -43,21 +39,22 @@ class CategoryHourly(LiveAggregate):
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         is_user = F.col("is_user")
-        changed = batch.groupBy(*self._KEYS).agg(
+        changed = batch.groupBy(*self.keys).agg(
             *(F.max(F.when(~is_user, F.col(name))).alias(name) for name in SALES_COLUMNS),
             F.count_if(is_user & F.col("is_new")).alias("new_users"),
         )
-        before = self.table.read().select(*self._KEYS, "active_users")
-        hours = changed.join(before, list(self._KEYS), "left")
+        before = self.table.read().select(*self.keys, "active_users")
+        hours = changed.join(before, list(self.keys), "left")
         return hours.withColumn("active_users", F.zeroifnull("active_users") + F.col("new_users"))
 
 
 class ProductTotals(LiveAggregate):
     """Running totals and the latest paid price of every product."""
 
-    def __init__(self, folder: Folder):
-        latest = "last_price decimal(10,2), last_priced_at timestamp"
-        super().__init__(folder, f"product_id string, {SALES_SCHEMA}, {latest}", ["product_id"])
+    keys = ("product_id",)
+    schema = (
+        f"product_id string, {SALES_SCHEMA}, last_price decimal(10,2), last_priced_at timestamp"
+    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Chosen by event time, so that an old purchase which comes late replaces no newer price.
@@ -70,23 +67,23 @@ class ProductTotals(LiveAggregate):
         )
 
 
-class PriceAlerts(LiveTable):
+class PriceAlerts(LiveLog):
     """Purchases of unlisted products, without a price, or too far from the catalog's price."""
 
+    schema = (
+        "event_id string, product_id string, price decimal(10,2), base_price decimal(20,2), "
+        "alert string"
+    )
+
     def __init__(self, folder: Folder, catalog: DataFrame, leeway: Decimal = Decimal("0.1")):
         super().__init__(folder)
         self.catalog = catalog
         self.leeway = leeway
-        self._alerts = AppendTable(
-            folder / "alerts",
-            "event_id string, product_id string, price decimal(10,2), base_price decimal(20,2), "
-            "alert string",
-        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_purchase()).select("event_id", "product_id", "price")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
+    def new_rows(self, batch: DataFrame) -> DataFrame:
         price, base = F.col("price"), F.col("base_price")
         listed = self.catalog.select(
             "product_id",
@@ -101,8 +98,4 @@ class PriceAlerts(LiveTable):
             .when(price > base * (1 + self.leeway) + _HALF_CENT, "too_high")
         )
         checked = batch.join(listed, "product_id", "left").withColumn("alert", alert)
-        alerts = checked.where(F.col("alert").isNotNull()).select(*self._alerts.schema.names)
-        self._alerts.append(alerts.hint("rebalance"), batch_id)
-
-    def read(self) -> DataFrame:
-        return self._alerts.read()
+        return checked.where(F.col("alert").isNotNull()).hint("rebalance")

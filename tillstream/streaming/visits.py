@@ -26,7 +26,7 @@ from tillstream.workspace import cached
 
 
 def _reach(batch: DataFrame, margin: timedelta) -> tuple[Column, Column]:
-    """The batch's earliest and latest event times, widened by a margin, as constants to filter by."""
+    """The batch's first and last event times, widened by a margin, as constants to filter by."""
     time = F.unix_micros("event_timestamp")
     bounds = batch.agg(F.min(time) - micros(margin), F.max(time) + micros(margin)).first()
     earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
@@ -123,22 +123,23 @@ class AbandonedViews(LiveTable):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            earliest, latest = _reach(batch, self.window)
+            reach = _reach(batch, self.window)
             bought = purchase_slots(batch.where(is_purchase()), self.window)
-            fresh = self._purchases.read([batch_id] if self._purchases.append(bought, batch_id) else [])
-            nearby = self._purchases.read().where(
-                F.col("slot").between(slot_number(earliest, self.window), slot_number(latest, self.window))
-            )
-            views = batch.where(is_view()).select(*self._COLUMNS)
-            added = mark_converted(views, merge_slots(nearby), self.window).where(~F.col("converted"))
+            has_purchases = self._purchases.append(bought, batch_id)
 
-            waiting = self._views.read(before=batch_id)
-            waiting = waiting.where(F.col("event_timestamp").between(earliest, latest))
-            withdrawn = mark_converted(waiting, fresh, self.window).where("converted")
+            reachable = F.col("slot").between(*(slot_number(time, self.window) for time in reach))
+            nearby = merge_slots(self._purchases.read().where(reachable))
+            views = batch.where(is_view()).select(*self._COLUMNS)
+            changes = mark_converted(views, nearby, self.window).where(~F.col("converted"))
 
-            changes = added.unionByName(withdrawn).withColumnRenamed("converted", "removed")
-            self._views.upsert(changes, batch_id)
+            if has_purchases:
+                waiting = self._views.read(before=batch_id)
+                waiting = waiting.where(F.col("event_timestamp").between(*reach))
+                checked = mark_converted(waiting, self._purchases.read([batch_id]), self.window)
+                changes = changes.unionByName(checked.where("converted"))
+            self._views.upsert(changes.withColumnRenamed("converted", "removed"), batch_id)
 
     def read(self) -> DataFrame:
         is_open = shifted("event_timestamp", self.window) > instant(self.clock)
-        return self._views.read().withColumn("status", F.when(is_open, "pending").otherwise("abandoned"))
+        status = F.when(is_open, "pending").otherwise("abandoned")
+        return self._views.read().withColumn("status", status)
