@@ -33,7 +33,7 @@ def empty_data(tmp_path_factory):
     return write_data_set(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample_data", "edge_data", "empty_data"])
+@pytest.fixture(scope="module", params=["sample_data", "edge_data", "empty_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -10,7 +10,7 @@ from random import Random
 
 from tests.support import NOON, SECOND, cleaned, csv_text, stored, uuid, written
 from tillstream.plans.period import CLOCK, LAST_WEEK_START, MID_PERIOD, PERIOD_START
-from tillstream.sources.landing import HEADER
+from tillstream.sources.records import HEADER
 
 TICK = timedelta(microseconds=1)
 TEN_MINUTES = timedelta(minutes=10)
@@ -142,6 +142,8 @@ def _landing_files() -> list[dict]:
     plain = csv_text([written(number) for number in (0, 900, 12_000, 12_001, 12_001)])
     record = plain.splitlines()[-1]
     misshapen = [record + ",", record.rpartition(",")[0], 'a,"never closed,b', ",,,,,,,", "\t", "#"]
+    commas = "," * 30_000
+    misshapen += [commas, record.replace("Kettle", f'"{commas}"""'), record.replace(",2024", ',"2024')]
     texts = {
         "events_20240110_120000_000001.csv": csv_text(faulty),
         "events_20240110_120000_000002.csv": priced,

@@ -159,8 +159,7 @@ def columns(spark: SparkSession, **values: list) -> DataFrame:
 
 
 def rows_of(result: DataFrame | pa.Table, *order: str) -> list[dict]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return sorted(table.to_pylist(), key=lambda row: [row[name] for name in order])
+    return sorted(_in_utc(result).to_pylist(), key=lambda row: [row[name] for name in order])
 
 
 def values_of(result: DataFrame, *names: str) -> list:
@@ -177,10 +176,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(expand_sql(sql)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order. Only floating-point values may be slightly off."""
-    got = _in_utc(actual.toArrow())
-    wanted = _in_utc(expected.toArrow() if isinstance(expected, DataFrame) else expected)
+    got, wanted = _in_utc(actual), _in_utc(expected)
     assert got.column_names == wanted.column_names
     assert got.schema.types == wanted.schema.types
     got_rows, wanted_rows = _sorted_rows(got), _sorted_rows(wanted)
@@ -189,7 +187,8 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert len(got_rows) == len(wanted_rows)
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
+def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     types = {f.name: _TIME if pa.types.is_timestamp(f.type) else f.type for f in table.schema}
     return table.cast(pa.schema(types))
 

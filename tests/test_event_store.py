@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, frame, stored, uuid, values_of, write_rows
 from tillstream.folders import Folder
+from tillstream.operators.events import Lookup
 from tillstream.reports.health import store_layout
 from tillstream.sinks.event_store import EventStore
 from tillstream.streaming.sales import ProductTotals
@@ -67,6 +68,20 @@ def test_compaction_changes_no_row_and_rewrites_only_dates_with_news(store):
     assert replaced == ["commit=a", "commit=b", "event_date=2024-01-10"]
 
 
+def test_a_late_event_leaves_the_full_files_of_its_day_alone(store):
+    insert(store, "a", *map(stored, range(2, 10)))
+    store.compact(rows_per_file=5)
+    full_files = set(store.find(Lookup(start=NOON)).inputFiles())
+
+    for late in (10, 11):
+        insert(store, f"late-{late}", stored(late))
+        store.compact(rows_per_file=5)
+
+    day = store.find(Lookup(start=NOON))
+    assert day.count() == 11 and all("2024-01-10" in file for file in day.inputFiles())
+    assert len(full_files.symmetric_difference(day.inputFiles())) == 1
+
+
 def test_a_stopped_compaction_is_run_again(store, monkeypatch):
     insert(store, "a", stored(2))
     before = store.read()

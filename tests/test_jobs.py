@@ -67,8 +67,8 @@ def test_daily_totals_take_late_events_once(spark, folder):
     ]
 
 
-def test_an_upsert_table_keeps_each_keys_newest_row_across_snapshots(spark, folder):
-    table = UpsertTable(folder, "key string, value long", ["key"], snapshot_every=2)
+def test_an_upsert_table_keeps_each_keys_newest_row_across_merges(spark, folder):
+    table = UpsertTable(folder, "key string, value long", ["key"], merge_every=2)
     writes = [("a", False), ("b", False), ("a", True), ("b", False), ("c", False)]
     for version, (key, removed) in enumerate(writes, start=8):
         table.upsert(columns(spark, key=[key], value=[version], removed=[removed]), version)
@@ -76,4 +76,4 @@ def test_an_upsert_table_keeps_each_keys_newest_row_across_snapshots(spark, fold
 
     assert values_of(table.read(), "key", "value") == [("b", 11), ("c", 12)]
     assert values_of(table.read(before=10), "key", "value") == [("a", 8), ("b", 9)]
-    assert sorted(int(path.rpartition("=")[2]) for path in table.superseded()) == [8, 9, 9, 10]
+    assert sorted(int(path.rpartition("=")[2]) for path in table.superseded()) == [8, 9, 9, 10, 11, 11]

@@ -23,7 +23,8 @@ from tillstream.plans.index import expected_sql
 from tillstream.session import session_defaults
 from tillstream.sinks.landing import write_landing_files
 from tillstream.sources.archive import restore_files
-from tillstream.sources.landing import FILE_NAME_PATTERN, read_records
+from tillstream.sources.landing import read_records
+from tillstream.sources.records import FILE_NAME_PATTERN
 from tillstream.sources.tables import read_table
 
 

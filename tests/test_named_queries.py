@@ -1,6 +1,7 @@
 """Every exact query against DuckDB, on sample data, on edge cases and on empty tables."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,14 +10,28 @@ from tillstream.plans import ingest, storage
 from tillstream.plans.index import expected_sql, named_queries
 from tillstream.schema import STORED_FIELDS
 
-QUERIES = named_queries()
+QUERIES = {name: query for name, query in named_queries().items() if expected_sql(name)}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_gives_the_rows_of_its_sql(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, expected_sql(name)))
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, request):
+    """The selected queries' results. They run side by side, since each keeps few cores busy."""
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    tests = (test for test in request.session.items if "runs" in test.fixturenames)
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_the_rows_of_its_sql(data_dir, runs, name, capsys):
+    result, rows = runs[name].result()
+    assert_same_rows(rows, run_sql(data_dir, expected_sql(name)))
 
     result.explain()
     plan = capsys.readouterr().out

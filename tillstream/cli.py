@@ -128,7 +128,7 @@ def _report(spark: SparkSession, settings: Settings, _: Options) -> None:
 def _lookup(spark: SparkSession, settings: Settings, options: Options) -> None:
     """Fetch the stored events that meet all given conditions."""
     lookup = Lookup(**{field.name: getattr(options, field.name) for field in fields(Lookup)})
-    _deliver(open_target(spark, settings).read().where(lookup.matches()), options)
+    _deliver(open_target(spark, settings).find(lookup), options)
 
 
 def _query(spark: SparkSession, _: Settings, options: Options) -> None:

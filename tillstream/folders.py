@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.session import listing_defaults, session_defaults
+from tillstream.session import many_file_defaults, session_defaults
 
 WILDCARD_PATTERN = r"[\\*?\[\]{}]"
 
@@ -33,10 +33,19 @@ def read_paths(
     literal_paths = [literal_glob(path) for path in paths]
     if not literal_paths:
         return spark.read.load([], file_format, schema)
-    with session_defaults(spark, listing_defaults(spark)):
+    with session_defaults(spark, many_file_defaults(spark)):
         return spark.read.load(literal_paths, file_format, schema, **options)
 
 
+def write_parquet(
+    rows: DataFrame, folder: Folder, partition_by: str | None = None, **options: str
+) -> None:
+    """Write a new Parquet folder, with times in a form that readers can skip data by."""
+    time_type = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with session_defaults(rows.sparkSession, time_type):
+        rows.write.options(**options).parquet(folder.path, partitionBy=partition_by)
+
+
 class Folder:
     """A path with the few file operations that jobs need around Spark's own reads and writes."""
 

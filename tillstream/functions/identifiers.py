@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
+_HYPHEN_POSITIONS = (9, 14, 19, 24)
 
 
 def is_uuid(text: Column) -> Column:
@@ -17,8 +18,10 @@ def derive_event_id(user_id: Column, product_id: Column, time_text: Column) -> C
     A resent event gets the same id, which is what lets the store skip it. So does a second action
     by one user on one product within a second. The id is null if any part is.
     """
-    digest = F.md5(F.concat(user_id, F.lit("_"), product_id, F.lit("_"), time_text))
-    return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    event_id = F.md5(F.concat(user_id, F.lit("_"), product_id, F.lit("_"), time_text))
+    for position in _HYPHEN_POSITIONS:
+        event_id = F.overlay(event_id, F.lit("-"), position, 0)
+    return event_id
 
 
 def format_entity_id(prefix: str, number: Column) -> Column:

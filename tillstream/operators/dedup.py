@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Checked ids have 36 characters, so this many make a broadcast of some tens of megabytes.
-MAX_BROADCAST_IDS = 500_000
+MAX_BROADCAST_IDS = 250_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -25,23 +25,23 @@ def stored_ids(stored: DataFrame) -> DataFrame:
     return stored.select(F.lower("event_id").alias("event_id"))
 
 
-def unseen_events(
-    events: DataFrame, stored: DataFrame, order: Sequence[str], row_count: int | None = None
-) -> DataFrame:
-    """The first row, by ``order``, of each lower-case ``event_id`` that ``stored`` lacks.
+def ids_to_check(events: DataFrame, stored: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The stored ids to join events with, marked with the way to join them.
 
     If ``row_count`` shows that the events are few, their ids are broadcast to the scan of the
-    store, which is then never shuffled. Otherwise both sides are joined by id.
+    store, which is then never shuffled. Otherwise both sides are joined by id. The choice is not
+    left to Spark, which takes the id column for far smaller than it is and would broadcast it.
     """
-    known = stored_ids(stored)
-    if row_count is not None and row_count <= MAX_BROADCAST_IDS:
-        offered = F.broadcast(events.select("event_id"))
-        # The store holds each id once, so there are no more matches than offered ids.
-        known = F.broadcast(known.join(offered, "event_id", "left_semi"))
-    return first_per_key(events, ["event_id"], order).join(known, "event_id", "left_anti")
+    if row_count is None or row_count > MAX_BROADCAST_IDS:
+        return stored_ids(stored).hint("merge")
+    offered = F.broadcast(events.select("event_id"))
+    # The store holds each id once, so there are no more matches than offered ids.
+    return F.broadcast(stored_ids(stored).join(offered, "event_id", "left_semi"))
 
 
-def mark_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_stored`` to rows that are unique by lower-case ``event_id``."""
-    known = stored_ids(stored).distinct().withColumn("is_stored", F.lit(True))
-    return rows.join(known, "event_id", "left").fillna({"is_stored": False})
+def unseen_events(
+    events: DataFrame, stored: DataFrame, order: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """The first row, by ``order``, of each lower-case ``event_id`` that ``stored`` lacks."""
+    known = ids_to_check(events, stored, row_count)
+    return first_per_key(events, ["event_id"], order).join(known, "event_id", "left_anti")

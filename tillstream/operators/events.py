@@ -3,7 +3,7 @@
 import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.identifiers import derive_event_id, format_entity_id
 from tillstream.functions.measures import is_purchase, latency_micros
-from tillstream.functions.times import format_event_time, instant, to_seconds
+from tillstream.functions.times import as_utc, format_event_time, instant, to_seconds
 from tillstream.schema import EVENT_FIELDS
 
 
@@ -64,6 +64,12 @@ class Lookup:
     start: datetime | None = None
     end: datetime | None = None
 
+    def reaches(self, day: date) -> bool:
+        """Whether the range of times touches a UTC date."""
+        first = as_utc(self.start).date() if self.start else date.min
+        last = as_utc(self.end).date() if self.end else date.max
+        return first <= day <= last
+
     def matches(self) -> Column:
         """The conditions as plain comparisons, which Spark hands down to the Parquet reader."""
         conditions = [

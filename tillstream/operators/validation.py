@@ -69,8 +69,8 @@ def _timed() -> Column:
     return F.col("event_timestamp").isNotNull()
 
 
-def _has_happened(clock: datetime | None, allowance_seconds: float) -> Column:
-    return F.col("event_timestamp") <= shifted(instant(clock), timedelta(seconds=allowance_seconds))
+def _has_happened(clock: Column, allowance_seconds: float) -> Column:
+    return F.col("event_timestamp") <= shifted(clock, timedelta(seconds=allowance_seconds))
 
 
 def _store_limits() -> dict[str, Column]:
@@ -139,7 +139,7 @@ def drop_future_events(
     rows: DataFrame, clock: datetime | None = None, allowance_seconds: float = 0
 ) -> DataFrame:
     """Drop events later than the clock plus an allowance for drift. No event is too old."""
-    return rows.where(_has_happened(clock, allowance_seconds))
+    return rows.where(_has_happened(instant(clock), allowance_seconds))
 
 
 def clean_events(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -182,20 +182,23 @@ def enforce_contract(events: DataFrame) -> DataFrame:
     return _verdicts(check_limits(events.withColumn("original", F.struct(*EVENT_FIELDS))))
 
 
-def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def screen(rows: DataFrame, rules: Rules = DEFAULT_RULES, now: Column | None = None) -> DataFrame:
     """Put parsed rows through validation and the store's limits without dropping any.
 
     ``reason`` names the first failed rule. Where it is null the event fields are ready to store;
     elsewhere they are null and ``original`` holds the values as they came. Other columns pass
     through. Split the result with :func:`accepted` and :func:`rejected`.
+
+    Where the rules fix no clock, ``now`` is taken for the current time if it is given.
     """
+    clock = instant(rules.clock) if rules.clock or now is None else now
     validation = {
         "corrupt_record": _parsed(),
         "missing_required": _filled([f"original.{name}" for name in rules.required_fields]),
         "bad_event_type": _known_type(),
         "price_below_min": _priced_from(rules.min_price),
         "bad_timestamp": _timed(),
-        "future_timestamp": _has_happened(rules.clock, rules.future_allowance_seconds),
+        "future_timestamp": _has_happened(clock, rules.future_allowance_seconds),
     }
     return (
         rows.withColumn("original", F.struct(*RAW_FIELDS))

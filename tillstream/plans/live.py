@@ -42,32 +42,34 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_category_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly sales and users per category, correcting past hours when late events come."""
     hours = CategoryHourly(new_workspace(spark, "category-hours"))
-    return hours.catch_up(_events_as_ingested(spark, data_dir))
+    return hours.catch_up(_as_ingested(spark, data_dir, "product_category", "user_id", "price"))
 
 
 def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running totals and the latest paid price of every product."""
     totals = ProductTotals(new_workspace(spark, "product-totals"))
-    return totals.catch_up(_events_as_ingested(spark, data_dir))
+    return totals.catch_up(_as_ingested(spark, data_dir, "event_id", "product_id", "price"))
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain users' visits, merging two when a late event bridges them."""
     sessions = UserSessions(new_workspace(spark, "sessions"))
-    return sessions.catch_up(_events_as_ingested(spark, data_dir))
+    return sessions.catch_up(_as_ingested(spark, data_dir, "user_id", "price"))
 
 
 def stream_abandoned_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect the views that no purchase follows within 30 minutes."""
     views = AbandonedViews(new_workspace(spark, "abandoned-views"), clock=CLOCK)
-    return views.catch_up(_events_as_ingested(spark, data_dir))
+    return views.catch_up(_as_ingested(spark, data_dir, "event_id", "user_id", "product_id"))
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
-def _events_as_ingested(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = read_table(spark, data_dir, "user_events").drop("product_name")
+def _as_ingested(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The stored events' type, times and given columns, streamed in the order of their storing."""
+    events = read_table(spark, data_dir, "user_events")
+    events = events.select(*columns, "event_type", "event_timestamp", "ingested_at")
     feed = new_workspace(spark, "feed").path
-    return replay_in_order(events, ["ingested_at", "event_id"], feed, _REPLAY_BATCHES)
+    return replay_in_order(events, "ingested_at", feed, _REPLAY_BATCHES)

@@ -11,7 +11,7 @@ from tillstream.settings import Pace, Settings, Store, load_settings
 from tillstream.sinks.database import Database
 from tillstream.sinks.event_store import EventStore
 from tillstream.sources.archive import restore_files
-from tillstream.sources.landing import is_visible
+from tillstream.sources.records import is_visible
 from tillstream.sources.tables import read_table, table_path
 from tillstream.workspace import new_workspace, runs_in_one_process
 

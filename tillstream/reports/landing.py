@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.identifiers import is_uuid
 from tillstream.functions.measures import is_purchase, is_view
-from tillstream.operators.dedup import stored_ids, unseen_events
+from tillstream.operators.dedup import first_per_key, ids_to_check
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.ordered import last_before, scan
 from tillstream.operators.validation import DEFAULT_RULES, Rules, drop_corrupt, screen
-from tillstream.sources import landing
-from tillstream.workspace import materialize, spread
+from tillstream.sources import records
+from tillstream.workspace import materialize, materialize_measured, spread
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -38,7 +38,7 @@ def tally_by_file(rows: DataFrame, is_event: Column) -> DataFrame:
 
 def file_event_tally(files: DataFrame) -> DataFrame:
     """The events, purchases and views in each file, whether or not they are valid."""
-    return tally_by_file(landing.split_fields(_all_lines(files)), _is_event())
+    return tally_by_file(records.split_fields(_all_lines(files)), _is_event())
 
 
 def landing_file_check(files: DataFrame) -> DataFrame:
@@ -46,20 +46,20 @@ def landing_file_check(files: DataFrame) -> DataFrame:
     ends_complete = F.col("file_text").endswith("\n")
     lines = _all_lines(files.withColumn("ends_complete", ends_complete))
     is_agreed_header = (F.col("line_no") == F.col("header_no")) & F.col("line").isin(
-        landing.HEADER, _BYTE_ORDER_MARK + landing.HEADER
+        records.HEADER, _BYTE_ORDER_MARK + records.HEADER
     )
     has_good_id = is_uuid(F.coalesce("event_id", F.lit("")))
     amount = F.zeroifnull(F.col("price").try_cast("double"))
     is_paid = (amount > 0) & (amount < math.inf)
     return (
-        landing.split_fields(lines)
+        records.split_fields(lines)
         .groupBy("file_name")
         .agg(
-            landing.has_agreed_name(F.col("file_name")).alias("name_ok"),
+            records.has_agreed_name(F.col("file_name")).alias("name_ok"),
             F.bool_or(is_agreed_header).alias("header_ok"),
             F.bool_or("ends_complete").alias("ends_complete"),
-            F.count_if(landing.is_record()).alias("records"),
-            F.count_if(landing.is_record() & F.col("fault").isNotNull()).alias("corrupt"),
+            F.count_if(records.is_record()).alias("records"),
+            F.count_if(records.is_record() & F.col("fault").isNotNull()).alias("corrupt"),
             F.count_if(_is_event() & ~has_good_id).alias("bad_ids"),
             F.count_if(_is_event() & is_view() & F.col("price").isNotNull()).alias("priced_views"),
             F.count_if(_is_event() & is_purchase() & ~is_paid).alias("unpriced_purchases"),
@@ -72,15 +72,15 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 
     Files are compared by the SHA-256 of their records, so no text is shuffled.
     """
-    records = F.slice("lines", 2, F.size("lines"))
+    body = F.slice("lines", 2, F.size("lines"))
     summaries = (
-        files.where(landing.is_visible())
-        .withColumn("lines", F.filter(landing.text_lines(), landing.is_filled))
+        files.where(records.is_visible())
+        .withColumn("lines", F.filter(records.text_lines(), records.is_filled))
         .select(
             "file_name",
             "modified_at",
-            F.size(records).cast("long").alias("records"),
-            F.sha2(F.array_join(records, "\n"), 256).alias("digest"),
+            F.size(body).cast("long").alias("records"),
+            F.sha2(F.array_join(body, "\n"), 256).alias("digest"),
         )
     )
     summaries = materialize(summaries, "file-digests").where(F.col("records") > 0)
@@ -95,7 +95,7 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 
 def file_sequence_gaps(files: DataFrame) -> DataFrame:
     """The runs of running numbers, between the lowest and the highest, that no file has."""
-    numbers = files.select(landing.file_number(F.col("file_name")).alias("number")).dropna()
+    numbers = files.select(records.file_number(F.col("file_name")).alias("number")).dropna()
     number, previous = F.col("number"), F.col("previous")
     return (
         scan(numbers.distinct(), [], ["number"], balance_by=numbers, previous=last_before(number))
@@ -115,17 +115,21 @@ def ingest_reconciliation(
 
     The five outcomes add up to ``records``, which proves that none is lost.
     """
-    screened = screen(landing.parse_records(_all_lines(files).where(landing.is_record())), rules)
+    screened = screen(records.parse_records(records.record_lines(_all_lines(files))), rules)
     reason = F.col("reason")
-    verdicts = materialize(screened.select(*landing.ARRIVAL_ORDER, reason, "event_id"), "verdicts")
+    verdicts, measured = materialize_measured(
+        screened.select(*records.ARRIVAL_ORDER, reason, "event_id"), "verdicts", rows=F.count("*")
+    )
     valid = verdicts.where(reason.isNull())
+    firsts = first_per_key(valid, ["event_id"], records.ARRIVAL_ORDER)
+    known = ids_to_check(valid, stored, measured["rows"])
     counted = {
-        "listed": files.where(landing.is_visible()),
+        "listed": files.where(records.is_visible()),
         "records": verdicts,
         "corrupt": verdicts.where(reason == "corrupt_record"),
         "rejected": verdicts.where(reason != "corrupt_record"),
-        "already_stored": valid.join(stored_ids(stored), "event_id", "left_semi"),
-        "inserted": unseen_events(valid, stored, landing.ARRIVAL_ORDER),
+        "already_stored": valid.join(known, "event_id", "left_semi"),
+        "inserted": firsts.join(known, "event_id", "left_anti"),
     }
     labelled = (rows.select("file_name", F.lit(name).alias("as")) for name, rows in counted.items())
     explained = sum(F.col(name) for name in ("corrupt", "rejected", "already_stored", "inserted"))
@@ -180,8 +184,8 @@ def redelivery_clusters(rows: DataFrame) -> DataFrame:
 
 
 def _all_lines(files: DataFrame) -> DataFrame:
-    return spread(landing.number_lines(files), "file_name", "line_no")
+    return spread(records.number_lines(files), "file_name", "line_no")
 
 
 def _is_event() -> Column:
-    return landing.is_record() & F.col("fault").isNull()
+    return records.is_record() & F.col("fault").isNull()

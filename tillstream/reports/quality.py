@@ -11,7 +11,7 @@ from tillstream.functions.identifiers import derive_event_id
 from tillstream.functions.measures import is_purchase, is_view, total
 from tillstream.functions.numbers import rounded_ratio
 from tillstream.functions.times import format_event_time, utc_date
-from tillstream.operators.dedup import mark_stored
+from tillstream.operators.dedup import ids_to_check
 from tillstream.operators.events import identify_actions
 from tillstream.operators.summaries import summary_rows
 from tillstream.operators.validation import (
@@ -145,15 +145,14 @@ def catalog_mismatches(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def data_loss_check(actions: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day, the producer's actions that are stored, missing, or share an id with another."""
-    ids = (
-        identify_actions(require_fields(actions, ["user_no", "product_id", "occurred_at"]))
-        # An id is made from the second of its action, so it belongs to one day.
-        .groupBy("event_id")
-        .agg(F.min(utc_date("occurred_at")).alias("action_date"), F.count("*").alias("actions"))
-    )
+    events = identify_actions(require_fields(actions, ["user_no", "product_id", "occurred_at"]))
+    is_stored = F.col("event_id").isin(ids_to_check(events, stored))
     missing = F.count_if(~F.col("is_stored"))
     return (
-        mark_stored(ids, stored)
+        # An id is made from the second of its action, so it belongs to one day.
+        events.groupBy("event_id")
+        .agg(F.min(utc_date("occurred_at")).alias("action_date"), F.count("*").alias("actions"))
+        .withColumn("is_stored", is_stored)
         .groupBy("action_date")
         .agg(
             F.sum("actions").alias("actions"),

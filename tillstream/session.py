@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Opening a file is reckoned to take as long as reading this much of it.
+FILE_OPENING_BYTES = 128 * 1024
+
 _JOB_DEFAULTS = {
     "spark.app.name": "tillstream",
     "spark.sql.session.timeZone": "UTC",
@@ -34,7 +37,14 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def listing_defaults(spark: SparkSession) -> dict[str, str]:
-    """Have many paths listed by one task per core. Left alone, Spark starts one for each path."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+def many_file_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for very many small files.
+
+    Left alone, Spark starts a task to list each path and lets a task read only 32 files.
+    """
+    discovery = "spark.sql.sources.parallelPartitionDiscovery"
+    return {
+        f"{discovery}.threshold": "20000",
+        f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": str(FILE_OPENING_BYTES),
+    }

@@ -24,8 +24,13 @@ def create_event_table(spark: SparkSession, name: str, location: str) -> None:
 
 def load_history(events: DataFrame, name: str) -> None:
     """Copy in the events that the table lacks, so a repeated or resumed load doubles none."""
-    missing = events.join(events.sparkSession.table(name), "event_id", "left_anti")
-    dated = missing.select(*STORED_FIELDS, utc_date("event_timestamp").alias("event_date"))
+    loaded = events.sparkSession.table(name).select("event_id")
+    if not loaded.isEmpty():
+        events = events.join(loaded.hint("merge"), "event_id", "left_anti")
+        # Asking this moves only ids, which spares a finished load the shuffle of whole rows.
+        if events.isEmpty():
+            return
+    dated = events.select(*STORED_FIELDS, utc_date("event_timestamp").alias("event_date"))
     # Rebalancing gathers quiet dates into one task and spreads a busy one over many.
     dated.hint("rebalance", "event_date").write.insertInto(name)
 

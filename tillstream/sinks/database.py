@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import format_utc
 from tillstream.operators.dedup import first_per_key
-from tillstream.operators.events import stamp_ingested_at
+from tillstream.operators.events import Lookup, stamp_ingested_at
 from tillstream.schema import (
     EVENT_TYPES,
     MAX_LENGTHS,
@@ -139,6 +139,10 @@ class EventDatabase:
         times = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in _TIMES}
         return rows.toDF(*STORED_FIELDS).withColumns(times)
 
+    def find(self, lookup: Lookup) -> DataFrame:
+        """The events that meet a lookup's conditions. The database applies those on text."""
+        return self.read().where(lookup.matches())
+
     def insert(
         self,
         events: DataFrame,

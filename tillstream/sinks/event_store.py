@@ -2,24 +2,26 @@
 
 Under the store's folder, ``appends/`` holds one commit per batch and ``generations/`` holds what
 compaction made of earlier commits, by event date. The newest generation's manifest says which
-files make up the store, so publishing it switches all readers at once.
+folders make up the store, so publishing it switches all readers at once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder, literal_glob, read_paths
+from tillstream.folders import Folder, literal_glob, read_paths, write_parquet
 from tillstream.functions.times import utc_date
 from tillstream.operators.dedup import unseen_events
-from tillstream.operators.events import stamp_ingested_at
+from tillstream.operators.events import Lookup, stamp_ingested_at
 from tillstream.schema import STORED_FIELDS, STORED_SCHEMA
 from tillstream.sinks.parquet_tables import AppendTable
 from tillstream.sinks.retry import DEFAULT_RETRY, Retry
@@ -39,14 +41,22 @@ _BLOOM_FILTERS = {
 _MANIFEST = "_manifest.json"
 
 
+class _Piece(NamedTuple):
+    """The files that one compaction wrote for one event date."""
+
+    day: str
+    generation: int
+    rows: int
+
+
 @dataclass(frozen=True)
 class _Manifest:
     """What a generation consists of, besides the commits that it has not absorbed."""
 
     generation: int = 0
     history: str | None = None
-    generation_of_date: dict[str, int] = field(default_factory=dict)
-    absorbed_commits: list[str] = field(default_factory=list)
+    pieces: Sequence[_Piece] = ()
+    absorbed_commits: Sequence[str] = ()
 
 
 class EventStore:
@@ -87,19 +97,25 @@ class EventStore:
         day = F.coalesce(utc_date("ingested_at").cast("string"), F.lit("unstamped"))
         commits = stored.select(*STORED_FIELDS, F.concat(F.lit("restored-"), day).alias("commit"))
         with self.folder.staging() as staged:
-            writer = commits.hint("rebalance", "commit").write.partitionBy("commit")
-            writer.parquet((staged / "appends").path)
+            write_parquet(commits.hint("rebalance", "commit"), staged / "appends", "commit")
             staged.move("appends", self.folder, "appends")
         self.create()
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All stored events, or those that happened on the given UTC dates."""
         manifest = self._manifest()
-        recent = self._uncompacted(manifest, self.commits())
-        if dates is not None:
-            days = [F.lit(day.isoformat()).cast("date") for day in dates]
-            recent = recent.where(utc_date("event_timestamp").isin(days))
-        return self._compacted(manifest, dates).unionByName(recent)
+        if dates is None:
+            return self._events(manifest, self.commits(), manifest.pieces)
+        days = {day.isoformat() for day in dates}
+        pieces = (piece for piece in manifest.pieces if piece.day in days)
+        wanted = utc_date("event_timestamp").isin([F.lit(day).cast("date") for day in sorted(days)])
+        return self._events(manifest, self.commits(), pieces).where(wanted)
+
+    def find(self, lookup: Lookup) -> DataFrame:
+        """The events that meet a lookup's conditions. Dates outside its range are not opened."""
+        manifest = self._manifest()
+        pieces = (p for p in manifest.pieces if lookup.reaches(date.fromisoformat(p.day)))
+        return self._events(manifest, self.commits(), pieces).where(lookup.matches())
 
     def stream(self) -> DataFrame:
         """Every stored event once, as a stream: the history, and each commit as it is published."""
@@ -143,39 +159,43 @@ class EventStore:
     def compact(self, rows_per_file: int | None = None) -> None:
         """Rewrite the commits into few files per event date, without changing a row.
 
-        Only dates with new events are rewritten. Nothing is visible until the end and nothing is
-        deleted, so a stopped compaction is simply run again; see :meth:`superseded` for clean-up.
-        Unless ``rows_per_file`` is given, files are as large as leaves every core some work.
+        Earlier output is taken up again only where it did not fill a file, so a late event never
+        has its whole day rewritten. Unless ``rows_per_file`` is given, files are as large as still
+        leaves every core some work. Nothing is visible until the end and nothing is deleted, so a
+        stopped compaction is simply run again; see :meth:`superseded` for clean-up.
         """
-        current = self._manifest()
-        commits = self.commits()
-        fresh = self._uncompacted(current, commits)
-        sizes = _rows_per_date(fresh)
+        current, commits = self._manifest(), self.commits()
+        sizes = _rows_per_date(self._events(current, commits, pieces=()))
         if not sizes:
             return
-        settled = self._compacted(current, sizes)
-        for day, rows in _rows_per_date(settled).items():
-            sizes[day] += rows
+        rows_per_file = rows_per_file or self._fitting_file_size(sizes.total())
+        kept, reopened = [], []
+        for piece in current.pieces:
+            day = date.fromisoformat(piece.day)
+            if day in sizes and piece.rows < rows_per_file:
+                reopened.append(piece)
+                sizes[day] += piece.rows
+            else:
+                kept.append(piece)
 
         generation = current.generation + 1
-        rewritten = {day.isoformat(): generation for day in sizes}
-        manifest = _Manifest(generation, None, current.generation_of_date | rewritten, commits)
-        rows_per_file = rows_per_file or self._fitting_file_size(sum(sizes.values()))
+        written = [_Piece(day.isoformat(), generation, rows) for day, rows in sizes.items()]
         files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
         with self._generations.staging() as staged:
-            _write_by_date(fresh.unionByName(settled), files, (staged / "generation").path)
-            self._publish(staged, manifest)
+            _write_by_date(self._events(current, commits, reopened), files, staged / "generation")
+            self._publish(staged, _Manifest(generation, None, kept + written, commits))
 
     def superseded(self) -> list[str]:
         """Folders that compaction has replaced. A retention job may remove them after a while."""
         manifest = self._manifest()
-        absorbed = set(manifest.absorbed_commits).intersection(self.commits())
-        paths = [self._appends.commit_folder(commit).path for commit in sorted(absorbed)]
-        for generation in range(manifest.generation):
-            for day in self._generation(generation).partition_values("event_date"):
-                if manifest.generation_of_date[day] != generation:
-                    paths.append((self._generation(generation) / f"event_date={day}").path)
-        return paths
+        absorbed = sorted(set(manifest.absorbed_commits).intersection(self.commits()))
+        compacted = [
+            (generation / name).path
+            for generation in map(self._generation, range(manifest.generation))
+            for name in generation.names("event_date=")
+        ]
+        replaced = set(compacted).difference(map(self._piece_path, manifest.pieces))
+        return [self._appends.commit_folder(commit).path for commit in absorbed] + sorted(replaced)
 
     def _fitting_file_size(self, rows: int) -> int:
         rows_per_core = rows // self.spark.sparkContext.defaultParallelism
@@ -184,50 +204,46 @@ class EventStore:
     def _generation(self, number: int) -> Folder:
         return self._generations / f"generation={number}"
 
+    def _piece_path(self, piece: _Piece) -> str:
+        return (self._generation(piece.generation) / f"event_date={piece.day}").path
+
     def _manifest(self) -> _Manifest:
         numbers = [int(number) for number in self._generations.partition_values("generation")]
         if not numbers:
-            raise FileNotFoundError(f"No event store has been created at {self._generations.path}")
-        return _Manifest(**self._generation(max(numbers)).read_json(_MANIFEST))
+            raise FileNotFoundError(f"No event store has been created at {self.folder.path}")
+        saved = self._generation(max(numbers)).read_json(_MANIFEST)
+        return _Manifest(**saved | {"pieces": [_Piece(*piece) for piece in saved["pieces"]]})
 
     def _publish(self, staged: Folder, manifest: _Manifest) -> None:
         (staged / "generation").write_json(_MANIFEST, asdict(manifest))
         staged.move("generation", self._generations, f"generation={manifest.generation}")
 
-    def _uncompacted(self, manifest: _Manifest, commits: list[str]) -> DataFrame:
-        fresh = sorted(set(commits) - set(manifest.absorbed_commits))
-        paths = [self._appends.commit_folder(commit).path for commit in fresh]
-        return self._read_paths([manifest.history, *paths] if manifest.history else paths)
-
-    def _compacted(self, manifest: _Manifest, dates: Collection[date] | None) -> DataFrame:
-        return self._read_paths(
-            [
-                (self._generation(generation) / f"event_date={day}").path
-                for day, generation in manifest.generation_of_date.items()
-                if dates is None or date.fromisoformat(day) in dates
-            ]
-        )
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
+    def _events(
+        self, manifest: _Manifest, commits: Iterable[str], pieces: Iterable[_Piece]
+    ) -> DataFrame:
+        """The rows of the pieces, and all rows that the manifest's generation has not compacted."""
+        fresh = sorted(set(commits).difference(manifest.absorbed_commits))
+        paths = [
+            *([manifest.history] if manifest.history else []),
+            *map(self._piece_path, pieces),
+            *(self._appends.commit_folder(commit).path for commit in fresh),
+        ]
         return read_paths(self.spark, paths, STORED_SCHEMA, recursiveFileLookup=True)
 
 
-def _rows_per_date(events: DataFrame) -> dict[date, int]:
+def _rows_per_date(events: DataFrame) -> Counter[date]:
     """The number of events on each date: one entry per calendar day, whatever the volume."""
-    return dict(events.groupBy(utc_date("event_timestamp")).count().collect())
+    return Counter(dict(events.groupBy(utc_date("event_timestamp")).count().collect()))
 
 
-def _write_by_date(events: DataFrame, files: dict[date, int], path: str) -> None:
+def _write_by_date(events: DataFrame, files: dict[date, int], folder: Folder) -> None:
     """Write each date as at most its number of files, a busy date by as many tasks."""
-    spark = events.sparkSession
     counts = ",".join(f"{day}:{count}" for day, count in files.items())
     files_of_date = F.str_to_map(F.lit(counts)).cast("map<date,int>")[F.col("event_date")]
-    tasks = max(spark.sparkContext.defaultParallelism, sum(files.values()) - len(files))
-    (
+    tasks = max(folder.spark.sparkContext.defaultParallelism, sum(files.values()) - len(files))
+    laid_out = (
         events.withColumn("event_date", utc_date("event_timestamp"))
         .repartition(tasks, "event_date", F.pmod(F.xxhash64("event_id"), files_of_date))
         .sortWithinPartitions("event_date", *_FILE_ORDER)
-        .write.options(**_BLOOM_FILTERS)
-        .partitionBy("event_date")
-        .parquet(path)
     )
+    write_parquet(laid_out, folder, "event_date", **_BLOOM_FILTERS)

@@ -11,7 +11,7 @@ from tillstream.folders import Folder
 from tillstream.functions.numbers import format_price
 from tillstream.functions.times import as_utc, format_event_time
 from tillstream.schema import EVENT_FIELDS, TEXT_FIELDS
-from tillstream.sources.landing import CSV_DIALECT, FILE_NAME_PATTERN
+from tillstream.sources.records import CSV_DIALECT, FILE_NAME_PATTERN
 
 ROWS_PER_FILE = 10
 BULK_ROWS_PER_FILE = 1_000_000

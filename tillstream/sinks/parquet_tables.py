@@ -5,15 +5,20 @@ Writing under the same name again does nothing, which makes a replayed micro-bat
 needs one writer per table and a file system with atomic renames, such as HDFS or a shared mount.
 """
 
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.folders import Folder, read_paths
+from tillstream.folders import Folder, read_paths, write_parquet
 from tillstream.operators.dedup import first_per_key
 
+_TIERS = 4
+
 
 class AppendTable:
     """A table that only grows, with one subfolder ``commit=<name>`` per write."""
@@ -43,7 +48,7 @@ class AppendTable:
             return self.read([commit]).count()
         written = Observation()
         with self.folder.staging() as staged:
-            rows.observe(written, F.count("*").alias("rows")).write.parquet((staged / "rows").path)
+            write_parquet(rows.observe(written, F.count("*").alias("rows")), staged / "rows")
             if row_count := written.get["rows"]:
                 staged.move("rows", self.folder, f"commit={commit}")
         return row_count
@@ -64,61 +69,67 @@ class UpsertTable:
     """A table with one row per key, changed by numbered writes such as micro-batches.
 
     A write holds only the rows that changed, and readers take each key's newest. Every
-    ``snapshot_every`` writes the whole table is saved, so a read never merges more than that many.
+    ``merge_every`` writes are merged into one of the next tier, and so on upwards. Reads thus open
+    few folders, and a row is rewritten once per tier however large the table grows.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], snapshot_every: int = 30):
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], merge_every: int = 30):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._changes = AppendTable(folder / "changes", f"{schema}, removed boolean")
-        self._snapshots = AppendTable(folder / "snapshots", schema)
+        self.merge_every = merge_every
+        self._schema = StructType.fromDDL(f"{schema}, removed boolean")
+        self._tiers = [AppendTable(folder / f"tier-{n}", self._schema) for n in range(_TIERS)]
 
     def has(self, version: int) -> bool:
         """Whether a write with this number has changed the table."""
-        return self._changes.has(version)
+        return self._tiers[0].has(version)
 
     def version(self) -> int | None:
         """The number of the newest write that changed a row."""
-        return max(map(int, self._changes.commits()), default=None)
+        return max(map(int, self._tiers[0].commits()), default=None)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is, or as it was before the write with the given number.
 
         Filters on key columns reach the Parquet files.
         """
-        snapshot, changes = self._versions(before)
-        rows = self._changes.read_with_commit(changes)
-        if snapshot:
-            saved = self._snapshots.read_with_commit(snapshot).withColumn("removed", F.lit(False))
-            rows = rows.unionByName(saved)
-        if len(snapshot) + len(changes) > 1:
-            rows = first_per_key(rows, self.keys, [-F.col("commit").cast("long")])
-        return rows.where(~F.col("removed")).select(*self._snapshots.schema.names)
+        return self._newest(self._current(before)).where(~F.col("removed")).drop("removed")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key. A row with ``removed`` true deletes its key."""
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
-        self._changes.append(rows.to(self._changes.schema), version)
-        if len(self._versions(version + 1)[1]) >= self.snapshot_every:
-            self._snapshots.append(self.read(version + 1), version)
+        self._tiers[0].append(rows.to(self._schema), version)
+        for tier, next_tier in pairwise(self._tiers):
+            unmerged = self._current(version + 1).get(tier, [])
+            if len(unmerged) < self.merge_every:
+                break
+            next_tier.append(self._newest({tier: unmerged}), max(unmerged))
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to remove."""
-        # The newest write may be replayed, and is then worked out from the state before it.
-        needed_from = max(self._versions(self.version())[0], default=0)
+        # The newest write may be replayed, and is then worked out from the table before it.
+        newest = self.version() or 0
+        needed = self._current(before=newest)
         return [
-            table.commit_folder(commit).path
-            for table in (self._changes, self._snapshots)
-            for commit in table.commits()
-            if int(commit) < needed_from
+            tier.commit_folder(version).path
+            for tier in self._tiers
+            for version in map(int, tier.commits())
+            if version < newest and version not in needed.get(tier, [])
         ]
 
-    def _versions(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the writes since."""
-
-        def numbers(table: AppendTable) -> list[int]:
-            return sorted(n for n in map(int, table.commits()) if before is None or n < before)
-
-        snapshot = numbers(self._snapshots)[-1:]
-        return snapshot, [n for n in numbers(self._changes) if not snapshot or n > snapshot[0]]
+    def _current(self, before: float) -> dict[AppendTable, list[int]]:
+        """Per tier, the writes that no higher tier has merged. A merge has its last number."""
+        current, merged_until = {}, -math.inf
+        for tier in reversed(self._tiers):
+            if versions := [n for n in map(int, tier.commits()) if merged_until < n < before]:
+                current[tier], merged_until = versions, max(versions)
+        return current
+
+    def _newest(self, writes: dict[AppendTable, list[int]]) -> DataFrame:
+        if not writes:
+            return self._tiers[0].read([])
+        parts = (tier.read_with_commit(versions) for tier, versions in writes.items())
+        rows = reduce(DataFrame.unionByName, parts)
+        if sum(map(len, writes.values())) > 1:
+            rows = first_per_key(rows, self.keys, [-F.col("commit").cast("long")])
+        return rows.drop("commit")

@@ -1,78 +1,36 @@
 """Read the CSV files of a landing folder, once or as they arrive.
 
-Reading goes from *files* to numbered *lines* to parsed *records*. Spark's CSV source is not used
-directly: it gives no line numbers, and which rows it calls corrupt depends on the columns that a
-query happens to select. Parsing each line with ``from_csv`` has neither fault.
-
-The format: names starting with ``.`` or ``_`` are hidden; lines end in LF or CRLF; blank lines are
-ignored; the first other line is the header, whatever it says; fields bind by position.
+A small file is read whole by one task, which numbers its lines on the spot. A large one is shared
+between tasks, so that no file is too large and none holds up the others.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import WILDCARD_PATTERN, Folder, literal_glob, read_paths
-from tillstream.functions.numbers import is_price_text
-from tillstream.functions.times import from_epoch_micros
+from tillstream.functions.measures import total
 from tillstream.schema import EVENT_FIELDS
-from tillstream.session import listing_defaults, session_defaults
-from tillstream.workspace import materialize
-
-# The agreed layout of landing files. The group in the name is the producer's running number.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
-HEADER = ",".join(EVENT_FIELDS)
-FILE_NAME_PATTERN = r"events_[0-9]{8}_[0-9]{6}_([0-9]{6,})\.csv"
-
-# Where a record came from. Among records with one id, the first in this order is stored.
-ARRIVAL_ORDER = ("modified_at", "file_name", "line_no")
-ARRIVAL_SCHEMA = "modified_at timestamp, file_name string, line_no long"
+from tillstream.session import FILE_OPENING_BYTES, many_file_defaults, session_defaults
+from tillstream.sources import records
+from tillstream.workspace import cached, materialize
 
-# A file up to this size is read by one task in one pass; a larger one is shared between tasks.
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
 # Spark ignores files that look a week older than the newest one, unless it is told otherwise.
 ANY_FILE_AGE = "36500d"
 
+_BYTES_PER_TASK = 128 * 1024 * 1024
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_TEXT_SCHEMA = ", ".join(f"{name} string" for name in EVENT_FIELDS)
-
-
-@dataclass(frozen=True)
-class OpenedFiles:
-    """Files that were read together: their record ``lines``, and what is known without parsing."""
-
-    lines: DataFrame
-    count: int
-    oldest_millis: int | None
-    read_at: datetime
-
-
-def is_visible() -> Column:
-    """Whether ``file_name`` is input. Producers hide a file while they write it."""
-    return ~F.substring("file_name", 1, 1).isin(".", "_")
-
-
-def has_agreed_name(name: Column) -> Column:
-    """Whether a file is named the way producers name theirs."""
-    return name.rlike(rf"\A{FILE_NAME_PATTERN}\z")
-
-
-def file_number(name: Column) -> Column:
-    """The running number in an agreed name; null for other names and for more than 18 digits."""
-    digits = F.regexp_extract(name, rf"\A{FILE_NAME_PATTERN}\z", 1)
-    return F.when(F.length(digits) <= 18, digits.try_cast("long"))
 
 
 def scan_files(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per visible, non-empty file, with ``file_name``, ``modified_at`` and ``file_text``.
-
-    ``file_text`` is null for files above ``whole_file_bytes``; :func:`open_files` fetches those.
-    """
+    """One row per visible, non-empty file. A file is opened only if its ``file_text`` is used."""
     listed = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(literal_glob(folder))
     return _describe(listed, whole_file_bytes)
 
@@ -93,82 +51,114 @@ def watch_files(
     # Files of equal age are taken in listing order. HDFS and object stores list by name; a
     # mounted folder does so only through a wildcard.
     pattern = literal_glob(watched.path) + ("/[^._]*" if watched.mount_path else "")
-    with session_defaults(spark, listing_defaults(spark)):
+    with session_defaults(spark, many_file_defaults(spark)):
         return _describe(reader.load(pattern), whole_file_bytes)
 
 
-def _describe(listed: DataFrame, whole_file_bytes: int) -> DataFrame:
-    def described(files: DataFrame, text: Column) -> DataFrame:
-        return files.select(
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("path").alias("file_path"),
-            # A stream saves its current time with each batch, so a replay gets the same one.
-            F.current_timestamp().alias("read_at"),
-            text.alias("file_text"),
-        ).where(is_visible())
-
-    content = F.make_valid_utf8(F.col("content").cast("string"))
-    fits = F.col("_metadata.file_size") <= whole_file_bytes
-    # Marked as never null, so that a search for the large files opens none of the small ones.
-    small = described(listed.where(fits), F.coalesce(content, F.lit("")))
-    return small.unionByName(described(listed.where(~fits), F.lit(None).cast("string")))
+def read_records(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """All records of a landing folder, corrupt ones included."""
+    files = scan_files(spark, folder, whole_file_bytes)
+    listing = _summarize(_listed(files))
+    tasks = max(spark.sparkContext.defaultParallelism, listing.work_bytes // _BYTES_PER_TASK)
+    lines = _small_file_lines(files.coalesce(tasks))
+    if listing.large_paths:
+        lines = lines.unionByName(_large_file_lines(spark, listing.large_paths))
+    return records.parse_records(lines)
 
 
-def text_lines() -> Column:
-    """The lines of ``file_text`` without their line ends."""
-    return F.split("file_text", r"\r?\n")
+def read_well_formed(spark: SparkSession, folder: str, numbers: range | None = None) -> DataFrame:
+    """``file_name`` and the eight fields as text, from files that this library wrote.
 
+    Such files need neither line numbers nor a place for corrupt lines, so Spark's CSV source reads
+    them directly. With ``numbers``, only the files with such a running number are opened.
+    """
+    reader = spark.read.schema(records.TEXT_SCHEMA).options(**records.CSV_DIALECT)
+    rows = reader.csv(literal_glob(folder), header=True, mode="FAILFAST")
+    name = F.col("_metadata.file_name")
+    if numbers is not None:
+        rows = rows.where(records.file_number(name).between(numbers.start, numbers.stop - 1))
+    return rows.select(name, *EVENT_FIELDS)
 
-def is_filled(line: Column) -> Column:
-    """Whether a line holds anything but spaces."""
-    return F.ltrim(line) != ""
 
+@dataclass(frozen=True)
+class FileBatch:
+    """The rows made of some files, how many files those were and when the oldest landed."""
 
-def is_record() -> Column:
-    """Whether a numbered line is a record, and not blank or the header."""
-    return (F.col("line_no") > F.col("header_no")) & is_filled(F.col("line"))
+    rows: DataFrame
+    files: int
+    oldest_millis: int | None
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """Replace each visible file's text with one or more rows of ``header_no, line_no, line``."""
-    header_no = F.array_position(F.transform("lines", is_filled), True)
-    return (
-        files.where(is_visible())
-        .withColumn("lines", text_lines())
-        .withColumn("header_no", header_no)
-        .select("*", F.posexplode_outer("lines").alias("index", "line"))
-        .withColumn("line_no", F.col("index").cast("long") + 1)
-        .drop("file_text", "lines", "index")
-    )
+@dataclass(frozen=True)
+class BatchReader:
+    """Reads batches of files into the rows that ``transform`` makes of their record lines.
 
+    The lines also have ``read_at``, which a stream saves with its batch, so that a replay sees the
+    same time. The rows must keep ``file_name`` and ``line_no``.
+    """
 
-def open_files(files: DataFrame) -> OpenedFiles:
-    """Cut a scan or a micro-batch of files into ``file_name, modified_at, line_no, line`` rows."""
-    listing = _summarize(files)
-    if listing.has_wildcards:
-        # Spark repeats all files of a micro-batch for each name with a character such as "[".
-        files = files.dropDuplicates(["file_path"])
-        listing = _summarize(files)
-    lines = _record_lines(number_lines(files))
-    if listing.large_paths:
-        lines = lines.unionByName(_read_in_splits(files.sparkSession, listing.large_paths))
-    read_at = from_epoch_micros(listing.read_at or 0)
-    return OpenedFiles(lines, listing.files, listing.oldest_millis, read_at)
+    transform: Callable[[DataFrame], DataFrame]
+
+    def prepare(self, files: DataFrame) -> DataFrame:
+        """The part that a stream plans just once: the small files' rows, and a list of all files."""
+        lines = _small_file_lines(files).withColumn("read_at", F.current_timestamp())
+        return self.transform(lines).unionByName(_listed(files), allowMissingColumns=True)
+
+    @contextmanager
+    def open(self, prepared: DataFrame) -> Iterator[FileBatch]:
+        """Complete a prepared batch with its large files, and keep its rows for a block's length."""
+        with ExitStack() as caches:
+            listing = _summarize(caches.enter_context(cached(prepared)))
+            if listing.has_wildcards:
+                # Spark repeats all files of a micro-batch for each name with a character like "[".
+                prepared = prepared.dropDuplicates(["file", "file_name", "line_no"])
+                listing = _summarize(prepared)
+            rows = prepared.where(F.col("file").isNull()).drop("file")
+            if listing.large_paths:
+                lines = _large_file_lines(prepared.sparkSession, listing.large_paths)
+                lines = lines.withColumn("read_at", F.timestamp_micros(F.lit(listing.read_at)))
+                rows = rows.unionByName(caches.enter_context(cached(self.transform(lines))))
+            yield FileBatch(rows, listing.files, listing.oldest_millis)
 
 
-def _summarize(files: DataFrame) -> Row:
-    large_path = F.when(F.col("file_text").isNull(), F.col("file_path"))
-    return files.agg(
-        F.count("*").alias("files"),
+def _describe(listed: DataFrame, whole_file_bytes: int) -> DataFrame:
+    size = F.col("_metadata.file_size")
+    return listed.select(
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("modified_at"),
+        "path",
+        size,
+        (size > whole_file_bytes).alias("is_large"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    ).where(records.is_visible())
+
+
+def _listed(files: DataFrame) -> DataFrame:
+    read_at = F.current_timestamp().alias("read_at")
+    about = F.struct("path", "modified_at", "file_size", "is_large", read_at)
+    return files.select(about.alias("file"))
+
+
+def _summarize(listed: DataFrame) -> Row:
+    summary = listed.select("file.*").agg(
+        F.count("path").alias("files"),
+        total(F.col("file_size") + FILE_OPENING_BYTES).alias("work_bytes"),
         F.unix_millis(F.min("modified_at")).alias("oldest_millis"),
         F.unix_micros(F.max("read_at")).alias("read_at"),
-        F.collect_list(large_path).alias("large_paths"),
-        F.bool_or(F.col("file_path").rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
-    ).first()
+        F.collect_list(F.when(F.col("is_large"), F.col("path"))).alias("large_paths"),
+        F.bool_or(F.col("path").rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
+    )
+    with session_defaults(listed.sparkSession, many_file_defaults(listed.sparkSession)):
+        return summary.first()
+
 
+def _small_file_lines(files: DataFrame) -> DataFrame:
+    return records.record_lines(records.number_lines(files.where(~F.col("is_large"))))
 
-def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
+
+def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Number the lines of each split on its own, then shift them by the splits before it."""
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     lines = read_paths(spark, paths, "value string", "text", lineSep="\n").select(
@@ -183,7 +173,7 @@ def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(
         F.count("*").alias("lines"),
         F.max("serial").alias("last"),
-        F.min(F.when(is_filled(F.col("line")), F.col("serial"))).alias("first_filled"),
+        F.min(F.when(records.is_filled(F.col("line")), F.col("serial"))).alias("first_filled"),
     )
     in_file = Window.partitionBy("file_name")
     last_line_no = F.sum("lines").over(in_file.orderBy("split"))
@@ -193,62 +183,5 @@ def _read_in_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
     return (
         lines.join(materialize(shifts, "landing-splits"), ["file_name", "split"])
         .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .transform(_record_lines)
-    )
-
-
-def _record_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_record()).select("file_name", "modified_at", "line_no", "line")
-
-
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add the eight fields of each line as text, and ``fault``, which says why it is corrupt.
-
-    The fault is ``field_count`` or ``bad_price``, and null for a line that parsed.
-    """
-    options = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
-    # Unpacked by a generator: filters cannot move below it, so each line is parsed only once.
-    fields = F.inline(F.array(F.from_csv("line", f"{_TEXT_SCHEMA}, misshapen string", options)))
-    fault = F.when(F.col("misshapen").isNotNull(), "field_count").when(
-        ~is_price_text(F.col("price")), "bad_price"
+        .transform(records.record_lines)
     )
-    return lines.select("*", fields).withColumn("fault", fault).drop("misshapen")
-
-
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Type each line. A corrupt one keeps its text in ``corrupt_record`` and has null fields."""
-    parsed = F.col("fault").isNull()
-    typed = split_fields(lines).withColumn("price", F.col("price").try_cast("double"))
-    return typed.select(
-        "file_name",
-        "modified_at",
-        "line_no",
-        *(F.when(parsed, F.col(name)).alias(name) for name in EVENT_FIELDS),
-        F.when(~parsed, F.col("line")).alias("corrupt_record"),
-    )
-
-
-def corrupt_lines(lines: DataFrame) -> DataFrame:
-    """The place, text and fault of each line that does not parse."""
-    faulty = split_fields(lines).where(F.col("fault").isNotNull())
-    return faulty.select("file_name", "line_no", F.col("line").alias("corrupt_record"), "fault")
-
-
-def read_records(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """All records of a landing folder."""
-    return parse_records(open_files(scan_files(spark, folder, whole_file_bytes)).lines)
-
-
-def read_well_formed(spark: SparkSession, folder: str, numbers: range | None = None) -> DataFrame:
-    """``file_name`` and the eight fields as text, from files that this library wrote.
-
-    Such files need neither line numbers nor a place for corrupt lines, so Spark's CSV source reads
-    them directly. With ``numbers``, only the files with such a running number are opened.
-    """
-    reader = spark.read.schema(_TEXT_SCHEMA).options(**CSV_DIALECT, header=True, mode="FAILFAST")
-    rows, name = reader.csv(literal_glob(folder)), F.col("_metadata.file_name")
-    if numbers is not None:
-        rows = rows.where(file_number(name).between(numbers.start, numbers.stop - 1))
-    return rows.select(name, *EVENT_FIELDS)

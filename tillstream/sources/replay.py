@@ -2,9 +2,9 @@
 
 import math
 import time
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.folders import Folder, literal_glob
@@ -21,15 +21,15 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) ->
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def replay_in_order(rows: DataFrame, order: Sequence[str], folder: str, batches: int) -> DataFrame:
-    """Stream rows in ascending order, nulls first, cut into about ``batches`` micro-batches.
+def replay_in_order(rows: DataFrame, order: str, folder: str, batches: int) -> DataFrame:
+    """Stream rows by ascending ``order``, nulls first, cut into about ``batches`` micro-batches.
 
     The rows are written to ``folder`` as consecutive ranges, and the files are dated in that order.
-    End ``order`` with a unique column, so that rows which tie can be spread over several files.
+    Rows that tie are ordered by a hash, so that very many of them still spread over several files.
     """
     spark = rows.sparkSession
     ranges = max(batches * spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    rows.repartitionByRange(ranges, *order).write.parquet(folder)
+    rows.repartitionByRange(ranges, order, F.xxhash64(*rows.columns)).write.parquet(folder)
 
     feed = Folder(spark, folder)
     files = feed.names("part-")

@@ -14,41 +14,50 @@ from tillstream.operators.validation import DEFAULT_RULES, Rules, accepted, reje
 from tillstream.schema import EVENT_COLUMNS, PARSED_COLUMNS
 from tillstream.sinks.parquet_tables import AppendTable
 from tillstream.sinks.quarantine import Quarantine
-from tillstream.sources.landing import corrupt_lines, open_files, parse_records
+from tillstream.sources.landing import BatchReader
+from tillstream.sources.records import corrupt_lines, parse_records
 from tillstream.sources.tables import RECEIPT_SCHEMA
 from tillstream.streaming.live_table import LiveAggregate, LiveLog, LiveTable
 from tillstream.workspace import cached
 
 
-class LandedRecords(LiveLog):
-    """Every record of a stream of files, parsed but not validated."""
+class FileLog(LiveLog):
+    """A live table of the rows that its ``reader`` makes of a stream of files."""
 
-    schema = f"file_name string, line_no long, {PARSED_COLUMNS}"
+    reader: BatchReader
 
-    def new_rows(self, batch: DataFrame) -> DataFrame:
-        return parse_records(open_files(batch).lines)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return self.reader.prepare(stream)
 
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        with self.reader.open(batch) as files:
+            super().write(files.rows, batch_id)
 
-class CorruptLines(LiveLog):
-    """The text of every landed line that does not parse, for whoever has to fix its producer."""
 
-    schema = "file_name string, line_no long, corrupt_record string, fault string"
+class LandedRecords(FileLog):
+    """Every record of a stream of files, parsed but not validated."""
 
-    def new_rows(self, batch: DataFrame) -> DataFrame:
-        return corrupt_lines(open_files(batch).lines).hint("rebalance")
+    schema = f"file_name string, line_no long, {PARSED_COLUMNS}"
+    reader = BatchReader(parse_records)
+
+    def per_file(self) -> DataFrame:
+        """How many ``records`` each file held, and the ``batch_id`` of the batch that read it."""
+        return (
+            self.table.read_with_commit()
+            .groupBy("file_name", F.col("commit").cast("long").alias("batch_id"))
+            .agg(F.count("*").alias("records"))
+            .select("file_name", "records", "batch_id")
+        )
 
 
-class FileBatches(LiveLog):
-    """How many records each landed file held, and the ``batch_id`` of the batch that read it."""
+class CorruptLines(FileLog):
+    """The text of every landed line that does not parse, for whoever has to fix its producer."""
 
-    schema = "file_name string, records long"
+    schema = "file_name string, line_no long, corrupt_record string, fault string"
+    reader = BatchReader(corrupt_lines)
 
     def new_rows(self, batch: DataFrame) -> DataFrame:
-        return open_files(batch).lines.groupBy("file_name").agg(F.count("*").alias("records"))
-
-    def read(self) -> DataFrame:
-        files = self.table.read_with_commit()
-        return files.withColumn("batch_id", F.col("commit").cast("long")).drop("commit")
+        return batch.hint("rebalance")
 
 
 class DeadLetterSplit(LiveTable):

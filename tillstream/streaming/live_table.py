@@ -56,9 +56,9 @@ class LiveLog(LiveTable):
         super().__init__(folder)
         self.table = AppendTable(folder / "table", self.schema)
 
-    @abstractmethod
     def new_rows(self, batch: DataFrame) -> DataFrame:
         """The rows that a batch adds."""
+        return batch
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(self.new_rows(batch).select(*self.table.schema.names), batch_id)

@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.session import listing_defaults, session_defaults
+from tillstream.session import many_file_defaults, session_defaults
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -38,7 +38,7 @@ def start_query(
     spark = progress.spark
     defaults = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **listing_defaults(spark),
+        **many_file_defaults(spark),
         **_STATE_DEFAULTS,
         **(_MOUNT_DEFAULTS if progress.mount_path else {}),
     }

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillstream.folders import Folder
+from tillstream.folders import Folder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,12 +35,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it tells the planner the true
     size, so the result is broadcast only when it really is small.
     """
-    path = new_workspace(rows.sparkSession, label).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = new_workspace(rows.sparkSession, label)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder.path))
 
 
-def materialize_measured(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, label: str, /, **metrics: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates taken during the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
