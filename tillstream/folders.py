@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.session import many_file_defaults, session_defaults
+from tillstream.session import limit_listing_tasks, session_defaults
 
 WILDCARD_PATTERN = r"[\\*?\[\]{}]"
 
@@ -33,8 +33,8 @@ def read_paths(
     literal_paths = [literal_glob(path) for path in paths]
     if not literal_paths:
         return spark.read.load([], file_format, schema)
-    with session_defaults(spark, many_file_defaults(spark)):
-        return spark.read.load(literal_paths, file_format, schema, **options)
+    limit_listing_tasks(spark)
+    return spark.read.load(literal_paths, file_format, schema, **options)
 
 
 def write_parquet(

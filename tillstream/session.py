@@ -5,8 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Opening a file is reckoned to take as long as reading this much of it.
-FILE_OPENING_BYTES = 128 * 1024
+# Left alone, Spark counts every file as 4 MB, and so gives a task only 32 landing files to read.
+SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "16k"}
 
 _JOB_DEFAULTS = {
     "spark.app.name": "tillstream",
@@ -27,24 +27,25 @@ def start_session(overrides: Mapping[str, str]) -> SparkSession:
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, apply those of the settings that the session has not set."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    applied = _fill_in(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
-def many_file_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for very many small files.
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """From now on, have many paths listed by a task per core instead of a task per path.
 
-    Left alone, Spark starts a task to list each path and lets a task read only 32 files.
+    This has to last, because a file stream consults the session for as long as it runs.
     """
-    discovery = "spark.sql.sources.parallelPartitionDiscovery"
-    return {
-        f"{discovery}.threshold": "20000",
-        f"{discovery}.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": str(FILE_OPENING_BYTES),
-    }
+    cores = str(spark.sparkContext.defaultParallelism)
+    _fill_in(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import WILDCARD_PATTERN, Folder, literal_glob, read_paths
-from tillstream.functions.measures import total
 from tillstream.schema import EVENT_FIELDS
-from tillstream.session import FILE_OPENING_BYTES, many_file_defaults, session_defaults
+from tillstream.session import SMALL_FILE_DEFAULTS, limit_listing_tasks, session_defaults
 from tillstream.sources import records
 from tillstream.workspace import cached, materialize
 
@@ -23,7 +22,6 @@ WHOLE_FILE_BYTES = 8 * 1024 * 1024
 # Spark ignores files that look a week older than the newest one, unless it is told otherwise.
 ANY_FILE_AGE = "36500d"
 
-_BYTES_PER_TASK = 128 * 1024 * 1024
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -51,8 +49,8 @@ def watch_files(
     # Files of equal age are taken in listing order. HDFS and object stores list by name; a
     # mounted folder does so only through a wildcard.
     pattern = literal_glob(watched.path) + ("/[^._]*" if watched.mount_path else "")
-    with session_defaults(spark, many_file_defaults(spark)):
-        return _describe(reader.load(pattern), whole_file_bytes)
+    limit_listing_tasks(spark)
+    return _describe(reader.load(pattern), whole_file_bytes)
 
 
 def read_records(
@@ -60,11 +58,9 @@ def read_records(
 ) -> DataFrame:
     """All records of a landing folder, corrupt ones included."""
     files = scan_files(spark, folder, whole_file_bytes)
-    listing = _summarize(_listed(files))
-    tasks = max(spark.sparkContext.defaultParallelism, listing.work_bytes // _BYTES_PER_TASK)
-    lines = _small_file_lines(files.coalesce(tasks))
-    if listing.large_paths:
-        lines = lines.unionByName(_large_file_lines(spark, listing.large_paths))
+    lines = _small_file_lines(files)
+    if large_paths := _summarize(_listed(files.where("is_large"))).large_paths:
+        lines = lines.unionByName(_large_file_lines(spark, large_paths))
     return records.parse_records(lines)
 
 
@@ -102,13 +98,13 @@ class BatchReader:
     transform: Callable[[DataFrame], DataFrame]
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        """The part that a stream plans just once: the small files' rows, and a list of all files."""
+        """The part that a stream plans only once: the small files' rows and a list of all files."""
         lines = _small_file_lines(files).withColumn("read_at", F.current_timestamp())
         return self.transform(lines).unionByName(_listed(files), allowMissingColumns=True)
 
     @contextmanager
     def open(self, prepared: DataFrame) -> Iterator[FileBatch]:
-        """Complete a prepared batch with its large files, and keep its rows for a block's length."""
+        """Complete a prepared batch with its large files, and cache its rows while it is open."""
         with ExitStack() as caches:
             listing = _summarize(caches.enter_context(cached(prepared)))
             if listing.has_wildcards:
@@ -124,33 +120,30 @@ class BatchReader:
 
 
 def _describe(listed: DataFrame, whole_file_bytes: int) -> DataFrame:
-    size = F.col("_metadata.file_size")
     return listed.select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         "path",
-        size,
-        (size > whole_file_bytes).alias("is_large"),
+        (F.col("_metadata.file_size") > whole_file_bytes).alias("is_large"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     ).where(records.is_visible())
 
 
 def _listed(files: DataFrame) -> DataFrame:
     read_at = F.current_timestamp().alias("read_at")
-    about = F.struct("path", "modified_at", "file_size", "is_large", read_at)
+    about = F.struct("path", "modified_at", "is_large", read_at)
     return files.select(about.alias("file"))
 
 
 def _summarize(listed: DataFrame) -> Row:
     summary = listed.select("file.*").agg(
         F.count("path").alias("files"),
-        total(F.col("file_size") + FILE_OPENING_BYTES).alias("work_bytes"),
         F.unix_millis(F.min("modified_at")).alias("oldest_millis"),
         F.unix_micros(F.max("read_at")).alias("read_at"),
         F.collect_list(F.when(F.col("is_large"), F.col("path"))).alias("large_paths"),
         F.bool_or(F.col("path").rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
     )
-    with session_defaults(listed.sparkSession, many_file_defaults(listed.sparkSession)):
+    with session_defaults(listed.sparkSession, SMALL_FILE_DEFAULTS):
         return summary.first()
 
 

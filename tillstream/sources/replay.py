@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.folders import Folder, literal_glob
+from tillstream.session import limit_listing_tasks
 
 _BYTES_PER_CORE_AND_BATCH = 1024**3
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream a Parquet file or folder from where it lies, in batches sized to the cluster."""
+    limit_listing_tasks(spark)
     parent, slash, name = literal_glob(path).rpartition("/")
     batch_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
@@ -37,6 +39,7 @@ def replay_in_order(rows: DataFrame, order: str, folder: str, batches: int) -> D
     for position, name in enumerate(files):
         feed.set_modified(name, (first_second + position) * 1000)
 
+    limit_listing_tasks(spark)
     files_per_batch = math.ceil(len(files) / batches)
     return (
         spark.readStream.schema(rows.schema)

@@ -4,11 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.folders import Folder
 from tillstream.sinks.parquet_tables import AppendTable, UpsertTable
-from tillstream.streaming.runner import start_query
+from tillstream.streaming.runner import run_backlog, start_paced
 
 
 class LiveTable(ABC):
@@ -23,15 +23,13 @@ class LiveTable(ABC):
     def __init__(self, folder: Folder):
         self.folder = folder
 
-    def start(self, stream: DataFrame, interval_seconds: float | None = 10) -> StreamingQuery:
+    def start(self, stream: DataFrame, interval_seconds: float = 10) -> StreamingQuery:
         """Follow a stream, resuming where the last run stopped."""
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        progress = self.folder / "progress"
-        return start_query(writer.foreachBatch(self.write), progress, interval_seconds)
+        return start_paced(self._writer(stream), self.folder / "progress", interval_seconds)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what the stream holds now, and return the table."""
-        self.start(stream, interval_seconds=None).awaitTermination()
+        run_backlog(self._writer(stream), self.folder / "progress")
         return self.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -46,6 +44,10 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last batch."""
 
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self.write)
+
 
 class LiveLog(LiveTable):
     """A live table to which each batch only adds rows."""

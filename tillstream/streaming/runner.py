@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.session import many_file_defaults, session_defaults
+from tillstream.session import SMALL_FILE_DEFAULTS, session_defaults
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -23,22 +23,24 @@ _MOUNT_DEFAULTS = {
 }
 
 
-def start_query(
-    writer: DataStreamWriter, progress: Folder, interval_seconds: float | None = None
+def start_paced(
+    writer: DataStreamWriter, progress: Folder, interval_seconds: float
 ) -> StreamingQuery:
-    """Start a query that resumes from ``progress``.
-
-    It runs a batch every ``interval_seconds`` until it is stopped. Without an interval it works
-    off the input that is waiting and then ends by itself.
-    """
-    if interval_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
+    """Resume from ``progress`` and run a batch at every interval until the query is stopped."""
+    interval = f"{int(interval_seconds * 1000)} milliseconds"
+    return _start(writer.trigger(processingTime=interval), progress)
+
+
+def run_backlog(writer: DataStreamWriter, progress: Folder) -> None:
+    """Resume from ``progress``, work off the input that is waiting, and return."""
+    with session_defaults(progress.spark, SMALL_FILE_DEFAULTS):
+        _start(writer.trigger(availableNow=True), progress).awaitTermination()
+
+
+def _start(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
     spark = progress.spark
     defaults = {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        **many_file_defaults(spark),
         **_STATE_DEFAULTS,
         **(_MOUNT_DEFAULTS if progress.mount_path else {}),
     }
