@@ -137,13 +137,14 @@ def _user_events(random: Random) -> list[dict]:
 def _landing_files() -> list[dict]:
     spelled = {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}
     faulty = [e | {"price": spelled.get(str(e["price"]), e["price"])} for e in _faulty_events()]
-    odd_prices = ["abc", " 1e2 ", "+.5", "5.", "1f", "0x1p3", "infinity", "nan", " ", "1,5", "1e999"]
-    priced = csv_text([written(11_000 + n, price=price) for n, price in enumerate(odd_prices)])
+    prices = ["abc", " 1e2 ", "+.5", "5.", "1f", "0x1p3", "infinity", "nan", " ", "1,5", "1e999"]
+    priced = csv_text([written(11_000 + n, price=price) for n, price in enumerate(prices)])
     plain = csv_text([written(number) for number in (0, 900, 12_000, 12_001, 12_001)])
     record = plain.splitlines()[-1]
     misshapen = [record + ",", record.rpartition(",")[0], 'a,"never closed,b', ",,,,,,,", "\t", "#"]
     commas = "," * 30_000
-    misshapen += [commas, record.replace("Kettle", f'"{commas}"""'), record.replace(",2024", ',"2024')]
+    misshapen += [commas, record.replace("Kettle", f'"{commas}"""')]
+    misshapen += [record.replace(",2024-", ',"2024-')]
     texts = {
         "events_20240110_120000_000001.csv": csv_text(faulty),
         "events_20240110_120000_000002.csv": priced,
@@ -195,7 +196,8 @@ def _sink_batches(random: Random) -> list[dict]:
     faulty = [event | {"event_timestamp": NOON} for event in _faulty_events()]
     events = [event for event in faulty if event["event_id"] and event["user_id"]]
     for price in range(90):
-        event_id = random.choice([str.upper, str.lower])(uuid(_mostly_first(random, range(890, 920))))
+        in_any_case = random.choice([str.upper, str.lower])
+        event_id = in_any_case(uuid(_mostly_first(random, range(890, 920))))
         events.append(cleaned(0, event_id=event_id, price=price - 3.005))
     events.append(cleaned(17_000, event_timestamp=NOON + TICK))
     random.shuffle(events)

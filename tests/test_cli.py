@@ -37,12 +37,13 @@ def test_the_named_queries_are_listed_with_their_purpose(capsys):
 
 
 def test_actions_travel_from_the_producer_to_the_reports(spark, tmp_path, capsys):
-    product = {"product_id": "P", "product_name": "Mug", "product_category": "Cups", "base_price": 5}
+    product = {"product_id": "P", "product_name": "Mug", "product_category": "Cups"}
     action = {"product_id": "P", "event_type": "purchase", "price": 5.0}
     actions = [
         action | {"action_id": n, "user_no": n, "occurred_at": NOON + n * SECOND} for n in range(3)
     ]
-    data = write_data_set(tmp_path / "data", {"user_actions": actions, "product_catalog": [product]})
+    tables = {"user_actions": actions, "product_catalog": [product]}
+    data = write_data_set(tmp_path / "data", tables)
     settings = tmp_path / "settings.toml"
     settings.write_text(
         f'landing.folder = "{tmp_path}/landing"\nstore.folder = "{tmp_path}/store"\n'
@@ -68,6 +69,7 @@ def test_actions_travel_from_the_producer_to_the_reports(spark, tmp_path, capsys
     assert "100.0" in run("report")
     found = saved("lookup", "--product-id", "P", "--start", "2024-01-10 12:00:02")
     assert values_of(found, "user_id") == ["USER_000002"]
+    assert values_of(saved("sql", "SELECT sum(price) AS paid FROM user_events"), "paid") == [15]
     assert values_of(saved("totals"), "purchases") == [3]
     assert values_of(saved("follow", "sessions", "--once"), "events") == [1, 1, 1]
     assert saved("query", "derive_event_id", data).count() == 3

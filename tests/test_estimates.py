@@ -63,8 +63,8 @@ def test_heavy_hitters_of_a_small_store_are_exact(spark, data_dir):
 
 
 def test_heavy_hitters_are_found_among_more_users_than_a_sketch_holds(spark):
-    share = F.col("id") % 1000
-    user = F.when(share < 10, "robot").when(share < 17, "keen").otherwise(F.format_string("%d", "id"))
+    share, one_off = F.col("id") % 1000, F.col("id").cast("string")
+    user = F.when(share < 10, "robot").when(share < 17, "keen").otherwise(one_off)
     events = spark.range(300_000).select(user.alias("user_id"), F.lit("").alias("product_id"))
 
     product, robot = values_of(estimates.heavy_hitters(events), "key_value", "approx_events")

@@ -32,7 +32,12 @@ def test_a_uuid_is_the_whole_text(spark):
 
 
 def test_only_real_times_in_the_agreed_spelling_parse(spark):
-    real = ["2024-02-29 23:59:59", "2024-03-10 02:30:00", "1582-10-10 00:00:00", "0001-01-01 00:00:00"]
+    real = [
+        "2024-02-29 23:59:59",
+        "2024-03-10 02:30:00",
+        "1582-10-10 00:00:00",
+        "0001-01-01 00:00:00",
+    ]
     others = [
         "2023-02-29 00:00:00",
         "2024-01-01 24:00:00",

@@ -76,4 +76,5 @@ def test_an_upsert_table_keeps_each_keys_newest_row_across_merges(spark, folder)
 
     assert values_of(table.read(), "key", "value") == [("b", 11), ("c", 12)]
     assert values_of(table.read(before=10), "key", "value") == [("a", 8), ("b", 9)]
-    assert sorted(int(path.rpartition("=")[2]) for path in table.superseded()) == [8, 9, 9, 10, 11, 11]
+    superseded = sorted(int(path.rpartition("=")[2]) for path in table.superseded())
+    assert superseded == [8, 9, 9, 10, 11, 11]

@@ -7,7 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import NOON, SECOND, assert_same_rows, frame, run_sql, stored, values_of, write_rows
+from tests.support import (
+    NOON,
+    SECOND,
+    assert_same_rows,
+    frame,
+    run_sql,
+    stored,
+    values_of,
+    write_rows,
+)
 from tillstream.plans.index import expected_sql
 from tillstream.plans.period import CLOCK, RULES
 from tillstream.sources.tables import TABLE_SCHEMAS, read_table, table_path
@@ -36,7 +45,7 @@ def run_with_crash(spark, edge_data, tmp_path, monkeypatch):
             write(batch, batch_id)
             raise OSError("Crashed before saving progress")
 
-        with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="Crashed"):
+        with monkeypatch.context() as crash, pytest.raises(StreamingQueryException, match="saving"):
             crash.setattr(live_table, "write", write_and_crash)
             live_table.catch_up(stream)
         return live_table.catch_up(stream)

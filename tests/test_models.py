@@ -55,7 +55,8 @@ def test_propensity_beats_each_products_converted_share(spark, data_dir, sample_
 
 def test_recommendations_beat_the_best_sellers(spark, data_dir, sample_data):
     events = events_of(data_dir)
-    training, later = events[events.event_timestamp < SPLIT], events[events.event_timestamp >= SPLIT]
+    is_early = events.event_timestamp < SPLIT
+    training, later = events[is_early], events[~is_early]
     bought = training[training.is_purchase].groupby("user_id").product_id.agg(set).to_dict()
     wanted = later[later.is_purchase].groupby("user_id").product_id.agg(set).to_dict()
     buyers = training[training.is_purchase].groupby("product_id").user_id.nunique().to_dict()

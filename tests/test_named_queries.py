@@ -44,7 +44,7 @@ def test_paced_stream_reads_each_file_once_and_oldest_first(spark, data_dir):
     assert_same_rows(result.select("file_name", "records"), run_sql(data_dir, sizes))
 
     files = {row["file_name"]: row for row in rows_of(result)}
-    by_age = run_sql(data_dir, "SELECT file_name FROM landing_files ORDER BY modified_at, file_name")
+    by_age = run_sql(data_dir, "SELECT * FROM landing_files ORDER BY modified_at, file_name")
     batches = [files[name]["batch_id"] for name in by_age["file_name"].to_pylist() if name in files]
     assert batches == sorted(batches)
     assert all(Counter(batches)[row["batch_id"]] <= row["max_files"] for row in files.values())
@@ -79,7 +79,10 @@ def test_compaction_keeps_every_row_and_leaves_a_file_per_date(spark, data_dir):
 
 def test_live_metrics_account_for_every_record(spark, data_dir):
     batches = rows_of(ingest.stream_live_metrics(spark, data_dir), "batch_id")
-    sql = "SELECT count(*) AS records, count(*) FILTER (is_first) AS inserted FROM {{screened_records}}"
+    sql = """
+        SELECT count(*) AS records, count(*) FILTER (is_first) AS inserted
+        FROM {{screened_records}}
+    """
     (expected,) = rows_of(run_sql(data_dir, sql))
     assert {name: sum(batch[name] for batch in batches) for name in expected} == expected
     for place, batch in enumerate(batches):

@@ -120,8 +120,9 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star, pair = range(300), range(1000, 1200), range(2000, 2002)
     edges = [*zip(chain, chain[1:], strict=False), *((node, star[7]) for node in star)]
     sources, targets = zip(*edges, tuple(pair), tuple(pair), (3000, 3000), strict=True)
+    components = connected_components(columns(spark, source=sources, target=targets))
     members = {}
-    for row in rows_of(connected_components(columns(spark, source=sources, target=targets)), "node"):
+    for row in rows_of(components, "node"):
         members.setdefault(row["component"], []).append(row["node"])
     assert list(members.values()) == [list(chain), list(star), list(pair)]
 

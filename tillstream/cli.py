@@ -131,6 +131,12 @@ def _lookup(spark: SparkSession, settings: Settings, options: Options) -> None:
     _deliver(open_target(spark, settings).find(lookup), options)
 
 
+def _sql(spark: SparkSession, settings: Settings, options: Options) -> None:
+    """Run a Spark SQL query in which the stored events are the view user_events."""
+    open_target(spark, settings).read().createOrReplaceTempView("user_events")
+    _deliver(spark.sql(options.statement), options)
+
+
 def _query(spark: SparkSession, _: Settings, options: Options) -> None:
     """Run a named query on a data set."""
     _deliver(named_queries()[options.name](spark, options.data_dir), options)
@@ -169,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
         lookup.add_argument(text)
     lookup.add_argument("--start", type=datetime.fromisoformat, help="first event time, in UTC")
     lookup.add_argument("--end", type=datetime.fromisoformat, help="first event time left out")
+    command(_sql, output).add_argument("statement")
     query = command(_query, output)
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.session import limit_listing_tasks, session_defaults
+from tillstream.session import PARQUET_DEFAULTS, limit_listing_tasks, session_defaults
 
 WILDCARD_PATTERN = r"[\\*?\[\]{}]"
 
@@ -41,8 +41,7 @@ def write_parquet(
     rows: DataFrame, folder: Folder, partition_by: str | None = None, **options: str
 ) -> None:
     """Write a new Parquet folder, with times in a form that readers can skip data by."""
-    time_type = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    with session_defaults(rows.sparkSession, time_type):
+    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
         rows.write.options(**options).parquet(folder.path, partitionBy=partition_by)
 
 

@@ -76,21 +76,16 @@ def first_after(value: Column) -> Running:
 
 
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    /,
-    balance_by: DataFrame | None = None,
-    **columns: Running,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running
 ) -> DataFrame:
     """Add running ``columns`` to rows, per key and in ``order``. No keys make all rows one run.
 
-    Large keys are found in a sample of ``rows``, or of ``balance_by`` where that is a cheaper table
-    with the same key and order columns. The sample affects only the balance, never the result.
+    Large keys are found in a sample, which affects only the balance and never the result. The rows
+    are read more than once, so write them out first if they are costly to compute.
     """
     key_hash = F.xxhash64(F.lit(0), *keys)
     position = F.struct(key_hash.alias("key_hash"), *order)
-    cuts = _sample_cuts(rows if balance_by is None else balance_by, position)
+    cuts = _sample_cuts(rows, position)
     if not len(cuts):
         near = _folded(columns, keys, order)
         return rows.withColumns(

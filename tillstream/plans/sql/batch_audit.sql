@@ -10,7 +10,8 @@ WITH sizes AS (
     WHERE event_id NOT IN (SELECT lower(event_id) FROM user_events)
     GROUP BY batch_id
 )
-SELECT batch_id, processed, coalesce(added, 0) AS inserted, processed - inserted AS duplicates_skipped,
+SELECT batch_id, processed, coalesce(added, 0) AS inserted, processed - inserted
+    AS duplicates_skipped,
     quarantined
 FROM sizes
 LEFT JOIN additions USING (batch_id)

@@ -1,4 +1,5 @@
-SELECT ['category_day', 'category', 'day', 'total'][grouping(product_category, event_date) + 1] AS grain,
+SELECT ['category_day', 'category', 'day', 'total'][grouping(product_category, event_date) + 1]
+    AS grain,
     product_category, event_date,
     count(*) FILTER (is_view) AS views,
     count(*) FILTER (is_purchase) AS purchases,

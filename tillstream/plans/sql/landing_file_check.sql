@@ -5,7 +5,8 @@ WITH files AS (
             SELECT file_name
             FROM {{filled_lines}}
             WHERE is_header AND regexp_replace(line, '^\x{FEFF}', '')
-                = 'event_id,user_id,product_id,product_name,product_category,event_type,price,event_timestamp'
+                = 'event_id,user_id,product_id,product_name,product_category,'
+                    || 'event_type,price,event_timestamp'
         ) AS header_ok,
         ends_with(file_text, chr(10)) AS ends_complete
     FROM {{visible_files}}

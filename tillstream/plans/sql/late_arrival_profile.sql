@@ -15,6 +15,7 @@ SELECT *, late_events / nullif((SELECT count(*) FROM lags), 0) AS late_share
 FROM (
     SELECT limit_seconds,
         (SELECT count(*) FROM lags WHERE lag_seconds > limit_seconds) AS late_events,
-        (SELECT count(*) FROM lags WHERE lag_seconds > limit_seconds AND is_purchase) AS late_purchases
+        (SELECT count(*) FROM lags WHERE lag_seconds > limit_seconds AND is_purchase)
+            AS late_purchases
     FROM unnest([60, 600, 3600, 21600, 86400]) limits (limit_seconds)
 )

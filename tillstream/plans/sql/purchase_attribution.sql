@@ -8,5 +8,6 @@ FROM (FROM events WHERE is_purchase) bought
 LEFT JOIN (FROM events WHERE is_view) seen
     ON seen.user_id = bought.user_id
     AND seen.product_id = bought.product_id
-    AND seen.event_timestamp BETWEEN bought.event_timestamp - INTERVAL 24 HOUR AND bought.event_timestamp
+    AND seen.event_timestamp
+        BETWEEN bought.event_timestamp - INTERVAL 24 HOUR AND bought.event_timestamp
 GROUP BY bought.event_id, bought.user_id, bought.product_id

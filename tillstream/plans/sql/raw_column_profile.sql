@@ -13,7 +13,8 @@ WITH fields AS (
 SELECT column_name,
     count(seq) - count(cell) AS null_values,
     count(*) FILTER (regexp_full_match(cell, ' *')) AS blank_values,
-    count(*) FILTER (regexp_matches(cell, '^ | $') AND regexp_matches(cell, '[^ ]')) AS padded_values,
+    count(*) FILTER (regexp_matches(cell, '^ | $') AND regexp_matches(cell, '[^ ]'))
+        AS padded_values,
     count(DISTINCT cell) AS distinct_values,
     min(length(cell))::INT AS min_length,
     max(length(cell))::INT AS max_length

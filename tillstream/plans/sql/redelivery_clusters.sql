@@ -1,7 +1,8 @@
 WITH RECURSIVE holdings AS (
     SELECT DISTINCT file_name, lower(trim(event_id, ' ')) AS id
     FROM raw_events
-    WHERE corrupt_record IS NULL AND regexp_full_match(id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')
+    WHERE corrupt_record IS NULL
+        AND regexp_full_match(id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')
 ), spokes AS (
     SELECT DISTINCT file_name, min(file_name) OVER (PARTITION BY id) AS neighbour FROM holdings
 ), links AS (

@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT user_id, event_date AS seen_on, min(event_date) OVER (PARTITION BY user_id) AS first_on
+    SELECT DISTINCT user_id, event_date AS seen_on, min(event_date) OVER (PARTITION BY user_id)
+        AS first_on
     FROM {{measured}}
 )
 SELECT event_date,

@@ -18,7 +18,8 @@ SELECT events::BIGINT AS total_events,
         AS avg_latency_seconds,
     longest::DECIMAL(20, 2) AS max_latency_seconds,
     ((views * 2000 + events) // nullif(2 * events, 0) * 0.1)::DECIMAL(4, 1) AS view_percentage,
-    ((purchases * 2000 + events) // nullif(2 * events, 0) * 0.1)::DECIMAL(4, 1) AS purchase_percentage,
+    ((purchases * 2000 + events) // nullif(2 * events, 0) * 0.1)::DECIMAL(4, 1)
+        AS purchase_percentage,
     unique_event_ids,
     (events - unique_event_ids)::BIGINT AS duplicates,
     recent_events

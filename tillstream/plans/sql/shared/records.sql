@@ -17,7 +17,8 @@ WITH split AS (
     SELECT *,
         CASE
             WHEN len(fields) <> 8 THEN 'field_count'
-            WHEN NOT regexp_full_match(fields[7], ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf')
+            WHEN NOT regexp_full_match(fields[7],
+                ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *|NaN|-?Inf')
                 THEN 'bad_price'
         END AS fault,
         CASE WHEN fault IS NULL THEN fields END AS kept

@@ -12,7 +12,8 @@ WITH cleaned AS (
     FROM {{timed}}
 )
 SELECT * REPLACE (
-        CASE WHEN event_type = 'purchase' THEN try_cast(price::VARCHAR AS DECIMAL(10, 2)) END AS price,
+        CASE WHEN event_type = 'purchase' THEN try_cast(price::VARCHAR AS DECIMAL(10, 2)) END
+            AS price,
         event_time AS event_timestamp
     ),
     price AS written_price,
@@ -24,9 +25,11 @@ SELECT * REPLACE (
         WHEN price < 0 THEN 'price_below_min'
         WHEN event_time IS NULL THEN 'bad_timestamp'
         WHEN event_time > TIMESTAMP '2024-01-31' THEN 'future_timestamp'
-        WHEN NOT regexp_full_match(event_id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') THEN 'bad_uuid'
+        WHEN NOT regexp_full_match(event_id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')
+            THEN 'bad_uuid'
         WHEN length(user_id) > 20 OR length(product_id) > 20 OR length(product_name) > 255
             OR length(product_category) > 100 THEN 'too_long'
-        WHEN event_type = 'purchase' AND (isnan(price) OR price >= 99999999.995) THEN 'price_not_storable'
+        WHEN event_type = 'purchase' AND (isnan(price) OR price >= 99999999.995)
+            THEN 'price_not_storable'
     END AS reason
 FROM cleaned

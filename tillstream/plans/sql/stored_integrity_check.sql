@@ -6,7 +6,8 @@ WITH counts AS (
         count(price) FILTER (is_view) AS priced_view,
         count(*) FILTER (is_purchase AND paid <= 0) AS unpriced_purchase,
         count(*) FILTER ('' IN (
-            trim(user_id, ' '), trim(product_id, ' '), trim(product_name, ' '), trim(product_category, ' ')
+            trim(user_id, ' '), trim(product_id, ' '), trim(product_name, ' '),
+                trim(product_category, ' ')
         )) AS blank_field,
         count(*) FILTER (ingested_at IS NULL) AS unstamped,
         count(*) FILTER (latency < 0) AS stored_early

@@ -4,7 +4,8 @@ SELECT period_start,
     max(latency)::DECIMAL(20, 6) AS max_latency_seconds,
     count(*) FILTER (latency >= 15) AS slow_events
 FROM (
-    SELECT latency, date_trunc('minute', ingested_at) - to_minutes(unnest(range(10))) AS period_start
+    SELECT latency, date_trunc('minute', ingested_at) - to_minutes(unnest(range(10)))
+        AS period_start
     FROM {{measured}}
     WHERE ingested_at IS NOT NULL
 )

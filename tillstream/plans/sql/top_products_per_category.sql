@@ -1,5 +1,6 @@
 SELECT week_start, product_category,
-    (row_number() OVER (PARTITION BY week_start, product_category ORDER BY revenue DESC, product_id))::INT
+    (row_number() OVER (PARTITION BY week_start, product_category ORDER BY revenue DESC,
+        product_id))::INT
         AS place,
     product_id, purchases, revenue
 FROM (

@@ -7,5 +7,8 @@ SELECT user_id,
     max(event_timestamp) AS last_seen,
     max(event_timestamp) FILTER (is_purchase) AS last_purchase_at,
     first(product_category ORDER BY in_category DESC, product_category) AS favourite_category
-FROM (SELECT *, count(*) OVER (PARTITION BY user_id, product_category) AS in_category FROM {{measured}})
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY user_id, product_category) AS in_category
+    FROM {{measured}}
+)
 GROUP BY user_id

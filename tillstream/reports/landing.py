@@ -96,9 +96,10 @@ def redelivered_files(files: DataFrame) -> DataFrame:
 def file_sequence_gaps(files: DataFrame) -> DataFrame:
     """The runs of running numbers, between the lowest and the highest, that no file has."""
     numbers = files.select(records.file_number(F.col("file_name")).alias("number")).dropna()
+    numbers = materialize(numbers.distinct(), "file-numbers")
     number, previous = F.col("number"), F.col("previous")
     return (
-        scan(numbers.distinct(), [], ["number"], balance_by=numbers, previous=last_before(number))
+        scan(numbers, [], ["number"], previous=last_before(number))
         .where(number - previous > 1)
         .select(
             (previous + 1).alias("first_missing"),

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import micros_between, to_seconds, utc_date
-from tillstream.operators.ordered import first_after, last_before, scan
+from tillstream.operators.ordered import Running, first_after, last_before, scan
 from tillstream.sources.job_logs import BATCH, GIVE_UP, RETRY, START, parse_entries
+from tillstream.workspace import materialize
 
 
 def batch_log_report(logs: DataFrame, interval_seconds: float = 10) -> DataFrame:
@@ -40,13 +41,7 @@ def retry_episodes(logs: DataFrame, attempts: int = 3) -> DataFrame:
     begins = (kind == RETRY) & F.col("attempt").eqNullSafe(1)
     ends = begins | (kind != RETRY)
     entry = F.struct("line_no", "logged_at", begins.alias("begins"))
-    entries = scan(
-        parse_entries(logs, attempts),
-        ["instance_id"],
-        ["line_no"],
-        balance_by=logs,
-        previous=last_before(F.when(ends, entry)),
-    )
+    entries = _along_log(parse_entries(logs, attempts), previous=last_before(F.when(ends, entry)))
 
     # A first warning may belong to two episodes: it ends the previous one and begins its own.
     is_ending = ends & (F.col("line_no") != F.col("episode.line_no"))
@@ -74,11 +69,8 @@ def restart_continuity(logs: DataFrame) -> DataFrame:
     """For each start of a job: whether it resumed at the next batch, and how long it was down."""
     kind = F.col("kind")
     entry = F.struct("batch_id", "logged_at")
-    entries = scan(
+    entries = _along_log(
         parse_entries(logs).where(kind.isin(BATCH, START)),
-        ["instance_id"],
-        ["line_no"],
-        balance_by=logs,
         before=last_before(F.when(kind == BATCH, entry)),
         after=first_after(entry),
     )
@@ -101,5 +93,9 @@ def restart_continuity(logs: DataFrame) -> DataFrame:
     )
 
 
+def _along_log(entries: DataFrame, **columns: Running) -> DataFrame:
+    return scan(materialize(entries, "log-entries"), ["instance_id"], ["line_no"], **columns)
+
+
 def _seconds_between(start: str, end: str) -> Column:
     return to_seconds(micros_between(start, end)).cast("decimal(20,3)")

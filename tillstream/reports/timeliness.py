@@ -148,8 +148,8 @@ def late_arrival_profile(
     arrivals = stamped.groupBy(*arrival).agg(
         F.count("*").alias("events"), F.count_if(is_purchase()).alias("purchases")
     )
-    newest = max_before(F.col("event_timestamp"))
-    seen = scan(arrivals, [], arrival, balance_by=stamped, newest=newest)
+    arrivals = materialize(arrivals, "arrivals")
+    seen = scan(arrivals, [], arrival, newest=max_before(F.col("event_timestamp")))
 
     def losses(limit: int) -> dict[str, Column]:
         is_late = micros_between("event_timestamp", "newest") > limit * MICROS_PER_SECOND

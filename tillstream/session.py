@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # Left alone, Spark counts every file as 4 MB, and so gives a task only 32 landing files to read.
 SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "16k"}
 
+# Spark's usual way of writing times to Parquet has no statistics for readers to skip data by.
+PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 _JOB_DEFAULTS = {
     "spark.app.name": "tillstream",
     "spark.sql.session.timeZone": "UTC",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import utc_date
 from tillstream.operators.summaries import summary_rows
 from tillstream.schema import STORED_FIELDS, STORED_SCHEMA, TABLE_COMMENT
+from tillstream.session import PARQUET_DEFAULTS, session_defaults
 
 
 def create_event_table(spark: SparkSession, name: str, location: str) -> None:
@@ -31,8 +32,9 @@ def load_history(events: DataFrame, name: str) -> None:
         if events.isEmpty():
             return
     dated = events.select(*STORED_FIELDS, utc_date("event_timestamp").alias("event_date"))
-    # Rebalancing gathers quiet dates into one task and spreads a busy one over many.
-    dated.hint("rebalance", "event_date").write.insertInto(name)
+    with session_defaults(events.sparkSession, PARQUET_DEFAULTS):
+        # Rebalancing gathers quiet dates into one task and spreads a busy one over many.
+        dated.hint("rebalance", "event_date").write.insertInto(name)
 
 
 def describe_columns(spark: SparkSession, name: str) -> DataFrame:
