@@ -156,6 +156,7 @@ def _landing_files() -> list[dict]:
         f"events_20240110_120000_{'9' * 19}.csv": " \r\n\r\n",
         "no header [1] 100%+{a,b}.csv": "\n".join([record, HEADER, *misshapen, '"",' * 7 + '""']),
         ".tmp_events_20240110_120000_000003.csv": csv_text([written(13_000)]),
+        f"café {EMOJI}.csv": csv_text([written(12_002)]),
         "_upload=1.csv": csv_text([written(13_001)]),
     }
     files = [(name, NOON, text) for name, text in texts.items()]

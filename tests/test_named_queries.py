@@ -87,3 +87,4 @@ def test_live_metrics_account_for_every_record(spark, data_dir):
     assert {name: sum(batch[name] for batch in batches) for name in expected} == expected
     for place, batch in enumerate(batches):
         assert batch["waiting_files"] == sum(later["files"] for later in batches[place + 1 :])
+        assert batch["batch_seconds"] < batch["delay_seconds"] < 3600

@@ -27,6 +27,7 @@ from tillstream.sources.tables import read_table
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.intake import SlidingThroughput
 from tillstream.streaming.live_metrics import LiveMetrics
+from tillstream.streaming.runner import stop_between_batches
 from tillstream.streaming.sales import CategoryHourly, ProductTotals
 from tillstream.streaming.visits import AbandonedViews, UserSessions
 
@@ -205,4 +206,4 @@ def _run_until_signalled(query: StreamingQuery) -> None:
         signal.signal(number, lambda *_: stop.set())
     while not query.awaitTermination(1):
         if stop.is_set():
-            query.stop()
+            stop_between_batches(query)

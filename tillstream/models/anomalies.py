@@ -27,6 +27,9 @@ METRICS = ("events", "latency_seconds", "purchase_share")
 _MEDIAN_DEVIATION = 0.6745
 _MEAN_DEVIATION = 0.7979
 
+# How much the square root of a count varies by chance alone.
+_COUNTING_NOISE = 0.5
+
 
 def detect_anomalies(
     events: DataFrame, start: datetime, end: datetime, score_limit: float = 5.0
@@ -50,6 +53,7 @@ def detect_anomalies(
         F.nullifzero(F.median(distance).over(all_hours)) / _MEDIAN_DEVIATION,
         F.avg(distance).over(all_hours) / _MEAN_DEVIATION,
     )
+    spread = F.greatest(spread, F.when(metric == "events", _COUNTING_NOISE))
     return (
         _hourly_metrics(events, start, end)
         .withColumn("expected", F.median(observed).over(like_hours))

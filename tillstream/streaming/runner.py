@@ -1,4 +1,6 @@
-"""Start streaming queries in one way: with saved progress, paced or until the backlog is done."""
+"""Run streaming queries in one way: with saved progress, paced or until the backlog is done."""
+
+import time
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -37,6 +39,19 @@ def run_backlog(writer: DataStreamWriter, progress: Folder) -> None:
         _start(writer.trigger(availableNow=True), progress).awaitTermination()
 
 
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Stop a query as soon as the batch that it is working on, if any, is written and saved."""
+
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    finished_before = last_finished()
+    while query.isActive and query.status["isTriggerActive"] and last_finished() == finished_before:
+        time.sleep(0.01)
+    query.stop()
+
+
 def _start(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
     spark = progress.spark
     defaults = {
