@@ -1,6 +1,7 @@
 from datetime import date, timedelta
 from decimal import Decimal
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,16 @@ def test_a_late_event_leaves_the_full_files_of_its_day_alone(store):
     assert len(full_files.symmetric_difference(day.inputFiles())) == 1
 
 
+def test_compacted_files_can_rule_out_a_user_without_being_read(store):
+    store.compact()
+    (file,) = store.read([NOON.date()]).inputFiles()
+    probe = "SELECT bloom_filter_excludes FROM parquet_bloom_probe(?, 'user_id', ?)"
+    path = file.removeprefix("file://")
+    verdicts = [duckdb.execute(probe, [path, user]).fetchone() for user in ("USER_000002", "other")]
+    assert verdicts == [(False,), (True,)]
+    assert store.find(Lookup(user_id="USER_000002")).count() == 2
+
+
 def test_a_stopped_compaction_is_run_again(store, monkeypatch):
     insert(store, "a", stored(2))
     before = store.read()

@@ -38,7 +38,7 @@ def read_paths(
 
 
 def write_parquet(
-    rows: DataFrame, folder: Folder, partition_by: str | None = None, **options: str
+    rows: DataFrame, folder: Folder, partition_by: str | None = None, **options: str | int
 ) -> None:
     """Write a new Parquet folder, with times in a form that readers can skip data by."""
     with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):

@@ -1,8 +1,8 @@
 """Exact percentiles of large groups, found by narrowing down instead of sorting.
 
-A first pass counts each group's whole-number values in buckets, which shows the bucket that holds
-each wanted position. A second pass counts the single values of those buckets only. No task ever
-sees more than one group's buckets or one bucket's distinct values.
+A first pass counts each group's whole-number values in buckets. Those counts show the run of
+buckets, and then the bucket, that holds each wanted position. A second pass counts the single
+values of those buckets only. No task ever has to put more than one bucket's values in order.
 """
 
 from collections.abc import Sequence
@@ -12,55 +12,52 @@ from pyspark.sql import functions as F
 
 from tillstream.workspace import materialize
 
-# A bucket spans about a million values: a second, when the values are microseconds.
+# If the values are microseconds, a bucket spans about a second and a run about 18 minutes.
 _BUCKET_BITS = 20
+_RUN_BITS = 10
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], **counts: Column
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], /, **counts: Column
 ) -> DataFrame:
     """Per key, its number of ``rows`` and each ``p<percent>``: the value at that share of them.
 
     Positions are counted from 1 and taken upwards, so ``p100`` is the greatest value. ``counts``
     are conditions whose rows are counted in the same pass. Keys and values must not be null.
     """
-    bucketed = rows.withColumn("bucket", F.shiftright(value, _BUCKET_BITS))
-    totals = ["rows", *counts]
-    histogram = bucketed.groupBy(*keys, "bucket").agg(
-        F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in counts.items())
+    values = rows.withColumns({"bucket": F.shiftright(value, _BUCKET_BITS), "weight": F.lit(1)})
+    buckets = values.groupBy(*keys, "bucket").agg(
+        F.count("*").alias("weight"),
+        *(F.count_if(condition).alias(name) for name, condition in counts.items()),
     )
-    wanted = materialize(_locate(histogram, keys, percents, totals), "percentile-buckets")
+    buckets = materialize(buckets, "histogram").withColumn("run", F.shiftright("bucket", _RUN_BITS))
+    runs = buckets.groupBy(*keys, "run").agg(F.sum("weight").alias("weight"))
 
-    reached = F.sum("count").over(Window.partitionBy(*keys, "percent").orderBy(value))
-    found = (F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents)
-    return (
-        bucketed.select(*keys, "bucket", value)
-        .join(wanted, [*keys, "bucket"])
-        .groupBy(*keys, *totals, "percent", "position", value)
-        .count()
-        .withColumn("reached", reached)
-        .where(F.col("reached") >= F.col("position"))
-        .groupBy(*keys, *totals)
-        .agg(*found)
+    position = F.call_function("div", F.col("percent") * F.col("rows") + 99, F.lit(100))
+    wanted = (
+        buckets.groupBy(*keys)
+        .agg(F.sum("weight").alias("rows"), *(F.sum(name).alias(name) for name in counts))
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("position", position)
+        .transform(_narrow, runs, keys, "run")
+        .transform(_narrow, buckets, [*keys, "run"], "bucket")
+    )
+    found = _narrow(materialize(wanted, "percentile-buckets"), values, [*keys, "bucket"], value)
+    return found.groupBy(*keys, "rows", *counts).agg(
+        *(F.min(F.when(F.col("percent") == p, F.col(value))).alias(f"p{p}") for p in percents)
     )
 
 
-def _locate(
-    histogram: DataFrame, keys: Sequence[str], percents: Sequence[int], totals: Sequence[str]
-) -> DataFrame:
-    """Per key and percent: the bucket, the ``position`` within it, and the key's totals."""
-    group = Window.partitionBy(*keys)
-    position = F.call_function("div", F.col("percent") * F.col("rows") + 99, F.lit(100))
+def _narrow(wanted: DataFrame, weighted: DataFrame, within: Sequence[str], part: str) -> DataFrame:
+    """Add the ``part`` that holds each wanted position, and count the position from its start."""
+    weight = F.col("weight")
+    weight_below = F.sum(weight).over(Window.partitionBy(*within, "percent").orderBy(part)) - weight
     return (
-        histogram.select(
-            *keys,
-            "bucket",
-            F.col("rows").alias("rows_within"),
-            (F.sum("rows").over(group.orderBy("bucket")) - F.col("rows")).alias("rows_below"),
-            *(F.sum(name).over(group).alias(name) for name in totals),
-        )
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("position", position - F.col("rows_below"))
-        .where(F.col("position").between(1, F.col("rows_within")))
-        .select(*keys, "bucket", "percent", "position", *totals)
+        weighted.select(*within, part, weight)
+        .join(wanted, list(within))
+        .groupBy(*wanted.columns, part)
+        .agg(F.sum(weight).alias("weight"))
+        .withColumn("position", F.col("position") - weight_below)
+        .where(F.col("position").between(1, weight))
+        .drop("weight")
     )

@@ -33,11 +33,7 @@ MAX_ROWS_PER_FILE = 4_000_000
 # Compacted files are sorted like this, so that Parquet's statistics can serve lookups by type,
 # category and product. Users and ids get Bloom filters; time is served by the date folders.
 _FILE_ORDER = ("event_type", "product_category", "product_id", "event_timestamp")
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.enabled#user_id": "true",
-    "parquet.bloom.filter.enabled#event_id": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
+_BLOOM_FILTERED = ("user_id", "event_id")
 _MANIFEST = "_manifest.json"
 
 
@@ -180,9 +176,9 @@ class EventStore:
 
         generation = current.generation + 1
         written = [_Piece(day.isoformat(), generation, rows) for day, rows in sizes.items()]
-        files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
+        events = self._events(current, commits, reopened)
         with self._generations.staging() as staged:
-            _write_by_date(self._events(current, commits, reopened), files, staged / "generation")
+            _write_by_date(events, sizes, rows_per_file, staged / "generation")
             self._publish(staged, _Manifest(generation, None, kept + written, commits))
 
     def superseded(self) -> list[str]:
@@ -236,8 +232,11 @@ def _rows_per_date(events: DataFrame) -> Counter[date]:
     return Counter(dict(events.groupBy(utc_date("event_timestamp")).count().collect()))
 
 
-def _write_by_date(events: DataFrame, files: dict[date, int], folder: Folder) -> None:
-    """Write each date as at most its number of files, a busy date by as many tasks."""
+def _write_by_date(
+    events: DataFrame, sizes: Counter[date], rows_per_file: int, folder: Folder
+) -> None:
+    """Write each date as no more files than its size calls for, a busy date by as many tasks."""
+    files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
     counts = ",".join(f"{day}:{count}" for day, count in files.items())
     files_of_date = F.str_to_map(F.lit(counts)).cast("map<date,int>")[F.col("event_date")]
     tasks = max(folder.spark.sparkContext.defaultParallelism, sum(files.values()) - len(files))
@@ -246,4 +245,7 @@ def _write_by_date(events: DataFrame, files: dict[date, int], folder: Folder) ->
         .repartition(tasks, "event_date", F.pmod(F.xxhash64("event_id"), files_of_date))
         .sortWithinPartitions("event_date", *_FILE_ORDER)
     )
-    write_parquet(laid_out, folder, "event_date", **_BLOOM_FILTERS)
+    most_rows = min(rows_per_file, max(sizes.values()))
+    filters = {f"parquet.bloom.filter.expected.ndv#{name}": most_rows for name in _BLOOM_FILTERED}
+    filters["parquet.bloom.filter.max.bytes"] = 2 * MAX_ROWS_PER_FILE
+    write_parquet(laid_out, folder, "event_date", **filters)
