@@ -56,6 +56,12 @@ def test_known_ids_and_known_commits_add_nothing(table):
     assert values_of(table.read(), "price") == [Decimal(2), Decimal("19.99")]
 
 
+def test_rows_that_a_repeated_task_stages_again_are_stored_once(table, monkeypatch):
+    load = table._load
+    monkeypatch.setattr(table, "_load", lambda rows, staging: load(rows.union(rows), staging))
+    assert insert(table, "a", stored(0), stored(1)) == 2
+
+
 def test_two_failed_attempts_still_store_every_row_once(table, monkeypatch, waits, caplog):
     break_connection_after_merge(monkeypatch, times=2)
     assert insert(table, "a", *map(stored, range(50))) == 50

@@ -114,7 +114,8 @@ def ingest_reconciliation(
 ) -> DataFrame:
     """Per file, what loading all files on top of ``stored`` does with each of its records.
 
-    The five outcomes add up to ``records``, which proves that none is lost.
+    Each is ``corrupt``, ``rejected``, ``already_stored``, ``repeated`` from an earlier record, or
+    ``inserted``.
     """
     screened = screen(records.parse_records(records.record_lines(_all_lines(files))), rules)
     reason = F.col("reason")
@@ -132,12 +133,12 @@ def ingest_reconciliation(
         "already_stored": valid.join(known, "event_id", "left_semi"),
         "inserted": firsts.join(known, "event_id", "left_anti"),
     }
-    labelled = (rows.select("file_name", F.lit(name).alias("as")) for name, rows in counted.items())
+    tagged = (rows.select("file_name", F.lit(name).alias("tag")) for name, rows in counted.items())
     explained = sum(F.col(name) for name in ("corrupt", "rejected", "already_stored", "inserted"))
     return (
-        reduce(DataFrame.unionByName, labelled)
+        reduce(DataFrame.unionByName, tagged)
         .groupBy("file_name")
-        .agg(*(F.count_if(F.col("as") == name).alias(name) for name in counted))
+        .agg(*(F.count_if(F.col("tag") == name).alias(name) for name in counted))
         .select(
             "file_name",
             "records",
