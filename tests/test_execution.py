@@ -1,10 +1,14 @@
 """Properties of the physical plans and of intermediate results that only matter at scale."""
 
+from uuid import uuid4
+
 import pytest
 
+from tests.support import assert_same_rows, run_sql
 from tillstream import workspace
 from tillstream.operators.dedup import MAX_BROADCAST_IDS, unseen_events
 from tillstream.plans import cleaning, monitoring, shop, storage
+from tillstream.plans.index import expected_sql, named_queries
 from tillstream.session import session_defaults
 from tillstream.sources.tables import read_table
 
@@ -48,6 +52,26 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+@pytest.fixture
+def remote_shared_folder(spark, tmp_path, monkeypatch):
+    """Name a shared folder that, like HDFS, can only be reached through Hadoop."""
+    cluster = f"cluster-{uuid4().hex}"
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set(f"fs.viewfs.mounttable.{cluster}.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "test.shared")
+    with session_defaults(spark, {"test.shared": f"viewfs://{cluster}/shared"}):
+        yield tmp_path
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_ingest", "csv_permissive_scan", "csv_landing_write", "stream_product_totals"]
+)
+def test_jobs_need_no_local_path(spark, edge_data, remote_shared_folder, name):
+    result = named_queries()[name](spark, edge_data)
+    assert_same_rows(result, run_sql(edge_data, expected_sql(name)))
+    assert any(remote_shared_folder.iterdir())
+
+
 def test_defaults_yield_to_the_session_and_are_taken_back(spark):
     chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with session_defaults(spark, {chosen: "77", left_open: "77"}):

@@ -3,7 +3,7 @@ import re
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -61,7 +61,7 @@ def test_restored_files_have_their_text_and_time(spark, tmp_path):
 
 def test_an_archived_name_cannot_leave_the_folder(spark, tmp_path):
     archive = [{"file_name": "../out.csv", "modified_at": NOON, "file_text": "a"}]
-    with pytest.raises(PythonException, match="Not a plain file name"):
+    with pytest.raises(PySparkException, match="Not a plain file name"):
         restore_files(frame(spark, "landing_files", archive), str(tmp_path / "landing"))
     assert not (tmp_path / "out.csv").exists()
 

@@ -10,14 +10,13 @@ MAX_BROADCAST_IDS = 250_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key.
+    """The first row of each key, with the key columns in front.
 
     An aggregate and not a ranking window: every task reduces its own rows before the shuffle, so
     a key that is resent without end costs one row per task.
     """
-    others = [name for name in rows.columns if name not in keys]
-    first = F.min_by(F.struct(*others), F.struct(*order)).alias("_first")
-    return rows.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
+    first = F.min_by(F.struct("*").dropFields(*keys), F.struct(*order))
+    return rows.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
 
 
 def stored_ids(stored: DataFrame) -> DataFrame:
