@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import NOON, SECOND, values_of, write_data_set
 from tillstream.cli import main
+from tillstream.plans.index import named_queries
 from tillstream.settings import Settings, load_settings
 
 
@@ -33,7 +34,10 @@ def test_a_misspelt_setting_is_an_error(tmp_path, text):
 
 def test_the_named_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
-    assert "Stream the landing files into the store" in capsys.readouterr().out
+    listing = capsys.readouterr().out
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert "Stream the landing files into the store" in listing
+    assert all(name in listing and f"`{name}`" in guide for name in named_queries())
 
 
 def test_actions_travel_from_the_producer_to_the_reports(spark, tmp_path, capsys):

@@ -6,6 +6,7 @@ from datetime import timedelta
 from tests.support import NOON, cleaned, columns, frame, stored, uuid, values_of, written
 from tillstream.jobs import batch_writer
 from tillstream.jobs.daily_totals import DailyTotals
+from tillstream.jobs.dead_letters import replay_quarantine
 from tillstream.operators.validation import rejected, screen
 from tillstream.plans.period import RULES
 from tillstream.sinks.event_store import EventStore
@@ -41,8 +42,8 @@ def test_a_replay_releases_only_what_now_passes(spark, folder):
     quarantine.add(rejected(screen(frame(spark, "raw_events", rows), RULES)), "first")
 
     for expected in ([0, 1], []):
-        _, released = quarantine.replay(store, replace(RULES, future_allowance_seconds=60))
-        assert values_of(released, "seq") == expected
+        replay = replay_quarantine(quarantine, store, replace(RULES, future_allowance_seconds=60))
+        assert values_of(replay.released, "seq") == expected
 
     assert values_of(store.read(), "event_id") == [uuid(0)]
     assert values_of(quarantine.open_rows(), "seq") == [2]

@@ -14,13 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
 from tillstream.jobs.daily_totals import DailyTotals
+from tillstream.jobs.dead_letters import replay_quarantine
 from tillstream.jobs.loader import Loader, open_store, open_target
 from tillstream.jobs.producer import produce
 from tillstream.log_format import LINE_FORMAT
 from tillstream.operators.events import Lookup
 from tillstream.plans.index import named_queries
+from tillstream.plans.sites import SETTINGS_FILE_SETTING
 from tillstream.reports import health
-from tillstream.session import start_session
+from tillstream.session import session_defaults, start_session
 from tillstream.settings import Settings, load_settings
 from tillstream.sinks.landing import BULK_ROWS_PER_FILE, write_landing_files
 from tillstream.sources.tables import read_table
@@ -51,7 +53,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     _start_logging(options.log_level)
     settings = load_settings(options.settings)
-    options.run(start_session(settings.spark), settings, options)
+    spark = start_session(settings.spark)
+    with session_defaults(spark, {SETTINGS_FILE_SETTING: options.settings}):
+        options.run(spark, settings, options)
 
 
 def _ingest(spark: SparkSession, settings: Settings, options: Options) -> None:
@@ -89,8 +93,8 @@ def _export(spark: SparkSession, settings: Settings, options: Options) -> None:
 def _replay(spark: SparkSession, settings: Settings, _: Options) -> None:
     """Store the quarantined records that pass the rules as they are now."""
     loader = Loader(spark, settings)
-    _, released = loader.quarantine.replay(loader.target, settings.rules)
-    print(f"Released {released.count()} records")
+    replay = replay_quarantine(loader.quarantine, loader.target, settings.rules)
+    print(f"Released {replay.released.count()} records")
 
 
 def _compact(spark: SparkSession, settings: Settings, _: Options) -> None:

@@ -47,7 +47,7 @@ def produce(
     report = AppendTable(Folder(spark, report_folder), _REPORT_SCHEMA)
     commit = f"run-{uuid4().hex}"
     files = report.append(tally_by_file(landed, is_event=F.lit(True)), commit)
-    per_file = report.read([commit] if files else [])
+    per_file = report.read_commit(commit)
 
     totals = per_file.agg(total("events"), total("purchases"), total("views")).first()
     log.info("Landed %d files with %d events: %d purchases, %d views", files, *totals)

@@ -85,22 +85,20 @@ def page_rank(
     stays = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(None))
     links = materialize(links.union(stays), "rank-links")
 
-    scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    scores = nodes.select("node", F.lit(1.0).alias("score"))
     while True:
         for _ in range(_STEPS_PER_PASS):
-            scores = _spread(scores, links, jump)
+            scores = _spread(scores, links, jump=1 - damping)
         scores, measured = materialize_measured(
             scores,
             "rank-scores",
             least=F.min("extra"),
             most=F.max("extra"),
-            mean=F.avg("extra"),
             total=F.sum("checked_score"),
         )
         if measured["total"] is None or measured["most"] <= measured["least"] * (1 + tolerance):
             score = F.col("checked_score") / measured["total"]
             return scores.select("node", score.alias("score"))
-        jump = measured["mean"]
 
 
 def _spread(scores: DataFrame, links: DataFrame, jump: float) -> DataFrame:

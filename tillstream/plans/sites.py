@@ -20,10 +20,15 @@ SETTINGS_FILE_SETTING = "spark.tillstream.settings"
 _BACKLOG_PACE = Pace(max_files=100_000)
 
 
+def session_settings(spark: SparkSession) -> Settings:
+    """The settings in the file that the session names, or the defaults."""
+    return load_settings(spark.conf.get(SETTINGS_FILE_SETTING, None))
+
+
 def new_site(spark: SparkSession, pace: Pace = _BACKLOG_PACE) -> Settings:
     """The session's settings, moved to a new landing folder and a new Parquet store."""
     folder = new_workspace(spark, "site")
-    settings = _session_settings(spark)
+    settings = session_settings(spark)
     return replace(
         settings,
         landing=replace(settings.landing, folder=(folder / "landing").path),
@@ -54,7 +59,7 @@ def paced(files: DataFrame, batches: int) -> Pace:
 
 def new_database(spark: SparkSession) -> Database:
     """An unused table: in the database of the session's settings, or else in an embedded one."""
-    if database := _session_settings(spark).database:
+    if database := session_settings(spark).database:
         return replace(database, table=f"events_{uuid4().hex[:16]}")
     folder = new_workspace(spark, "database")
     if not (runs_in_one_process(spark) and folder.mount_path):
@@ -63,7 +68,3 @@ def new_database(spark: SparkSession) -> Database:
             f"file and give that file's path as {SETTINGS_FILE_SETTING}"
         )
     return Database(f"jdbc:derby:{folder.mount_path};create=true", lookup_indexes=False)
-
-
-def _session_settings(spark: SparkSession) -> Settings:
-    return load_settings(spark.conf.get(SETTINGS_FILE_SETTING, None))

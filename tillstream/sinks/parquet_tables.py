@@ -57,6 +57,10 @@ class AppendTable:
         """The rows of the given commits, or of all that are published now."""
         return self.read_with_commit(commits).drop("commit")
 
+    def read_commit(self, commit: str | int) -> DataFrame:
+        """The rows of one write, which may have had none."""
+        return self.read([commit] if self.has(commit) else [])
+
     def read_with_commit(self, commits: Sequence[str | int] | None = None) -> DataFrame:
         """Like :meth:`read`, with the name of each row's write in ``commit``."""
         schema = StructType(list(self.schema)).add("commit", "string")
