@@ -40,6 +40,7 @@ def recommend(events: DataFrame, places: int = 10) -> DataFrame:
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.unionByName(purchases, allowMissingColumns=True)
+        # One shuffle serves both steps; a user has at most three rows for each product.
         .repartition("user_id")
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("bought"))

@@ -9,7 +9,6 @@ row each. The rows are shuffled once, whatever their distribution.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
@@ -19,6 +18,7 @@ MAX_BLOCKS = 16_384
 
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 16
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,15 @@ class Running:
     ahead: bool = False
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A sorted constant array of ``positions`` at which blocks start, and the keys they cut."""
+
+    positions: Column
+    count: int
+    key_hashes: list[int]
+
+
 def count_before(condition: Column | None = None) -> Running:
     """How many earlier rows meet the condition, or how many there are."""
     return Running(
@@ -86,21 +95,15 @@ def scan(
     key_hash = F.xxhash64(F.lit(0), *keys)
     position = F.struct(key_hash.alias("key_hash"), *order)
     cuts = _sample_cuts(rows, position)
-    if not len(cuts):
+    if not cuts.count:
         near = _folded(columns, keys, order)
         return rows.withColumns(
             {name: run.combine(near[name], F.lit(None)) for name, run in columns.items()}
         )
 
-    is_large = key_hash.isin(cuts.field("key_hash").unique().to_pylist())
-    cut_array = rows.sparkSession.createDataFrame(
-        pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts)})
-    )
-    blocks = (
-        rows.withColumns({"_cuts": cut_array.scalar(), "_position": position})
-        .withColumn("_block", F.when(is_large, _block_number(len(cuts))))
-        .drop("_cuts", "_position")
-    )
+    is_large = key_hash.isin(cuts.key_hashes)
+    blocks = rows.withColumn("_position", F.when(is_large, position))
+    blocks = blocks.withColumn("_block", _block_number(F.col("_position"), cuts))
     block = ["_block", *keys]
     near = _folded(columns, block, order)
     # Every large key has a cut and every cut adds a block: at most 2 * MAX_BLOCKS rows.
@@ -116,10 +119,11 @@ def scan(
     )
 
 
-def _sample_cuts(rows: DataFrame, position: Column) -> pa.StructArray:
-    """The sorted positions at which a key that fills a whole block starts another.
+def _sample_cuts(rows: DataFrame, position: Column) -> _Cuts:
+    """The positions at which a key that fills a whole block starts another.
 
-    They are fixed here, so that every stage and every retried task cuts in the same places.
+    The sample's size depends on the number of blocks and not on the data. The cuts are fixed here,
+    so that every stage and every retried task cuts in the same places.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(max(tasks * _BLOCKS_PER_TASK, MIN_BLOCKS), MAX_BLOCKS)
@@ -135,18 +139,22 @@ def _sample_cuts(rows: DataFrame, position: Column) -> pa.StructArray:
         .agg(F.sort_array(F.collect_list("position")).alias("sample"))
         .select(F.slice(F.filter("sample", ends_full_block), 1, MAX_BLOCKS).alias("cuts"))
     )
-    return cuts.toArrow()["cuts"][0].values
+    text, count, key_hashes = cuts.select(
+        F.to_json("cuts", _EXACT_TIMES), F.size("cuts"), F.array_distinct("cuts.key_hash")
+    ).first()
+    positions = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_TIMES)
+    return _Cuts(positions, count, key_hashes)
 
 
-def _block_number(cut_count: int) -> Column:
-    """How many of ``_cuts`` lie at or before ``_position``, by binary search."""
+def _block_number(position: Column, cuts: _Cuts) -> Column:
+    """How many cuts lie at or before a position, by binary search; null without a position."""
 
     def advance(block: Column, step: Column) -> Column:
-        is_past = F.get("_cuts", block + step - 1) <= F.col("_position")
-        return F.when(is_past, block + step).otherwise(block)
+        is_past = F.get(cuts.positions, block + step - 1) <= position
+        return F.call_function("if", is_past, block + step, block)
 
-    steps = [2**power for power in reversed(range(cut_count.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    steps = [2**power for power in reversed(range(cuts.count.bit_length()))]
+    return F.when(position.isNotNull(), F.aggregate(F.lit(steps), F.lit(0), advance))
 
 
 def _folded(

@@ -119,6 +119,7 @@ def bought_together(events: DataFrame, min_baskets: int = 2) -> DataFrame:
     A basket is what one user bought on one day. A lift above 1 means that the two are bought
     together more often than their popularity explains.
     """
+    # A basket holds each product once, so not even a shared account's outgrows the range.
     baskets, measured = materialize_measured(
         events.where(is_purchase())
         .groupBy("user_id", utc_date("event_timestamp"))

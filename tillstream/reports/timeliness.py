@@ -102,7 +102,10 @@ def ingestion_outages(events: DataFrame, gap: timedelta = OUTAGE_GAP) -> DataFra
 
 
 def hourly_throughput_backlog(events: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """For every hour from ``start`` up to ``end``: events created, stored, and left waiting."""
+    """For every hour from ``start`` up to ``end``: events created, stored, and left waiting.
+
+    The backlog is a running sum of the waits begun and ended, over one row per hour.
+    """
     hours = (end - start) // HOUR
 
     def hour_of(time: str) -> Column:
