@@ -23,8 +23,8 @@ from tillstream.plans.index import expected_sql
 from tillstream.session import session_defaults
 from tillstream.sinks.landing import write_landing_files
 from tillstream.sources.archive import restore_files
-from tillstream.sources.landing import read_records
-from tillstream.sources.records import FILE_NAME_PATTERN
+from tillstream.sources.landing import BatchReader, read_records, scan_files
+from tillstream.sources.records import FILE_NAME_PATTERN, parse_records
 from tillstream.sources.tables import read_table
 
 
@@ -49,6 +49,18 @@ def test_large_files_are_read_in_splits_with_the_same_result(spark, edge_data, t
     assert_same_rows(records, run_sql(edge_data, expected_sql("csv_permissive_scan")))
 
 
+def test_an_open_batch_does_not_go_back_to_its_files(spark, tmp_path):
+    folder = tmp_path / "landing"
+    land(folder, "small.csv", csv_text([written(0)]))
+    land(folder, "large.csv", csv_text([written(number) for number in range(9)]))
+    reader = BatchReader(parse_records)
+    prepared = reader.prepare(scan_files(spark, str(folder), whole_file_bytes=400))
+
+    with reader.open(prepared, late_lines=F.col("line_no") > 2) as batch:
+        folder.rename(tmp_path / "moved")
+        assert (batch.files, batch.counts, len(rows_of(batch.rows))) == (2, {"late_lines": 8}, 10)
+
+
 def test_restored_files_have_their_text_and_time(spark, tmp_path):
     landed_at = datetime(2024, 1, 2, 3, 4, 5, 678_000, UTC)
     archive = [{"file_name": "é 1.csv.gz", "modified_at": landed_at, "file_text": "a\r\né"}]

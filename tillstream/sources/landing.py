@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import WILDCARD_PATTERN, Folder, literal_glob, read_paths
@@ -80,9 +80,10 @@ def read_well_formed(spark: SparkSession, folder: str, numbers: range | None = N
 
 @dataclass(frozen=True)
 class FileBatch:
-    """The rows made of some files, how many files those were and when the oldest landed."""
+    """The rows made of some files, counts of both, and when the oldest file landed."""
 
     rows: DataFrame
+    counts: dict[str, int]
     files: int
     oldest_millis: int | None
 
@@ -103,20 +104,32 @@ class BatchReader:
         return self.transform(lines).unionByName(_listed(files), allowMissingColumns=True)
 
     @contextmanager
-    def open(self, prepared: DataFrame) -> Iterator[FileBatch]:
-        """Complete a prepared batch with its large files, and cache its rows while it is open."""
+    def open(self, prepared: DataFrame, **counts: Column) -> Iterator[FileBatch]:
+        """Complete a prepared batch with its large files, and cache its rows while it is open.
+
+        ``counts`` are conditions whose rows are counted in the pass that fills the cache.
+        """
+        is_row = F.col("file").isNull()
+        tallies = [F.count_if(is_row & test).alias(name) for name, test in counts.items()]
         with ExitStack() as caches:
-            listing = _summarize(caches.enter_context(cached(prepared)))
-            if listing.has_wildcards:
+            summary = _summarize(caches.enter_context(cached(prepared)), *tallies)
+            if summary.has_wildcards:
                 # Spark repeats all files of a micro-batch for each name with a character like "[".
                 prepared = prepared.dropDuplicates(["file", "file_name", "line_no"])
-                listing = _summarize(prepared)
-            rows = prepared.where(F.col("file").isNull()).drop("file")
-            if listing.large_paths:
-                lines = _large_file_lines(prepared.sparkSession, listing.large_paths)
-                lines = lines.withColumn("read_at", F.timestamp_micros(F.lit(listing.read_at)))
-                rows = rows.unionByName(caches.enter_context(cached(self.transform(lines))))
-            yield FileBatch(rows, listing.files, listing.oldest_millis)
+            if summary.large_paths:
+                lines = _large_file_lines(prepared.sparkSession, summary.large_paths)
+                lines = lines.withColumn("read_at", F.timestamp_micros(F.lit(summary.read_at)))
+                more = caches.enter_context(cached(self.transform(lines)))
+                # Without the alias Spark merges the two unions, and no longer finds the cache.
+                prepared = prepared.alias("cached").unionByName(more, allowMissingColumns=True)
+            if summary.has_wildcards or summary.large_paths:
+                summary = _summarize(prepared, *tallies)
+            yield FileBatch(
+                rows=prepared.where(is_row).drop("file"),
+                counts={name: summary[name] for name in counts},
+                files=summary.files,
+                oldest_millis=summary.oldest_millis,
+            )
 
 
 def _describe(listed: DataFrame, whole_file_bytes: int) -> DataFrame:
@@ -135,13 +148,15 @@ def _listed(files: DataFrame) -> DataFrame:
     return files.select(about.alias("file"))
 
 
-def _summarize(listed: DataFrame) -> Row:
-    summary = listed.select("file.*").agg(
-        F.count("path").alias("files"),
-        F.unix_millis(F.min("modified_at")).alias("oldest_millis"),
-        F.unix_micros(F.max("read_at")).alias("read_at"),
-        F.collect_list(F.when(F.col("is_large"), F.col("path"))).alias("large_paths"),
-        F.bool_or(F.col("path").rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
+def _summarize(listed: DataFrame, *tallies: Column) -> Row:
+    path = F.col("file.path")
+    summary = listed.agg(
+        F.count(path).alias("files"),
+        F.unix_millis(F.min("file.modified_at")).alias("oldest_millis"),
+        F.unix_micros(F.max("file.read_at")).alias("read_at"),
+        F.collect_set(F.when(F.col("file.is_large"), path)).alias("large_paths"),
+        F.bool_or(path.rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
+        *tallies,
     )
     with session_defaults(listed.sparkSession, SMALL_FILE_DEFAULTS):
         return summary.first()
