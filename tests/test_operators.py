@@ -13,7 +13,7 @@ from tests.support import columns, rows_of, values_of
 from tillstream.operators import ordered
 from tillstream.operators.bloom import BloomTable
 from tillstream.operators.cooccurrence import shared_baskets
-from tillstream.operators.graphs import connected_components, page_rank
+from tillstream.operators.graphs import connected_components, link_members, page_rank
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.quantiles import exact_percentiles
 from tillstream.session import session_defaults
@@ -127,6 +127,13 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert list(members.values()) == [list(chain), list(star), list(pair)]
 
 
+def test_a_huge_group_is_linked_with_one_edge_per_row(spark):
+    rows = columns(spark, group=["huge"] * 3000 + ["pair"] * 2 + ["lone"], member=range(3003))
+    edges = link_members(rows, "group", "member")
+    assert edges.count() == 3003
+    assert values_of(connected_components(edges).groupBy("component").count(), "count") == [2, 3000]
+
+
 def test_page_rank_equals_the_solved_equations(spark):
     random, size = Random(5), 40
     weights = np.zeros((size, size))

@@ -6,13 +6,33 @@ most the current pass.
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup_join
 from tillstream.workspace import materialize, materialize_measured
 
 _STEPS_PER_PASS = 8
+_SALTS_PER_CORE = 16
+_PASSES_BY_NAME = 2
+
+
+def link_members(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """``source, target`` edges that connect each group's members: one per row, never all pairs.
+
+    A group is salted into parts, so that a huge one is shared between tasks. Each row is linked to
+    the lowest member of its part, and one row of each part to the lowest of the whole group.
+    """
+    salts = _SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    part = Window.partitionBy(group, "salt").orderBy(member)
+    lowest = F.min(member).over(part)
+    unless_first = F.when(F.row_number().over(part) > 1, F.col("salt"))
+    return (
+        rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+        .select(group, member, lowest.alias("target"), unless_first.alias("next_salt"))
+        .withColumnRenamed("next_salt", "salt")
+        .select(F.col(member).alias("source"), F.least("target", lowest).alias("target"))
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,22 +41,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The component is named after one of its nodes. In each pass every node merges into the
     neighbour, itself included, that hashes lowest. A fresh hash per pass removes a fixed share of
     the nodes whatever the graph's shape, so even a long chain needs only logarithmically many
-    (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020).
+    (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020). The first passes go by name
+    instead, which folds up at once the stars that :func:`link_members` makes.
     """
     merges = []
-    for seed in count():
+    for pass_no in count():
         edges = _simple(edges)
         edges, measured = materialize_measured(edges, "component-edges", edges=F.count("*"))
         if not measured["edges"]:
             break
-        merge = materialize(_lowest_neighbours(edges, seed), "component-merges")
+        merge = materialize(_lowest_neighbours(edges, pass_no), "component-merges")
         merges.append(merge)
         edges = _renamed(_renamed(edges, "source", merge), "target", merge)
 
     components = edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
     for merge in reversed(merges):
         components = _renamed(merge, "component", components)
-    return components
+    return materialize(components, "components")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -48,9 +69,10 @@ def _simple(edges: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        rank = F.lit(0) if pass_no < _PASSES_BY_NAME else F.xxhash64(F.lit(pass_no), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
 
     return (
         edges.withColumn("lower", F.least(ranked("source"), ranked("target")))

@@ -41,12 +41,19 @@ def event_type_counts(events: DataFrame) -> DataFrame:
 
 def event_type_share(events: DataFrame) -> DataFrame:
     """Each type's count and percentage, and a total row that even an empty store has."""
-    counts = event_type_counts(events)
-    overall = counts.agg(total("count").alias("count"))
+    # The store's limits allow two types, so their counts fit in one row.
+    types = F.collect_list(F.struct("event_type", F.lit(False).alias("is_total"), "count"))
+    overall = F.struct(
+        F.lit("Total").alias("event_type"),
+        F.lit(True).alias("is_total"),
+        total("count").alias("count"),
+    )
     return (
-        counts.select("event_type", F.lit(False).alias("is_total"), "count")
-        .union(overall.select(F.lit("Total"), F.lit(True), "count"))
-        .withColumn("percentage", _percentage(F.col("count"), overall.scalar()))
+        event_type_counts(events)
+        .agg(F.array_append(types, overall).alias("rows"), total("count").alias("events"))
+        .select(F.inline("rows"), "events")
+        .withColumn("percentage", _percentage(F.col("count"), F.col("events")))
+        .drop("events")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.identifiers import is_uuid
 from tillstream.functions.measures import is_purchase, is_view
 from tillstream.operators.dedup import first_per_key, ids_to_check
-from tillstream.operators.graphs import connected_components
+from tillstream.operators.graphs import connected_components, link_members
 from tillstream.operators.joins import lookup_join
 from tillstream.operators.ordered import last_before, scan
 from tillstream.operators.validation import DEFAULT_RULES, Rules, drop_corrupt, screen
@@ -152,22 +152,13 @@ def ingest_reconciliation(
 
 
 def redelivery_clusters(rows: DataFrame) -> DataFrame:
-    """Group the files of parsed rows that shared event ids link, directly or through others.
-
-    Each file is linked to the lowest file holding the same id and not to all of them, which gives
-    the same clusters from as many links as there are rows.
-    """
+    """Group the files of parsed rows that shared event ids link, directly or through others."""
     holdings = (
         drop_corrupt(rows)
-        .select("file_name", F.lower(F.trim("event_id")).alias("event_id"))
+        .select("seq", "file_name", F.lower(F.trim("event_id")).alias("event_id"))
         .where(is_uuid(F.col("event_id")))
     )
-    shared = (
-        holdings.groupBy("event_id")
-        .agg(F.min("file_name").alias("target"), F.max("file_name").alias("highest"))
-        .where(F.col("target") != F.col("highest"))
-    )
-    links = lookup_join(holdings, shared, ["event_id"]).withColumnRenamed("file_name", "source")
+    links = link_members(holdings, group="event_id", member="file_name")
     linked = connected_components(links).withColumnRenamed("node", "file_name")
 
     clusters = linked.groupBy("component").agg(
