@@ -69,7 +69,9 @@ _COLUMNS = {
 
 def local_session(scratch: Path) -> SparkSession:
     """A session whose time zone is far from UTC, so that any reliance on it shows."""
+    # The tests run thousands of tiny jobs, which favours quick compiling and a small, reused heap.
     java_options = (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages "
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m "
         f"-Dderby.stream.error.file={scratch}/derby.log"
     )
