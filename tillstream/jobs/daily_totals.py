@@ -21,7 +21,8 @@ class DailyTotals:
     """Views, purchases and revenue per event date and product.
 
     Each merge is numbered by the ingestion time it reached. The totals and the record of how far
-    they go are thus one commit, and no crash can separate them.
+    they go are thus one commit, and no crash can separate them. This relies on later commits to
+    the store having a later ``ingested_at``, as they do unless the rules fix a clock.
     """
 
     def __init__(self, folder: Folder):

@@ -114,7 +114,10 @@ class EventStore:
         return self._events(manifest, self.commits(), pieces).where(lookup.matches())
 
     def stream(self) -> DataFrame:
-        """Every stored event once, as a stream: the history, and each commit as it is published."""
+        """Every stored event once, as a stream: the history, and each commit as it is published.
+
+        It reads commits even after they are compacted, so keep them until it has done so.
+        """
         reader = self.spark.readStream.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
         appended = reader.parquet(literal_glob(self._appends.folder.create().path))
         if history := self._generation(0).read_json(_MANIFEST)["history"]:
