@@ -6,7 +6,7 @@ needs one writer per table and a file system with atomic renames, such as HDFS o
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 from tillstream.folders import Folder, read_paths, write_parquet
 from tillstream.operators.dedup import first_per_key
 
+Restriction = Callable[[DataFrame], DataFrame]
+
 _TIERS = 4
 
 
@@ -91,12 +93,14 @@ class UpsertTable:
         """The number of the newest write that changed a row."""
         return max(map(int, self._tiers[0].commits()), default=None)
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def read(self, before: float = math.inf, restrict: Restriction | None = None) -> DataFrame:
         """The table as it is, or as it was before the write with the given number.
 
-        Filters on key columns reach the Parquet files.
+        ``restrict`` picks rows by their key columns alone. It comes ahead of the search for each
+        key's newest row, so that only the picked rows are shuffled for that.
         """
-        return self._newest(self._current(before)).where(~F.col("removed")).drop("removed")
+        rows = self._newest(self._current(before), restrict)
+        return rows.where(~F.col("removed")).drop("removed")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key. A row with ``removed`` true deletes its key."""
@@ -129,11 +133,15 @@ class UpsertTable:
                 current[tier], merged_until = versions, max(versions)
         return current
 
-    def _newest(self, writes: dict[AppendTable, list[int]]) -> DataFrame:
+    def _newest(
+        self, writes: dict[AppendTable, list[int]], restrict: Restriction | None = None
+    ) -> DataFrame:
         if not writes:
             return self._tiers[0].read([])
         parts = (tier.read_with_commit(versions) for tier, versions in writes.items())
         rows = reduce(DataFrame.unionByName, parts)
+        if restrict:
+            rows = restrict(rows)
         if sum(map(len, writes.values())) > 1:
             rows = first_per_key(rows, self.keys, [-F.col("commit").cast("long")])
-        return rows.drop("commit")
+        return rows.select(*self._schema.names)

@@ -2,7 +2,8 @@
 
 Spark's session windows and stream joins emit a row only once a watermark has passed it, and drop
 what comes later. Here no event is too late, so each batch is merged into the result table itself,
-which can delete as well as insert. Only the part of the table near the batch's times is read.
+which can delete as well as insert. Only the part of the table near the batch's times is read,
+and only the rows of the batch's users are taken further.
 """
 
 from datetime import datetime, timedelta
@@ -20,12 +21,16 @@ from tillstream.operators.conversion import (
     purchase_slots,
 )
 from tillstream.operators.sessions import SESSION_GAP, activity_spans, number_sessions
-from tillstream.sinks.parquet_tables import AppendTable, UpsertTable
+from tillstream.sinks.parquet_tables import UpsertTable
 from tillstream.streaming.live_table import LiveTable
 from tillstream.workspace import cached
 
+_Reach = tuple[Column, Column]
 
-def _reach(batch: DataFrame, margin: timedelta) -> tuple[Column, Column]:
+_USER_AND_PRODUCT = ["user_id", "product_id"]
+
+
+def _reach(batch: DataFrame, margin: timedelta) -> _Reach:
     """The batch's first and last event times, widened by a margin, as constants to filter by."""
     time = F.unix_micros("event_timestamp")
     bounds = batch.agg(F.min(time) - micros(margin), F.max(time) + micros(margin)).first()
@@ -57,10 +62,10 @@ class UserSessions(LiveTable):
             fresh = activity_spans(
                 batch, self.gap, F.count("*").alias("events"), revenue().alias("revenue")
             )
-            nearby = (
-                self._sessions.read(before=batch_id)
-                .where((F.col("ended_at") >= earliest) & (F.col("started_at") <= latest))
-                .join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            users = batch.select("user_id").distinct()
+            is_near = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
+            nearby = self._sessions.read(
+                batch_id, lambda visits: visits.where(is_near).join(users, "user_id", "left_semi")
             )
             spans = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
                 nearby.withColumn("is_fresh", F.lit(False))
@@ -107,10 +112,12 @@ class AbandonedViews(LiveTable):
         super().__init__(folder)
         self.window = window
         self.clock = clock
-        self._purchases = AppendTable(
+        # Keyed by all its columns, so each batch's slots join the earlier ones and replace none.
+        self._purchases = UpsertTable(
             folder / "purchases",
             "user_id string, product_id string, slot long, last_purchase timestamp, "
             "next_purchase timestamp",
+            [*_USER_AND_PRODUCT, "slot", "last_purchase", "next_purchase"],
         )
         self._views = UpsertTable(
             folder / "views",
@@ -125,21 +132,35 @@ class AbandonedViews(LiveTable):
         with cached(batch):
             reach = _reach(batch, self.window)
             bought = purchase_slots(batch.where(is_purchase()), self.window)
-            has_purchases = self._purchases.append(bought, batch_id)
-
-            reachable = F.col("slot").between(*(slot_number(time, self.window) for time in reach))
-            nearby = merge_slots(self._purchases.read().where(reachable))
-            views = batch.where(is_view()).select(*self._COLUMNS)
-            changes = mark_converted(views, nearby, self.window).where(~F.col("converted"))
+            self._purchases.upsert(bought, batch_id)
 
-            if has_purchases:
-                waiting = self._views.read(before=batch_id)
-                waiting = waiting.where(F.col("event_timestamp").between(*reach))
-                checked = mark_converted(waiting, self._purchases.read([batch_id]), self.window)
-                changes = changes.unionByName(checked.where("converted"))
-            self._views.upsert(changes.withColumnRenamed("converted", "removed"), batch_id)
+            added = self._unconverted(batch.where(is_view()), reach)
+            withdrawn = self._withdrawn(bought, reach, batch_id)
+            changes = added.withColumn("removed", F.lit(False)).unionByName(
+                withdrawn.withColumn("removed", F.lit(True))
+            )
+            self._views.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
         is_open = shifted("event_timestamp", self.window) > instant(self.clock)
         status = F.when(is_open, "pending").otherwise("abandoned")
         return self._views.read().withColumn("status", status)
+
+    def _unconverted(self, views: DataFrame, reach: _Reach) -> DataFrame:
+        """The new views that no purchase so far converts."""
+        is_near = F.col("slot").between(*(slot_number(time, self.window) for time in reach))
+        viewed = views.select(*_USER_AND_PRODUCT).distinct()
+        purchases = self._purchases.read(
+            restrict=lambda slots: slots.where(is_near).join(viewed, _USER_AND_PRODUCT, "left_semi")
+        )
+        marked = mark_converted(views, merge_slots(purchases), self.window)
+        return marked.where(~F.col("converted")).select(*self._COLUMNS)
+
+    def _withdrawn(self, purchases: DataFrame, reach: _Reach, batch_id: int) -> DataFrame:
+        """The views of earlier batches that this batch's purchases convert."""
+
+        def converted(views: DataFrame) -> DataFrame:
+            near = views.where(F.col("event_timestamp").between(*reach))
+            return mark_converted(near, purchases, self.window).where("converted")
+
+        return self._views.read(batch_id, converted)
