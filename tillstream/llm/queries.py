@@ -1,19 +1,24 @@
 """Each corpus operator with its production settings, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.decontamination import find_contamination
+from tillstream.llm.extraction import extract_main_text
+from tillstream.llm.language import fit_language_model, identify_languages
+from tillstream.llm.licenses import scan_licenses
 from tillstream.llm.lines import remove_template_lines
 from tillstream.llm.mixing import Recipe, cyclic_weights, plan_mix
 from tillstream.llm.quality import assess_quality
 from tillstream.llm.simhash import near_duplicate_groups
 from tillstream.llm.substrings import remove_repeated_passages
 from tillstream.llm.tables import read_corpus_table
+from tillstream.llm.toxicity import score_toxicity
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 PASSAGE_WORDS = 50
+TOXIC_SCORE = 0.3
 TRAINING_MIX = Recipe(cyclic_weights([5, 2, 1]), budget=1.5, max_epochs=2)
 
 
@@ -53,3 +58,39 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return each document without its boilerplate lines, and the templates that those matched."""
     return remove_template_lines(read_corpus_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document states, with the coverage and span of each statement."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, learning from three quarters of the labels."""
+    held_out = _fold(4) == 2
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "terms", "neighbours"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of each web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of each document and of its spans, learning from four fifths of them."""
+    held_out = _fold(5) == 0
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "spans"
+    )
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, which is null without an id: such rows are scored but teach nothing."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
