@@ -169,7 +169,8 @@ def _with_siblings(
         if chosen.tag in ("article", "main"):
             return is_alike and scores[number] >= enough
         is_text = sibling.tag in _PARTS_OF_TEXT
-        return is_text or scores[number] >= enough or (is_alike and style != ("div", None))
+        is_next_part = is_alike and (chosen.tag == "section" or "class" in chosen.attributes)
+        return is_text or is_next_part or scores[number] >= enough
 
     siblings = (item for item in enumerate(elements) if item[0] and item[1].parent == chosen.parent)
     return {best, *(number for number, sibling in siblings if best and continues(number, sibling))}
