@@ -164,6 +164,12 @@ def _landing_files() -> list[dict]:
         contested = [written(14_000 + (number + shift) // 2, price=number) for shift in (0, 1)]
         landed_at = MID_PERIOD - SECOND if number > 10 else MID_PERIOD
         files.append((f"resend_{number:02d}.csv", landed_at, csv_text(contested)))
+    # Names that no file system holds, and times that none tells apart. The earliest file must win.
+    unfit = ["resend 12:00.csv", "../out.csv", "a/b.csv", "", "x" * 300, "~alias-0", "z._COPYING_"]
+    for number, name in enumerate(["b.csv", "a.csv", *unfit]):
+        contested = [written(17_000 + (number + shift) // 2, price=number) for shift in (0, 1)]
+        files.append((name, NOON + min(number, 7) * SECOND / 10_000, csv_text(contested)))
+    files.append(("old.csv", NOON.replace(year=1969), csv_text([written(17_001, price=69)])))
     names = ("file_name", "modified_at", "file_text")
     return [dict(zip(names, file, strict=True)) for file in files]
 

@@ -1,12 +1,17 @@
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.edge_data import EMOJI
-from tests.support import NOON, frame, rows_of, stored, uuid, values_of
+from tests.support import NOON, SECOND, cleaned, frame, rows_of, stored, uuid, values_of
+from tillstream.folders import Folder
+from tillstream.jobs import batch_writer
+from tillstream.jobs.database_copy import DatabaseCopy
+from tillstream.operators.events import Lookup
 from tillstream.sinks import database
 from tillstream.sinks.database import Database, EventDatabase
 from tillstream.sinks.retry import Retry
@@ -82,7 +87,7 @@ def test_a_lasting_outage_raises_and_leaves_the_table_unchanged(table, monkeypat
 def test_the_table_itself_refuses_a_batch_with_an_unchecked_row(table, waits):
     with pytest.raises(Py4JJavaError, match="check constraint"):
         insert(table, "a", stored(0), stored(1, event_type="click"))
-    assert values_of(table.read(), "event_id") == []
+    assert values_of(table.read(), "event_id") == [] and waits == []
 
 
 def test_postgresql_skips_known_ids_by_its_key(spark):
@@ -106,3 +111,92 @@ def test_programming_errors_are_not_retried(waits):
     with pytest.raises(ZeroDivisionError):
         Retry().run(lambda: 1 / 0)
     assert waits == []
+
+
+def test_a_faulty_query_is_not_retried_but_an_unreachable_database_is(spark, tmp_path, waits):
+    with pytest.raises(AnalysisException):
+        Retry().run(lambda: spark.range(1).select("missing"))
+    assert waits == []
+    refusal = spark._jvm.java.sql.SQLException("Connection refused", "08001")
+    outage = spark._jvm.java.util.concurrent.CompletableFuture.failedFuture(refusal)
+    with pytest.raises(Py4JJavaError, match="refused"):
+        Retry().run(outage.get)
+    assert waits == [1, 2]
+
+
+def test_the_database_applies_every_condition_exactly(table, capsys):
+    tick = timedelta(microseconds=1)
+    insert(
+        table,
+        "a",
+        stored(0, user_id="u", event_timestamp=NOON - tick),
+        stored(1, user_id="u ", product_id=EMOJI, event_type="view"),
+        stored(2, product_category="Kid's", event_timestamp=NOON + SECOND - tick),
+        stored(3, event_timestamp=NOON + SECOND),
+    )
+    second = {"start": NOON, "end": NOON + SECOND}
+    expected = {
+        Lookup(user_id="u"): [0],
+        Lookup(product_id=EMOJI): [1],
+        Lookup(event_type="view"): [1],
+        Lookup(product_category="Kid's"): [2],
+        Lookup(**second): [1, 2],
+        Lookup(event_type="purchase", **second): [2],
+        Lookup(user_id="' OR ''='", end=NOON): [],
+    }
+    for lookup, numbers in expected.items():
+        found = table.find(lookup)
+        assert values_of(found, "event_id") == sorted(map(uuid, numbers))
+        found.explain("formatted")
+        assert ") Filter" not in capsys.readouterr().out
+    with table.create().transaction() as connection:
+        assert sum(
+            "_by_" in name for name in database.index_names(connection, table.database.table)
+        ) == 6
+
+
+def test_a_failure_keeps_earlier_groups_and_shows_no_part_of_a_batch(
+    spark, table, folder, monkeypatch, waits
+):
+    rows = [cleaned(n % 10, price=float(n), batch_id=n // 3, row_no=n % 3) for n in range(12)]
+    batches, quarantine = frame(spark, "sink_batches", rows), batch_writer.batch_quarantine(folder)
+    table.rows_per_commit, merge, merged = 6, table._merge, []
+
+    def merge_then_break(staging, commit):
+        inserted = merge(staging, commit)
+        merged.append(commit)
+        break_connection_after_merge(monkeypatch, times=3)
+        return inserted
+
+    monkeypatch.setattr(table, "_merge", merge_then_break)
+    with pytest.raises(ConnectionResetError):
+        batch_writer.write_batches(batches, table, quarantine)
+    assert values_of(table.read(), "price") == list(range(6))
+
+    assert batch_writer.write_batches(batches, table, quarantine) == 10
+    assert values_of(table.read(), "price") == list(range(10)) and len(merged) == 2
+
+
+def test_a_copy_takes_ties_and_late_events_once_and_survives_a_stop(
+    spark, table, folder, monkeypatch, waits
+):
+    def load(commit, *events):
+        return table.load(frame(spark, "user_events", list(events)), commit)
+
+    def stop(*_):
+        raise OSError("Stopped")
+
+    copy, long_ago = DatabaseCopy(table, folder), NOON - timedelta(days=400)
+    table.rows_per_commit = 2
+    assert load("a", stored(0, ingested_at=NOON), stored(1), stored(2, ingested_at=None)) == 3
+    assert copy.export() == 3
+    load("b", stored(3), stored(4, event_timestamp=long_ago, ingested_at=NOON + 9 * SECOND))
+    with monkeypatch.context() as stopped, pytest.raises(OSError, match="Stopped"):
+        stopped.setattr(Folder, "move", stop)
+        copy.export()
+
+    assert [copy.export() for _ in range(2)] == [2, 0]
+    assert values_of(copy.read(), "export_no") == [1, 1, 1, 2, 2]
+    assert table.stored_between(copy.exported_through(), table.last_stored_at()).count() == 2
+    (file,) = copy.read([long_ago.date()]).inputFiles()
+    assert f"event_date={long_ago.date()}" in file

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import NOON, assert_same_rows, frame, stored, uuid, values_of, write_rows
 from tillstream.folders import Folder
+from tillstream.jobs.daily_totals import StoreTotals
 from tillstream.operators.events import Lookup
 from tillstream.reports.health import store_layout
-from tillstream.sinks.event_store import EventStore
+from tillstream.sinks.event_store import EventStore, MissingCommitError
+from tillstream.streaming.follower import Follower
 from tillstream.streaming.sales import ProductTotals
 
 DAY = timedelta(days=1)
@@ -27,11 +30,16 @@ def insert(store, commit, *events, row_count=None):
     return store.insert(rows.withColumn("rank", F.col("price")), commit, ["rank"], None, row_count)
 
 
+def remove_replaced(store):
+    for path in store.superseded() + store.index.superseded():
+        shutil.rmtree(path)
+
+
 def fail(*_):
     raise OSError("The file system is down")
 
 
-@pytest.mark.parametrize("row_count", [None, 4], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("row_count", [None, 9999, 4], ids=["bucketed", "broadcast", "probed"])
 def test_the_first_write_wins(store, row_count):
     offered = [stored(number, price=Decimal(price)) for number, price in ((0, 1), (2, 3), (2, 2))]
     assert insert(store, "a", *offered, row_count=row_count) == 1
@@ -66,7 +74,7 @@ def test_compaction_changes_no_row_and_rewrites_only_dates_with_news(store):
     quiet, busy = values_of(store_layout(store.read()), "events", "files")
     assert quiet == (1, 1) and busy in ((30, 1), (30, 2))
     replaced = [path.rpartition("/")[2] for path in store.superseded()]
-    assert replaced == ["commit=a", "commit=b", "event_date=2024-01-10"]
+    assert replaced == ["commit=1", "commit=2", "event_date=2024-01-10"]
 
 
 def test_a_late_event_leaves_the_full_files_of_its_day_alone(store):
@@ -105,11 +113,25 @@ def test_a_stopped_compaction_is_run_again(store, monkeypatch):
     assert_same_rows(store.read(), before)
 
 
-def test_ids_that_follow_time_are_checked_against_their_own_dates(spark, store):
+def test_compacted_ids_are_still_known_whatever_their_dates(spark, store):
+    insert(store, "first", stored(3))
     store.compact()
-    pruning = EventStore(spark, store.folder.path, ids_follow_time=True)
-    assert insert(pruning, "a", stored(0), stored(2)) == 1
-    assert insert(pruning, "b", stored(2), stored(1, event_timestamp=NOON - DAY)) == 0
+    remove_replaced(store)
+    reopened = EventStore(spark, store.folder.path)
+    assert insert(reopened, "first", stored(3)) == 1
+    assert insert(reopened, "a", stored(0), stored(2)) == 1
+    assert insert(reopened, "b", stored(2), stored(1), stored(3, event_timestamp=NOON - DAY)) == 0
+    assert reopened.read().count() == 4
+
+
+def test_many_small_commits_get_a_run_and_no_batch_lists_them(store, monkeypatch):
+    listed, names = [], Folder.names
+    store.commits()
+    monkeypatch.setattr(Folder, "names", lambda *call: listed.append(call[0].name) or names(*call))
+    monkeypatch.setattr("tillstream.sinks.event_store.MAX_UNINDEXED_COMMITS", 2)
+    assert [insert(store, str(n), *map(stored, range(n + 1))) for n in range(2, 7)] == [1] * 5
+    assert [(run.first, run.last, run.rows) for run in store.index.runs()] == [(0, 3, 5)]
+    assert listed and "appends" not in listed
 
 
 def test_a_live_table_follows_the_store_through_compaction(store, folder):
@@ -118,3 +140,55 @@ def test_a_live_table_follows_the_store_through_compaction(store, folder):
     insert(store, "a", stored(2))
     store.compact()
     assert values_of(totals.catch_up(store.stream()), "purchases") == [3]
+
+
+def test_followers_started_before_and_after_a_clean_up_miss_nothing(store, folder):
+    early, late = (Follower(store, ProductTotals(folder / name)) for name in ("early", "late"))
+    early.catch_up()
+    for number, followers in ((2, [early]), (3, [early, late])):
+        insert(store, str(number), stored(number))
+        store.compact()
+        for follower in followers:
+            follower.catch_up()
+        remove_replaced(store)
+        assert [values_of(f.catch_up(), "purchases") for f in (early, late)] == [[number + 1]] * 2
+    with pytest.raises(MissingCommitError):
+        store.stream()
+
+
+def test_a_follower_fails_if_a_commit_is_removed_before_it_is_read(store, folder):
+    follower = Follower(store, ProductTotals(folder / "totals"))
+    follower.catch_up()
+    insert(store, "a", stored(2))
+    store.compact()
+    remove_replaced(store)
+    with pytest.raises(MissingCommitError, match="commit=1"):
+        follower.catch_up()
+
+
+def test_a_gap_in_the_commits_is_an_error(spark, store):
+    for number in (2, 3):
+        insert(store, str(number), stored(number))
+    shutil.rmtree((store.folder / "appends/commit=1").path)
+    with pytest.raises(MissingCommitError):
+        EventStore(spark, store.folder.path).read()
+
+
+def test_totals_take_each_commit_once_under_a_fixed_clock(spark, store, folder):
+    totals = StoreTotals(folder / "totals")
+    for number in (2, 3, 3):
+        store.load(frame(spark, "user_events", [stored(number)]), str(number))
+        totals.merge(store)
+    assert values_of(totals.read(since=1), "purchases", "merge_action") == [
+        (1, "unchanged"),
+        (3, "updated"),
+    ]
+
+
+def test_state_partitions_are_a_setting(spark, store, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    table = ProductTotals(Folder(session, str(tmp_path / "totals")))
+    Follower(EventStore(session, store.folder.path), table, state_partitions=3).catch_up()
+    assert [name for name in (table.progress / "state/0").names() if name.isdigit()] == list("012")
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None

@@ -1,5 +1,6 @@
 """Properties of the physical plans and of intermediate results that only matter at scale."""
 
+from contextlib import ExitStack
 from uuid import uuid4
 
 import pytest
@@ -64,7 +65,14 @@ def remote_shared_folder(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_ingest", "csv_permissive_scan", "csv_landing_write", "stream_product_totals"]
+    "name",
+    [
+        "stream_ingest",
+        "csv_permissive_scan",
+        "csv_landing_write",
+        "stream_product_totals",
+        "landing_retention",
+    ],
 )
 def test_jobs_need_no_local_path(spark, edge_data, remote_shared_folder, name):
     result = named_queries()[name](spark, edge_data)
@@ -77,3 +85,20 @@ def test_defaults_yield_to_the_session_and_are_taken_back(spark):
     with session_defaults(spark, {chosen: "77", left_open: "77"}):
         assert spark.conf.get(chosen) != "77" and spark.conf.get(left_open) == "77"
     assert spark.conf.get(left_open, None) is None
+
+
+def test_a_default_lasts_until_the_last_job_that_shares_it_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first_job:
+        first_job.enter_context(session_defaults(spark, {name: "77"}))
+        with session_defaults(spark, {name: "77"}):
+            first_job.close()
+            assert spark.conf.get(name) == "77"
+    assert spark.conf.get(name, None) is None
+
+
+def test_a_workspace_removes_nothing_outside_itself(spark, tmp_path):
+    own = workspace.new_workspace(spark, "own")
+    for path in (str(tmp_path), f"{own.path}/..", f"{own.path}-neighbour"):
+        with pytest.raises(ValueError, match="is not in"):
+            own.discard([path])

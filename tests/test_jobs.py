@@ -3,6 +3,8 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pytest
+
 from tests.support import NOON, cleaned, columns, frame, stored, uuid, values_of, written
 from tillstream.jobs import batch_writer
 from tillstream.jobs.daily_totals import DailyTotals
@@ -68,6 +70,13 @@ def test_daily_totals_take_late_events_once(spark, folder):
     ]
 
 
+def test_daily_totals_refuse_to_miss_events_stored_under_a_merged_time(spark, folder):
+    totals = DailyTotals(folder)
+    totals.merge(frame(spark, "user_events", [stored(0)]))
+    with pytest.raises(ValueError, match="totals lack"):
+        totals.merge(frame(spark, "user_events", [stored(0), stored(1)]))
+
+
 def test_an_upsert_table_keeps_each_keys_newest_row_across_merges(spark, folder):
     table = UpsertTable(folder, "key string, value long", ["key"], merge_every=2)
     writes = [("a", False), ("b", False), ("a", True), ("b", False), ("c", False)]

@@ -1,9 +1,9 @@
 import csv
+import gzip
 import re
 from datetime import UTC, datetime
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -15,6 +15,7 @@ from tests.support import (
     rows_of,
     run_sql,
     stored,
+    uuid,
     values_of,
     written,
 )
@@ -23,9 +24,11 @@ from tillstream.plans.index import expected_sql
 from tillstream.session import session_defaults
 from tillstream.sinks.landing import write_landing_files
 from tillstream.sources.archive import restore_files
-from tillstream.sources.landing import BatchReader, read_records, scan_files
+from tillstream.sources.landing import BatchReader, read_records, scan_files, watch_files
 from tillstream.sources.records import FILE_NAME_PATTERN, parse_records
 from tillstream.sources.tables import read_table
+from tillstream.streaming.intake import LandedRecords
+from tillstream.workspace import shared_folder
 
 
 def visible_names(path):
@@ -49,6 +52,43 @@ def test_large_files_are_read_in_splits_with_the_same_result(spark, edge_data, t
     assert_same_rows(records, run_sql(edge_data, expected_sql("csv_permissive_scan")))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10_000, 1], ids=["small", "large"])
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_a_files_size_changes_none_of_its_rows(spark, tmp_path, folder, whole_file_bytes, streamed):
+    # Damaged and misnamed files, made up for the test.
+    landing, text = tmp_path / "landing", csv_text([written(0), written(1)])
+    for name in ("plain.csv.gz", "plain 12:00.ZSTD"):
+        land(landing, name, text)
+    land(landing, "marked.csv", f"\N{BYTE ORDER MARK}\n{text}")
+    land(landing, "cut.csv", text[:-1])
+    land(landing, "marked and cut.csv", "\N{BYTE ORDER MARK}\n\r")
+    land(landing / "nested", "ignored.csv", text)
+    (landing / "packed.csv.gz").write_bytes(gzip.compress(text.encode(), compresslevel=0, mtime=0))
+    before = shared_folder(spark).names()
+
+    if streamed:
+        files = watch_files(spark, str(landing), 2, whole_file_bytes)
+        records = LandedRecords(folder / "records").catch_up(files)
+        assert shared_folder(spark).names() == before
+    else:
+        records = read_records(spark, str(landing), whole_file_bytes)
+
+    time = "2024-01-10 12:00:00"
+    first, second, corrupt = (uuid(0), time), (uuid(1), time), (None, None)
+    expected = {
+        "cut.csv": [first, (uuid(1), f"{time}\r")],
+        "marked and cut.csv": [corrupt],
+        "marked.csv": [corrupt, first, second],
+        # Packed without compression, so its lines show between a header and a trailer of raw bytes.
+        "packed.csv.gz": [first, second, corrupt],
+        "plain 12:00.ZSTD": [first, second],
+        "plain.csv.gz": [first, second],
+    }
+    assert values_of(records, "file_name", "line_no", "event_id", "event_timestamp") == [
+        (name, line_no, *row) for name in expected for line_no, row in enumerate(expected[name], 2)
+    ]
+
+
 def test_an_open_batch_does_not_go_back_to_its_files(spark, tmp_path):
     folder = tmp_path / "landing"
     land(folder, "small.csv", csv_text([written(0)]))
@@ -72,10 +112,13 @@ def test_restored_files_have_their_text_and_time(spark, tmp_path):
 
 
 def test_an_archived_name_cannot_leave_the_folder(spark, tmp_path):
-    archive = [{"file_name": "../out.csv", "modified_at": NOON, "file_text": "a"}]
-    with pytest.raises(PySparkException, match="Not a plain file name"):
-        restore_files(frame(spark, "landing_files", archive), str(tmp_path / "landing"))
+    hidden, visible = "../out.csv", f"{tmp_path}/out.csv"
+    archive = [
+        {"file_name": n, "modified_at": NOON, "file_text": "a\nb"} for n in (hidden, visible)
+    ]
+    restore_files(frame(spark, "landing_files", archive), str(tmp_path / "landing"))
     assert not (tmp_path / "out.csv").exists()
+    assert values_of(read_records(spark, str(tmp_path / "landing")), "file_name") == [visible]
 
 
 def test_written_files_are_plain_csv_with_running_numbers(spark, tmp_path):

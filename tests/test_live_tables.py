@@ -1,6 +1,7 @@
 """Live tables end up the same whatever the order of arrival, across a stop and a crash."""
 
 from functools import partial
+from itertools import product
 from random import Random
 
 import pyarrow.parquet as pq
@@ -19,12 +20,14 @@ from tests.support import (
 )
 from tillstream.plans.index import expected_sql
 from tillstream.plans.period import CLOCK, RULES
+from tillstream.sinks import parquet_tables
 from tillstream.sources.tables import TABLE_SCHEMAS, read_table, table_path
 from tillstream.streaming.intake import DeadLetterSplit, RejectAlerts, SlidingThroughput
 from tillstream.streaming.sales import CategoryHourly, PriceAlerts, ProductTotals
 from tillstream.streaming.visits import AbandonedViews, UserSessions
 
 HALF_HOUR = 1800 * SECOND
+DAY = 48 * HALF_HOUR
 
 
 @pytest.fixture
@@ -102,3 +105,40 @@ def test_a_late_purchase_withdraws_only_the_views_it_converts(spark, folder):
 
     left = values_of(views.read(), "event_timestamp", "status")
     assert left == [(times[0], "abandoned"), (times[3], "pending")]
+
+
+@pytest.mark.parametrize("make_table", [UserSessions, AbandonedViews])
+def test_a_batch_opens_only_the_days_it_can_affect_after_a_merge(
+    spark, folder, monkeypatch, make_table
+):
+    def write(batch_id, days_ago):
+        times = [NOON - days * DAY + batch_id * SECOND for days in days_ago]
+        kinds = product(times, ["view", "purchase"])
+        events = [stored(kind, event_timestamp=kind[0], event_type=kind[1]) for kind in kinds]
+        table.write(frame(spark, "user_events", events), batch_id)
+
+    def recording(session, paths, *others, **options):
+        opened.extend(paths := list(paths))
+        return read_paths(session, paths, *others, **options)
+
+    merging = partial(parquet_tables.UpsertTable, merge_every=2)
+    monkeypatch.setattr("tillstream.streaming.visits.UpsertTable", merging)
+    table, opened, read_paths = make_table(folder), [], parquet_tables.read_paths
+    write(0, range(9))
+    write(1, range(9))
+    monkeypatch.setattr(parquet_tables, "read_paths", recording)
+    write(2, [0, 7])
+
+    today = int(NOON.timestamp() // DAY.total_seconds())
+    assert all("tier-1/commit=1" in path or "commit=2" in path for path in opened)
+    assert {path.rpartition("=")[2] for path in opened} == {f"{d}_{d}" for d in (today - 7, today)}
+
+
+def test_a_visit_over_several_midnights_is_found_from_any_of_its_days(spark, folder):
+    sessions = UserSessions(folder)
+    steps = [range(97), [-1], [48], [97]]
+    for batch_id, halves in enumerate(steps):
+        events = [stored(n, event_timestamp=NOON + n * HALF_HOUR) for n in halves]
+        sessions.write(frame(spark, "user_events", events), batch_id)
+    visits = values_of(sessions.read(), "started_at", "ended_at", "events")
+    assert visits == [(NOON - HALF_HOUR, NOON + 97 * HALF_HOUR, 100)]

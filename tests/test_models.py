@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of, run_sql, stored, values_of
 from tillstream.models.anomalies import detect_anomalies
 from tillstream.models.segments import segment_users
+from tillstream.models.segments import fill_segments
 from tillstream.plans import learning, shop
 from tillstream.plans.period import CLOCK, PERIOD_START
 
@@ -173,3 +174,10 @@ def test_navigation_rank_equals_the_solved_equations(spark, data_dir):
     assert [row["moves_in"] for row in ranks] == list(weights.sum(axis=0))
     assert [row["moves_out"] for row in ranks] == list(weights.sum(axis=1))
     assert [row["score"] for row in ranks] == pytest.approx(scores / scores.sum(), rel=0.001)
+
+
+def test_an_empty_segment_is_reseeded_at_the_farthest_point(spark):
+    points = spark.createDataFrame(
+        [([0.0], 3), ([1.0], 1), ([9.0], 1), ([20.0], 1)], "position array<double>, count long"
+    )
+    assert sorted(fill_segments(points, [[1.0], [1.0], [99.0]], 3)) == [[0.25], [9.0], [20.0]]

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pytest
 
@@ -88,3 +89,10 @@ def test_live_metrics_account_for_every_record(spark, data_dir):
     for place, batch in enumerate(batches):
         assert batch["waiting_files"] == sum(later["files"] for later in batches[place + 1 :])
         assert batch["batch_seconds"] < batch["delay_seconds"] < 3600
+
+
+def test_a_live_run_stores_the_first_valid_action_of_each_id(spark, data_dir):
+    started = datetime.now(UTC)
+    events = ingest.produce_and_ingest(spark, data_dir)
+    assert_same_rows(events.drop("ingested_at"), run_sql(data_dir, "FROM {{produced_winners}}"))
+    assert all(time >= started for time in values_of(events, "ingested_at"))

@@ -3,7 +3,6 @@
 import argparse
 import logging
 import signal
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
@@ -13,19 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.jobs.daily_totals import DailyTotals
+from tillstream.jobs.daily_totals import DailyTotals, StoreTotals
+from tillstream.jobs.database_copy import DatabaseCopy
 from tillstream.jobs.dead_letters import replay_quarantine
 from tillstream.jobs.loader import Loader, open_store, open_target
 from tillstream.jobs.producer import produce
-from tillstream.log_format import LINE_FORMAT
+from tillstream.jobs.retention import LandingRetention
+from tillstream.log_format import line_formatter
 from tillstream.operators.events import Lookup
 from tillstream.plans.index import named_queries
 from tillstream.plans.sites import SETTINGS_FILE_SETTING
-from tillstream.reports import health
+from tillstream.reports import health, quality
 from tillstream.session import session_defaults, start_session
 from tillstream.settings import Settings, load_settings
+from tillstream.sinks.database import EventDatabase
 from tillstream.sinks.landing import BULK_ROWS_PER_FILE, write_landing_files
 from tillstream.sources.tables import read_table
+from tillstream.streaming.follower import Follower
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.intake import SlidingThroughput
 from tillstream.streaming.live_metrics import LiveMetrics
@@ -97,29 +100,65 @@ def _replay(spark: SparkSession, settings: Settings, _: Options) -> None:
     print(f"Released {replay.released.count()} records")
 
 
+def _ageing(spark: SparkSession, settings: Settings, options: Options) -> None:
+    """Count the quarantined records, and those still open, per day of landing and reason."""
+    history = Loader(spark, settings).quarantine.history()
+    history = history.withColumnRenamed("modified_at", "received_at")
+    _deliver(quality.quarantine_ageing(history, {}, settings.rules.clock), options)
+
+
+def _archive(spark: SparkSession, settings: Settings, _: Options) -> None:
+    """Move old files that are ingested from the landing folder to the store's archive."""
+    print(f"Archived {LandingRetention(spark, settings).archive_old_files()} files")
+
+
+def _waiting(spark: SparkSession, settings: Settings, options: Options) -> None:
+    """List the landed files that the ingest job has not committed yet."""
+    _deliver(LandingRetention(spark, settings).waiting(), options)
+
+
 def _compact(spark: SparkSession, settings: Settings, _: Options) -> None:
-    """Rewrite the Parquet store's small commits by event date, and list the replaced folders."""
-    store = open_store(spark, settings)
-    store.compact()
-    print(*store.superseded(), sep="\n")
+    """Merge small commits, index runs, audit records and metrics, and list what they replace."""
+    job = IngestJob(spark, settings)
+    replaced = []
+    if not settings.database:
+        store = open_store(spark, settings)
+        store.compact()
+        replaced += store.superseded() + store.index.superseded()
+    for records in (job.loader.audit, LiveMetrics(spark, settings).table):
+        records.merge()
+        replaced += records.superseded(keep=job.unfinished_commit())
+    print(*replaced, sep="\n")
+
+
+def _copy(spark: SparkSession, settings: Settings, options: Options) -> None:
+    """Bring a Parquet copy of the database's event table up to date."""
+    if not settings.database:
+        raise SystemExit("The settings name no database to copy from")
+    table = EventDatabase(spark, settings.database, settings.retry)
+    print(f"Copied {DatabaseCopy(table, Folder(spark, options.folder)).export()} events")
 
 
 def _totals(spark: SparkSession, settings: Settings, options: Options) -> None:
     """Merge newly stored events into the daily product totals."""
-    totals = DailyTotals(Folder(spark, settings.store.folder) / "daily_totals")
+    folder, target = Folder(spark, settings.store.folder), open_target(spark, settings)
+    if settings.database:
+        totals, source = DailyTotals(folder / "database_totals"), target.read()
+    else:
+        totals, source = StoreTotals(folder / "store_totals"), target
     before = totals.merged_until()
-    totals.merge(open_target(spark, settings).read())
+    totals.merge(source)
     _deliver(totals.read(since=before), options)
 
 
 def _follow(spark: SparkSession, settings: Settings, options: Options) -> None:
     """Keep a live table current from the Parquet store."""
     table = _LIVE_TABLES[options.table](Folder(spark, settings.store.folder) / options.table)
-    events = open_store(spark, settings).stream()
+    follower = Follower(open_store(spark, settings), table, settings.pace.state_partitions)
     if options.once:
-        _deliver(table.catch_up(events), options)
+        _deliver(follower.catch_up(), options)
     else:
-        _run_until_signalled(table.start(events, settings.pace.interval_seconds))
+        _run_until_signalled(follower.start(settings.pace.interval_seconds))
 
 
 def _report(spark: SparkSession, settings: Settings, _: Options) -> None:
@@ -171,7 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("folder")
     export.add_argument("--rows-per-file", type=int, default=BULK_ROWS_PER_FILE)
     command(_replay)
+    command(_ageing, output)
+    command(_archive)
+    command(_waiting, output)
     command(_compact)
+    command(_copy).add_argument("folder")
     command(_totals, output)
     command(_follow, once, output).add_argument("table", choices=_LIVE_TABLES)
     command(_report)
@@ -188,10 +231,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _start_logging(level: str) -> None:
-    formatter = logging.Formatter(LINE_FORMAT)
-    formatter.converter = time.gmtime
     handler = logging.StreamHandler()
-    handler.setFormatter(formatter)
+    handler.setFormatter(line_formatter())
     logging.basicConfig(handlers=[handler])
     logging.getLogger("tillstream").setLevel(level)
 

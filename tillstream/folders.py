@@ -9,10 +9,11 @@ from contextlib import closing, contextmanager
 from functools import cached_property
 from uuid import uuid4
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.session import PARQUET_DEFAULTS, limit_listing_tasks, session_defaults
+from tillstream.session import PARQUET_DEFAULTS, listing_defaults, session_defaults
 
 WILDCARD_PATTERN = r"[\\*?\[\]{}]"
 
@@ -33,8 +34,8 @@ def read_paths(
     literal_paths = [literal_glob(path) for path in paths]
     if not literal_paths:
         return spark.read.load([], file_format, schema)
-    limit_listing_tasks(spark)
-    return spark.read.load(literal_paths, file_format, schema, **options)
+    with session_defaults(spark, listing_defaults(spark)):
+        return spark.read.load(literal_paths, file_format, schema, **options)
 
 
 def write_parquet(
@@ -74,6 +75,11 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the absolute path."""
+        return self.uri.rpartition("/")[2]
+
     @property
     def mount_path(self) -> str | None:
         """The absolute path if the folder is on a mounted file system, else ``None``."""
@@ -84,6 +90,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def create(self) -> Folder:
         """Make the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -101,6 +111,15 @@ class Folder:
         names = (path.rpartition("/")[2] for path in paths if path)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def takes_wildcards(self) -> bool:
+        """Whether Hadoop can match patterns here. One name with a colon keeps it from that."""
+        pattern = Folder(self.spark, f"{literal_glob(self.path)}/*")
+        try:
+            self._file_system.globStatus(pattern._hadoop_path)
+        except IllegalArgumentException:
+            return False
+        return True
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the subfolders named ``column=value``."""
         return [name.partition("=")[2] for name in self.names(f"{column}=")]
@@ -117,13 +136,17 @@ class Folder:
         """Set when an entry was last modified."""
         self._file_system.setTimes(self._entry(name), epoch_millis, -1)
 
-    def write_json(self, name: str, content: dict) -> None:
-        """Write a small new JSON file, which appears only when it is complete."""
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file, which appears only when it is complete."""
         hidden = f"_writing-{uuid4().hex}"
         with closing(self._file_system.create(self._entry(hidden))) as stream:
-            stream.write(bytearray(json.dumps(content).encode()))
+            stream.write(bytearray(text.encode()))
         self.move(hidden, self, name)
 
+    def write_json(self, name: str, content: dict) -> None:
+        """Like :meth:`write_text`, for JSON."""
+        self.write_text(name, json.dumps(content))
+
     def read_json(self, name: str) -> dict:
         """Read a small JSON file."""
         with closing(self._file_system.open(self._entry(name))) as stream:
@@ -132,8 +155,23 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[Folder]:
         """A new hidden subfolder to prepare files in, removed with whatever was not moved out."""
-        staged = (self / f"_staging-{uuid4().hex}").create()
+        staged = OwnFolder(self, "_staging").create()
         try:
             yield staged
         finally:
-            staged._file_system.delete(staged._hadoop_path, True)
+            staged.discard([staged.path])
+
+
+class OwnFolder(Folder):
+    """A folder under a new, random name. This run made all in it, and may remove it."""
+
+    def __init__(self, parent: Folder, label: str):
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid4().hex}")
+
+    def discard(self, paths: Iterable[str]) -> None:
+        """Remove the folder or parts of it. Any other path is refused."""
+        for path in paths:
+            inner = f"{path}/".removeprefix(f"{self.path}/")
+            if inner == f"{path}/" or ".." in inner.split("/"):
+                raise ValueError(f"{path} is not in {self.path}")
+            self._file_system.delete(Folder(self.spark, path)._hadoop_path, True)

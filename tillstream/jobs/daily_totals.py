@@ -7,53 +7,35 @@ from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
 from tillstream.functions.measures import SALES_COLUMNS, sales
-from tillstream.functions.times import as_utc, from_epoch_micros, instant, to_epoch_micros, utc_date
+from tillstream.functions.times import as_utc, from_epoch_micros, to_epoch_micros, utc_date
+from tillstream.operators.events import stored_before
+from tillstream.sinks.event_store import EventStore
 from tillstream.sinks.parquet_tables import UpsertTable
 
 _KEYS = ["event_date", "product_id"]
 _SCHEMA = (
-    "event_date date, product_id string, views long, purchases long, revenue decimal(20,2), "
-    "created_by_merge long, changed_by_merge long"
+    "event_date date, product_id string, events long, views long, purchases long, "
+    "revenue decimal(20,2), created_by_merge long, changed_by_merge long"
 )
 
 
-class DailyTotals:
+class _Totals:
     """Views, purchases and revenue per event date and product.
 
-    Each merge is numbered by the ingestion time it reached. The totals and the record of how far
-    they go are thus one commit, and no crash can separate them. This relies on later commits to
-    the store having a later ``ingested_at``, as they do unless the rules fix a clock.
+    Each merge is numbered by how far it got. The totals and that record are thus one commit, and no
+    crash can separate them.
     """
 
     def __init__(self, folder: Folder):
         self._table = UpsertTable(folder, _SCHEMA, _KEYS)
 
-    def merged_until(self) -> datetime | None:
-        """Events stored before this time are in the totals. ``None`` until the first merge."""
-        version = self._table.version()
-        return None if version is None else from_epoch_micros(version)
-
-    def merge(self, events: DataFrame, until: datetime | None = None) -> None:
-        """Add the events stored since the last merge and before ``until``, late ones to past days.
-
-        Without ``until`` the merge takes all that is stored now. Events that have no
-        ``ingested_at`` belong to the first merge. Repeating a merge changes nothing.
-        """
-        since = self.merged_until()
-        until = as_utc(until) if until else _just_after_newest(events)
-        if since and until <= since:
-            return
-        stored_at = F.col("ingested_at")
-        due = stored_at < instant(until)
-        due = due & (stored_at >= instant(since)) if since else due | stored_at.isNull()
-
-        version = to_epoch_micros(until)
-        dated = events.where(due).withColumn("event_date", utc_date("event_timestamp"))
-        added = dated.groupBy(*_KEYS).agg(*sales()).alias("added")
+    def _add(self, events: DataFrame, version: int) -> None:
+        dated = events.withColumn("event_date", utc_date("event_timestamp"))
+        added = dated.groupBy(*_KEYS).agg(F.count("*").alias("events"), *sales()).alias("added")
         merged = added.join(self._table.read().alias("kept"), _KEYS, "left")
         sums = (
             (F.col(f"added.{name}") + F.coalesce(f"kept.{name}", F.lit(0))).alias(name)
-            for name in SALES_COLUMNS
+            for name in ("events", *SALES_COLUMNS)
         )
         changed = merged.select(
             *_KEYS,
@@ -63,11 +45,9 @@ class DailyTotals:
         )
         self._table.upsert(changed, version)
 
-    def read(self, since: datetime | None = None) -> DataFrame:
-        """The totals, with ``merge_action`` saying what the merges beyond ``since`` did to each."""
-
+    def _read(self, version: int | None) -> DataFrame:
         def is_recent(merge: str) -> Column:
-            return F.timestamp_micros(merge) > instant(since) if since else F.lit(True)
+            return F.lit(True) if version is None else F.col(merge) > version
 
         action = (
             F.when(is_recent("created_by_merge"), "inserted")
@@ -77,6 +57,47 @@ class DailyTotals:
         return self._table.read().select(*_KEYS, *SALES_COLUMNS, action.alias("merge_action"))
 
 
-def _just_after_newest(events: DataFrame) -> datetime:
-    (newest,) = events.agg(F.unix_micros(F.max("ingested_at"))).first()
-    return from_epoch_micros((newest or 0) + 1)
+class StoreTotals(_Totals):
+    """Daily totals of the Parquet store. They go by its commits, whatever times those carry."""
+
+    def merged_until(self) -> int | None:
+        """The number of the last commit in the totals. ``None`` until the first merge."""
+        return self._table.version()
+
+    def merge(self, store: EventStore) -> None:
+        """Add the commits since the last merge. It fails if one of them has been removed."""
+        events, newest = store.changes(after=self.merged_until())
+        self._add(events, newest)
+
+    def read(self, since: int | None = None) -> DataFrame:
+        """The totals, with ``merge_action`` saying what the commits after ``since`` did to each."""
+        return self._read(since)
+
+
+class DailyTotals(_Totals):
+    """Daily totals of any table of events. They go by ``ingested_at``, which must only grow."""
+
+    def merged_until(self) -> datetime | None:
+        """Events stored before this time are in the totals. ``None`` until the first merge."""
+        version = self._table.version()
+        return None if version is None else from_epoch_micros(version)
+
+    def merge(self, events: DataFrame, until: datetime | None = None) -> None:
+        """Add the events stored since the last merge and before ``until``, late ones to past days.
+
+        Without ``until`` the merge takes all that is stored now. Events that have no
+        ``ingested_at`` belong to the first merge. Repeating a merge changes nothing. It fails if
+        events have appeared under a time that is merged already, as under a fixed clock.
+        """
+        since, stored_at = self.merged_until(), F.col("ingested_at")
+        is_merged = stored_before(since) if since else F.lit(False)
+        newest, behind = events.agg(F.unix_micros(F.max(stored_at)), F.count_if(is_merged)).first()
+        if behind and behind > self._table.read().agg(F.sum("events")).first()[0]:
+            raise ValueError(f"Events that the totals lack were stored as of before {since}")
+        until = as_utc(until) if until else from_epoch_micros((newest or 0) + 1)
+        if not since or since < until:
+            self._add(events.where(stored_before(until) & ~is_merged), to_epoch_micros(until))
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The totals, with ``merge_action`` saying what the merges beyond ``since`` did to each."""
+        return self._read(since and to_epoch_micros(since))

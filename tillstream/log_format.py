@@ -1,8 +1,22 @@
 """The wording of the ingest job's log, which the job writes and the log reports read."""
 
+import logging
+import time
+
 # The line layout and the messages of existing ingest logs. Reports depend on their exact text.
 LINE_FORMAT = "%(asctime)s - %(name)s - %(levelname)s - %(message)s"
 START_MESSAGE = "Streaming query started successfully"
 BATCH_MESSAGE = "Batch {batch_id}: Processed {processed} records, inserted {inserted} in {seconds}s"
 RETRY_MESSAGE = "Database operation failed (attempt {attempt}/{attempts})"
 GIVE_UP_MESSAGE = "Database operation failed after"
+
+# What a batch, or a backfill, did not store.
+DUPLICATES_MESSAGE = "{load}: Skipped {records} duplicate events"
+REJECTS_MESSAGE = "{load}: Quarantined {records} records as {reason}"
+
+
+def line_formatter() -> logging.Formatter:
+    """Writes entries in that layout, with their times in UTC."""
+    formatter = logging.Formatter(LINE_FORMAT)
+    formatter.converter = time.gmtime
+    return formatter

@@ -1,15 +1,13 @@
 """Group users by how much they browse, buy and come back."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.measures import is_purchase, is_view
 from tillstream.functions.times import utc_date
-from tillstream.workspace import materialize, materialize_measured
+from tillstream.workspace import materialize_measured
 
 _TRAITS = ["views", "purchases", "active_days"]
 _MOMENTS = {"mean": F.avg, "spread": F.stddev_pop, "least": F.min, "most": F.max}
@@ -53,15 +51,45 @@ def _user_traits(events: DataFrame) -> DataFrame:
 
 
 def _cluster(points: DataFrame, segments: int) -> DataFrame:
-    """Each point's segment. An unlucky start can leave one empty, and is then tried again."""
-    k_means = KMeans(k=segments, weightCol="count", maxIter=_MAX_ITERATIONS)
-    for seed in count():
-        model = k_means.setSeed(seed).fit(points)
-        activity = [center.sum() for center in model.clusterCenters()]
-        by_activity = sorted(range(len(activity)), key=activity.__getitem__)
-        segment = F.array_position(F.lit(by_activity), F.col("prediction")).cast("int") - 1
-        assigned = materialize(
-            model.transform(points).select(*_TRAITS, segment.alias("segment")), "point-segments"
-        )
-        if assigned.select("segment").distinct().count() == segments:
-            return assigned
+    """Each point's segment, numbered by the activity of its centre."""
+    model = KMeans(k=segments, weightCol="count", maxIter=_MAX_ITERATIONS, seed=0).fit(points)
+    points = points.withColumn("position", vector_to_array("features"))
+    centres = fill_segments(
+        points, [centre.tolist() for centre in model.clusterCenters()], segments
+    )
+    return points.select(*_TRAITS, _nearest(sorted(centres, key=sum))["segment"].alias("segment"))
+
+
+def fill_segments(
+    points: DataFrame, centres: list[list[float]], segments: int
+) -> list[list[float]]:
+    """Centres for so many segments of ``position, count`` rows, each nearest to some point.
+
+    An unlucky start can leave a segment empty. It is then reseeded at the point farthest from all
+    centres, and the centres move to their segments' means until they rest.
+    """
+    reseeded = False
+    for _ in range(_MAX_ITERATIONS):
+        placed = points.withColumn("nearest", _nearest(centres))
+        axes = (F.col("position")[axis] for axis in range(len(centres[0])))
+        mean = F.array(*(F.round(F.sum(x * F.col("count")) / F.sum("count"), 9) for x in axes))
+        farthest = F.max(F.struct("nearest.distance", "position"))
+        filled = sorted(placed.groupBy("nearest.segment").agg(mean, farthest).collect())
+        means = [centre for _, centre, _ in filled]
+        if len(filled) < segments:
+            means.append(max(point for _, _, point in filled).position)
+            reseeded = True
+        elif not reseeded or means == centres:
+            break
+        centres = means
+    return centres
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from ``position`` to the nearest centre, and its ``segment``."""
+
+    def to(segment: int, centre: list[float]) -> Column:
+        distance = sum((F.col("position")[axis] - x) ** 2 for axis, x in enumerate(centre))
+        return F.struct(distance.alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array(*(to(*numbered) for numbered in enumerate(centres))))

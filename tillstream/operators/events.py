@@ -37,10 +37,11 @@ def identify_actions(actions: DataFrame) -> DataFrame:
     return named.withColumn("event_id", event_id)
 
 
-def events_from_actions(actions: DataFrame, catalog: DataFrame) -> DataFrame:
+def events_from_actions(actions: DataFrame, catalog: DataFrame, *kept: str) -> DataFrame:
     """One event per action. Only purchases keep their price; nothing is validated or dropped."""
     events = enrich_with_catalog(identify_actions(actions), catalog)
-    return events.withColumn("price", F.when(is_purchase(), F.col("price"))).select(*EVENT_FIELDS)
+    priced = events.withColumn("price", F.when(is_purchase(), F.col("price")))
+    return priced.select(*EVENT_FIELDS, *kept)
 
 
 def stamp_ingested_at(events: DataFrame, written_at: datetime | None = None) -> DataFrame:
@@ -48,6 +49,11 @@ def stamp_ingested_at(events: DataFrame, written_at: datetime | None = None) ->
     return events.withColumn("ingested_at", instant(written_at))
 
 
+def stored_before(moment: datetime) -> Column:
+    """Whether an event was stored before a time. One without ``ingested_at`` always was."""
+    return F.col("ingested_at").isNull() | (F.col("ingested_at") < instant(moment))
+
+
 def with_latency(events: DataFrame) -> DataFrame:
     """Add ``latency_seconds``, the exact time from each event to its storing."""
     return events.withColumn("latency_seconds", to_seconds(latency_micros()))
@@ -70,13 +76,14 @@ class Lookup:
         last = as_utc(self.end).date() if self.end else date.max
         return first <= day <= last
 
+    def texts(self) -> dict[str, str]:
+        """The columns that must have a certain text."""
+        names = ("user_id", "product_id", "event_type", "product_category")
+        return {name: value for name in names if (value := getattr(self, name)) is not None}
+
     def matches(self) -> Column:
         """The conditions as plain comparisons, which Spark hands down to the Parquet reader."""
-        conditions = [
-            F.col(name) == value
-            for name in ("user_id", "product_id", "event_type", "product_category")
-            if (value := getattr(self, name)) is not None
-        ]
+        conditions = [F.col(name) == value for name, value in self.texts().items()]
         if self.start is not None:
             conditions.append(F.col("event_timestamp") >= instant(self.start))
         if self.end is not None:

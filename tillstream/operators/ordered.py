@@ -47,8 +47,13 @@ class _Cuts:
 
 def count_before(condition: Column | None = None) -> Running:
     """How many earlier rows meet the condition, or how many there are."""
+    return sum_before(F.lit(1) if condition is None else condition.cast("int"))
+
+
+def sum_before(value: Column) -> Running:
+    """The sum of the earlier rows' values; zero if there are none."""
     return Running(
-        value=F.lit(1) if condition is None else condition.cast("int"),
+        value=value,
         fold=F.sum,
         summarize=lambda value, _: F.sum(value),
         combine=lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),

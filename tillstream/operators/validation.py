@@ -31,6 +31,19 @@ from tillstream.schema import (
 
 RAW_FIELDS = (*EVENT_FIELDS, "corrupt_record")
 
+# Why a row can be rejected, in the order of the checks.
+REASONS = (
+    "corrupt_record",
+    "missing_required",
+    "bad_event_type",
+    "price_below_min",
+    "bad_timestamp",
+    "future_timestamp",
+    "bad_uuid",
+    "too_long",
+    "price_not_storable",
+)
+
 
 @dataclass(frozen=True)
 class Rules:

@@ -1,16 +1,20 @@
 """Queries that stream a table through a live table and return what that holds in the end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.plans.period import CLOCK, RULES
+from tillstream.operators.events import stored_before
+from tillstream.plans.period import CLOCK, LAST_WEEK_START, MID_PERIOD, RULES
+from tillstream.sinks.event_store import EventStore
 from tillstream.sources.replay import replay_in_order, stream_parquet
 from tillstream.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tillstream.streaming.follower import Follower
 from tillstream.streaming.intake import DeadLetterSplit, RejectAlerts, SlidingThroughput
-from tillstream.streaming.sales import CategoryHourly, PriceAlerts, ProductTotals
+from tillstream.streaming.sales import CategoryHourly, PriceAlerts, ProductCounts, ProductTotals
 from tillstream.streaming.visits import AbandonedViews, UserSessions
 from tillstream.workspace import new_workspace
 
-_REPLAY_BATCHES = 3
+_MIN_REPLAY_BATCHES = 3
 
 
 def stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +67,29 @@ def stream_abandoned_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.catch_up(_as_ingested(spark, data_dir, "event_id", "user_id", "product_id"))
 
 
+def stream_store_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a growing store with two tables, started before and after it is compacted."""
+    events = read_table(spark, data_dir, "user_events")
+    in_first, in_first_two = stored_before(MID_PERIOD), stored_before(LAST_WEEK_START)
+    workspace = new_workspace(spark, "followed-store")
+    store = EventStore(spark, (workspace / "store").path).create()
+    early, late = (Follower(store, ProductCounts(workspace / name)) for name in ("early", "late"))
+
+    store.load(events.where(in_first), "first")
+    early.catch_up()
+    store.load(events.where(in_first_two & ~in_first), "second")
+    store.compact()
+    early.catch_up()
+    workspace.discard(store.superseded())
+    late.catch_up()
+    store.load(events.where(~in_first_two), "third")
+
+    def totals(name: str, follower: Follower) -> DataFrame:
+        return follower.catch_up().select(F.lit(name).alias("follower"), "*")
+
+    return totals("early", early).union(totals("late", late))
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), TABLE_SCHEMAS[table])
 
@@ -72,4 +99,4 @@ def _as_ingested(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     events = read_table(spark, data_dir, "user_events")
     events = events.select(*columns, "event_type", "event_timestamp", "ingested_at")
     feed = new_workspace(spark, "feed").path
-    return replay_in_order(events, "ingested_at", feed, _REPLAY_BATCHES)
+    return replay_in_order(events, "ingested_at", feed, _MIN_REPLAY_BATCHES)

@@ -25,7 +25,7 @@ def session_settings(spark: SparkSession) -> Settings:
     return load_settings(spark.conf.get(SETTINGS_FILE_SETTING, None))
 
 
-def new_site(spark: SparkSession, pace: Pace = _BACKLOG_PACE) -> Settings:
+def new_site(spark: SparkSession, pace: Pace = _BACKLOG_PACE, **store_options: bool) -> Settings:
     """The session's settings, moved to a new landing folder and a new Parquet store."""
     folder = new_workspace(spark, "site")
     settings = session_settings(spark)
@@ -33,7 +33,7 @@ def new_site(spark: SparkSession, pace: Pace = _BACKLOG_PACE) -> Settings:
         settings,
         landing=replace(settings.landing, folder=(folder / "landing").path),
         pace=pace,
-        store=Store((folder / "store").path),
+        store=Store((folder / "store").path, **store_options),
         rules=RULES,
         database=None,
     )

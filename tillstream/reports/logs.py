@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.times import micros_between, to_seconds, utc_date
 from tillstream.operators.ordered import Running, first_after, last_before, scan
-from tillstream.sources.job_logs import BATCH, GIVE_UP, RETRY, START, parse_entries
+from tillstream.sources.job_logs import BATCH, GIVE_UP, RETRY, START, parse_entries, parse_outcomes
 from tillstream.workspace import materialize
 
 
+def logged_outcomes(logs: DataFrame) -> DataFrame:
+    """How many records a job's log reports for each outcome, and at which level."""
+    totals = parse_outcomes(logs).groupBy("outcome", "level").agg(F.sum("records").alias("records"))
+    return totals.select("outcome", "records", "level")
+
+
 def batch_log_report(logs: DataFrame, interval_seconds: float = 10) -> DataFrame:
     """Per job and day: batches, records, duplicates, write speed and overruns of the interval."""
     processed, inserted, busy = F.sum("processed"), F.sum("inserted"), F.sum("seconds")

@@ -1,6 +1,8 @@
 """What is wrong with the data, before validation and in the store."""
 
 import operator
+from collections.abc import Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +12,13 @@ from pyspark.sql.types import DecimalType
 from tillstream.functions.identifiers import derive_event_id
 from tillstream.functions.measures import is_purchase, is_view, total
 from tillstream.functions.numbers import rounded_ratio
-from tillstream.functions.times import format_event_time, utc_date
+from tillstream.functions.times import (
+    format_event_time,
+    instant,
+    micros_between,
+    to_seconds,
+    utc_date,
+)
 from tillstream.operators.dedup import ids_to_check
 from tillstream.operators.events import identify_actions
 from tillstream.operators.summaries import summary_rows
@@ -162,3 +170,22 @@ def data_loss_check(actions: DataFrame, stored: DataFrame) -> DataFrame:
             rounded_ratio(missing * 100, F.count("*"), DecimalType(5, 2)).alias("loss_percentage"),
         )
     )
+
+
+def quarantine_ageing(
+    history: DataFrame, replays: Mapping[str, str], clock: datetime | None = None
+) -> DataFrame:
+    """Per day of receipt and original reason: the rows quarantined, released and still open.
+
+    ``history`` has ``received_at, reason, released_by``. ``replays`` names a column for each replay
+    whose releases are to be counted.
+    """
+    released_by = F.col("released_by")
+    is_open = released_by.isNull()
+    waited = micros_between(F.min(F.when(is_open, F.col("received_at"))), instant(clock))
+    return history.groupBy(utc_date("received_at").alias("received_date"), "reason").agg(
+        F.count("*").alias("quarantined"),
+        *(F.count_if(released_by == commit).alias(name) for name, commit in replays.items()),
+        F.count_if(is_open).alias("still_open"),
+        F.floor(to_seconds(waited)).cast("long").alias("oldest_open_seconds"),
+    )

@@ -1,7 +1,9 @@
 """Start a Spark session for the jobs, and fill in settings that a given session leaves open."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,8 @@ SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "16k"}
 # Spark's usual way of writing times to Parquet has no statistics for readers to skip data by.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _JOB_DEFAULTS = {
     "spark.app.name": "tillstream",
     "spark.sql.session.timeZone": "UTC",
@@ -19,8 +23,13 @@ _JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording where each column expression was written takes longer than a small batch runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    _LISTING_TASKS: "64",
 }
 
+# How many open blocks rely on each default that has been applied to a session.
+_holders: Counter[tuple[str, str]] = Counter()
+_holders_lock = Lock()
+
 
 def start_session(overrides: Mapping[str, str]) -> SparkSession:
     """The running session, or a new one. The master is left to ``spark-submit``."""
@@ -29,26 +38,30 @@ def start_session(overrides: Mapping[str, str]) -> SparkSession:
 
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings that the session has not set."""
-    applied = _fill_in(spark, defaults)
+    """For the length of a block, apply those of the settings that the session has not set.
+
+    Jobs that share a session share a default, and the last of them to finish takes it back.
+    """
+    session, held = spark._jsparkSession.sessionUUID(), []
+    with _holders_lock:
+        for name, value in defaults.items():
+            if not _holders[session, name]:
+                if spark.conf.get(name, None) is not None:
+                    continue
+                spark.conf.set(name, value)
+            _holders[session, name] += 1
+            held.append(name)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
-
-
-def limit_listing_tasks(spark: SparkSession) -> None:
-    """From now on, have many paths listed by a task per core instead of a task per path.
-
-    This has to last, because a file stream consults the session for as long as it runs.
-    """
-    cores = str(spark.sparkContext.defaultParallelism)
-    _fill_in(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+        with _holders_lock:
+            for name in held:
+                _holders[session, name] -= 1
+                if not _holders[session, name]:
+                    del _holders[session, name]
+                    spark.conf.unset(name)
 
 
-def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def listing_defaults(spark: SparkSession) -> dict[str, str]:
+    """Have many paths listed by a task per core instead of a task per path."""
+    return {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}

@@ -12,7 +12,7 @@ from tillstream.operators.validation import DEFAULT_RULES, Rules
 from tillstream.sinks.database import Database
 from tillstream.sinks.landing import ROWS_PER_FILE
 from tillstream.sinks.retry import DEFAULT_RETRY, Retry
-from tillstream.sources.landing import ANY_FILE_AGE, WHOLE_FILE_BYTES
+from tillstream.sources.landing import WHOLE_FILE_BYTES
 
 log = logging.getLogger(__name__)
 
@@ -24,23 +24,34 @@ class Landing:
     folder: str = "data/landing"
     rows_per_file: int = ROWS_PER_FILE
     whole_file_bytes: int = WHOLE_FILE_BYTES
-    max_file_age: str = ANY_FILE_AGE
+    archive_after_days: float = 7
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How the stream is cut into batches. A ``max_files`` of 0 takes all waiting files."""
+    """How the stream is cut into batches. A ``max_files`` of 0 takes all waiting files.
+
+    A live table keeps the ``state_partitions`` of its first start. With 0 the session decides.
+    """
 
     max_files: int = 5
     interval_seconds: float = 10
+    state_partitions: int = 0
 
 
 @dataclass(frozen=True)
 class Store:
-    """The folder for the events, the quarantine, the audit trail and the stream's progress."""
+    """The folder for the events, the quarantine, the audit trail and the stream's progress.
+
+    With ``keep_log`` and ``count_files`` it also gets each batch's log entries and each file's
+    number of records. With ``real_write_times``, a clock that the rules fix does not set
+    ``ingested_at``.
+    """
 
     folder: str = "data/store"
-    ids_follow_time: bool = False
+    keep_log: bool = False
+    count_files: bool = False
+    real_write_times: bool = False
 
 
 @dataclass(frozen=True)

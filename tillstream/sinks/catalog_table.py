@@ -27,10 +27,11 @@ def load_history(events: DataFrame, name: str) -> None:
     """Copy in the events that the table lacks, so a repeated or resumed load doubles none."""
     loaded = events.sparkSession.table(name).select("event_id")
     if not loaded.isEmpty():
-        events = events.join(loaded.hint("merge"), "event_id", "left_anti")
-        # Asking this moves only ids, which spares a finished load the shuffle of whole rows.
-        if events.isEmpty():
+        # Comparing digests of the ids spares a finished load any shuffle of them.
+        digest = F.count("*"), F.sum(F.xxhash64("event_id").cast("decimal(20,0)"))
+        if events.agg(*digest).first() == loaded.agg(*digest).first():
             return
+        events = events.join(loaded.hint("merge"), "event_id", "left_anti")
     dated = events.select(*STORED_FIELDS, utc_date("event_timestamp").alias("event_date"))
     with session_defaults(events.sparkSession, PARQUET_DEFAULTS):
         # Rebalancing gathers quiet dates into one task and spreads a busy one over many.

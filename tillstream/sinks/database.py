@@ -8,9 +8,10 @@ table. The same transaction notes the commit's name, which makes repeating it ha
 from __future__ import annotations
 
 import logging
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
@@ -20,9 +21,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.times import format_utc
+from tillstream.functions.times import as_utc, format_utc
 from tillstream.operators.dedup import first_per_key
 from tillstream.operators.events import Lookup, stamp_ingested_at
+from tillstream.operators.validation import check_limits
 from tillstream.schema import (
     EVENT_TYPES,
     MAX_LENGTHS,
@@ -32,7 +34,8 @@ from tillstream.schema import (
     STORED_SCHEMA,
     TABLE_COMMENT,
 )
-from tillstream.sinks.retry import DEFAULT_RETRY, Retry
+from tillstream.sinks.retry import DEFAULT_RETRY, STORE_ERRORS, Retry
+from tillstream.workspace import split_by
 
 log = logging.getLogger(__name__)
 
@@ -46,15 +49,19 @@ _INDEXES = {
     "product": "product_id",
     "type": "event_type",
     "category": "product_category",
-    "time": "event_timestamp, event_type",
+    "time": "event_timestamp",
+    "time_type": "event_timestamp, event_type",
 }
+_EXPORT_INDEX = {"storing": "ingested_at"}
 
 
 @dataclass(frozen=True)
 class Database:
     """Where the event table lives, and how many connections a job may open to it at once.
 
-    With ``lookup_indexes`` a new table gets an index for each usual way to look events up.
+    With ``lookup_indexes`` the table gets an index for each usual way to look events up, and with
+    ``export_index`` one for fetching what was stored since some time. Input that is not one batch
+    is written in transactions of about ``rows_per_transaction`` rows.
     """
 
     url: str
@@ -62,7 +69,9 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_request: int = 5000
+    rows_per_transaction: int = 500_000
     lookup_indexes: bool = True
+    export_index: bool = False
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]{0,39}", self.table):
@@ -101,47 +110,74 @@ class EventDatabase:
         self.spark = spark
         self.database = database
         self.retry = retry
+        self.rows_per_commit = database.rows_per_transaction
         self._dialect = DIALECTS[product]
         self._ledger = f"{database.table}_commits"
 
-    def create(self) -> EventDatabase:
-        """Create the event table and its list of commits, where they are absent."""
+    def create(self, with_indexes: bool = True) -> EventDatabase:
+        """Create the event table, its list of commits and its indexes, where they are absent.
+
+        A large first load is faster if the indexes are left to a second call after it.
+        """
+        table = self.database.table
         ledger = "commit_name VARCHAR(200) NOT NULL PRIMARY KEY, inserted BIGINT NOT NULL"
         tables = {
-            self.database.table: self.create_statements(),
+            table: self.create_statements(),
             self._ledger: [f"CREATE TABLE {self._ledger} ({ledger})"],
         }
+        indexes = dict(_INDEXES if with_indexes and self.database.lookup_indexes else {})
+        indexes |= _EXPORT_INDEX if with_indexes and self.database.export_index else {}
 
         def create_absent() -> None:
             with self.transaction() as connection:
-                for table, statements in tables.items():
-                    if not _table_exists(connection, table):
+                for name, statements in tables.items():
+                    if not _table_exists(connection, name):
                         for statement in statements:
                             execute(connection, statement)
+                present = index_names(connection, table)
+                for name, columns in indexes.items():
+                    if f"{table}_by_{name}".lower() not in present:
+                        execute(
+                            connection, f"CREATE INDEX {table}_by_{name} ON {table} ({columns})"
+                        )
 
         self.retry.run(create_absent)
         return self
 
     def read(self) -> DataFrame:
         """All stored events, fetched in parallel as ranges of the primary key."""
-        parts = self.database.connections
-        bounds = [None, *(UUID(int=2**128 * part // parts) for part in range(1, parts)), None]
-        columns = (
-            f"CAST({name} AS {_TIME_TEXT}) AS {name}" if name in _TIMES else name
-            for name in STORED_FIELDS
-        )
-        rows = self.spark.read.option("fetchsize", self.database.rows_per_request).jdbc(
-            self.database.url,
-            f"(SELECT {', '.join(columns)} FROM {self.database.table}) events",
-            predicates=[_id_range(low, high) for low, high in pairwise(bounds)],
-            properties=dict(self.database.properties),
-        )
-        times = {name: F.concat(name, F.lit("Z")).cast("timestamp") for name in _TIMES}
-        return rows.toDF(*STORED_FIELDS).withColumns(times)
+        return self._fetch([], self._id_ranges())
 
     def find(self, lookup: Lookup) -> DataFrame:
-        """The events that meet a lookup's conditions. The database applies those on text."""
-        return self.read().where(lookup.matches())
+        """The events that meet a lookup's conditions, all of which the database applies itself.
+
+        The fetch is divided so that an index can serve each part: by time if the lookup has both
+        bounds, and not at all if it names a user or a product.
+        """
+        conditions = [self._equals(name, value) for name, value in lookup.texts().items()]
+        start, end = (time and as_utc(time) for time in (lookup.start, lookup.end))
+        if start or end:
+            conditions.append(_range("event_timestamp", start, end))
+        if lookup.user_id is not None or lookup.product_id is not None:
+            return self._fetch(conditions, ["1 = 1"])
+        if not (start and end):
+            return self._fetch(conditions, self._id_ranges())
+        parts = self.database.connections
+        cuts = [start + (end - start) * part // parts for part in range(parts + 1)]
+        return self._fetch(conditions, [_range("event_timestamp", *cut) for cut in pairwise(cuts)])
+
+    def last_stored_at(self) -> datetime | None:
+        """The latest ``ingested_at`` in the table."""
+        query = f"SELECT CAST(MAX(ingested_at) AS {_TIME_TEXT}) FROM {self.database.table}"
+        text = self._first_value(query)
+        return as_utc(datetime.fromisoformat(text)) if text else None
+
+    def stored_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
+        """The events stored from ``first`` or the start through ``last``, or at no time."""
+        if last is None:
+            return self._fetch(["ingested_at IS NULL"], self._id_ranges())
+        timed = [_range("ingested_at", first, None), f"ingested_at <= {_literal(last)}"]
+        return self._fetch(timed, self._id_ranges()).union(self.stored_between(None, None))
 
     def insert(
         self,
@@ -157,7 +193,25 @@ class EventDatabase:
         and the table is as it was.
         """
         rows = stamp_ingested_at(first_per_key(events, ["event_id"], order), written_at)
-        rows = rows.select(*STORED_FIELDS).withColumns({name: format_utc(name) for name in _TIMES})
+        return self._write(rows, commit, row_count)
+
+    def load(self, stored: DataFrame, commit: str) -> int:
+        """Copy in, unchanged, those rows of another store that meet the limits.
+
+        They go in transactions of bounded size, so repeating a stopped load resumes it.
+        """
+        rows = check_limits(stored).where(F.col("reason").isNull())
+        row_count = stored.count()
+        if row_count <= self.rows_per_commit:
+            return self._write(rows, commit, row_count)
+        count = math.ceil(row_count / self.rows_per_commit)
+        with split_by(rows, F.pmod(F.xxhash64("event_id"), F.lit(count))) as parts:
+            return sum(self._write(part, f"{commit}-{n}-of-{count}", None) for n, part in parts)
+
+    def _write(self, stored: DataFrame, commit: str, row_count: int | None) -> int:
+        # A missing time is staged as empty text, since Spark cannot send Derby a null text.
+        times = {name: F.coalesce(format_utc(name), F.lit("")) for name in _TIMES}
+        rows = stored.select(*STORED_FIELDS).withColumns(times)
         if row_count is not None and row_count <= self.database.rows_per_request:
             rows = rows.coalesce(1)
 
@@ -171,7 +225,7 @@ class EventDatabase:
         return self.retry.run(attempt)
 
     def create_statements(self) -> list[str]:
-        """The statements that set up the event table with its key, checks, indexes and comments."""
+        """The statements that set up the event table with its key, checks and comments."""
         table = self.database.table
         types = self._staging_types() | dict.fromkeys(_TIMES, "TIMESTAMP")
         types["event_id"] = self._dialect.id_type
@@ -183,11 +237,6 @@ class EventDatabase:
             "CHECK (price >= 0)",
         ]
         statements = [f"CREATE TABLE {table} ({', '.join(parts)})"]
-        if self.database.lookup_indexes:
-            statements.extend(
-                f"CREATE INDEX {table}_by_{name} ON {table} ({columns})"
-                for name, columns in _INDEXES.items()
-            )
         if self._dialect.has_comments:
             statements.append(f"COMMENT ON TABLE {table} IS '{TABLE_COMMENT}'")
             statements.extend(
@@ -199,10 +248,9 @@ class EventDatabase:
     def merge_statement(self, staging: str) -> str:
         """The statement that moves the unseen rows of a staging table into the event table."""
         table = self.database.table
-        casts = {"event_id": self._dialect.id_type, **dict.fromkeys(_TIMES, "TIMESTAMP")}
-        values = (
-            f"CAST({name} AS {casts[name]})" if name in casts else name for name in STORED_FIELDS
-        )
+        casts = {name: f"CAST(NULLIF({name}, '') AS TIMESTAMP)" for name in _TIMES}
+        casts["event_id"] = f"CAST(event_id AS {self._dialect.id_type})"
+        values = (casts.get(name, name) for name in STORED_FIELDS)
         # DISTINCT, because a task that is run again stages its rows again.
         return (
             f"INSERT INTO {table} ({', '.join(STORED_FIELDS)}) "
@@ -219,7 +267,9 @@ class EventDatabase:
                 yield connection
                 connection.commit()
             except BaseException:
-                connection.rollback()
+                # A broken connection cannot roll back, and that must not hide why it broke.
+                with suppress(*STORE_ERRORS):
+                    connection.rollback()
                 raise
 
     def _connect(self):
@@ -271,10 +321,40 @@ class EventDatabase:
         return inserted
 
     def _inserted_by(self, commit: str) -> int | None:
-        query = f"SELECT inserted FROM {self._ledger} WHERE commit_name = ?"
-        with self.transaction() as connection, _prepared(connection, query, commit) as statement:
+        return self._first_value(
+            f"SELECT inserted FROM {self._ledger} WHERE commit_name = ?", commit
+        )
+
+    def _first_value(self, query: str, *parameters: str) -> str | int | None:
+        with self.transaction() as connection, _prepared(
+            connection, query, *parameters
+        ) as statement:
             found = statement.executeQuery()
-            return found.getLong(1) if found.next() else None
+            return found.getObject(1) if found.next() else None
+
+    def _fetch(self, conditions: Sequence[str], parts: list[str]) -> DataFrame:
+        """The rows that meet all conditions, over one connection for each of the ``parts``."""
+        as_text = ", ".join(f"CAST({name} AS {_TIME_TEXT}) AS {name}_text" for name in _TIMES)
+        query = f"SELECT {', '.join(STORED_FIELDS)}, {as_text} FROM {self.database.table}"
+        rows = self.spark.read.option("fetchsize", self.database.rows_per_request).jdbc(
+            self.database.url,
+            f"({query} WHERE {' AND '.join(conditions) or '1 = 1'}) events",
+            predicates=parts,
+            properties=dict(self.database.properties),
+        )
+        times = {name: F.concat(f"{name}_text", F.lit("Z")).cast("timestamp") for name in _TIMES}
+        return rows.toDF(*map(str.lower, rows.columns)).withColumns(times).select(*STORED_FIELDS)
+
+    def _equals(self, column: str, text: str) -> str:
+        # Some databases pad the shorter of two texts with spaces before they compare them.
+        wide = sum(ord(character) > 0xFFFF for character in text)
+        length = len(text) + wide * (self._dialect.units_per_character - 1)
+        return f"{column} = {_literal(text)} AND LENGTH({column}) = {length}"
+
+    def _id_ranges(self) -> list[str]:
+        parts = self.database.connections
+        cuts = [None, *(str(UUID(int=2**128 * part // parts)) for part in range(1, parts)), None]
+        return [_range("event_id", *cut) for cut in pairwise(cuts)]
 
 
 def execute(connection, sql: str, *parameters: str | int) -> int:
@@ -291,9 +371,19 @@ def _prepared(connection, sql: str, *parameters: str | int) -> Iterator:
         yield statement
 
 
+def index_names(connection, table: str) -> set[str]:
+    """The lower-cased names of a table's indexes."""
+    about, names = connection.getMetaData(), set()
+    place = None, connection.getSchema(), _catalog_name(about, table)
+    with closing(about.getIndexInfo(*place, False, True)) as found:
+        while found.next():
+            names.add((found.getString("INDEX_NAME") or "").lower())
+    return names
+
+
 def _table_exists(connection, table: str) -> bool:
     about = connection.getMetaData()
-    name = table.upper() if about.storesUpperCaseIdentifiers() else table.lower()
+    name = _catalog_name(about, table)
     with closing(about.getTables(None, connection.getSchema(), name, None)) as found:
         # The name is taken as a pattern, in which an underscore matches any character.
         while found.next():
@@ -302,6 +392,18 @@ def _table_exists(connection, table: str) -> bool:
     return False
 
 
-def _id_range(low: UUID | None, high: UUID | None) -> str:
-    limits = [f"event_id {test} '{bound}'" for test, bound in ((">=", low), ("<", high)) if bound]
-    return " AND ".join(limits) or "1 = 1"
+def _catalog_name(about, table: str) -> str:
+    return table.upper() if about.storesUpperCaseIdentifiers() else table.lower()
+
+
+def _literal(value: str | datetime) -> str:
+    """A text or a UTC time in standard SQL. Spark's JDBC reader cannot bind parameters."""
+    if isinstance(value, datetime):
+        text = as_utc(value).replace(tzinfo=None).isoformat(" ", "microseconds")
+        return f"CAST('{text}' AS TIMESTAMP)"
+    return "'" + value.replace("'", "''") + "'"
+
+
+def _range(column: str, low: str | datetime | None, high: str | datetime | None) -> str:
+    ends = ((">=", low), ("<", high))
+    return " AND ".join(f"{column} {test} {_literal(end)}" for test, end in ends if end) or "1 = 1"

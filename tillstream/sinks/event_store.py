@@ -1,17 +1,20 @@
 """The event store on Parquet: each id is stored once, and stored rows never change.
 
-Under the store's folder, ``appends/`` holds one commit per batch and ``generations/`` holds what
-compaction made of earlier commits, by event date. The newest generation's manifest says which
-folders make up the store, so publishing it switches all readers at once.
+Under the store's folder, ``appends/`` holds one commit per batch, numbered from 1 without gaps.
+``generations/`` holds what compaction made of earlier commits, by event date. The newest
+generation's manifest says which folders make up the store, so publishing it switches all readers at
+once. ``ids/`` is the index for the duplicate check. The few commits that it does not have yet serve
+as their own index, so a commit's events and ids appear in the same rename.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
+from itertools import count, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +23,45 @@ from pyspark.sql.types import StructType
 
 from tillstream.folders import Folder, literal_glob, read_paths, write_parquet
 from tillstream.functions.times import utc_date
-from tillstream.operators.dedup import unseen_events
+from tillstream.operators.dedup import stored_ids
 from tillstream.operators.events import Lookup, stamp_ingested_at
 from tillstream.schema import STORED_FIELDS, STORED_SCHEMA
-from tillstream.sinks.parquet_tables import AppendTable
+from tillstream.sinks.id_index import IdIndex, Run
+from tillstream.sinks.parquet_tables import NOTE, AppendTable
 from tillstream.sinks.retry import DEFAULT_RETRY, Retry
-from tillstream.sources.replay import stream_parquet
+from tillstream.sources.replay import ANY_FILE_AGE, parquet_stream_reader, stream_parquet
 
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 4_000_000
 
+# Beyond either of these limits the newest commits get a run in the index.
+MAX_UNINDEXED_COMMITS = 16
+MAX_UNINDEXED_ROWS = 100_000
+
+# Merging larger runs is left to compaction, so that it never holds up a batch.
+_MAX_ROWS_MERGED_BY_WRITER = 1_000_000
+
+# How many absorbed commits a manifest names, for a writer that repeats one after a crash.
+_REMEMBERED_COMMITS = 100
+
 # Compacted files are sorted like this, so that Parquet's statistics can serve lookups by type,
-# category and product. Users and ids get Bloom filters; time is served by the date folders.
+# category and product. Users get a Bloom filter; time is served by the date folders.
 _FILE_ORDER = ("event_type", "product_category", "product_id", "event_timestamp")
-_BLOOM_FILTERED = ("user_id", "event_id")
 _MANIFEST = "_manifest.json"
 
 
+class MissingCommitError(LookupError):
+    """Events that a reader still needs were removed after a compaction."""
+
+
+class Commit(NamedTuple):
+    """One write: its place in the store's order, the writer's name for it, and its size."""
+
+    number: int
+    name: str
+    rows: int
+
+
 class _Piece(NamedTuple):
     """The files that one compaction wrote for one event date."""
 
@@ -44,46 +69,47 @@ class _Piece(NamedTuple):
     generation: int
     rows: int
 
+    @property
+    def name(self) -> str:
+        return f"generations/generation={self.generation}/event_date={self.day}"
+
 
 @dataclass(frozen=True)
 class _Manifest:
-    """What a generation consists of, besides the commits that it has not absorbed."""
+    """What a generation consists of. It stands for the history and commits up to ``absorbed``."""
 
     generation: int = 0
     history: str | None = None
     pieces: Sequence[_Piece] = ()
-    absorbed_commits: Sequence[str] = ()
+    absorbed: int = 0
+    last_absorbed: Sequence[Commit] = ()
 
 
 class EventStore:
-    """A folder of events with one writer; compaction and readers may run beside it.
+    """A folder of events with one writer; compaction and readers may run beside it."""
 
-    Set ``ids_follow_time`` only if equal ids always have equal event times, as derived ids do.
-    New ids are then checked against their own dates instead of the whole store.
-    """
+    rows_per_commit = math.inf
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        retry: Retry = DEFAULT_RETRY,
-        ids_follow_time: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, retry: Retry = DEFAULT_RETRY):
         self.spark = spark
         self.retry = retry
-        self.ids_follow_time = ids_follow_time
         self.folder = Folder(spark, path)
+        self.index = IdIndex(self.folder / "ids")
         self._appends = AppendTable(self.folder / "appends", STORED_SCHEMA)
         self._generations = self.folder / "generations"
+        self._last_state: tuple[_Manifest | None, list[Commit]] = (None, [])
 
     def create(self, history: str | None = None) -> EventStore:
         """Set the store up if it is absent.
 
-        ``history`` is a Parquet table of stored events to start from. It is read where it lies
-        until the first compaction, so a store of any size is taken over without a copy.
+        ``history`` is a Parquet table of stored events to start from. Its ids are indexed, but its
+        rows are read where they lie until the first compaction.
         """
         if not self._generations.partition_values("generation"):
             manifest = _Manifest(history=history and Folder(self.spark, history).uri)
+            if history:
+                ids = stored_ids(self._events(manifest, [], []))
+                self.index.add([], ids, ids.count(), last=0)
             with self._generations.staging() as staged:
                 self._publish(staged, manifest)
         return self
@@ -91,47 +117,103 @@ class EventStore:
     def restore(self, stored: DataFrame) -> None:
         """Fill a new store with events exported from another, as a commit per day of ingestion."""
         day = F.coalesce(utc_date("ingested_at").cast("string"), F.lit("unstamped"))
-        commits = stored.select(*STORED_FIELDS, F.concat(F.lit("restored-"), day).alias("commit"))
+        named = stored.select(
+            *STORED_FIELDS, F.concat(F.lit("restored-"), day).alias("commit_name")
+        )
+        sizes = sorted(named.groupBy("commit_name").count().collect())
+        commits = [Commit(number, *size) for number, size in enumerate(sizes, start=1)]
+        numbers = ",".join(f"{commit.name}:{commit.number}" for commit in commits)
+        numbered = named.withColumn("commit", F.str_to_map(F.lit(numbers))[F.col("commit_name")])
         with self.folder.staging() as staged:
-            write_parquet(commits.hint("rebalance", "commit"), staged / "appends", "commit")
+            appends = AppendTable(staged / "appends", STORED_SCHEMA)
+            write_parquet(numbered.hint("rebalance", "commit"), appends.folder, "commit")
+            for number, name, rows in commits:
+                appends.commit_folder(number).write_json(NOTE, {"name": name, "rows": rows})
             staged.move("appends", self.folder, "appends")
         self.create()
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All stored events, or those that happened on the given UTC dates."""
-        manifest = self._manifest()
+        manifest, fresh = self._state()
         if dates is None:
-            return self._events(manifest, self.commits(), manifest.pieces)
+            return self._events(manifest, fresh, manifest.pieces)
         days = {day.isoformat() for day in dates}
         pieces = (piece for piece in manifest.pieces if piece.day in days)
         wanted = utc_date("event_timestamp").isin([F.lit(day).cast("date") for day in sorted(days)])
-        return self._events(manifest, self.commits(), pieces).where(wanted)
+        return self._events(manifest, fresh, pieces).where(wanted)
 
     def find(self, lookup: Lookup) -> DataFrame:
         """The events that meet a lookup's conditions. Dates outside its range are not opened."""
-        manifest = self._manifest()
+        manifest, fresh = self._state()
         pieces = (p for p in manifest.pieces if lookup.reaches(date.fromisoformat(p.day)))
-        return self._events(manifest, self.commits(), pieces).where(lookup.matches())
+        return self._events(manifest, fresh, pieces).where(lookup.matches())
+
+    def changes(self, after: int | None) -> tuple[DataFrame, int]:
+        """The events of the commits after a number, or all for ``None``, and the newest number."""
+        manifest, fresh = self._state()
+        newest = manifest.absorbed + len(fresh)
+        if after is None:
+            return self._events(manifest, fresh, manifest.pieces), newest
+        numbers = range(after + 1, newest + 1)
+        if gone := [number for number in numbers if not self._appends.has(number)]:
+            raise MissingCommitError(f"Commit {gone[0]} of {self.folder.path} has been removed")
+        return self._appends.read(numbers), newest
+
+    def generation(self) -> int:
+        """How often the store has been compacted."""
+        numbers = self._generations.partition_values("generation")
+        if not numbers:
+            raise FileNotFoundError(f"No event store has been created at {self.folder.path}")
+        return max(map(int, numbers))
 
-    def stream(self) -> DataFrame:
-        """Every stored event once, as a stream: the history, and each commit as it is published.
+    def stream(self, generation: int = 0, already_read: Collection[str] = ()) -> DataFrame:
+        """Every stored event once, as a stream: a generation, then each later commit as it comes.
 
-        It reads commits even after they are compacted, so keep them until it has done so.
+        A reader must keep to one generation for good, and what is :meth:`removed` since then must
+        be ``already_read``. :class:`tillstream.streaming.follower.Follower` sees to both.
         """
-        reader = self.spark.readStream.schema(STORED_SCHEMA).option("recursiveFileLookup", True)
-        appended = reader.parquet(literal_glob(self._appends.folder.create().path))
-        if history := self._generation(0).read_json(_MANIFEST)["history"]:
-            return stream_parquet(self.spark, history, STORED_SCHEMA).unionByName(appended)
-        return appended
+        if gone := sorted(self.removed(generation).difference(already_read)):
+            raise MissingCommitError(f"{gone[0]} of {self.folder.path} was removed unread")
+        manifest = self._manifest(generation)
+        root = literal_glob(self.folder.path)
+        self._appends.folder.create()
+        number = F.regexp_extract("_metadata.file_path", r"commit=(\d+)/[^/]+\z", 1).cast("long")
+        # Without a limit on a batch's size, a commit is read whole or not at all.
+        unlimited = self.spark.readStream.schema(STORED_SCHEMA).option("maxFileAge", ANY_FILE_AGE)
+        later = unlimited.parquet(f"{root}/appends", recursiveFileLookup=True)
+        later = later.where(number > manifest.absorbed)
+        if manifest.history:
+            return stream_parquet(self.spark, manifest.history, STORED_SCHEMA).unionByName(later)
+        if manifest.pieces:
+            pieces = ",".join(piece.name for piece in manifest.pieces)
+            reader = parquet_stream_reader(self.spark, STORED_SCHEMA)
+            return reader.load(f"{root}/{{{pieces}}}", recursiveFileLookup=True).unionByName(later)
+        return later
+
+    def compacted_files(self, generation: int) -> dict[str, int]:
+        """How many files each folder of a generation has, by relative path."""
+        pieces = self._manifest(generation).pieces
+        return {piece.name: len((self.folder / piece.name).names("part-")) for piece in pieces}
+
+    def removed(self, generation: int) -> set[str]:
+        """Which folders of a generation and of the commits after it are gone, by relative path."""
+        start, (manifest, fresh) = self._manifest(generation), self._state()
+        numbers = range(start.absorbed + 1, manifest.absorbed + len(fresh) + 1)
+        present = set(map(int, self._appends.commits()))
+        pieces = {piece.name for piece in start.pieces if not (self.folder / piece.name).exists()}
+        return pieces | {f"appends/commit={number}" for number in numbers if number not in present}
 
     def commits(self) -> list[str]:
-        """The names of the commits that added events."""
-        return self._appends.commits()
+        """The names of the commits since the last compaction and of the last few before it."""
+        manifest, fresh = self._state()
+        return [commit.name for commit in (*manifest.last_absorbed, *fresh)]
 
     def appended(self, origin_schema: str) -> DataFrame:
-        """Inserted events with their ``commit`` and the columns that said where they came from."""
-        schema = StructType([*STORED_SCHEMA, *StructType.fromDDL(origin_schema)])
-        return AppendTable(self._appends.folder, schema).read_with_commit()
+        """Inserted events with ``commit, commit_no`` and the columns that gave their origin."""
+        extras = StructType.fromDDL(f"{origin_schema}, commit_name string")
+        appends = AppendTable(self._appends.folder, StructType([*STORED_SCHEMA, *extras]))
+        named = {"commit_no": F.col("commit").cast("long"), "commit": F.col("commit_name")}
+        return appends.read_with_commit().withColumns(named).drop("commit_name")
 
     def insert(
         self,
@@ -147,13 +229,17 @@ class EventStore:
         one id and are kept with the commit. A commit that exists already is not written again.
         """
 
-        def write() -> int:
-            dates = _rows_per_date(events) if self.ids_follow_time else None
-            unseen = unseen_events(events, self.read(dates), order, row_count)
-            stamped = stamp_ingested_at(unseen, written_at).select(*STORED_FIELDS, *order)
-            return self._appends.append(stamped, commit)
+        def new_rows() -> DataFrame:
+            runs, recent = self._update_index()
+            recent_ids = stored_ids(self._appends.read([commit.number for commit in recent]))
+            unseen = self.index.unseen(events, order, runs, recent_ids, row_count)
+            return stamp_ingested_at(unseen, written_at).select(*STORED_FIELDS, *order)
+
+        return self.retry.run(lambda: self._commit(commit, new_rows))
 
-        return self.retry.run(write)
+    def load(self, stored: DataFrame, commit: str) -> int:
+        """Commit rows of another store as they are. The caller vouches that their ids are new."""
+        return self.retry.run(lambda: self._commit(commit, lambda: stored.select(*STORED_FIELDS)))
 
     def compact(self, rows_per_file: int | None = None) -> None:
         """Rewrite the commits into few files per event date, without changing a row.
@@ -163,10 +249,11 @@ class EventStore:
         leaves every core some work. Nothing is visible until the end and nothing is deleted, so a
         stopped compaction is simply run again; see :meth:`superseded` for clean-up.
         """
-        current, commits = self._manifest(), self.commits()
-        sizes = _rows_per_date(self._events(current, commits, pieces=()))
+        current, fresh = self._state()
+        sizes = _rows_per_date(self._events(current, fresh, pieces=()))
         if not sizes:
             return
+        self._update_index(completely=True)
         rows_per_file = rows_per_file or self._fitting_file_size(sizes.total())
         kept, reopened = [], []
         for piece in current.pieces:
@@ -179,22 +266,63 @@ class EventStore:
 
         generation = current.generation + 1
         written = [_Piece(day.isoformat(), generation, rows) for day, rows in sizes.items()]
-        events = self._events(current, commits, reopened)
+        absorbed = current.absorbed + len(fresh)
+        remembered = [*current.last_absorbed, *fresh][-_REMEMBERED_COMMITS:]
+        events = self._events(current, fresh, reopened)
         with self._generations.staging() as staged:
             _write_by_date(events, sizes, rows_per_file, staged / "generation")
-            self._publish(staged, _Manifest(generation, None, kept + written, commits))
+            self._publish(staged, _Manifest(generation, None, kept + written, absorbed, remembered))
 
     def superseded(self) -> list[str]:
-        """Folders that compaction has replaced. A retention job may remove them after a while."""
-        manifest = self._manifest()
-        absorbed = sorted(set(manifest.absorbed_commits).intersection(self.commits()))
+        """Folders of events that compaction has replaced, for a retention job to remove later."""
+        manifest, _ = self._state()
+        absorbed = sorted(n for n in map(int, self._appends.commits()) if n <= manifest.absorbed)
         compacted = [
             (generation / name).path
             for generation in map(self._generation, range(manifest.generation))
             for name in generation.names("event_date=")
         ]
         replaced = set(compacted).difference(map(self._piece_path, manifest.pieces))
-        return [self._appends.commit_folder(commit).path for commit in absorbed] + sorted(replaced)
+        return [self._appends.commit_folder(number).path for number in absorbed] + sorted(replaced)
+
+    def _state(self) -> tuple[_Manifest, list[Commit]]:
+        """The newest manifest and the commits after it. Only what is new is read."""
+        manifest, fresh = self._last_state
+        listed = 0 if manifest else max(map(int, self._appends.commits()), default=0)
+        generation = self.generation()
+        if not manifest or manifest.generation != generation:
+            manifest = self._manifest(generation)
+        fresh = [commit for commit in fresh if commit.number > manifest.absorbed]
+        numbers = takewhile(self._appends.has, count(manifest.absorbed + len(fresh) + 1))
+        fresh += [Commit(number, **self._appends.note(number)) for number in numbers]
+        if (newest := manifest.absorbed + len(fresh)) < listed:
+            raise MissingCommitError(f"Commit {newest + 1} of {self.folder.path} has been removed")
+        self._last_state = manifest, fresh
+        return manifest, fresh
+
+    def _commit(self, name: str, make_rows: Callable[[], DataFrame]) -> int:
+        manifest, fresh = self._state()
+        for commit in (*manifest.last_absorbed, *fresh):
+            if commit.name == name:
+                return commit.rows
+        rows = make_rows().withColumn("commit_name", F.lit(name))
+        written = self._appends.append(rows, manifest.absorbed + len(fresh) + 1, {"name": name})
+        if written > MAX_UNINDEXED_ROWS:
+            self._update_index()
+        return written
+
+    def _update_index(self, completely: bool = False) -> tuple[list[Run], list[Commit]]:
+        """Add a run if one is due. Returns the index's runs, and the commits that they lack."""
+        # Read in this order, because compaction publishes its run before its manifest.
+        (manifest, fresh), runs = self._state(), self.index.runs()
+        recent = [commit for commit in fresh if not runs or commit.number > runs[-1].last]
+        rows = sum(commit.rows for commit in recent)
+        if not completely and len(recent) <= MAX_UNINDEXED_COMMITS and rows <= MAX_UNINDEXED_ROWS:
+            return runs, recent
+        ids = stored_ids(self._appends.read([commit.number for commit in recent]))
+        max_rows = math.inf if completely else _MAX_ROWS_MERGED_BY_WRITER
+        self.index.add(runs, ids, rows, manifest.absorbed + len(fresh), max_rows)
+        return self.index.runs(), []
 
     def _fitting_file_size(self, rows: int) -> int:
         rows_per_core = rows // self.spark.sparkContext.defaultParallelism
@@ -204,28 +332,26 @@ class EventStore:
         return self._generations / f"generation={number}"
 
     def _piece_path(self, piece: _Piece) -> str:
-        return (self._generation(piece.generation) / f"event_date={piece.day}").path
+        return (self.folder / piece.name).path
 
-    def _manifest(self) -> _Manifest:
-        numbers = [int(number) for number in self._generations.partition_values("generation")]
-        if not numbers:
-            raise FileNotFoundError(f"No event store has been created at {self.folder.path}")
-        saved = self._generation(max(numbers)).read_json(_MANIFEST)
-        return _Manifest(**saved | {"pieces": [_Piece(*piece) for piece in saved["pieces"]]})
+    def _manifest(self, generation: int) -> _Manifest:
+        saved = self._generation(generation).read_json(_MANIFEST)
+        saved["pieces"] = [_Piece(*piece) for piece in saved["pieces"]]
+        saved["last_absorbed"] = [Commit(*commit) for commit in saved["last_absorbed"]]
+        return _Manifest(**saved)
 
     def _publish(self, staged: Folder, manifest: _Manifest) -> None:
         (staged / "generation").write_json(_MANIFEST, asdict(manifest))
         staged.move("generation", self._generations, f"generation={manifest.generation}")
 
     def _events(
-        self, manifest: _Manifest, commits: Iterable[str], pieces: Iterable[_Piece]
+        self, manifest: _Manifest, fresh: Iterable[Commit], pieces: Iterable[_Piece]
     ) -> DataFrame:
         """The rows of the pieces, and all rows that the manifest's generation has not compacted."""
-        fresh = sorted(set(commits).difference(manifest.absorbed_commits))
         paths = [
             *([manifest.history] if manifest.history else []),
             *map(self._piece_path, pieces),
-            *(self._appends.commit_folder(commit).path for commit in fresh),
+            *(self._appends.commit_folder(commit.number).path for commit in fresh),
         ]
         return read_paths(self.spark, paths, STORED_SCHEMA, recursiveFileLookup=True)
 
@@ -240,7 +366,7 @@ def _write_by_date(
 ) -> None:
     """Write each date as no more files than its size calls for, a busy date by as many tasks."""
     files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
-    counts = ",".join(f"{day}:{count}" for day, count in files.items())
+    counts = ",".join(f"{day}:{number}" for day, number in files.items())
     files_of_date = F.str_to_map(F.lit(counts)).cast("map<date,int>")[F.col("event_date")]
     tasks = max(folder.spark.sparkContext.defaultParallelism, sum(files.values()) - len(files))
     laid_out = (
@@ -248,7 +374,8 @@ def _write_by_date(
         .repartition(tasks, "event_date", F.pmod(F.xxhash64("event_id"), files_of_date))
         .sortWithinPartitions("event_date", *_FILE_ORDER)
     )
-    most_rows = min(rows_per_file, max(sizes.values()))
-    filters = {f"parquet.bloom.filter.expected.ndv#{name}": most_rows for name in _BLOOM_FILTERED}
-    filters["parquet.bloom.filter.max.bytes"] = 2 * MAX_ROWS_PER_FILE
-    write_parquet(laid_out, folder, "event_date", **filters)
+    bloom_filter = {
+        "parquet.bloom.filter.expected.ndv#user_id": min(rows_per_file, max(sizes.values())),
+        "parquet.bloom.filter.max.bytes": 2 * MAX_ROWS_PER_FILE,
+    }
+    write_parquet(laid_out, folder, "event_date", **bloom_filter)

@@ -33,17 +33,21 @@ def write_landing_files(
     folder: str,
     rows_per_file: int = ROWS_PER_FILE,
     written_at: datetime | None = None,
+    order: str | None = None,
 ) -> range:
     """Write events to CSV files in ``folder`` and return the files' running numbers.
 
     The executors write to a hidden folder. Each finished file is then renamed into place, with a
     running number that continues from the folder's highest. A run that fails while writing
-    publishes nothing.
+    publishes nothing. With an ``order`` column, events land in its order: line by line, and file by
+    file in name, time and appearance.
     """
     if rows_per_file < 1:
         raise ValueError("A file must be allowed at least one row")
     landing = Folder(events.sparkSession, folder)
     time = as_utc(written_at) if written_at else datetime.now(UTC)
+    if order:
+        events = events.orderBy(order)
     with landing.staging() as staged:
         parts = staged / "parts"
         writer = _as_text(events).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
@@ -53,9 +57,11 @@ def write_landing_files(
         numbers = range(first, first + len(written))
 
         def publish(part: str, number: int) -> None:
+            if order:
+                parts.set_modified(part, int(datetime.now(UTC).timestamp() * 1000))
             parts.move(part, landing, _FILE_NAME.format(time=time, number=number))
 
-        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        with ThreadPoolExecutor(1 if order else _RENAMES_AT_ONCE) as pool:
             list(pool.map(publish, written, numbers))
     return numbers
 

@@ -6,28 +6,35 @@ needs one writer per table and a file system with atomic renames, such as HDFS o
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.folders import Folder, read_paths, write_parquet
+from tillstream.functions.times import DAY, slot_number
 from tillstream.operators.dedup import first_per_key
 
 Restriction = Callable[[DataFrame], DataFrame]
 
+NOTE = "_note.json"
+
 _TIERS = 4
 
 
 class AppendTable:
-    """A table that only grows, with one subfolder ``commit=<name>`` per write."""
+    """A table that only grows, with one subfolder ``commit=<name>`` per write.
+
+    With ``partition_by``, each write has a subfolder for every value of that column.
+    """
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str, partition_by: str | None = None):
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = partition_by
 
     def commits(self) -> list[str]:
         """The names of the published writes."""
@@ -41,20 +48,33 @@ class AppendTable:
         """Whether a write of this name has been published."""
         return self.commit_folder(commit).exists()
 
-    def append(self, rows: DataFrame, commit: str | int) -> int:
+    def append(
+        self, rows: DataFrame, commit: str | int, note: dict | None = None, even_empty: bool = False
+    ) -> int:
         """Publish rows unless the name is taken, and return how many rows the commit holds.
 
-        No rows make no commit.
+        No rows make no commit, unless ``even_empty`` asks for one. A ``note`` is published with the
+        rows, their number added to it.
         """
         if self.has(commit):
             return self.read([commit]).count()
+        if self.partition_by:
+            # Rebalancing gathers rare values into one task and spreads a common one over many.
+            rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
         with self.folder.staging() as staged:
-            write_parquet(rows.observe(written, F.count("*").alias("rows")), staged / "rows")
-            if row_count := written.get["rows"]:
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            write_parquet(counted, staged / "rows", self.partition_by)
+            if (row_count := written.get["rows"]) or even_empty:
+                if note is not None:
+                    (staged / "rows").write_json(NOTE, note | {"rows": row_count})
                 staged.move("rows", self.folder, f"commit={commit}")
         return row_count
 
+    def note(self, commit: str | int) -> dict:
+        """The note that a write was published with."""
+        return self.commit_folder(commit).read_json(NOTE)
+
     def read(self, commits: Sequence[str | int] | None = None) -> DataFrame:
         """The rows of the given commits, or of all that are published now."""
         return self.read_with_commit(commits).drop("commit")
@@ -63,11 +83,24 @@ class AppendTable:
         """The rows of one write, which may have had none."""
         return self.read([commit] if self.has(commit) else [])
 
-    def read_with_commit(self, commits: Sequence[str | int] | None = None) -> DataFrame:
-        """Like :meth:`read`, with the name of each row's write in ``commit``."""
+    def read_with_commit(
+        self,
+        commits: Sequence[str | int] | None = None,
+        partitions: Callable[[str], bool] | None = None,
+    ) -> DataFrame:
+        """Like :meth:`read`, with the name of each write in ``commit``.
+
+        ``partitions`` chooses subfolders by their value. The others are not even listed.
+        """
         schema = StructType(list(self.schema)).add("commit", "string")
-        names = self.commits() if commits is None else commits
-        paths = (self.commit_folder(name).path for name in names)
+        folders = map(self.commit_folder, self.commits() if commits is None else commits)
+        if partitions:
+            folders = [
+                folder / f"{self.partition_by}={value}"
+                for folder in folders
+                for value in filter(partitions, folder.partition_values(self.partition_by))
+            ]
+        paths = (folder.path for folder in folders)
         return read_paths(self.folder.spark, paths, schema, basePath=self.folder.path)
 
 
@@ -77,13 +110,25 @@ class UpsertTable:
     A write holds only the rows that changed, and readers take each key's newest. Every
     ``merge_every`` writes are merged into one of the next tier, and so on upwards. Reads thus open
     few folders, and a row is rewritten once per tier however large the table grows.
+
+    ``period`` gives a row's first and last time from its key columns. Writes and merges are then
+    laid out by the UTC days that rows touch, so that a reader can open only the days it needs.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], merge_every: int = 30):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        merge_every: int = 30,
+        period: tuple[Column | str, Column | str] | None = None,
+    ):
         self.keys = list(keys)
         self.merge_every = merge_every
+        self._period = period
         self._schema = StructType.fromDDL(f"{schema}, removed boolean")
-        self._tiers = [AppendTable(folder / f"tier-{n}", self._schema) for n in range(_TIERS)]
+        layout = (f"{schema}, removed boolean, days string", "days") if period else (self._schema,)
+        self._tiers = [AppendTable(folder / f"tier-{n}", *layout) for n in range(_TIERS)]
 
     def has(self, version: int) -> bool:
         """Whether a write with this number has changed the table."""
@@ -93,25 +138,31 @@ class UpsertTable:
         """The number of the newest write that changed a row."""
         return max(map(int, self._tiers[0].commits()), default=None)
 
-    def read(self, before: float = math.inf, restrict: Restriction | None = None) -> DataFrame:
+    def read(
+        self,
+        before: float = math.inf,
+        restrict: Restriction | None = None,
+        days: Collection[int] | None = None,
+    ) -> DataFrame:
         """The table as it is, or as it was before the write with the given number.
 
         ``restrict`` picks rows by their key columns alone. It comes ahead of the search for each
-        key's newest row, so that only the picked rows are shuffled for that.
+        key's newest row, so that only the picked rows are shuffled for that. ``days``, counted
+        from 1970, picks the rows whose period touches one of them.
         """
-        rows = self._newest(self._current(before), restrict)
+        rows = self._newest(self._current(before), restrict, days)
         return rows.where(~F.col("removed")).drop("removed")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace rows, one per key. A row with ``removed`` true deletes its key."""
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
-        self._tiers[0].append(rows.to(self._schema), version)
+        self._tiers[0].append(self._laid_out(rows.to(self._schema)), version)
         for tier, next_tier in pairwise(self._tiers):
             unmerged = self._current(version + 1).get(tier, [])
             if len(unmerged) < self.merge_every:
                 break
-            next_tier.append(self._newest({tier: unmerged}), max(unmerged))
+            next_tier.append(self._laid_out(self._newest({tier: unmerged})), max(unmerged))
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer needs, for a retention job to remove."""
@@ -133,12 +184,26 @@ class UpsertTable:
                 current[tier], merged_until = versions, max(versions)
         return current
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self._period:
+            return rows
+        first, last = (slot_number(time, DAY) for time in self._period)
+        return rows.withColumn("days", F.concat_ws("_", first, last))
+
     def _newest(
-        self, writes: dict[AppendTable, list[int]], restrict: Restriction | None = None
+        self,
+        writes: dict[AppendTable, list[int]],
+        restrict: Restriction | None = None,
+        days: Collection[int] | None = None,
     ) -> DataFrame:
+        def touches_days(period: str) -> bool:
+            first, last = map(int, period.split("_"))
+            return any(first <= day <= last for day in days)
+
         if not writes:
-            return self._tiers[0].read([])
-        parts = (tier.read_with_commit(versions) for tier, versions in writes.items())
+            return self._tiers[0].read([]).select(*self._schema.names)
+        wanted = None if days is None else touches_days
+        parts = (tier.read_with_commit(versions, wanted) for tier, versions in writes.items())
         rows = reduce(DataFrame.unionByName, parts)
         if restrict:
             rows = restrict(rows)

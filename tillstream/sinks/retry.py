@@ -18,6 +18,17 @@ Result = TypeVar("Result")
 # How a failing database or file system shows in Python.
 STORE_ERRORS = (Py4JJavaError, PySparkException, OSError)
 
+# SQLSTATE classes that may pass: connection, rollback, resources, operator action, system error.
+_TRANSIENT_SQL_STATES = ("08", "40", "53", "57", "58")
+_TRANSIENT_CLASSES = {
+    "java.io.IOException",
+    "java.sql.SQLRecoverableException",
+    "java.sql.SQLTransientException",
+    "java.util.concurrent.TimeoutException",
+}
+# How Spark words a job that failed because executors were lost.
+_LOST_EXECUTORS = ("ExecutorLostFailure", "FetchFailed")
+
 
 @dataclass(frozen=True)
 class Retry:
@@ -38,24 +49,49 @@ class Retry:
             yield min(self.first_wait_seconds * self.growth**failures, self.max_wait_seconds)
 
     def run(self, action: Callable[[], Result]) -> Result:
-        """Call an action that is safe to repeat. The error of the last attempt is raised."""
-        for attempt, wait in enumerate(self.waits(), start=1):
+        """Call an action that is safe to repeat. A permanent error, or the last one, is raised."""
+        for attempt, wait in enumerate([*self.waits(), None], start=1):
             try:
                 return action()
             except STORE_ERRORS as error:
+                if not _is_transient(error):
+                    raise
+                if wait is None:
+                    log.error("%s %d attempts: %s", GIVE_UP_MESSAGE, attempt, _summary(error))
+                    raise
                 warning = RETRY_MESSAGE.format(attempt=attempt, attempts=self.attempts)
                 log.warning("%s: %s; next try in %g s", warning, _summary(error), wait)
             sleep(wait)
-        try:
-            return action()
-        except STORE_ERRORS as error:
-            log.error("%s %d attempts: %s", GIVE_UP_MESSAGE, self.attempts, _summary(error))
-            raise
 
 
 DEFAULT_RETRY = Retry()
 
 
+def _is_transient(error: Exception) -> bool:
+    """Whether an error comes from an outage, and not from the data or the query."""
+    if isinstance(error, OSError):
+        return True
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        classes = set(_class_names(cause))
+        if classes & _TRANSIENT_CLASSES or any(
+            sign in cause.toString() for sign in _LOST_EXECUTORS
+        ):
+            return True
+        if "java.sql.SQLException" in classes:
+            if (cause.getSQLState() or "").startswith(_TRANSIENT_SQL_STATES):
+                return True
+        cause = cause.getCause()
+    return False
+
+
+def _class_names(java_object) -> Iterator[str]:
+    kind = java_object.getClass()
+    while kind is not None:
+        yield kind.getName()
+        kind = kind.getSuperclass()
+
+
 def _summary(error: Exception) -> str:
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
     return text.strip().partition("\n")[0]

@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import EVENT_TIME_PATTERN, parse_event_time
-from tillstream.log_format import BATCH_MESSAGE, GIVE_UP_MESSAGE, RETRY_MESSAGE, START_MESSAGE
+from tillstream.log_format import (
+    BATCH_MESSAGE,
+    DUPLICATES_MESSAGE,
+    GIVE_UP_MESSAGE,
+    REJECTS_MESSAGE,
+    RETRY_MESSAGE,
+    START_MESSAGE,
+)
 
 BATCH, START, RETRY, GIVE_UP = "batch", "start", "retry", "give_up"
 
-_ENTRY_PATTERN = rf"(?s)\A{EVENT_TIME_PATTERN},\d{{3}} - [^ ]+ - [^ ]+ - (.*)"
+_ENTRY_PATTERN = rf"(?s)\A{EVENT_TIME_PATTERN},\d{{3}} - [^ ]+ - ([^ ]+) - (.*)"
 _NUMBER = r"(\d+)"
 
 
@@ -44,7 +51,7 @@ def parse_entries(logs: DataFrame, attempts: int = 3) -> DataFrame:
 
     entry = F.struct(
         F.timestamp_millis(millis).alias("logged_at"),
-        F.regexp_extract(line, _ENTRY_PATTERN, 1).alias("message"),
+        F.regexp_extract(line, _ENTRY_PATTERN, 2).alias("message"),
     )
     is_batch = F.col("kind") == BATCH
     return (
@@ -64,3 +71,32 @@ def parse_entries(logs: DataFrame, attempts: int = 3) -> DataFrame:
         .drop("message")
         .distinct()
     )
+
+
+def parse_outcomes(logs: DataFrame) -> DataFrame:
+    """``outcome, records, level`` of each ``log_line`` that says what became of some records.
+
+    The outcome is ``inserted``, ``duplicate`` or the reason for rejecting them.
+    """
+    batch = _pattern(
+        BATCH_MESSAGE, batch_id=r"\d+", processed=r"\d+", inserted=_NUMBER, seconds=".+"
+    )
+    skipped = _pattern(DUPLICATES_MESSAGE, load="[^:]+", records=_NUMBER)
+    rejected = _pattern(REJECTS_MESSAGE, load="[^:]+", records=_NUMBER, reason=r"(\w+)")
+    message = F.col("message")
+    outcomes = {
+        batch: F.lit("inserted"),
+        skipped: F.lit("duplicate"),
+        rejected: F.regexp_extract(message, rejected, 2),
+    }
+
+    def stated(pattern: str, outcome: Column) -> Column:
+        records = F.regexp_extract(message, pattern, 1).try_cast("long").alias("records")
+        return F.struct(outcome.alias("outcome"), records)
+
+    level, text = (F.regexp_extract("log_line", _ENTRY_PATTERN, group) for group in (1, 2))
+    return (
+        logs.select(level.alias("level"), text.alias("message"))
+        .select(F.inline(F.array(*(stated(*entry) for entry in outcomes.items()))), "level")
+        .where(F.col("records") > 0)
+    )

@@ -1,36 +1,42 @@
 """Read the CSV files of a landing folder, once or as they arrive.
 
 A small file is read whole by one task, which numbers its lines on the spot. A large one is shared
-between tasks, so that no file is too large and none holds up the others.
+between tasks, so that no file is too large and none holds up the others. Both give the same lines:
+a file's bytes are taken as UTF-8 text, whatever its name says.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.folders import WILDCARD_PATTERN, Folder, literal_glob, read_paths
 from tillstream.schema import EVENT_FIELDS
-from tillstream.session import SMALL_FILE_DEFAULTS, limit_listing_tasks, session_defaults
+from tillstream.session import SMALL_FILE_DEFAULTS, session_defaults
 from tillstream.sources import records
-from tillstream.workspace import cached, materialize
+from tillstream.sources.large_files import large_file_lines, packed_ending
+from tillstream.sources.listings import FILE_SCHEMA
+from tillstream.sources.originals import ALIAS_PREFIX, Originals
+from tillstream.sources.replay import ANY_FILE_AGE
+from tillstream.workspace import cached, new_workspace, shared_folder
 
 WHOLE_FILE_BYTES = 8 * 1024 * 1024
 
-# Spark ignores files that look a week older than the newest one, unless it is told otherwise.
-ANY_FILE_AGE = "36500d"
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Hadoop cannot name the checksum file of a mounted file that has a colon in its name.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def scan_files(
     spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """One row per visible, non-empty file. A file is opened only if its ``file_text`` is used."""
-    listed = spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(literal_glob(folder))
-    return _describe(listed, whole_file_bytes)
+    listed = read_paths(spark, [folder], FILE_SCHEMA, "binaryFile", **_WITHOUT_CHECKSUMS)
+    return _describe(listed, Folder(spark, folder), whole_file_bytes)
 
 
 def watch_files(
@@ -38,19 +44,22 @@ def watch_files(
     folder: str,
     max_files: int | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
-    max_file_age: str = ANY_FILE_AGE,
+    backlog_only: bool = False,
 ) -> DataFrame:
-    """A stream of what :func:`scan_files` gives: each file once, oldest first, then by name."""
+    """A stream of what :func:`scan_files` gives: each file once, oldest first.
+
+    Files of equal age are taken in listing order, which on HDFS and object stores is by name. A
+    mounted folder lists by name only through a wildcard, and that fails once a name has a colon. So
+    it is used for a ``backlog_only`` stream, whose files are known, and not for one that runs on.
+    """
     watched = Folder(spark, folder).create()
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    reader = reader.option("maxFileAge", max_file_age)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    reader = reader.options(maxFileAge=ANY_FILE_AGE, **_WITHOUT_CHECKSUMS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # Files of equal age are taken in listing order. HDFS and object stores list by name; a
-    # mounted folder does so only through a wildcard.
-    pattern = literal_glob(watched.path) + ("/[^._]*" if watched.mount_path else "")
-    limit_listing_tasks(spark)
-    return _describe(reader.load(pattern), whole_file_bytes)
+    by_name = backlog_only and watched.mount_path and watched.takes_wildcards()
+    pattern = literal_glob(watched.path) + ("/[^._]*" if by_name else "")
+    return _describe(reader.load(pattern), watched, whole_file_bytes)
 
 
 def read_records(
@@ -59,8 +68,12 @@ def read_records(
     """All records of a landing folder, corrupt ones included."""
     files = scan_files(spark, folder, whole_file_bytes)
     lines = _small_file_lines(files)
-    if large_paths := _summarize(_listed(files.where("is_large"))).large_paths:
-        lines = lines.unionByName(_large_file_lines(spark, large_paths))
+    summary = _summarize(_listed(files.where(F.col("is_large") | F.col("is_alias"))))
+    if summary.large_endings:
+        scratch = new_workspace(spark, "landing-lines")
+        lines = lines.unionByName(_large_file_lines(_listed(files), summary, scratch))
+    if summary.has_aliases:
+        lines = Originals(Folder(spark, folder)).restore(lines)
     return records.parse_records(lines)
 
 
@@ -107,57 +120,78 @@ class BatchReader:
     def open(self, prepared: DataFrame, **counts: Column) -> Iterator[FileBatch]:
         """Complete a prepared batch with its large files, and cache its rows while it is open.
 
-        ``counts`` are conditions whose rows are counted in the pass that fills the cache.
+        ``counts`` are conditions whose rows are counted in the pass that fills the cache. The copy
+        of the large files' lines is removed when the batch is closed.
         """
-        is_row = F.col("file").isNull()
+        spark, is_row = prepared.sparkSession, F.col("file").isNull()
         tallies = [F.count_if(is_row & test).alias(name) for name, test in counts.items()]
-        with ExitStack() as caches:
-            summary = _summarize(caches.enter_context(cached(prepared)), *tallies)
+        with ExitStack() as held:
+            summary = _summarize(held.enter_context(cached(prepared)), *tallies)
             if summary.has_wildcards:
                 # Spark repeats all files of a micro-batch for each name with a character like "[".
                 prepared = prepared.dropDuplicates(["file", "file_name", "line_no"])
-            if summary.large_paths:
-                lines = _large_file_lines(prepared.sparkSession, summary.large_paths)
+            if summary.large_endings:
+                scratch = held.enter_context(shared_folder(spark).staging())
+                lines = _large_file_lines(prepared, summary, scratch)
                 lines = lines.withColumn("read_at", F.timestamp_micros(F.lit(summary.read_at)))
-                more = caches.enter_context(cached(self.transform(lines)))
+                more = held.enter_context(cached(self.transform(lines)))
                 # Without the alias Spark merges the two unions, and no longer finds the cache.
                 prepared = prepared.alias("cached").unionByName(more, allowMissingColumns=True)
-            if summary.has_wildcards or summary.large_paths:
+            if summary.has_wildcards or summary.large_endings:
                 summary = _summarize(prepared, *tallies)
+            rows = prepared.where(is_row).drop("file")
+            if summary.has_aliases:
+                rows = Originals(Folder(spark, summary.folder)).restore(rows)
             yield FileBatch(
-                rows=prepared.where(is_row).drop("file"),
+                rows=rows,
                 counts={name: summary[name] for name in counts},
                 files=summary.files,
                 oldest_millis=summary.oldest_millis,
             )
 
 
-def _describe(listed: DataFrame, whole_file_bytes: int) -> DataFrame:
-    return listed.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        "path",
-        (F.col("_metadata.file_size") > whole_file_bytes).alias("is_large"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    ).where(records.is_visible())
+def _describe(listed: DataFrame, folder: Folder, whole_file_bytes: int) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+    # A wildcard also matches subfolders, whose files are not input.
+    lies_in_folder = F.col("path").endswith(F.concat(F.lit(f"/{folder.name}/"), name))
+    return (
+        listed.where(lies_in_folder)
+        .select(
+            name.alias("file_name"),
+            F.col("modificationTime").alias("modified_at"),
+            F.lit(folder.path).alias("folder"),
+            F.col("length").alias("file_bytes"),
+            F.col("path").rlike(WILDCARD_PATTERN).alias("has_wildcards"),
+            F.col("_metadata.file_name").startswith(ALIAS_PREFIX).alias("is_alias"),
+            (F.col("_metadata.file_size") > whole_file_bytes).alias("is_large"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        )
+        .where(records.is_visible())
+    )
 
 
 def _listed(files: DataFrame) -> DataFrame:
-    read_at = F.current_timestamp().alias("read_at")
-    about = F.struct("path", "modified_at", "is_large", read_at)
+    about = F.struct(
+        *files.drop("file_text").columns,
+        F.when(F.col("is_large"), packed_ending(F.col("file_name"))).alias("large_ending"),
+        F.current_timestamp().alias("read_at"),
+    )
     return files.select(about.alias("file"))
 
 
 def _summarize(listed: DataFrame, *tallies: Column) -> Row:
-    path = F.col("file.path")
-    summary = listed.agg(
-        F.count(path).alias("files"),
-        F.unix_millis(F.min("file.modified_at")).alias("oldest_millis"),
-        F.unix_micros(F.max("file.read_at")).alias("read_at"),
-        F.collect_set(F.when(F.col("file.is_large"), path)).alias("large_paths"),
-        F.bool_or(path.rlike(WILDCARD_PATTERN)).alias("has_wildcards"),
-        *tallies,
+    about_files = (
+        "count(file) AS files",
+        "unix_millis(min(file.modified_at)) AS oldest_millis",
+        "unix_millis(max(file.modified_at)) AS newest_millis",
+        "unix_micros(max(file.read_at)) AS read_at",
+        "max(file.folder) AS folder",
+        "min(file.file_bytes) FILTER (WHERE file.is_large) AS least_large_bytes",
+        "collect_set(file.large_ending) AS large_endings",
+        "bool_or(file.has_wildcards) AS has_wildcards",
+        "bool_or(file.is_alias) AS has_aliases",
     )
+    summary = listed.agg(*map(F.expr, about_files), *tallies)
     with session_defaults(listed.sparkSession, SMALL_FILE_DEFAULTS):
         return summary.first()
 
@@ -166,30 +200,13 @@ def _small_file_lines(files: DataFrame) -> DataFrame:
     return records.record_lines(records.number_lines(files.where(~F.col("is_large"))))
 
 
-def _large_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Number the lines of each split on its own, then shift them by the splits before it."""
-    encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    lines = read_paths(spark, paths, "value string", "text", lineSep="\n").select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace(F.make_valid_utf8("value"), r"\r\z", "").alias("line"),
-    )
-    # Written out because a second scan might cut the files elsewhere.
-    lines = materialize(lines, "landing-lines")
-    splits = lines.groupBy("file_name", "split").agg(
-        F.count("*").alias("lines"),
-        F.max("serial").alias("last"),
-        F.min(F.when(records.is_filled(F.col("line")), F.col("serial"))).alias("first_filled"),
-    )
-    in_file = Window.partitionBy("file_name")
-    last_line_no = F.sum("lines").over(in_file.orderBy("split"))
-    shifts = splits.withColumn("shift", last_line_no - F.col("last")).withColumn(
-        "header_no", F.min(F.col("first_filled") + F.col("shift")).over(in_file)
-    )
-    return (
-        lines.join(materialize(shifts, "landing-splits"), ["file_name", "split"])
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .transform(records.record_lines)
+def _large_file_lines(listed: DataFrame, summary: Row, scratch: Folder) -> DataFrame:
+    """Open the folder's files of the right size and age, and keep the lines of the listed ones."""
+    age = F.unix_millis("_metadata.file_modification_time")
+    chosen = age.between(summary.oldest_millis, summary.newest_millis) & (
+        F.col("_metadata.file_size") >= summary.least_large_bytes
     )
+    folder = Folder(listed.sparkSession, summary.folder)
+    lines = large_file_lines(folder, chosen, summary.large_endings, _WITHOUT_CHECKSUMS, scratch)
+    names = listed.where("file.is_large").select("file.file_name")
+    return lines.join(names, "file_name", "left_semi").select(*lines.columns)

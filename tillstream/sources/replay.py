@@ -5,32 +5,38 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstream.folders import Folder, literal_glob
-from tillstream.session import limit_listing_tasks
 
-_BYTES_PER_CORE_AND_BATCH = 1024**3
+# Spark ignores files that look a week older than the newest one, unless it is told otherwise.
+ANY_FILE_AGE = "3650000d"
+
+_BYTES_PER_CORE_AND_BATCH = 128 * 1024**2
+
+
+def parquet_stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader of files of any age, in batches sized to the cluster."""
+    reader = spark.readStream.format("parquet").schema(schema)
+    return reader.options(maxBytesPerTrigger=_batch_bytes(spark), maxFileAge=ANY_FILE_AGE)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Stream a Parquet file or folder from where it lies, in batches sized to the cluster."""
-    limit_listing_tasks(spark)
     parent, slash, name = literal_glob(path).rpartition("/")
-    batch_bytes = spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only when it is named by a pattern.
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return parquet_stream_reader(spark, schema).load(f"{parent}{slash}{{{name}}}")
 
 
-def replay_in_order(rows: DataFrame, order: str, folder: str, batches: int) -> DataFrame:
-    """Stream rows by ascending ``order``, nulls first, cut into about ``batches`` micro-batches.
+def replay_in_order(rows: DataFrame, order: str, folder: str, min_batches: int) -> DataFrame:
+    """Stream rows by ascending ``order``, nulls first, in batches that fit the cluster.
 
     The rows are written to ``folder`` as consecutive ranges, and the files are dated in that order.
     Rows that tie are ordered by a hash, so that very many of them still spread over several files.
     """
     spark = rows.sparkSession
-    ranges = max(batches * spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    ranges = max(min_batches * spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     rows.repartitionByRange(ranges, order, F.xxhash64(*rows.columns)).write.parquet(folder)
 
     feed = Folder(spark, folder)
@@ -39,10 +45,14 @@ def replay_in_order(rows: DataFrame, order: str, folder: str, batches: int) -> D
     for position, name in enumerate(files):
         feed.set_modified(name, (first_second + position) * 1000)
 
-    limit_listing_tasks(spark)
+    batches = max(min_batches, feed.size() / _batch_bytes(spark))
     files_per_batch = math.ceil(len(files) / batches)
     return (
         spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .parquet(folder)
     )
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism * _BYTES_PER_CORE_AND_BATCH

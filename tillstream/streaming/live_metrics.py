@@ -5,14 +5,13 @@ import time
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
-from tillstream.functions.measures import LATENCY_GOAL, total
-from tillstream.jobs.loader import BatchAudit, Loader
+from tillstream.functions.measures import LATENCY_GOAL
+from tillstream.jobs.loader import BatchAudit
+from tillstream.jobs.retention import LandingRetention
 from tillstream.settings import Settings
 from tillstream.sinks.record_log import RecordLog
-from tillstream.sources.landing import scan_files
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +34,18 @@ class LiveMetrics:
         self.spark = spark
         self.settings = settings
         self.goal = goal
-        self._log = RecordLog(Folder(spark, settings.store.folder) / "metrics", _SCHEMA)
-        self._files_read_before: dict[int, int] = {}
+        self.table = RecordLog(Folder(spark, settings.store.folder) / "metrics", _SCHEMA)
+        self._landing = LandingRetention(spark, settings)
 
     def read(self) -> DataFrame:
         """The rows published so far."""
-        return self._log.read()
+        return self.table.read()
 
     def publish(self, audit: BatchAudit) -> None:
         """Add the row of a batch that has just been written."""
         records = audit.processed + audit.quarantined
         delay = time.time() - audit.oldest_file_millis / 1000 if audit.files else 0.0
-        waiting = self._waiting_files(audit)
+        waiting = self._landing.waiting(through_batch=audit.batch_id).count()
         pace = self.settings.pace
         symptoms = {
             "backlog": 0 < pace.max_files < waiting,
@@ -68,15 +67,4 @@ class LiveMetrics:
             "falling_behind": alert is not None,
             "alert": alert,
         }
-        self._log.add(audit.commit, row)
-
-    def _waiting_files(self, audit: BatchAudit) -> int:
-        """The files in the folder less those read; the audit trail is consulted once per start."""
-        read = self._files_read_before.get(audit.batch_id)
-        if read is None:
-            trail = Loader(self.spark, self.settings).audit.read()
-            (read,) = trail.where(F.col("batch_id") < audit.batch_id).agg(total("files")).first()
-        read += audit.files
-        self._files_read_before = {audit.batch_id + 1: read}
-        landed = scan_files(self.spark, self.settings.landing.folder).count()
-        return max(landed - read, 0)
+        self.table.add(audit.commit, row)

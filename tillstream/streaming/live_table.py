@@ -1,7 +1,7 @@
 """The common shape of tables that a stream keeps current."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,14 +22,22 @@ class LiveTable(ABC):
 
     def __init__(self, folder: Folder):
         self.folder = folder
-
-    def start(self, stream: DataFrame, interval_seconds: float = 10) -> StreamingQuery:
+        self.progress = folder / "progress"
+
+    def start(
+        self,
+        stream: DataFrame,
+        interval_seconds: float = 10,
+        state_partitions: int = 0,
+        before_batch: Callable[[], None] | None = None,
+    ) -> StreamingQuery:
         """Follow a stream, resuming where the last run stopped."""
-        return start_paced(self._writer(stream), self.folder / "progress", interval_seconds)
+        writer = self._writer(stream, before_batch)
+        return start_paced(writer, self.progress, interval_seconds, state_partitions)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int = 0) -> DataFrame:
         """Work off what the stream holds now, and return the table."""
-        run_backlog(self._writer(stream), self.folder / "progress")
+        run_backlog(self._writer(stream), self.progress, state_partitions)
         return self.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,9 +52,15 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last batch."""
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(self.write)
+    def _writer(
+        self, stream: DataFrame, before_batch: Callable[[], None] | None = None
+    ) -> DataStreamWriter:
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            if before_batch:
+                before_batch()
+            self.write(batch, batch_id)
+
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply)
 
 
 class LiveLog(LiveTable):

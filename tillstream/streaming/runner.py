@@ -5,8 +5,9 @@ import time
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.folders import Folder
-from tillstream.session import SMALL_FILE_DEFAULTS, session_defaults
+from tillstream.session import SMALL_FILE_DEFAULTS, listing_defaults, session_defaults
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # No event is too late, so state never expires and has to be kept off the heap.
@@ -26,17 +27,21 @@ _MOUNT_DEFAULTS = {
 
 
 def start_paced(
-    writer: DataStreamWriter, progress: Folder, interval_seconds: float
+    writer: DataStreamWriter, progress: Folder, interval_seconds: float, state_partitions: int = 0
 ) -> StreamingQuery:
-    """Resume from ``progress`` and run a batch at every interval until the query is stopped."""
+    """Resume from ``progress`` and run a batch at every interval until the query is stopped.
+
+    Spark keeps a query's ``state_partitions`` for good. With 0 they are the session's shuffle
+    partitions if it sets them, and otherwise its cores.
+    """
     interval = f"{int(interval_seconds * 1000)} milliseconds"
-    return _start(writer.trigger(processingTime=interval), progress)
+    return _start(writer.trigger(processingTime=interval), progress, state_partitions)
 
 
-def run_backlog(writer: DataStreamWriter, progress: Folder) -> None:
+def run_backlog(writer: DataStreamWriter, progress: Folder, state_partitions: int = 0) -> None:
     """Resume from ``progress``, work off the input that is waiting, and return."""
-    with session_defaults(progress.spark, SMALL_FILE_DEFAULTS):
-        _start(writer.trigger(availableNow=True), progress).awaitTermination()
+    with session_defaults(progress.spark, SMALL_FILE_DEFAULTS | listing_defaults(progress.spark)):
+        _start(writer.trigger(availableNow=True), progress, state_partitions).awaitTermination()
 
 
 def stop_between_batches(query: StreamingQuery) -> None:
@@ -52,10 +57,13 @@ def stop_between_batches(query: StreamingQuery) -> None:
     query.stop()
 
 
-def _start(writer: DataStreamWriter, progress: Folder) -> StreamingQuery:
+def _start(writer: DataStreamWriter, progress: Folder, state_partitions: int) -> StreamingQuery:
     spark = progress.spark
+    partitions = str(state_partitions or spark.sparkContext.defaultParallelism)
+    if state_partitions and spark.conf.get(_PARTITIONS, partitions) != partitions:
+        raise ValueError(f"The session's {_PARTITIONS} contradicts {partitions} state partitions")
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: partitions,
         **_STATE_DEFAULTS,
         **(_MOUNT_DEFAULTS if progress.mount_path else {}),
     }

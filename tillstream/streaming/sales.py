@@ -67,6 +67,16 @@ class ProductTotals(LiveAggregate):
         )
 
 
+class ProductCounts(LiveAggregate):
+    """The number of events of any type and the sales of every product."""
+
+    keys = ("product_id",)
+    schema = f"product_id string, events long, {SALES_SCHEMA}"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy("product_id").agg(F.count("*").alias("events"), *sales())
+
+
 class PriceAlerts(LiveLog):
     """Purchases of unlisted products, without a price, or too far from the catalog's price."""
 

@@ -2,18 +2,18 @@
 
 Spark's session windows and stream joins emit a row only once a watermark has passed it, and drop
 what comes later. Here no event is too late, so each batch is merged into the result table itself,
-which can delete as well as insert. Only the part of the table near the batch's times is read,
-and only the rows of the batch's users are taken further.
+which can delete as well as insert. The tables are laid out by day. A batch opens only the days that
+its events can affect, and takes only the rows of its users further.
 """
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
 from tillstream.functions.measures import is_purchase, is_view, money_total, revenue
-from tillstream.functions.times import instant, micros, shifted, slot_number
+from tillstream.functions.times import DAY, instant, micros, shifted, slot_number
 from tillstream.operators.conversion import (
     CONVERSION_WINDOW,
     mark_converted,
@@ -25,17 +25,14 @@ from tillstream.sinks.parquet_tables import UpsertTable
 from tillstream.streaming.live_table import LiveTable
 from tillstream.workspace import cached
 
-_Reach = tuple[Column, Column]
-
 _USER_AND_PRODUCT = ["user_id", "product_id"]
 
 
-def _reach(batch: DataFrame, margin: timedelta) -> _Reach:
-    """The batch's first and last event times, widened by a margin, as constants to filter by."""
-    time = F.unix_micros("event_timestamp")
-    bounds = batch.agg(F.min(time) - micros(margin), F.max(time) + micros(margin)).first()
-    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    return earliest, latest
+def _days_in_reach(batch: DataFrame, margin: timedelta) -> list[int]:
+    """The UTC days within a margin of the batch's events; the calendar bounds their number."""
+    first, last = (slot_number(shifted("event_timestamp", by), DAY) for by in (-margin, margin))
+    days = batch.select(F.explode(F.sequence(first, last))).distinct()
+    return [day for (day,) in days.collect()]
 
 
 class UserSessions(LiveTable):
@@ -51,6 +48,7 @@ class UserSessions(LiveTable):
             "user_id string, started_at timestamp, ended_at timestamp, events long, "
             "revenue decimal(20,2)",
             self._KEYS,
+            period=("started_at", "ended_at"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -58,14 +56,14 @@ class UserSessions(LiveTable):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            earliest, latest = _reach(batch, self.gap)
             fresh = activity_spans(
                 batch, self.gap, F.count("*").alias("events"), revenue().alias("revenue")
             )
             users = batch.select("user_id").distinct()
-            is_near = (F.col("ended_at") >= earliest) & (F.col("started_at") <= latest)
             nearby = self._sessions.read(
-                batch_id, lambda visits: visits.where(is_near).join(users, "user_id", "left_semi")
+                batch_id,
+                lambda visits: visits.join(users, "user_id", "left_semi"),
+                _days_in_reach(batch, self.gap),
             )
             spans = fresh.withColumn("is_fresh", F.lit(True)).unionByName(
                 nearby.withColumn("is_fresh", F.lit(False))
@@ -112,17 +110,20 @@ class AbandonedViews(LiveTable):
         super().__init__(folder)
         self.window = window
         self.clock = clock
+        slot_start = F.timestamp_micros(F.col("slot") * micros(window))
         # Keyed by all its columns, so each batch's slots join the earlier ones and replace none.
         self._purchases = UpsertTable(
             folder / "purchases",
             "user_id string, product_id string, slot long, last_purchase timestamp, "
             "next_purchase timestamp",
             [*_USER_AND_PRODUCT, "slot", "last_purchase", "next_purchase"],
+            period=(slot_start, slot_start),
         )
         self._views = UpsertTable(
             folder / "views",
             "event_id string, user_id string, product_id string, event_timestamp timestamp",
             self._COLUMNS,
+            period=("event_timestamp", "event_timestamp"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -130,12 +131,12 @@ class AbandonedViews(LiveTable):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            reach = _reach(batch, self.window)
+            days = _days_in_reach(batch, self.window)
             bought = purchase_slots(batch.where(is_purchase()), self.window)
             self._purchases.upsert(bought, batch_id)
 
-            added = self._unconverted(batch.where(is_view()), reach)
-            withdrawn = self._withdrawn(bought, reach, batch_id)
+            added = self._unconverted(batch.where(is_view()), days)
+            withdrawn = self._withdrawn(bought, days, batch_id)
             changes = added.withColumn("removed", F.lit(False)).unionByName(
                 withdrawn.withColumn("removed", F.lit(True))
             )
@@ -146,21 +147,19 @@ class AbandonedViews(LiveTable):
         status = F.when(is_open, "pending").otherwise("abandoned")
         return self._views.read().withColumn("status", status)
 
-    def _unconverted(self, views: DataFrame, reach: _Reach) -> DataFrame:
+    def _unconverted(self, views: DataFrame, days: list[int]) -> DataFrame:
         """The new views that no purchase so far converts."""
-        is_near = F.col("slot").between(*(slot_number(time, self.window) for time in reach))
         viewed = views.select(*_USER_AND_PRODUCT).distinct()
         purchases = self._purchases.read(
-            restrict=lambda slots: slots.where(is_near).join(viewed, _USER_AND_PRODUCT, "left_semi")
+            restrict=lambda slots: slots.join(viewed, _USER_AND_PRODUCT, "left_semi"), days=days
         )
         marked = mark_converted(views, merge_slots(purchases), self.window)
         return marked.where(~F.col("converted")).select(*self._COLUMNS)
 
-    def _withdrawn(self, purchases: DataFrame, reach: _Reach, batch_id: int) -> DataFrame:
+    def _withdrawn(self, purchases: DataFrame, days: list[int], batch_id: int) -> DataFrame:
         """The views of earlier batches that this batch's purchases convert."""
 
         def converted(views: DataFrame) -> DataFrame:
-            near = views.where(F.col("event_timestamp").between(*reach))
-            return mark_converted(near, purchases, self.window).where("converted")
+            return mark_converted(views, purchases, self.window).where("converted")
 
-        return self._views.read(batch_id, converted)
+        return self._views.read(batch_id, converted, days)

@@ -3,11 +3,10 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillstream.folders import Folder, literal_glob
+from tillstream.folders import Folder, OwnFolder, literal_glob, read_paths, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -17,8 +16,8 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def new_workspace(spark: SparkSession, label: str) -> Folder:
-    """A folder of its own for one job, inside the shared folder that the cluster names."""
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the cluster names for all executors to share."""
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -26,7 +25,12 @@ def new_workspace(spark: SparkSession, label: str) -> Folder:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared) / f"{label}-{uuid4().hex}"
+    return Folder(spark, shared)
+
+
+def new_workspace(spark: SparkSession, label: str) -> OwnFolder:
+    """A folder of its own for one job, inside the shared folder."""
+    return OwnFolder(shared_folder(spark), label)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -35,7 +39,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors, and it tells the planner the true
     size, so the result is broadcast only when it really is small.
     """
-    folder = new_workspace(rows.sparkSession, label)
+    return written_to(rows, new_workspace(rows.sparkSession, label))
+
+
+def written_to(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Like :func:`materialize`, in a new folder of the caller's choice."""
     rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder.path))
 
@@ -49,6 +57,21 @@ def materialize_measured(
     return materialize(observed, label), observation.get
 
 
+@contextmanager
+def split_by(rows: DataFrame, number: Column) -> Iterator[Iterator[tuple[int, DataFrame]]]:
+    """For the length of a block: each value of ``number``, ascending, and the rows that have it.
+
+    The rows are computed once, into a folder per value, so reading a part costs only that part.
+    """
+    with shared_folder(rows.sparkSession).staging() as scratch:
+        folder = scratch / "parts"
+        write_parquet(rows.withColumn("part", number).hint("rebalance", "part"), folder, "part")
+        yield (
+            (value, read_paths(rows.sparkSession, [f"{folder.path}/part={value}"], rows.schema))
+            for value in sorted(map(int, folder.partition_values("part")))
+        )
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows among all cores before costly work, if they come from too few files for that."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
