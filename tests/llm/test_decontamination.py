@@ -53,7 +53,9 @@ def test_shuffled_and_recased_items_are_caught_and_fragments_are_not(spark):
 
 def test_wording_that_items_share_hides_no_match(spark):
     random = Random(3)
-    items, texts = ([random.choices("abc", k=random.randint(4, n)) for _ in range(30)] for n in (16, 30))
+    items, texts = (
+        [random.choices("abc", k=random.randint(4, n)) for _ in range(30)] for n in (16, 30)
+    )
     result = find_contamination(
         corpus(spark, list(map(" ".join, texts))), benchmark(spark, list(map(" ".join, items)))
     )

@@ -28,10 +28,10 @@ def test_each_page_gives_the_blocks_of_its_article(spark, sample_data):
         f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>Contact us</div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br> <br>{SECOND}<td>Today</table>",
         f'<div class="post">{BODY}</div><div id="readerComments">{f"<p>{OTHER}" * 9}</div>',
-        f'<article><p>{FIRST}<div class="ad-slot">{OTHER}</div><ul>{LINKS}</ul><p>{SECOND}</article>',
-        f"<article><section><p>{FIRST}</section><section><div><p>{SECOND}</div></section></article>",
-        f'<div class="has-sidebar"><main>{BODY}<form>{OTHER}</form></main><aside>{OTHER}</aside></div>',
-        f'<div>{BODY}<p hidden>{OTHER}<div style="display: none">{OTHER}</div><!-- {OTHER} --></div>',
+        f'<article><p>{FIRST}<div class="ad-slot">{OTHER}</div><ul>{LINKS}</ul><p>{SECOND}',
+        f"<article><section><p>{FIRST}</section><section><div><p>{SECOND}</div></section>",
+        f'<div class="has-sidebar"><main>{BODY}<form>{OTHER}</form></main><aside>{OTHER}</aside>',
+        f'<div>{BODY}<p hidden>{OTHER}<div style="display: none">{OTHER}</div><!-- {OTHER} -->',
         f'<title>T</title><script>"</p>{OTHER}"</script><style>p{{}}</style><![odd]>{BODY}</div>',
         f"<header><h1>Site</h1></header><div><p><b>{FIRST}<p>{SECOND}</b></div><footer>{OTHER}",
         "<div>" * 5000 + BODY,

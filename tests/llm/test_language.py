@@ -20,7 +20,9 @@ def test_forward_backward_equals_summing_over_all_labellings():
     posteriors, pairs = np.zeros((11, 3)), np.zeros((3, 3))
     for tokens in (list(range(*ends)) for ends in pairwise(bounds) if ends[0] < ends[1]):
         paths = np.array(list(product(range(3), repeat=len(tokens))))
-        logs = scores[tokens, paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        logs = scores[tokens, paths].sum(axis=1) + transitions[
+            paths[:, :-1], paths[:, 1:]
+        ].sum(axis=1)
         for path, chance in zip(paths, np.exp(logs) / np.exp(logs).sum()):
             posteriors[tokens, path] += chance
             np.add.at(pairs, (path[:-1], path[1:]), chance)
@@ -38,8 +40,12 @@ def test_held_out_documents_get_their_language(spark, sample_data):
 
 
 def test_switches_are_located_and_context_decides_shared_words(spark):
-    rows = [(n, f"{prose(n, 9, ALPHABETS[lang])} ok", lang) for lang in ALPHABETS for n in range(40)]
-    model = fit_language_model(corpus(spark, [*rows, (0, None, "xx"), (0, "12", "xx"), (0, "a", None)]))
+    rows = [
+        (n, f"{prose(n, 9, ALPHABETS[lang])} ok", lang) for lang in ALPHABETS for n in range(40)
+    ]
+    model = fit_language_model(
+        corpus(spark, [*rows, (0, None, "xx"), (0, "12", "xx"), (0, "a", None)])
+    )
     latin, greek = (f"{prose(0, 4, abc)} ok {prose(1, 4, abc)}" for abc in ALPHABETS.values())
     text = f"😀 {latin}, 12 — {greek} {greek}"
     long = f"{latin} {prose(2, 20_000, ALPHABETS['el'])}"

@@ -29,8 +29,8 @@ ROWS = [
     (3, " \n\0", "en", "web"),
     (-(2**63), "x" * 200_000, "en", "web"),
 ]
-CLASHING = """key row _salt words lines drops origin cohort group size copies count fingerprint spans
-    score kept terms item_id repeat_no n_words dotted.name""".split()
+CLASHING = """key row _salt words lines drops origin cohort group size copies count fingerprint
+    spans score kept terms item_id repeat_no n_words dotted.name""".split()
 
 OPERATORS = {
     "simhash": near_duplicate_groups,

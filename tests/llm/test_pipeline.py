@@ -6,7 +6,9 @@ from tests.llm.support import table_rows, words
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_data, monkeypatch):
     saved, save = [], corpus_pipeline.save
-    monkeypatch.setattr(corpus_pipeline, "save", lambda *step: saved.append(save(*step)) or saved[-1])
+    monkeypatch.setattr(
+        corpus_pipeline, "save", lambda *step: saved.append(save(*step)) or saved[-1]
+    )
     result = corpus_pipeline.run(spark, sample_data)
     raw = table_rows(sample_data, "documents")
     good, stripped, unique, clean, mixed = (stage.toArrow().to_pylist() for stage in saved)
@@ -22,7 +24,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_data, monkeypa
 
     assert texts(stripped).keys() == texts(good).keys() and texts(stripped) != texts(good)
     assert all(row["n_chars"] == len(row["text"]) for row in stripped)
-    lines = Counter(line for text in set(texts(stripped).values()) for line in set(text.split("\n")))
+    lines = Counter(
+        line for text in set(texts(stripped).values()) for line in set(text.split("\n"))
+    )
     assert max(lines.values()) < 5
 
     assert texts(unique).items() < texts(stripped).items()

@@ -34,7 +34,9 @@ def all_links(prints, distance):
 
 
 def test_groups_equal_those_of_comparing_all_pairs(spark, sample_data):
-    prints = {d["doc_id"]: plain_fingerprint(d["text"]) for d in table_rows(sample_data, "documents")}
+    prints = {
+        d["doc_id"]: plain_fingerprint(d["text"]) for d in table_rows(sample_data, "documents")
+    }
     groups = smallest_reachable(prints, all_links(prints, 3))
     result = queries.simhash_groups(spark, sample_data)
     expected = sorted((doc, f"{prints[doc]:016x}", groups[doc]) for doc in prints)
@@ -69,12 +71,16 @@ def test_no_link_is_lost_however_crowded_the_buckets(spark, distance, bucket_siz
 def test_short_wordless_and_very_long_texts(spark):
     texts = [None, "", " \n", "One", "oNE\t", "two words", "É a b", "é a b", prose(0, 30_000)]
     groups = by_id(near_duplicate_groups(corpus(spark, texts)))
-    assert [groups[n]["fingerprint"] % 2**64 for n in range(9)] == list(map(plain_fingerprint, texts))
+    assert [groups[n]["fingerprint"] % 2**64 for n in range(9)] == list(
+        map(plain_fingerprint, texts)
+    )
     assert [groups[n]["component_id"] for n in range(9)] == [0, 0, 0, 3, 3, 5, 6, 7, 8]
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 40) for seed in range(3))
-    rows = [(None, one), (7, one), (7, one), (9, one.upper()), (7, two), (None, three), (None, three)]
+    rows = [
+        (None, one), (7, one), (7, one), (9, one.upper()), (7, two), (None, three), (None, three)
+    ]
     kept = drop_near_duplicates(corpus(spark, rows))
     assert values_of(kept, "text", "doc_id") == sorted([(one, 7), (two, 7), (three, None)])

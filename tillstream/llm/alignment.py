@@ -12,8 +12,8 @@ def banded_alignment(
 ) -> tuple[int, dict[int, int]]:
     """The best score, and the place in the text of each pattern token that it matches.
 
-    Pattern token ``i`` can match text tokens within ``band`` places of ``i + diagonal``, so the cost
-    does not depend on the text's length. Of equal alignments the one that ends first is taken.
+    Pattern token ``i`` can match text tokens within ``band`` places of ``i + diagonal``, so the
+    cost does not depend on the text's length. Of equal alignments the one that ends first is taken.
     """
     offsets = np.arange(2 * band + 1)
     places = np.arange(len(pattern))[:, None] + diagonal - band + offsets

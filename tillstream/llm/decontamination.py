@@ -3,8 +3,8 @@
 A *tile* is a run of terms that an item and a document share. Tiles are laid longest first and never
 overlap, but they may stand in any order, so an item is found even with its sentences shuffled.
 
-The texts are read once and never shuffled. A bitmap of fixed size tells which of their *seeds*, runs
-of the least tile length, the benchmark may have. Only those stretches go on to the join.
+The texts are read once and never shuffled. A bitmap of fixed size tells which of their *seeds*,
+runs of the least tile length, the benchmark may have. Only those stretches go on to the join.
 """
 
 from functools import partial

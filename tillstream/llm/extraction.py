@@ -19,10 +19,10 @@ from tillstream.llm.page_tree import PARAGRAPHS, Block, Element, parse_page
 # What surrounds an article: by tag, and by the words of a class, id or role.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo related replies reply search share sharing sidebar
-    social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo related replies reply search
+    share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 # Words that name an article, and those that describe a layout, as in "has-sidebar".
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
@@ -47,8 +47,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     block becomes one space, and the blocks are joined by line feeds in page order.
 
     A page that is null, empty or all furniture gives an empty text. Pages are read whole, however
-    long or deep. Of equally good containers the first is taken. Repeated rows are all returned, null
-    ids and URLs pass through, other columns are ignored, and an empty table gives no rows.
+    long or deep. Of equally good containers the first is taken. Repeated rows are all returned,
+    null ids and URLs pass through, other columns are ignored, and an empty table gives no rows.
     """
 
     def extracted(chunk: pa.RecordBatch) -> dict:
@@ -103,8 +103,9 @@ def _leaning(element: Element) -> int:
 def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """Which elements are or lie in furniture.
 
-    Some pages wrap everything in a form or a layout named after its sidebar. Such a wrapper is known
-    by having the main heading and most of the text. An article's own header holds its heading.
+    Some pages wrap everything in a form or a layout named after its sidebar. Such a wrapper is
+    known by having the main heading and most of the text. An article's own header holds its
+    heading.
     """
     landmarks = [(number, 1) for number, e in enumerate(elements) if e.tag in ("h1", "main")]
     landmarks = _subtree_sums(elements, landmarks)

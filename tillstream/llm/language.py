@@ -1,8 +1,8 @@
 """Label the language of every word, and so of every document, with a linear-chain CRF.
 
 A word's features are its prefixes, suffixes and character n-grams, and the languages whose lexicon
-has it. Learned transitions carry the context over words that several languages share. The labels
-of whole documents are enough to learn from: runs of their words are spliced into code-switched text.
+has it. Learned transitions carry the context over words that several languages share. The labels of
+whole documents are enough to learn from: runs of their words are spliced into code-switched text.
 """
 
 from dataclasses import dataclass
@@ -45,8 +45,8 @@ class LanguageSettings:
     """The bounds of a model.
 
     The lexicon is counted over all labelled texts and keeps the ``max_lexicon`` words that are
-    commonest within a language. The weights are fitted in ``steps`` steps on ``max_examples`` texts,
-    about equally many of each language, each lending one run of ``example_words`` words.
+    commonest within a language. The weights are fitted in ``steps`` steps on ``max_examples``
+    texts, about equally many of each language, each lending one run of ``example_words`` words.
     """
 
     max_lexicon: int = 20_000
@@ -58,7 +58,7 @@ class LanguageSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights[feature, language]``, ``transitions[language, next]`` and the lexicon's features."""
+    """``weights[feature, language]``, ``transitions[language, next]`` and the lexicon."""
 
     languages: list[str]
     lexicon: pa.Array
@@ -70,10 +70,12 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
 ) -> LanguageModel:
-    """Learn from ``text, lang`` rows. Rows with a null in either or without a letter are ignored."""
+    """Learn from ``text, lang`` rows. Those with a null or without a letter are ignored."""
     labelled = docs.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    lots = save(labelled.select("lang", F.xxhash64("text").alias("lot")).distinct(), "language-lots")
+    lots = save(
+        labelled.select("lang", F.xxhash64("text").alias("lot")).distinct(), "language-lots"
+    )
     sizes = dict(lots.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The lang column has more than {MAX_LANGUAGES} values")
@@ -218,7 +220,9 @@ def _train(model: LanguageModel, examples: pa.Table, settings: LanguageSettings)
     for _ in range(settings.steps):
         drawn = random.integers(len(runs), size=_SEQUENCES_PER_STEP * _RUNS_PER_SEQUENCE)
         available = np.diff(offsets)[drawn]
-        lengths = np.minimum(available, random.integers(settings.example_words, size=len(drawn)) + 1)
+        lengths = np.minimum(
+            available, random.integers(settings.example_words, size=len(drawn)) + 1
+        )
         starts = offsets[drawn] + random.integers(available - lengths + 1)
         sequences = np.append(0, np.cumsum(lengths))[::_RUNS_PER_SEQUENCE]
         truth = one_hot[np.repeat(languages[drawn], lengths)]

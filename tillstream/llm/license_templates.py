@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A ``text`` that states a ``license``. Words in braces tell it from its relatives and must match."""
+    """A ``text`` that states a ``license``. Its telling phrases, in braces, must match."""
 
     license: str
     kind: str
@@ -31,7 +31,9 @@ _NAMES = {
 }
 
 # The Creative Commons licenses: their conditions, the combinations on offer, and their versions.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CONDITIONS = {
+    "BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"
+}
 _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _VERSIONS = ("3.0", "4.0")
 
@@ -40,46 +42,48 @@ _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work
 
 # Paragraphs of the license texts and of their standard file headers.
 _MIT = """
-    Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-    and associated documentation files (the "Software"), to deal in the Software without restriction,
-    including without limitation the rights to use, copy, modify, merge, publish, distribute,
-    sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-    furnished to do so, subject to the following conditions: The above copyright notice and this
-    permission notice shall be included in all copies or substantial portions of the Software."""
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software
+    without restriction, including without limitation the rights to use, copy, modify, merge,
+    publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+    to whom the Software is furnished to do so, subject to the following conditions: The above
+    copyright notice and this permission notice shall be included in all copies or substantial
+    portions of the Software."""
 _ISC = """
-    Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-    fee is hereby granted, provided that the above copyright notice and this permission notice appear
-    in all copies."""
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or
+    without fee is hereby granted, provided that the above copyright notice and this permission
+    notice appear in all copies."""
 _BSD_TWO_CLAUSES = """
-    Redistribution and use in source and binary forms, with or without modification, are permitted
-    provided that the following conditions are met: 1. Redistributions of source code must retain the
-    above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions
-    in binary form must reproduce the above copyright notice, this list of conditions and the
-    following disclaimer in the documentation and/or other materials provided with the
-    distribution."""
+    Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met: 1. Redistributions of source code
+    must retain the above copyright notice, this list of conditions and the following
+    disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+    this list of conditions and the following disclaimer in the documentation and/or other
+    materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """
     3. Neither the name of the copyright holder nor the names of its contributors may be used to
     {endorse or promote} products derived from this software without specific prior written
     permission."""
 _UNLICENSE = """
-    This is free and {unencumbered} software released into the public domain. Anyone is free to copy,
-    modify, publish, use, compile, sell, or distribute this software, either in source code form or
-    as a compiled binary, for any purpose, commercial or non-commercial, and by any means."""
+    This is free and {unencumbered} software released into the public domain. Anyone is free to
+    copy, modify, publish, use, compile, sell, or distribute this software, either in source
+    code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+    means."""
 _APACHE_HEADER = """
-    Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use this file
-    except in compliance with the License. You may obtain a copy of the License at
+    Licensed under the {Apache} License, Version {2}.0 (the "License"); you may not use this
+    file except in compliance with the License. You may obtain a copy of the License at
     http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
     writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
-    WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
-    language governing permissions and limitations under the License."""
+    WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+    specific language governing permissions and limitations under the License."""
 _MOZILLA_HEADER = """
-    This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0. If a
-    copy of the MPL was not distributed with this file, You can obtain one at
+    This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0. If
+    a copy of the MPL was not distributed with this file, You can obtain one at
     https://mozilla.org/MPL/2.0/."""
 _GNU_HEADER = """
-    This program is free software: you can redistribute it and/or modify it under the terms of the
-    {%s} Public License as published by the Free Software Foundation, either version {%s} of the
-    License, or (at your option) any later version."""
+    This program is free software: you can redistribute it and/or modify it under the terms of
+    the {%s} Public License as published by the Free Software Foundation, either version {%s} of
+    the License, or (at your option) any later version."""
 
 
 def _notices() -> list[Template]:

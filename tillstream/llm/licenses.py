@@ -1,8 +1,8 @@
 """Find license statements by winnowed fingerprints and banded alignment.
 
-The templates are winnowed (Schleimer, Wilkerson and Aiken, SIGMOD 2003) into an inverted index. Each
-hit in a document names a template and the diagonal on which it would lie, and only a band around that
-diagonal is aligned. The corpus is read once and nothing is shuffled.
+The templates are winnowed (Schleimer, Wilkerson and Aiken, SIGMOD 2003) into an inverted index.
+Each hit in a document names a template and the diagonal on which it would lie, and only a band
+around that diagonal is aligned. The corpus is read once and nothing is shuffled.
 """
 
 import re
@@ -40,10 +40,10 @@ def scan_licenses(
     """``doc_id, licenses, matches`` for each row.
 
     A template matches where the share ``min_coverage`` of its terms aligns in order, its braced
-    phrases unbroken among them. Case and punctuation do not count. ``matches`` gives the ``license``,
-    the template's ``kind``, the ``coverage`` and the code points ``[start, end)``, in text order. Of
-    overlapping matches the best fit stays, then the best coverage, then the first template.
-    ``licenses`` are their sorted names.
+    phrases unbroken among them. Case and punctuation do not count. ``matches`` gives the
+    ``license``, the template's ``kind``, the ``coverage`` and the code points ``[start, end)``, in
+    text order. Of overlapping matches the best fit stays, then the best coverage, then the first
+    template. ``licenses`` are their sorted names.
 
     Null and empty texts have no matches. Repeated rows are all returned, other columns are ignored,
     and an empty corpus gives no rows.
@@ -114,12 +114,16 @@ class _Index:
         """The place and fingerprint of every gram that the index has."""
         grams = window_hashes(terms, GRAM_TERMS)
         places = np.flatnonzero(self.may_have[grams & _FILTER_MASK])
-        return [hit for hit in zip(places.tolist(), grams[places].tolist()) if hit[1] in self.postings]
+        return [
+            hit for hit in zip(places.tolist(), grams[places].tolist()) if hit[1] in self.postings
+        ]
 
     def matches(self, terms: np.ndarray, hits: list[tuple[int, int]]) -> Iterator[_Match]:
         """Align each pattern once around each group of neighbouring diagonals that it is hit on."""
         candidates = {
-            (number, place - offset) for place, gram in hits for number, offset in self.postings[gram]
+            (number, place - offset)
+            for place, gram in hits
+            for number, offset in self.postings[gram]
         }
         done = (-1, 0)
         for number, diagonal in sorted(candidates):
@@ -166,7 +170,9 @@ def _scan(chunk: pa.RecordBatch, index: _Index) -> dict:
         for match in _best_disjoint(index.matches(terms[begin:end], own_hits)):
             template = index.patterns[match.pattern].template
             found.append((template.license, template.kind, match.coverage))
-            limits.append((text, tokens.starts[begin + match.first], tokens.ends[begin + match.last]))
+            limits.append(
+                (text, tokens.starts[begin + match.first], tokens.ends[begin + match.last])
+            )
 
     limits = np.array(limits, np.int64).reshape(-1, 3).T
     spans = tokens.character_offsets(limits[0], limits[1:]).T.tolist()

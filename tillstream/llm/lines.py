@@ -5,8 +5,8 @@ to the *leaf* for its token count and leading tokens. Similar lines of a leaf sh
 which the places where they differ are variable.
 
 Drain compares a line with a leaf's clusters in arrival order, which cannot be distributed. Here the
-rest of the line is cut into one more *band* than it may have free fields. Lines of one template then
-agree in a whole band, and those that do form a cluster. Everything runs as Spark SQL.
+rest of the line is cut into one more *band* than it may have free fields. Lines of one template
+then agree in a whole band, and those that do form a cluster. Everything runs as Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -26,8 +26,8 @@ class TemplateRules:
     """When lines share a template, and when a template recurs.
 
     Lines that differ in up to ``free_fields`` places after their ``leading_tokens`` always meet.
-    They share a template if it keeps ``min_constants`` tokens, and the share ``similarity`` of those
-    after the leading ones. Lines that differ only in tokens with digits always share one.
+    They share a template if it keeps ``min_constants`` tokens, and the share ``similarity`` of
+    those after the leading ones. Lines that differ only in tokens with digits always share one.
 
     A template recurs if ``min_documents`` different texts have it. Exact copies count once, since
     they say nothing about boilerplate. With ``keep_first``, the text with the smallest id keeps its
@@ -103,7 +103,7 @@ def _tokens(line: Column) -> Column:
 
 
 def _routed(texts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``key, line_no, form, clusters`` for each line with a token. Equal tokens give equal forms."""
+    """``key, line_no, form, clusters`` for each line with a token. A form hashes all tokens."""
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
     rest = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0))
     bands = rules.free_fields + 1

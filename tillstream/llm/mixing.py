@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import keyed_rows, keyed_texts, salted_join, save, words_of
-from tillstream.operators.ordered import Running, count_before, scan
+from tillstream.operators.ordered import count_before, scan, sum_before
 
 # Adds a ``weight`` to a table of ``source, source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -96,15 +96,6 @@ def _origin(source: str) -> Column:
     return F.struct(F.col(source).cast("string").alias("source"))
 
 
-def _sum_before(value: str) -> Running:
-    return Running(
-        value=F.col(value),
-        fold=F.sum,
-        summarize=lambda value, _: F.sum(value),
-        combine=lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
-    )
-
-
 def _sampled(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sizes = keyed_texts(docs, _origin("source").alias("origin")).select(
         "key",
@@ -116,7 +107,7 @@ def _sampled(docs: DataFrame, recipe: Recipe) -> DataFrame:
     expected = salted_join(sizes, _targets(sizes, recipe), ["origin"], "lot")
     expected = save(expected, "mix-expected")
 
-    lined_up = scan(expected, ["origin"], ["size", "lot"], before=_sum_before("expected"))
+    lined_up = scan(expected, ["origin"], ["size", "lot"], before=sum_before(F.col("expected")))
     start = F.col("before") + F.pmod(F.xxhash64(F.lit(recipe.seed), "origin"), F.lit(_ONE_COPY))
     crossed = F.call_function("div", start % _ONE_COPY + F.col("expected"), F.lit(_ONE_COPY))
     return lined_up.withColumn("copies", crossed)
@@ -153,8 +144,7 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
     if not weight:
         return 0.0
     weighted = sources.where("weight > 0").withColumn("full_at", F.col("limit") / F.col("weight"))
-    filling = scan(
-        weighted, [], ["full_at", "source"], full=_sum_before("limit"), gone=_sum_before("weight")
-    )
+    sums = {"full": sum_before(F.col("limit")), "gone": sum_before(F.col("weight"))}
+    filling = scan(weighted, [], ["full_at", "source"], **sums)
     level = F.try_divide(words * budget - F.col("full"), weight - F.col("gone"))
     return filling.agg(F.max(level)).first()[0]

@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 
 # Classes of HTML elements, by how they take part in a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | {"address", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary"}
+PARAGRAPHS = HEADINGS | {
+    "address", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary"
+}
 _BLOCKS = PARAGRAPHS | frozenset(
     """article aside blockquote body center details dialog div dl fieldset figure footer form header
     hgroup hr html main menu nav ol section table tbody td tfoot th thead tr ul""".split()

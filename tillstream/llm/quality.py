@@ -1,8 +1,8 @@
 """Reject documents whose statistics are outliers for their language and source.
 
-Fixed limits fit no two languages alike. Here each language and source gets a robust estimate of what
-its ordinary documents look like, and a document is judged by its Mahalanobis distance from that.
-The texts are read once, and everything runs as Spark SQL.
+Fixed limits fit no two languages alike. Here each language and source gets a robust estimate of
+what its ordinary documents look like, and a document is judged by its Mahalanobis distance from
+that. The texts are read once, and everything runs as Spark SQL.
 """
 
 from dataclasses import dataclass

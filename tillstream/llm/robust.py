@@ -1,8 +1,8 @@
 """Minimum covariance determinant estimates for any number of groups, in Spark SQL alone.
 
-The estimate is the mean and covariance of the share of a group's rows whose covariance has the least
-determinant. It starts at the coordinate-wise median and is improved by concentration steps, each of
-which keeps the rows nearest to the last estimate (Rousseeuw and Van Driessen, 1999).
+The estimate is the mean and covariance of the share of a group's rows whose covariance has the
+least determinant. It starts at the coordinate-wise median and is improved by concentration steps,
+each of which keeps the rows nearest to the last estimate (Rousseeuw and Van Driessen, 1999).
 
 The identity matrix is added to every covariance, so that a feature that is constant in a group
 leaves it invertible. Features must therefore come in units of what counts as no difference.

@@ -15,7 +15,8 @@ WITH docs AS ({_WORDS}), placed AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
     QUALIFY place + 49 <= n_words
 ), repeats AS (
-    SELECT doc_id, place, phrase FROM windows QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id
+    SELECT doc_id, place, phrase FROM windows
+    QUALIFY min(doc_id) OVER (PARTITION BY phrase) < doc_id
 ), kept AS (
     SELECT doc_id, place, word
     FROM placed LEFT JOIN repeats USING (doc_id, place)
@@ -33,7 +34,8 @@ TEXT_STATISTICS_SQL = rf"""
 WITH docs AS ({_WORDS}), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs
 ), windows AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS phrase
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER along || ' ' || lead(word, 2) OVER along AS phrase
     FROM placed
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (

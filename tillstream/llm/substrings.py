@@ -6,8 +6,8 @@ anchors, so the anchor says which shard can know a window:
 
 1. Every document is cut into *pieces*, each a run of windows with one anchor. A piece whose anchor
    is in no other document cannot repeat anything, and its text is not moved.
-2. The other pieces meet in *cells* by anchor. A common anchor gets many cells of bounded size, which
-   tell each other the first document of each of their windows.
+2. The other pieces meet in *cells* by anchor. A common anchor gets many cells of bounded size,
+   which tell each other the first document of each of their windows.
 3. A few cells make a shard. It confirms which passages recur, compiles them into an automaton and
    streams its pieces through it to locate every occurrence.
 """

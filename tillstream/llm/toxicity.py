@@ -1,8 +1,8 @@
 """Score toxicity by the votes of the nearest labelled examples under TF-IDF cosine.
 
-A few abusive words decide a long document's label, so over the whole vocabulary its neighbours would
-merely share its topic. The vectors therefore span the terms that the labels show to matter. Document
-frequencies come from the whole corpus, and within that space the search is exact.
+A few abusive words decide a long document's label, so over the whole vocabulary its neighbours
+would merely share its topic. The vectors therefore span the terms that the labels show to matter.
+Document frequencies come from the whole corpus, and within that space the search is exact.
 """
 
 from collections import defaultdict
@@ -55,9 +55,9 @@ def score_toxicity(
     that has it and how many toxic and harmless ones do. Ties go by the vectors' terms.
 
     A text without such terms, null or empty too, gets the toxic share of such examples; without any
-    labels all scores are 0. Labels with a null, or without a document, are ignored. Examples with one
-    text count once, as toxic if any is. Repeated rows are all returned, other columns are ignored,
-    and an empty corpus gives no rows.
+    labels all scores are 0. Labels with a null, or without a document, are ignored. Examples with
+    one text count once, as toxic if any is. Repeated rows are all returned, other columns are
+    ignored, and an empty corpus gives no rows.
     """
     texts = keyed_texts(docs)
     examples = save(_examples(texts, labels, settings.max_examples), "toxicity-examples")
