@@ -1,9 +1,9 @@
 """Turn raw documents into a training mix: filter, strip, deduplicate, decontaminate and sample.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus data set, and
-works on all that the stage before it kept. All but the last return the columns that they were given.
-Nulls, repeated rows and extra columns are treated as the stage's operator says, and an empty table
-passes through every stage.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus data set,
+and works on all that the stage before it kept. All but the last return the columns that they were
+given. Nulls, repeated rows and extra columns are treated as the stage's operator says, and an empty
+table passes through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
