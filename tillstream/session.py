@@ -13,14 +13,16 @@ SMALL_FILE_DEFAULTS = {"spark.sql.files.openCostInBytes": "16k"}
 # Spark's usual way of writing times to Parquet has no statistics for readers to skip data by.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Split a hot key in a join even where that costs one more shuffle afterwards.
+SKEW_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 _JOB_DEFAULTS = {
     "spark.app.name": "tillstream",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Split a hot key in a join even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_DEFAULTS,
     # Recording where each column expression was written takes longer than a small batch runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     _LISTING_TASKS: "64",

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstream.folders import Folder, OwnFolder, literal_glob, read_paths, write_parquet
+from tillstream.session import SKEW_DEFAULTS, session_defaults
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -44,7 +45,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def written_to(rows: DataFrame, folder: Folder) -> DataFrame:
     """Like :func:`materialize`, in a new folder of the caller's choice."""
-    rows.write.parquet(folder.path)
+    with session_defaults(rows.sparkSession, SKEW_DEFAULTS):
+        rows.write.parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(folder.path))
 
 
