@@ -2,6 +2,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import by_id, prose, table_rows
 from tillstream.llm import queries
@@ -10,6 +12,8 @@ from tillstream.llm.extraction import main_text
 FIRST, SECOND, OTHER = (f"{prose(n, 12)}, {prose(-n, 12)}, and so on." for n in (1, 2, 3))
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 9)}, more</a>' for n in range(9))
+MARKUP = """<p>|</p>|<div>|</div>|<li>|<td>|<br>|<a href>|</a>|<b hidden>|</b>|<nav>|<article class>|\
+</body>|<script>|</script>|<svg/>|<!--|-->|<![|<!|<?|</|<|>|"|&|&#xD800;|\0| |\n|word,""".split("|")
 
 
 def test_each_page_gives_the_blocks_of_its_article(spark, sample_data):
@@ -69,3 +73,10 @@ def test_pages_without_an_article_and_very_long_ones():
     assert [main_text(page) for page in ("", "<p> </p>", f"<nav>{LINKS}</nav>")] == [""] * 3
     assert main_text("plain  text") == "plain text"
     assert main_text(BODY * 3000) == "\n".join([FIRST, SECOND] * 3000)
+
+
+@given(st.lists(st.sampled_from([*MARKUP, "&#" + "9" * 5000]), max_size=25))
+@settings(deadline=None, database=None, max_examples=500)
+def test_any_tag_soup_gives_trimmed_blocks(pieces):
+    text = main_text("".join(pieces))
+    assert all(block and block == " ".join(block.split()) for block in text.splitlines())

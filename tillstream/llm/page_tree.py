@@ -32,6 +32,9 @@ _IMPLIED_ENDS = {
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Far beyond any code point, and at some length Python refuses even to read the number.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+
 
 @dataclass(slots=True)
 class Element:
@@ -56,7 +59,7 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and the visible blocks, both in page order."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.folders import Folder
 from tillstream.sources.tables import table_path
+from tillstream.workspace import spread
 
 CORPUS_SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -11,7 +13,16 @@ CORPUS_SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
+_ROW_GROUP_BYTES = 128 * 1024**2
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus data set."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One table of a corpus data set.
+
+    A single small file tends to be one row group, which one task would have to work through alone.
+    Its rows are shared among the cores.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.schema(CORPUS_SCHEMAS[name]).parquet(path)
+    is_one_split = len(rows.inputFiles()) == 1 and Folder(spark, path).size() <= _ROW_GROUP_BYTES
+    return spread(rows) if is_one_split else rows
