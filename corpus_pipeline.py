@@ -6,6 +6,8 @@ given. Nulls, repeated rows and extra columns are treated as the stage's operato
 table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tillstream.llm.quality import drop_low_quality
 from tillstream.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, TRAINING_MIX
 from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.tables import read_corpus_table
+from tillstream.session import start_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with the documents and benchmark tables")
+    parser.add_argument("output", help="a new folder for the mix, as Parquet")
+    options = parser.parse_args()
+    run(start_session({}), options.data_dir).write.parquet(options.output)
