@@ -12,8 +12,10 @@ from tillstream.llm.extraction import main_text
 FIRST, SECOND, OTHER = (f"{prose(n, 12)}, {prose(-n, 12)}, and so on." for n in (1, 2, 3))
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 9)}, more</a>' for n in range(9))
-MARKUP = """<p>|</p>|<div>|</div>|<li>|<td>|<br>|<a href>|</a>|<b hidden>|</b>|<nav>|<article class>|\
-</body>|<script>|</script>|<svg/>|<!--|-->|<![|<!|<?|</|<|>|"|&|&#xD800;|\0| |\n|word,""".split("|")
+MARKUP = (
+    "<p>|</p>|<div>|</div>|<li>|<td>|<br>|<a href>|</a>|<b hidden>|</b>|<nav>|<article class>|"
+    '</body>|<script>|</script>|<svg/>|<!--|-->|<![|<!|<?|</|<|>|"|&|&#xD800;|\0| |\n|word,'
+).split("|")
 
 
 def test_each_page_gives_the_blocks_of_its_article(spark, sample_data):
@@ -40,7 +42,7 @@ def test_each_page_gives_the_blocks_of_its_article(spark, sample_data):
         f"<header><h1>Site</h1></header><div><p><b>{FIRST}<p>{SECOND}</b></div><footer>{OTHER}",
         "<div>" * 5000 + BODY,
     ],
-    ids=range(11),
+    ids=range(10),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"

@@ -8,7 +8,7 @@ from tests.llm.support import by_id, corpus, prose, table_rows
 from tests.support import columns, values_of
 from tillstream.llm import queries
 from tillstream.llm.neighbours import BlockMaxIndex
-from tillstream.llm.toxicity import isotonic_curve, score_toxicity
+from tillstream.llm.toxicity import ToxicitySettings, isotonic_curve, score_toxicity
 
 
 def test_the_index_finds_the_exact_neighbours_and_skips_blocks(monkeypatch):
@@ -63,6 +63,14 @@ def test_a_score_depends_on_the_text_alone_and_names_its_evidence(spark):
     assert rows[100]["neighbours"] == [{"doc_id": 0, "cosine": cosine, "toxic": 10, "harmless": 0}]
 
 
+def test_edited_copies_of_one_toxic_text_do_not_crowd_out_other_terms(spark):
+    texts = [f"{prose('copied', 200)} {prose(n, 1)}" for n in range(40)]
+    texts += [f"{prose(n, 30)} {'zut' * (n < 60)}" for n in range(40, 300)]
+    labels = columns(spark, doc_id=list(range(300)), toxic=[int(n < 60) for n in range(300)])
+    scores = score_toxicity(corpus(spark, [*texts, "zut"]), labels, ToxicitySettings(max_terms=20))
+    assert by_id(scores)[300]["score"] > 0.9
+
+
 def test_without_labels_all_scores_are_zero(spark):
     labels = columns(spark, doc_id=[0], toxic=[1]).limit(0)
     assert values_of(score_toxicity(corpus(spark, ["a", ""]), labels), "score") == [0, 0]

@@ -21,6 +21,7 @@ from tillstream.llm.tokens import as_lists, split_terms
 
 STEM_LENGTHS = (4, 6)
 
+_NOMINATIONS = 8
 _VERDICT = (
     "score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, cosine: double, toxic: int, harmless: int>>"
@@ -34,12 +35,14 @@ _Bag = tuple[tuple[int, ...], tuple[int, ...]]
 class ToxicitySettings:
     """``max_examples`` labelled texts, chosen by hash, and ``max_terms`` terms bound the model.
 
-    A term is a case-folded word or a stem of its first letters. It matters if toxic examples have
-    it ``min_lift`` times as often as others, with a likelihood-ratio statistic of ``min_evidence``.
+    A term is a case-folded word or a stem of its first letters. It is a candidate if toxic examples
+    have it ``min_lift`` times as often as others, with a likelihood-ratio statistic of
+    ``min_evidence``.
     """
 
     neighbours: int = 10
     max_examples: int = 20_000
+    max_candidates: int = 50_000
     max_terms: int = 512
     min_lift: float = 10.0
     min_evidence: float = 20.0
@@ -61,10 +64,12 @@ def score_toxicity(
     """
     texts = keyed_texts(docs)
     examples = save(_examples(texts, labels, settings.max_examples), "toxicity-examples")
-    vocabulary = _telling_terms(texts, examples, settings)
-    counting = partial(_bags, vocabulary=vocabulary)
+    candidates = _telling_terms(texts, examples, settings)
+    counting = partial(_bags, vocabulary=pa.array(candidates, pa.string()))
     bags = map_chunks(texts, counting, f"{KEY_FIELD}, terms array<int>, counts array<int>")
     bags = save(bags, "toxicity-bags")
+    chosen = _nominated(bags, examples, settings.max_terms)
+    bags, vocabulary = _narrowed(bags, chosen), [candidates[number] for number in chosen]
 
     known = bags.join(F.broadcast(examples), "key").distinct().toArrow()
     model = _Model(known, vocabulary, _rarities(bags, len(vocabulary)), settings.neighbours)
@@ -119,6 +124,7 @@ def _label_counts(chunk: pa.RecordBatch) -> dict:
 
 
 def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> list[str]:
+    """The candidate terms, the most telling first."""
     n_toxic, n_harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     toxic, harmless = F.col("toxic"), F.col("harmless")
 
@@ -140,14 +146,33 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySett
         .where(toxic * n_harmless >= harmless * n_toxic * settings.min_lift)
         .where(evidence >= settings.min_evidence)
         .orderBy(evidence.desc(), "term")
-        .limit(settings.max_terms)
+        .limit(settings.max_candidates)
     )
     return [row.term for row in telling.collect()]
 
 
-def _bags(chunk: pa.RecordBatch, vocabulary: list[str]) -> dict:
+def _nominated(bags: DataFrame, examples: DataFrame, limit: int) -> list[int]:
+    """The numbers of the candidates that are among the most telling of some toxic example.
+
+    Edited copies of one toxic text make all its words look telling. They nominate the same few, and
+    so cannot crowd out the terms that explain the other examples.
+    """
+    toxic = bags.join(F.broadcast(examples.where("toxic")), "key")
+    nominees = toxic.select(F.explode(F.slice("terms", 1, _NOMINATIONS)).alias("term")).distinct()
+    return [row.term for row in nominees.orderBy("term").limit(limit).collect()]
+
+
+def _narrowed(bags: DataFrame, chosen: list[int]) -> DataFrame:
+    """The bags with only the chosen terms, numbered anew."""
+    numbers = F.lit(chosen).cast("array<int>")
+    kept = F.filter(F.arrays_zip("terms", "counts"), lambda pair: pair["terms"].isin(chosen))
+    terms = F.transform("kept.terms", lambda term: F.array_position(numbers, term).cast("int") - 1)
+    return bags.withColumn("kept", kept).select("key", terms.alias("terms"), "kept.counts")
+
+
+def _bags(chunk: pa.RecordBatch, vocabulary: pa.Array) -> dict:
     owners, spelled, spellings = _spellings(chunk["text"])
-    numbers = pc.index_in(spellings, pa.array(vocabulary, pa.string())).fill_null(-1)
+    numbers = pc.index_in(spellings, vocabulary).fill_null(-1)
     terms = numbers.to_numpy()[spelled]
     owners, terms, counts = _count_pairs(owners[terms >= 0], terms[terms >= 0])
     return {
