@@ -46,7 +46,16 @@ def break_connection_after_merge(monkeypatch, times):
     monkeypatch.setattr(database, "execute", unreliable)
 
 
-def test_values_come_back_unchanged(table):
+@pytest.fixture(params=["UTC", "America/New_York"])
+def machine_zone(spark, request):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+def test_values_come_back_unchanged(table, machine_zone):
     skipped_by_summer_time = datetime(2024, 3, 10, 2, 30, 0, 123_456, UTC)
     event = stored(0, user_id=EMOJI * 20, product_name=" it's ", product_category="", price=None)
     event |= {"event_timestamp": skipped_by_summer_time, "ingested_at": NOON}

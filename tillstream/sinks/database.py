@@ -86,16 +86,36 @@ class Dialect:
     units_per_character: int
     skip_known_ids: str
     has_comments: bool
+    time_from_text: str
+    time_as_text: str
 
 
 DIALECTS = {
-    "postgresql": Dialect("UUID", 1, "ON CONFLICT (event_id) DO NOTHING", has_comments=True),
-    # Derby measures text in UTF-16 units, of which a character may take two.
+    "postgresql": Dialect(
+        id_type="UUID",
+        units_per_character=1,
+        skip_known_ids="ON CONFLICT (event_id) DO NOTHING",
+        has_comments=True,
+        time_from_text="CAST({0} AS TIMESTAMP)",
+        time_as_text=f"CAST({{0}} AS {_TIME_TEXT})",
+    ),
+    # Derby measures text in UTF-16 units, of which a character may take two. Its casts pass times
+    # through the JVM's zone, which moves those that a change to summer time skips there.
     "derby": Dialect(
-        "VARCHAR(36)",
-        2,
-        "WHERE NOT EXISTS (SELECT 1 FROM {table} known WHERE known.event_id = staged.event_id)",
+        id_type="VARCHAR(36)",
+        units_per_character=2,
+        skip_known_ids=(
+            "WHERE NOT EXISTS (SELECT 1 FROM {table} known WHERE known.event_id = staged.event_id)"
+        ),
         has_comments=False,
+        time_from_text="TIMESTAMP({0})",
+        time_as_text=(
+            "SUBSTR(CHAR(10000 + YEAR({0})), 2, 4) || '-' || SUBSTR(CHAR(100 + MONTH({0})), 2, 2) "
+            "|| '-' || SUBSTR(CHAR(100 + DAY({0})), 2, 2) "
+            "|| ' ' || SUBSTR(CHAR(100 + HOUR({0})), 2, 2) "
+            "|| ':' || SUBSTR(CHAR(100 + MINUTE({0})), 2, 2) "
+            f"|| SUBSTR(CAST({{0}} AS {_TIME_TEXT}), 17)"
+        ),
     ),
 }
 
@@ -157,26 +177,29 @@ class EventDatabase:
         conditions = [self._equals(name, value) for name, value in lookup.texts().items()]
         start, end = (time and as_utc(time) for time in (lookup.start, lookup.end))
         if start or end:
-            conditions.append(_range("event_timestamp", start, end))
+            conditions.append(self._range("event_timestamp", start, end))
         if lookup.user_id is not None or lookup.product_id is not None:
             return self._fetch(conditions, ["1 = 1"])
         if not (start and end):
             return self._fetch(conditions, self._id_ranges())
         parts = self.database.connections
         cuts = [start + (end - start) * part // parts for part in range(parts + 1)]
-        return self._fetch(conditions, [_range("event_timestamp", *cut) for cut in pairwise(cuts)])
+        return self._fetch(
+            conditions, [self._range("event_timestamp", *cut) for cut in pairwise(cuts)]
+        )
 
     def last_stored_at(self) -> datetime | None:
         """The latest ``ingested_at`` in the table."""
-        query = f"SELECT CAST(MAX(ingested_at) AS {_TIME_TEXT}) FROM {self.database.table}"
-        text = self._first_value(query)
+        latest = f"(SELECT MAX(ingested_at) AS stored_at FROM {self.database.table}) latest"
+        as_text = self._dialect.time_as_text.format("stored_at")
+        text = self._first_value(f"SELECT {as_text} FROM {latest}")
         return as_utc(datetime.fromisoformat(text)) if text else None
 
     def stored_between(self, first: datetime | None, last: datetime | None) -> DataFrame:
         """The events stored from ``first`` or the start through ``last``, or at no time."""
         if last is None:
             return self._fetch(["ingested_at IS NULL"], self._id_ranges())
-        timed = [_range("ingested_at", first, None), f"ingested_at <= {_literal(last)}"]
+        timed = [self._range("ingested_at", first, None), f"ingested_at <= {self._literal(last)}"]
         return self._fetch(timed, self._id_ranges()).union(self.stored_between(None, None))
 
     def insert(
@@ -248,7 +271,8 @@ class EventDatabase:
     def merge_statement(self, staging: str) -> str:
         """The statement that moves the unseen rows of a staging table into the event table."""
         table = self.database.table
-        casts = {name: f"CAST(NULLIF({name}, '') AS TIMESTAMP)" for name in _TIMES}
+        from_text = self._dialect.time_from_text.format
+        casts = {name: from_text(f"NULLIF({name}, '')") for name in _TIMES}
         casts["event_id"] = f"CAST(event_id AS {self._dialect.id_type})"
         values = (casts.get(name, name) for name in STORED_FIELDS)
         # DISTINCT, because a task that is run again stages its rows again.
@@ -334,8 +358,8 @@ class EventDatabase:
 
     def _fetch(self, conditions: Sequence[str], parts: list[str]) -> DataFrame:
         """The rows that meet all conditions, over one connection for each of the ``parts``."""
-        as_text = ", ".join(f"CAST({name} AS {_TIME_TEXT}) AS {name}_text" for name in _TIMES)
-        query = f"SELECT {', '.join(STORED_FIELDS)}, {as_text} FROM {self.database.table}"
+        texts = (f"{self._dialect.time_as_text.format(name)} AS {name}_text" for name in _TIMES)
+        query = f"SELECT {', '.join([*STORED_FIELDS, *texts])} FROM {self.database.table}"
         rows = self.spark.read.option("fetchsize", self.database.rows_per_request).jdbc(
             self.database.url,
             f"({query} WHERE {' AND '.join(conditions) or '1 = 1'}) events",
@@ -349,12 +373,24 @@ class EventDatabase:
         # Some databases pad the shorter of two texts with spaces before they compare them.
         wide = sum(ord(character) > 0xFFFF for character in text)
         length = len(text) + wide * (self._dialect.units_per_character - 1)
-        return f"{column} = {_literal(text)} AND LENGTH({column}) = {length}"
+        return f"{column} = {self._literal(text)} AND LENGTH({column}) = {length}"
+
+    def _literal(self, value: str | datetime) -> str:
+        """A text or a UTC time in SQL. Spark's JDBC reader cannot bind parameters."""
+        if isinstance(value, datetime):
+            text = as_utc(value).replace(tzinfo=None).isoformat(" ", "microseconds")
+            return self._dialect.time_from_text.format(f"'{text}'")
+        return "'" + value.replace("'", "''") + "'"
+
+    def _range(self, column: str, low: str | datetime | None, high: str | datetime | None) -> str:
+        ends = ((">=", low), ("<", high))
+        limits = [f"{column} {test} {self._literal(end)}" for test, end in ends if end]
+        return " AND ".join(limits) or "1 = 1"
 
     def _id_ranges(self) -> list[str]:
         parts = self.database.connections
         cuts = [None, *(str(UUID(int=2**128 * part // parts)) for part in range(1, parts)), None]
-        return [_range("event_id", *cut) for cut in pairwise(cuts)]
+        return [self._range("event_id", *cut) for cut in pairwise(cuts)]
 
 
 def execute(connection, sql: str, *parameters: str | int) -> int:
@@ -394,16 +430,3 @@ def _table_exists(connection, table: str) -> bool:
 
 def _catalog_name(about, table: str) -> str:
     return table.upper() if about.storesUpperCaseIdentifiers() else table.lower()
-
-
-def _literal(value: str | datetime) -> str:
-    """A text or a UTC time in standard SQL. Spark's JDBC reader cannot bind parameters."""
-    if isinstance(value, datetime):
-        text = as_utc(value).replace(tzinfo=None).isoformat(" ", "microseconds")
-        return f"CAST('{text}' AS TIMESTAMP)"
-    return "'" + value.replace("'", "''") + "'"
-
-
-def _range(column: str, low: str | datetime | None, high: str | datetime | None) -> str:
-    ends = ((">=", low), ("<", high))
-    return " AND ".join(f"{column} {test} {_literal(end)}" for test, end in ends if end) or "1 = 1"
