@@ -185,10 +185,8 @@ def test_totals_take_each_commit_once_under_a_fixed_clock(spark, store, folder):
     ]
 
 
-def test_state_partitions_are_a_setting(spark, store, tmp_path):
-    session = spark.newSession()
-    session.conf.unset("spark.sql.shuffle.partitions")
-    table = ProductTotals(Folder(session, str(tmp_path / "totals")))
-    Follower(EventStore(session, store.folder.path), table, state_partitions=3).catch_up()
+def test_state_partitions_are_a_setting_that_leaves_the_session_alone(spark, store, folder):
+    table, before = ProductTotals(folder / "totals"), spark.conf.getAll
+    Follower(store, table, state_partitions=3).catch_up()
     assert [name for name in (table.progress / "state/0").names() if name.isdigit()] == list("012")
-    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+    assert spark.conf.getAll == before

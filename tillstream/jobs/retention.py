@@ -17,14 +17,13 @@ from tillstream.sources.landing import scan_files
 from tillstream.sources.listings import files_read, listed_paths
 from tillstream.sources.originals import Originals
 from tillstream.sources.records import is_visible
-from tillstream.workspace import shared_folder, written_to
+from tillstream.workspace import set_aside
 
 
 class LandingRetention:
     """The landing folder, the ingest job's progress, and an archive with a subfolder per pass."""
 
     def __init__(self, spark: SparkSession, settings: Settings):
-        self.spark = spark
         self.settings = settings
         self.landing = Folder(spark, settings.landing.folder)
         self.archive = Folder(spark, settings.store.folder) / "archive"
@@ -51,8 +50,7 @@ class LandingRetention:
         files = self._landed().where("is_read").withColumn("name", F.col("file_name"))
         old = self._originals.restore(files, "modified_at").where(F.col("modified_at") < limit)
         target = self.archive / f"pass={max(self._passes(), default=0) + 1}"
-        with shared_folder(self.spark).staging() as scratch:
-            moves = written_to(old.select("name", F.col("name").alias("new_name")), scratch / "old")
+        with set_aside(old.select("name", F.col("name").alias("new_name"))) as moves:
             move_files(moves, self.landing, target)
             return moves.count()
 

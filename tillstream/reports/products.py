@@ -93,16 +93,20 @@ def product_label_history(events: DataFrame) -> DataFrame:
         previous=last_before(label),
         position=count_before(),
     )
-    changes = numbered.where(~label.eqNullSafe(F.col("previous"))).drop("previous")
+    # The same pass counts each product's other events, in a row without a change.
+    event = F.struct(*numbered.drop("previous").columns)
+    change = F.when(~label.eqNullSafe(F.col("previous")), event)
+    counted = materialize(numbered.groupBy(*product, change.alias("change")).count(), "labels")
+    sizes = counted.groupBy(*product).agg(F.sum("count").alias("count"))
     versions = scan(
-        materialize(changes, "label-changes"),
+        counted.where(F.col("change").isNotNull()).select("change.*"),
         product,
         in_time,
         earlier_versions=count_before(),
         following=first_after(F.struct("event_timestamp", "position")),
     )
     end_position = F.coalesce("following.position", "count")
-    return lookup_join(versions, events.groupBy(*product).count(), product).select(
+    return lookup_join(versions, sizes, product).select(
         "product_id",
         (F.col("earlier_versions") + 1).alias("version_no"),
         "product_name",

@@ -130,7 +130,7 @@ class EventStore:
             for number, name, rows in commits:
                 appends.commit_folder(number).write_json(NOTE, {"name": name, "rows": rows})
             staged.move("appends", self.folder, "appends")
-        self.create()
+        self.create()._update_index()
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """All stored events, or those that happened on the given UTC dates."""

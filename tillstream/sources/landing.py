@@ -6,7 +6,7 @@ a file's bytes are taken as UTF-8 text, whatever its name says.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -106,10 +106,12 @@ class BatchReader:
     """Reads batches of files into the rows that ``transform`` makes of their record lines.
 
     The lines also have ``read_at``, which a stream saves with its batch, so that a replay sees the
-    same time. The rows must keep ``file_name`` and ``line_no``.
+    same time. The rows must keep ``file_name`` and ``line_no``. ``hold`` keeps them while a batch
+    is open, so that its files are parsed once.
     """
 
     transform: Callable[[DataFrame], DataFrame]
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached
 
     def prepare(self, files: DataFrame) -> DataFrame:
         """The part that a stream plans only once: the small files' rows and a list of all files."""
@@ -118,15 +120,16 @@ class BatchReader:
 
     @contextmanager
     def open(self, prepared: DataFrame, **counts: Column) -> Iterator[FileBatch]:
-        """Complete a prepared batch with its large files, and cache its rows while it is open.
+        """Complete a prepared batch with its large files, and hold its rows while it is open.
 
-        ``counts`` are conditions whose rows are counted in the pass that fills the cache. The copy
+        ``counts`` are conditions whose rows are counted along with the files. The copy
         of the large files' lines is removed when the batch is closed.
         """
         spark, is_row = prepared.sparkSession, F.col("file").isNull()
         tallies = [F.count_if(is_row & test).alias(name) for name, test in counts.items()]
         with ExitStack() as held:
-            summary = _summarize(held.enter_context(cached(prepared)), *tallies)
+            prepared = held.enter_context(self.hold(prepared))
+            summary = _summarize(prepared, *tallies)
             if summary.has_wildcards:
                 # Spark repeats all files of a micro-batch for each name with a character like "[".
                 prepared = prepared.dropDuplicates(["file", "file_name", "line_no"])
@@ -134,7 +137,7 @@ class BatchReader:
                 scratch = held.enter_context(shared_folder(spark).staging())
                 lines = _large_file_lines(prepared, summary, scratch)
                 lines = lines.withColumn("read_at", F.timestamp_micros(F.lit(summary.read_at)))
-                more = held.enter_context(cached(self.transform(lines)))
+                more = held.enter_context(self.hold(self.transform(lines)))
                 # Without the alias Spark merges the two unions, and no longer finds the cache.
                 prepared = prepared.alias("cached").unionByName(more, allowMissingColumns=True)
             if summary.has_wildcards or summary.large_endings:

@@ -20,6 +20,9 @@ class Follower:
     A new follower starts from the store's current generation and then reads only later commits, so
     it needs nothing that earlier compactions replaced and never sees what later ones rewrite. If a
     folder is removed before the follower has read it, the follower fails rather than skip events.
+
+    A table keeps the ``state_partitions`` of its first start for good. With 0 they are the
+    session's shuffle partitions if it sets them, and otherwise its cores.
     """
 
     def __init__(self, store: EventStore, table: LiveTable, state_partitions: int = 0):
@@ -30,13 +33,11 @@ class Follower:
 
     def start(self, interval_seconds: float = 10) -> StreamingQuery:
         """Follow the store until the query is stopped, resuming where the last run ended."""
-        return self.table.start(
-            self._stream(), interval_seconds, self.state_partitions, self._check
-        )
+        return self.table.start(self._stream(), interval_seconds, self._check)
 
     def catch_up(self) -> DataFrame:
         """Work off the commits that are waiting, and return the table."""
-        return self.table.catch_up(self._stream(), self.state_partitions)
+        return self.table.catch_up(self._stream())
 
     @cached_property
     def _start(self) -> dict:
@@ -49,7 +50,12 @@ class Follower:
 
     def _stream(self) -> DataFrame:
         self._check()
-        return self.store.stream(self._start["generation"], self._read_in_time)
+        store = self.store
+        if self.state_partitions:
+            # The stream gets a session of its own, so that the caller's stays as it is.
+            store = EventStore(store.spark.newSession(), store.folder.path)
+            store.spark.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return store.stream(self._start["generation"], self._read_in_time)
 
     def _check(self) -> None:
         """Make sure that the finished batches hold all that has gone since the last check."""

@@ -28,16 +28,15 @@ class LiveTable(ABC):
         self,
         stream: DataFrame,
         interval_seconds: float = 10,
-        state_partitions: int = 0,
         before_batch: Callable[[], None] | None = None,
     ) -> StreamingQuery:
         """Follow a stream, resuming where the last run stopped."""
-        writer = self._writer(stream, before_batch)
-        return start_paced(writer, self.progress, interval_seconds, state_partitions)
+        progress = Folder(stream.sparkSession, self.progress.path)
+        return start_paced(self._writer(stream, before_batch), progress, interval_seconds)
 
-    def catch_up(self, stream: DataFrame, state_partitions: int = 0) -> DataFrame:
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off what the stream holds now, and return the table."""
-        run_backlog(self._writer(stream), self.progress, state_partitions)
+        run_backlog(self._writer(stream), Folder(stream.sparkSession, self.progress.path))
         return self.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -59,6 +59,13 @@ def materialize_measured(
     return materialize(observed, label), observation.get
 
 
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in the shared folder for the length of a block. This suits input of any size."""
+    with shared_folder(rows.sparkSession).staging() as scratch:
+        yield written_to(rows, scratch / "rows")
+
+
 @contextmanager
 def split_by(rows: DataFrame, number: Column) -> Iterator[Iterator[tuple[int, DataFrame]]]:
     """For the length of a block: each value of ``number``, ascending, and the rows that have it.
