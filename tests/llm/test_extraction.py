@@ -40,9 +40,11 @@ def test_each_page_gives_the_blocks_of_its_article(spark, sample_data):
         f'<div>{BODY}<p hidden>{OTHER}<div style="display: none">{OTHER}</div><!-- {OTHER} -->',
         f'<title>T</title><script>"</p>{OTHER}"</script><style>p{{}}</style><![odd]>{BODY}</div>',
         f"<header><h1>Site</h1></header><div><p><b>{FIRST}<p>{SECOND}</b></div><footer>{OTHER}",
+        f"<article>{BODY}<section><article><p>{OTHER}</article></section></article>",
+        f"<div><p>{OTHER}</p></div><div>{BODY}</div>",
         "<div>" * 5000 + BODY,
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{FIRST}\n{SECOND}"

@@ -20,9 +20,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     posteriors, pairs = np.zeros((11, 3)), np.zeros((3, 3))
     for tokens in (list(range(*ends)) for ends in pairwise(bounds) if ends[0] < ends[1]):
         paths = np.array(list(product(range(3), repeat=len(tokens))))
-        logs = scores[tokens, paths].sum(axis=1) + transitions[
-            paths[:, :-1], paths[:, 1:]
-        ].sum(axis=1)
+        moves = transitions[paths[:, :-1], paths[:, 1:]]
+        logs = scores[tokens, paths].sum(axis=1) + moves.sum(axis=1)
         for path, chance in zip(paths, np.exp(logs) / np.exp(logs).sum()):
             posteriors[tokens, path] += chance
             np.add.at(pairs, (path[:-1], path[1:]), chance)

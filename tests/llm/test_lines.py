@@ -58,6 +58,5 @@ def test_all_recurring_lines_go_and_every_template_recurs(spark, sample_data):
         assert all(len(holders[" ".join(words(line))]) < 5 for line in kept)
     for template in {drop["template"] for row in rows.values() for drop in row["dropped"]}:
         pattern = re.compile(r"\S+".join(map(re.escape, template.split("<*>"))))
-        assert len(
-            set().union(*(holders[line] for line in filter(pattern.fullmatch, holders)))
-        ) >= 5
+        matching = filter(pattern.fullmatch, holders)
+        assert len(set().union(*(holders[line] for line in matching))) >= 5

@@ -34,7 +34,7 @@ _PARTS_OF_TEXT = PARAGRAPHS | {"blockquote", "dl", "figure", "hgroup", "ol", "ul
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 10
 _SIBLING_SHARE = 0.2
-_MIN_SIBLING_POINTS = 3
+_MIN_SIBLING_POINTS = 10
 _PROSE_LINK_DENSITY = 0.25
 _MENU_LINK_DENSITY = 0.6
 
@@ -104,21 +104,23 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """Which elements are or lie in furniture.
 
     Some pages wrap everything in a form or a layout named after its sidebar. Such a wrapper is
-    known by having the main heading and most of the text. An article's own header holds its
-    heading.
+    known by having the main heading and most of the text. Within an article, whatever holds that
+    heading stays, and a lesser article is a reader's comment.
     """
     landmarks = [(number, 1) for number, e in enumerate(elements) if e.tag in ("h1", "main")]
     landmarks = _subtree_sums(elements, landmarks)
     prose = _subtree_sums(elements, [(b.element, len(b.text) - b.link_length) for b in blocks])
-    furniture, in_article = [False] * len(elements), [False] * len(elements)
+    furniture, articles = [False] * len(elements), [0] * len(elements)
     for number, element in enumerate(elements):
-        in_article[number] = in_article[element.parent] or element.tag == "article"
+        outer = articles[element.parent]
+        articles[number] = number if element.tag == "article" else outer
+        is_comment = element.tag == "article" and outer > 0 and 2 * prose[number] < prose[outer]
         is_wrapper = element.tag not in ("header", "nav", "footer") and 2 * prose[number] > prose[0]
-        is_spared = element.tag in ("html", "body") or (
-            landmarks[number] > 0 and (is_wrapper or in_article[element.parent])
+        is_spared = element.tag in ("html", "body", "main") or (
+            landmarks[number] > 0 and (is_wrapper or articles[number] > 0)
         )
-        is_marked = element.block == number and not is_spared and _leaning(element) < 0
-        furniture[number] = furniture[element.parent] or is_marked
+        is_marked = element.block == number and (is_comment or _leaning(element) < 0)
+        furniture[number] = furniture[element.parent] or (is_marked and not is_spared)
     return furniture
 
 
