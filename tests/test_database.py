@@ -159,9 +159,8 @@ def test_the_database_applies_every_condition_exactly(table, capsys):
         found.explain("formatted")
         assert ") Filter" not in capsys.readouterr().out
     with table.create().transaction() as connection:
-        assert sum(
-            "_by_" in name for name in database.index_names(connection, table.database.table)
-        ) == 6
+        indexes = database.index_names(connection, table.database.table)
+    assert sum("_by_" in name for name in indexes) == 6
 
 
 def test_a_failure_keeps_earlier_groups_and_shows_no_part_of_a_batch(

@@ -350,10 +350,8 @@ class EventDatabase:
         )
 
     def _first_value(self, query: str, *parameters: str) -> str | int | None:
-        with self.transaction() as connection, _prepared(
-            connection, query, *parameters
-        ) as statement:
-            found = statement.executeQuery()
+        with self.transaction() as connection, _prepared(connection, query, *parameters) as asked:
+            found = asked.executeQuery()
             return found.getObject(1) if found.next() else None
 
     def _fetch(self, conditions: Sequence[str], parts: list[str]) -> DataFrame:

@@ -74,13 +74,13 @@ def _is_transient(error: Exception) -> bool:
     cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
     while cause is not None:
         classes = set(_class_names(cause))
-        if classes & _TRANSIENT_CLASSES or any(
-            sign in cause.toString() for sign in _LOST_EXECUTORS
+        state = "java.sql.SQLException" in classes and cause.getSQLState() or ""
+        if (
+            classes & _TRANSIENT_CLASSES
+            or state.startswith(_TRANSIENT_SQL_STATES)
+            or any(sign in cause.toString() for sign in _LOST_EXECUTORS)
         ):
             return True
-        if "java.sql.SQLException" in classes:
-            if (cause.getSQLState() or "").startswith(_TRANSIENT_SQL_STATES):
-                return True
         cause = cause.getCause()
     return False
 
