@@ -15,7 +15,7 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.folders import Folder
@@ -26,6 +26,7 @@ IDS_PER_PAGE = 500
 IDS_PER_BUCKET = 4_000_000
 MAX_PROBED_IDS = 5_000
 
+_HASH = "xxhash64(event_id)"
 _IDS_PER_PROBE = 250
 _FILE_OPTIONS = {
     "parquet.page.row.count.limit": IDS_PER_PAGE,
@@ -88,7 +89,8 @@ class IdIndex:
         if any(run[:2] == known[:2] for known in runs):
             return
         with self.folder.staging() as staged, _table_name(ids.sparkSession) as table:
-            placed = ids.repartition(buckets, "event_id").withColumn("place", _place(run))
+            dealt = ids.repartition(buckets, "event_id") if buckets > 1 else ids.coalesce(1)
+            placed = dealt.withColumn("place", F.expr(_place(run)))
             writer = placed.write.bucketBy(buckets, "event_id").sortBy("place")
             writer.saveAsTable(table, "parquet", path=(staged / "run").uri, **_FILE_OPTIONS)
             with suppress(FileExistsError):
@@ -123,18 +125,17 @@ class IdIndex:
 
     def _probe(self, events: DataFrame, runs: Sequence[Run], recent_ids: DataFrame) -> list[str]:
         """The stored ones among the ids of a few events."""
-        offered = events.select("event_id", *map(_place, runs)).collect()
-        ids = {row.event_id for row in offered}
-        found = recent_ids.where(F.col("event_id").isin(ids))
-        for column, run in enumerate(runs, start=1):
+        scans = [recent_ids.withColumn("place", F.expr(_HASH)), *map(self._scan, runs)]
+        offered = events.selectExpr("event_id", _HASH, *map(_place, runs)).collect()
+        ids, probes = {row.event_id for row in offered}, []
+        for column, scan in enumerate(scans, start=1):
             places = sorted({row[column] for row in offered})
             for start in range(0, len(places), _IDS_PER_PROBE):
                 listed = ", ".join(f"{place}L" for place in places[start : start + _IDS_PER_PROBE])
-                found = found.union(
-                    self._scan(run).where(f"place IN ({listed})").select("event_id")
-                )
+                probes.append(scan.where(f"place IN ({listed})"))
         with session_defaults(self.folder.spark, _PROBE_DEFAULTS):
-            return [row.event_id for row in found.collect() if row.event_id in ids]
+            found = reduce(DataFrame.union, probes).collect() if probes else []
+        return [row.event_id for row in found if row.event_id in ids]
 
     def _without(self, events: DataFrame, run: Run) -> DataFrame:
         if run.rows <= MAX_BROADCAST_IDS:
@@ -161,12 +162,10 @@ class IdIndex:
             return spark.table(table)
 
 
-def _place(run: Run) -> Column:
+def _place(run: Run) -> str:
     """What a run is sorted by. It starts with the bucket, so no other bucket has a page for it."""
-    return F.expr(
-        f"shiftleft(bigint(pmod(hash(event_id), {run.buckets})), 40)"
-        " + shiftrightunsigned(xxhash64(event_id), 24)"
-    )
+    bucket = f"bigint(pmod(hash(event_id), {run.buckets}))"
+    return f"shiftleft({bucket}, 40) + shiftrightunsigned({_HASH}, 24)"
 
 
 @contextmanager

@@ -24,6 +24,9 @@ NOTE = "_note.json"
 
 _TIERS = 4
 
+# The rename that publishes a write already says that it is complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class AppendTable:
     """A table that only grows, with one subfolder ``commit=<name>`` per write.
@@ -64,7 +67,7 @@ class AppendTable:
         written = Observation()
         with self.folder.staging() as staged:
             counted = rows.observe(written, F.count("*").alias("rows"))
-            write_parquet(counted, staged / "rows", self.partition_by)
+            write_parquet(counted, staged / "rows", self.partition_by, **_NO_SUCCESS_FILE)
             if (row_count := written.get["rows"]) or even_empty:
                 if note is not None:
                     (staged / "rows").write_json(NOTE, note | {"rows": row_count})
