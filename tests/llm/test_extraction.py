@@ -12,6 +12,7 @@ from tillstream.llm.extraction import main_text
 FIRST, SECOND, OTHER = (f"{prose(n, 12)}, {prose(-n, 12)}, and so on." for n in (1, 2, 3))
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 9)}, more</a>' for n in range(9))
+# Pieces of broken markup, made up for the test.
 MARKUP = (
     "<p>|</p>|<div>|</div>|<li>|<td>|<br>|<a href>|</a>|<b hidden>|</b>|<nav>|<article class>|"
     '</body>|<script>|</script>|<svg/>|<!--|-->|<![|<!|<?|</|<|>|"|&|&#xD800;|\0| |\n|word,'
