@@ -53,16 +53,11 @@ def remove_template_lines(docs: DataFrame, rules: TemplateRules = TemplateRules(
     """
 
     def described(drop: Column) -> Column:
-        tokens = _tokens(F.get("lines", drop["line_no"]))
-        template = F.transform(
-            tokens,
-            lambda token, place: F.when(F.array_contains(drop["free"], place), VARIABLE).otherwise(
-                token
-            ),
-        )
-        return F.struct(
-            drop["line_no"].alias("line_no"), F.array_join(template, " ").alias("template")
-        )
+        def shown(token: Column, place: Column) -> Column:
+            return F.when(F.array_contains(drop["free"], place), VARIABLE).otherwise(token)
+
+        template = F.array_join(F.transform(_tokens(F.get("lines", drop["line_no"])), shown), " ")
+        return F.struct(drop["line_no"].alias("line_no"), template.alias("template"))
 
     return _cleaned(docs.select("doc_id", "text"), rules).select(
         "key.doc_id",
@@ -96,31 +91,46 @@ def _cleaned(docs: DataFrame, rules: TemplateRules) -> DataFrame:
     )
 
 
-def _tokens(line: Column) -> Column:
+def _masked(line: Column) -> Column:
+    """A line's tokens joined by single spaces, with the variable in place of those with a digit."""
     has_constant = line.rlike(r"(?<!\S)[^\s0-9]++(?!\S)")
-    masked = F.regexp_replace(line, _TOKEN_WITH_DIGIT, VARIABLE)
-    return words_of(F.when(line.rlike("[0-9]") & has_constant, masked).otherwise(line))
+    masked = F.when(
+        has_constant, F.regexp_replace(line, _TOKEN_WITH_DIGIT, VARIABLE)
+    ).otherwise(line)
+    # Most lines are in that form already, and taking them apart is the greatest cost.
+    is_plain = ~line.contains("  ") & (F.trim(line) == line) & ~line.rlike(r"[0-9\x09-\x0D]")
+    return F.when(is_plain, line).otherwise(F.concat_ws(" ", words_of(masked)))
+
+
+def _tokens(line: Column) -> Column:
+    return F.split(_masked(line), " ")
 
 
 def _routed(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """``key, line_no, form, clusters`` for each line with a token. A form hashes all tokens."""
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, rules.leading_tokens))
-    rest = F.greatest(F.size("tokens") - rules.leading_tokens, F.lit(0))
-    bands = rules.free_fields + 1
+
+    def tokens_of(text: Column, count: Column) -> Column:
+        """So many tokens from the start, or from the end if the count is negative."""
+        return F.call_function("substring_index", text, F.lit(" "), count)
+
+    line, leading, bands = F.col("line"), F.lit(rules.leading_tokens), rules.free_fields + 1
+    n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+    leaf = F.xxhash64("n_tokens", tokens_of(line, leading))
+    rest = F.greatest(F.col("n_tokens") - leading, F.lit(0))
 
     def cluster(band: int) -> Column:
         start, end = ((rest * edge / bands).cast("int") for edge in (band, band + 1))
-        tokens = F.slice("tokens", rules.leading_tokens + start + 1, end - start)
-        return F.xxhash64(leaf, F.lit(band), tokens)
+        return F.xxhash64(leaf, F.lit(band), tokens_of(tokens_of(line, leading + end), start - end))
 
     return (
         texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(WORD))
-        .withColumn("tokens", _tokens(F.col("line")))
+        .where(line.rlike(WORD))
+        .withColumn("line", _masked(line))
+        .withColumn("n_tokens", n_spaces + 1)
         .select(
             "key",
             "line_no",
-            F.xxhash64("tokens").alias("form"),
+            F.xxhash64(line).alias("form"),
             F.array(*map(cluster, range(bands))).alias("clusters"),
         )
     )
