@@ -68,6 +68,8 @@ def test_actions_travel_from_the_producer_to_the_reports(spark, tmp_path, capsys
 
     settings.write_text(settings.read_text() + "rules.future_allowance_seconds = 60")
     assert "Released 1 records" in run("replay")
+    assert values_of(saved("ageing"), "quarantined", "still_open") == [(1, 0)]
+    assert "Archived 0 files" in run("archive") and saved("waiting").isEmpty()
     assert run("compact").count("commit=") == 2
 
     assert "100.0" in run("report")

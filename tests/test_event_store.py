@@ -166,6 +166,20 @@ def test_a_follower_fails_if_a_commit_is_removed_before_it_is_read(store, folder
         follower.catch_up()
 
 
+def test_a_running_follower_takes_new_commits_across_a_clean_up(store, folder):
+    table = ProductTotals(folder / "totals")
+    query = Follower(EventStore(store.spark, store.folder.path), table).start(interval_seconds=0.1)
+    try:
+        for number in (2, 3):
+            insert(store, str(number), stored(number))
+            query.processAllAvailable()
+            store.compact()
+            remove_replaced(store)
+    finally:
+        query.stop()
+    assert values_of(table.read(), "purchases") == [4]
+
+
 def test_a_gap_in_the_commits_is_an_error(spark, store):
     for number in (2, 3):
         insert(store, str(number), stored(number))
