@@ -25,7 +25,10 @@ def store(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("large-store")
     history = events(spark, range(STORED)).withColumn("event_id", F.upper("event_id"))
     history.write.parquet(f"{folder}/history")
-    return EventStore(spark, f"{folder}/store").create(f"{folder}/history")
+    # With more shuffle partitions than buckets, Spark would rather move the stored ids.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    return EventStore(session, f"{folder}/store").create(f"{folder}/history")
 
 
 def measured_insert(store, numbers, row_count):

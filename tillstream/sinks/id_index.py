@@ -140,8 +140,10 @@ class IdIndex:
     def _without(self, events: DataFrame, run: Run) -> DataFrame:
         if run.rows <= MAX_BROADCAST_IDS:
             return events.join(F.broadcast(self._ids(run)), "event_id", "left_anti")
-        in_buckets = events.repartition(run.buckets, "event_id")
-        return in_buckets.join(self._ids(run).hint("merge"), "event_id", "left_anti")
+        # Spark would move an anti join ahead of the repartitioning, and then shuffle the run.
+        marked = self._ids(run).withColumn("_stored", F.lit(True)).hint("merge")
+        joined = events.repartition(run.buckets, "event_id").join(marked, "event_id", "left")
+        return joined.where(F.col("_stored").isNull()).drop("_stored")
 
     def _all_runs(self) -> list[Run]:
         return [Run(*map(int, name.split("-"))) for name in self.folder.partition_values("run")]
