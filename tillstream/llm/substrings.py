@@ -32,7 +32,7 @@ from tillstream.llm.frames import (
 )
 from tillstream.llm.tokens import ranges, split_words, window_hashes, window_minima
 
-CELL_PIECES = 2000
+CELL_PIECES = 500
 
 _SHARD_PIECES = 500
 _CELL = ["anchor", "part"]
