@@ -13,6 +13,14 @@ def spark(tmp_path_factory):
     return local_session(tmp_path_factory.mktemp("session"))
 
 
+@pytest.fixture
+def command_line(spark):
+    """Give the session its time zone back after a command has set it to UTC."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    yield
+    spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

@@ -40,7 +40,7 @@ def test_the_named_queries_are_listed_with_their_purpose(capsys):
     assert all(name in listing and f"`{name}`" in guide for name in named_queries())
 
 
-def test_actions_travel_from_the_producer_to_the_reports(spark, tmp_path, capsys):
+def test_actions_travel_from_the_producer_to_the_reports(spark, command_line, tmp_path, capsys):
     product = {"product_id": "P", "product_name": "Mug", "product_category": "Cups"}
     action = {"product_id": "P", "event_type": "purchase", "price": 5.0}
     actions = [

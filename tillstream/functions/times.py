@@ -102,7 +102,7 @@ def hours_between(start: datetime, end: datetime) -> Column:
 
 def parse_event_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as UTC. Any other spelling or an impossible time gives null."""
-    since_epoch = F.timestamp_diff("SECOND", _local_epoch(), text.try_cast("timestamp_ntz"))
+    since_epoch = (text.try_cast("timestamp_ntz") - _local_epoch()).cast("long")
     return F.when(text.rlike(rf"\A{EVENT_TIME_PATTERN}\z"), F.timestamp_seconds(since_epoch))
 
 
