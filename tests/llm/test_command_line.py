@@ -2,6 +2,6 @@ from tests.llm.support import table_rows
 from tillstream.llm.__main__ import main
 
 
-def test_a_query_is_written_to_the_given_folder(spark, sample_data, tmp_path):
+def test_a_query_is_written_to_the_given_folder(command_line, sample_data, tmp_path):
     main(["page_texts", sample_data, str(tmp_path / "texts.parquet")])
     assert len(table_rows(str(tmp_path), "texts")) == len(table_rows(sample_data, "pages"))
