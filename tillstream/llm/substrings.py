@@ -54,9 +54,10 @@ def remove_repeated_passages(
     """
     texts = keyed_texts(docs)
     cells = save(_cells(texts, window_words, cell_pieces), "passage-cells")
-    informed = cells.join(_earlier_elsewhere(cells, window_words), _CELL, "left")
+    whole, split = cells.where("parts = 1"), cells.where("parts > 1")
+    informed = split.join(_earlier_elsewhere(split, window_words), _CELL, "left")
     occurrences = map_chunks(
-        informed.select("pieces", "elsewhere"),
+        informed.unionByName(whole, allowMissingColumns=True).select("pieces", "elsewhere"),
         partial(_later_occurrences, window_words=window_words),
         f"{KEY_FIELD}, start int, end int",
         list_lengths("pieces"),
@@ -151,7 +152,7 @@ def _earlier_elsewhere(cells: DataFrame, window_words: int) -> DataFrame:
         return {name: least[name].combine_chunks() for name in least.column_names}
 
     local = map_chunks(
-        cells.where("parts > 1"),
+        cells,
         first_documents,
         "anchor long, part long, window long, doc_min long",
         list_lengths("pieces"),
