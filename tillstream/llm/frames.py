@@ -60,6 +60,16 @@ def save(rows: DataFrame, label: str) -> DataFrame:
         return materialize(rows, label)
 
 
+def join_once(rows: DataFrame, figures: DataFrame, on: list[str]) -> DataFrame:
+    """Join one row of each key to a saved table whose ``n_rows`` says how many have that key.
+
+    Merging rows takes a shuffle of its own, which only the keys that do repeat go through.
+    """
+    single = rows.join(figures.where("n_rows = 1"), on)
+    repeated = save(figures.where("n_rows > 1"), "repeated-keys")
+    return single.unionByName(rows.join(repeated, on).dropDuplicates(on))
+
+
 def salted_join(
     rows: DataFrame, figures: DataFrame, on: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
