@@ -13,12 +13,13 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillstream.llm.frames import (
     KEY_FIELD,
+    join_once,
     keyed_rows,
     keyed_texts,
     list_lengths,
@@ -55,15 +56,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The corpus with exactly one row of each group: that of its smallest id, null ids last."""
     grouped = _grouped(docs, shingle_words, max_distance)
-    firsts = grouped.where(F.col("key") == F.col("first")).select("key")
-    repeat_no = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return (
-        keyed_rows(docs)
-        .join(firsts, "key", "left_semi")
-        .withColumn("repeat_no", repeat_no)
-        .where("repeat_no = 1")
-        .select("row.*")
-    )
+    firsts = grouped.where(F.col("key") == F.col("first"))
+    firsts = save(firsts.groupBy("key").agg(F.count("*").alias("n_rows")), "simhash-firsts")
+    return join_once(keyed_rows(docs), firsts, ["key"]).select("row.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
