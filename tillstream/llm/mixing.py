@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import keyed_rows, keyed_texts, salted_join, save, words_of
+from tillstream.llm.frames import join_once, keyed_rows, keyed_texts, salted_join, save, words_of
 from tillstream.operators.ordered import count_before, scan, sum_before
 
 # Adds a ``weight`` to a table of ``source, source_size``.
@@ -78,13 +78,16 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Repeated rows share one numbering. An existing ``copy_no`` column is replaced.
     """
-    taken = _sampled(docs, recipe).where("copies > 0")
-    taken = save(taken.groupBy("key", "origin").agg(F.sum("copies").alias("copies")), "mix-plan")
+    taken = (
+        _sampled(docs, recipe)
+        .groupBy("key", "origin")
+        .agg(F.sum("copies").alias("copies"), F.count("*").alias("n_rows"))
+        .where("copies > 0")
+    )
     return (
         keyed_rows(docs)
         .withColumn("origin", _origin("row.source"))
-        .join(taken, ["key", "origin"])
-        .dropDuplicates(["key", "origin"])
+        .transform(join_once, save(taken, "mix-plan"), ["key", "origin"])
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), "copies")))
         .select(F.col("row").withField("copy_no", F.col("copy_no")).alias("row"))
         .select("row.*")
