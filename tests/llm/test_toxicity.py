@@ -58,11 +58,22 @@ def test_a_score_depends_on_the_text_alone_and_names_its_evidence(spark):
     assert rows[101]["score"] == rows[0]["score"] > 0.9 and rows[100]["score"] > 0.5
     assert rows[102]["score"] == rows[103]["score"] == 0
     zut, zyx = (math.log(105 / (1 + frequency)) + 1 for frequency in (12, 11))
-    cosine = pytest.approx(zut / math.hypot(zut, zyx))
+    long, short = (1 + math.log(length) for length in (16_384, 32))
+    norms = math.hypot(zut, long) * math.hypot(zut, zyx, short)
+    cosine = pytest.approx((zut * zut + long * short) / norms)
     assert rows[100]["terms"] == ["zut"]
     assert rows[100]["neighbours"] == [{"doc_id": 0, "cosine": cosine, "toxic": 10, "harmless": 0}]
 
 
+def test_a_term_that_long_texts_have_by_chance_counts_only_in_short_ones(spark):
+    texts = [f"{prose(n, 20 if n < 30 else 3000)} zut" for n in range(42)]
+    texts += [prose(n, 20) for n in range(42, 400)]
+    labels = columns(spark, doc_id=list(range(400)), toxic=[int(n < 30) for n in range(400)])
+    unlabelled = [f"{prose('short', 25)} zut", f"{prose('long', 2500)} zut"]
+    rows = by_id(score_toxicity(corpus(spark, texts + unlabelled), labels))
+    assert rows[400]["score"] > 0.9 and rows[401]["score"] < 0.1
+
+
 def test_edited_copies_of_one_toxic_text_do_not_crowd_out_other_terms(spark):
     texts = [f"{prose('copied', 200)} {prose(n, 1)}" for n in range(40)]
     texts += [f"{prose(n, 30)} {'zut' * (n < 60)}" for n in range(40, 300)]

@@ -2,7 +2,9 @@
 
 A few abusive words decide a long document's label, so over the whole vocabulary its neighbours
 would merely share its topic. The vectors therefore span the terms that the labels show to matter.
-Document frequencies come from the whole corpus, and within that space the search is exact.
+One more term stands for any word at all, so that a stem which a long text has by chance lies apart
+from the same stem in a short outburst. Document frequencies come from the whole corpus, and within
+that space the search is exact.
 """
 
 from collections import defaultdict
@@ -22,13 +24,15 @@ from tillstream.llm.tokens import as_lists, split_terms
 STEM_LENGTHS = (4, 6)
 
 _NOMINATIONS = 8
+_BAG = "terms array<int>, counts array<int>, length long"
 _VERDICT = (
     "score double, terms array<string>, "
     "neighbours array<struct<doc_id: long, cosine: double, toxic: int, harmless: int>>"
 )
 
-# The numbers of a document's terms, and how often it has each.
-_Bag = tuple[tuple[int, ...], tuple[int, ...]]
+# The numbers of a document's terms, how often it has each, and its length in words. That is rounded
+# down to a power of two, so that many documents share a bag and its search. Without terms it is 0.
+_Bag = tuple[tuple[int, ...], tuple[int, ...], int]
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,7 @@ def score_toxicity(
     examples = save(_examples(texts, labels, settings.max_examples), "toxicity-examples")
     candidates = _telling_terms(texts, examples, settings)
     counting = partial(_bags, vocabulary=pa.array(candidates, pa.string()))
-    bags = map_chunks(texts, counting, f"{KEY_FIELD}, terms array<int>, counts array<int>")
+    bags = map_chunks(texts, counting, f"{KEY_FIELD}, {_BAG}")
     bags = save(bags, "toxicity-bags")
     chosen = _nominated(bags, examples, settings.max_terms)
     bags, vocabulary = _narrowed(bags, chosen), [candidates[number] for number in chosen]
@@ -167,18 +171,21 @@ def _narrowed(bags: DataFrame, chosen: list[int]) -> DataFrame:
     numbers = F.lit(chosen).cast("array<int>")
     kept = F.filter(F.arrays_zip("terms", "counts"), lambda pair: pair["terms"].isin(chosen))
     terms = F.transform("kept.terms", lambda term: F.array_position(numbers, term).cast("int") - 1)
-    return bags.withColumn("kept", kept).select("key", terms.alias("terms"), "kept.counts")
+    length = F.when(F.size("kept") > 0, F.col("length")).otherwise(0).alias("length")
+    return bags.withColumn("kept", kept).select("key", terms.alias("terms"), "kept.counts", length)
 
 
 def _bags(chunk: pa.RecordBatch, vocabulary: pa.Array) -> dict:
     owners, spelled, spellings = _spellings(chunk["text"])
     numbers = pc.index_in(spellings, vocabulary).fill_null(-1)
     terms = numbers.to_numpy()[spelled]
+    n_words = np.bincount(owners, minlength=len(chunk)) // (1 + len(STEM_LENGTHS))
     owners, terms, counts = _count_pairs(owners[terms >= 0], terms[terms >= 0])
     return {
         "key": chunk["key"],
         "terms": as_lists(terms, owners, len(chunk)),
         "counts": as_lists(counts, owners, len(chunk)),
+        "length": [2 ** n.bit_length() // 2 for n in n_words.tolist()],
     }
 
 
@@ -191,18 +198,20 @@ def _rarities(bags: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _bags_of(rows: pa.RecordBatch | pa.Table) -> list[_Bag]:
-    return list(zip(*(map(tuple, rows[name].to_pylist()) for name in ("terms", "counts"))))
+    terms, counts = (map(tuple, rows[name].to_pylist()) for name in ("terms", "counts"))
+    return list(zip(terms, counts, rows["length"].to_pylist()))
 
 
 class _Model:
     """The indexed examples, and the curve that turns a share of votes into a chance."""
 
     def __init__(self, known: pa.Table, vocabulary: list[str], rarities: np.ndarray, k: int):
-        self.vocabulary, self.rarities, self.k = vocabulary, rarities, k
+        self.vocabulary, self.k = vocabulary, k
+        self.any_word, self.rarities = len(vocabulary), np.append(rarities, 1.0)
         alike = defaultdict(list)
         for bag, key, toxic in zip(_bags_of(known), known["key"], known["toxic"].to_pylist()):
             alike[bag].append((key["doc_id"].as_py(), toxic))
-        termless = [toxic for _, toxic in alike.pop(((), ()), [])]
+        termless = [toxic for _, toxic in alike.pop(((), (), 0), [])]
         self.base_rate = float(np.mean(termless or [0]))
 
         # Sorting puts vectors with the same terms into the same blocks, which tightens the bounds.
@@ -211,7 +220,7 @@ class _Model:
         self.sizes = np.array([len(alike[bag]) for bag in bags], np.int64)
         self.toxic = np.array([sum(toxic for _, toxic in alike[bag]) for bag in bags], np.int64)
         vectors = [self._vector(bag) for bag in bags]
-        self.index = BlockMaxIndex(vectors, len(vocabulary))
+        self.index = BlockMaxIndex(vectors, len(self.rarities))
         self.curve = self._calibration(vectors)
 
     def judge(self, chunk: pa.RecordBatch) -> dict:
@@ -230,8 +239,11 @@ class _Model:
         return score, [self.vocabulary[term] for term in bag[0]], evidence
 
     def _vector(self, bag: _Bag) -> Vector:
-        terms = np.array(bag[0], np.int64)
-        weights = (1 + np.log(bag[1])) * self.rarities[terms]
+        numbers, counts, length = bag
+        if numbers:
+            numbers, counts = (*numbers, self.any_word), (*counts, length)
+        terms = np.array(numbers, np.int64)
+        weights = (1 + np.log(counts)) * self.rarities[terms]
         return terms, weights / np.linalg.norm(weights)
 
     def _vote(self, cosines: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> float:
@@ -257,7 +269,7 @@ def isotonic_curve(outcomes: list[tuple[float, int, int]]) -> tuple[np.ndarray,
     pools = []
     for x, y, count in sorted(outcomes, key=lambda outcome: (outcome[0], -outcome[1])):
         pool = np.array([x, y, 1.0]) * count
-        while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
+        while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:
             pool += pools.pop()
         pools.append(pool)
     xs, ys, counts = np.array(pools).T
