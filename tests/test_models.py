@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql, stored, values_of
 from tillstream.models.anomalies import detect_anomalies
-from tillstream.models.segments import segment_users
-from tillstream.models.segments import fill_segments
+from tillstream.models.segments import fill_segments, segment_users
 from tillstream.plans import learning, shop
 from tillstream.plans.period import CLOCK, PERIOD_START
 
