@@ -1,6 +1,8 @@
 import re
 from collections import defaultdict
 
+import pytest
+
 from tests.llm.support import by_id, corpus, prose, table_rows, words
 from tests.support import values_of
 from tillstream.llm import queries
@@ -26,6 +28,20 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     ]
 
 
+@pytest.mark.parametrize("towns", [40, 300])
+def test_stray_lines_do_not_cancel_a_template_with_hundreds_of_variants(spark, towns):
+    # The bylines are made up for the test.
+    byline = "Posted by {} in {} on the main board"
+    texts = [byline.format(prose(n, 1), prose((n % towns, 1), 1)) for n in range(300)]
+    unlike, alike = (f"Posted by staff at night {word} the main board" for word in ("for", "on"))
+    rows = by_id(remove_template_lines(corpus(spark, [*texts, unlike, alike])))
+
+    assert [rows[n]["text"] for n in range(302)] == [""] * 300 + [unlike, ""]
+    templates = {rows[n]["dropped"][0]["template"] for n in range(300)}
+    assert templates == {"Posted by <*> in <*> on the main board"}
+    assert rows[301]["dropped"][0]["template"] == "Posted by <*> <*> <*> on the main board"
+
+
 def test_a_line_must_recur_in_enough_different_texts(spark):
     texts = [f"{name}\nin four texts\nin four texts" for name in NAMES[:4]]
     texts += ["in exact copies"] * 6 + [None, "", "\n".join(words(prose(0, 5000)))]

@@ -6,12 +6,17 @@ which the places where they differ are variable.
 
 Drain compares a line with a leaf's clusters in arrival order, which cannot be distributed. Here the
 rest of the line is cut into one more *band* than it may have free fields. Lines of one template
-then agree in a whole band, and those that do form a cluster. Everything runs as Spark SQL.
+then agree in a whole band, and those that do form a cluster.
+
+Tokens are counted for each place of a cluster, and lines are grouped by their commonest ones. A
+line whose group is too small is compared with the lines that share its rarer tokens. So a line goes
+if any template that is similar enough to it recurs, whatever else the cluster holds. Everything
+runs as Spark SQL.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.frames import WORD, keyed_rows, keyed_texts, salted_join, save, words_of
@@ -139,79 +144,269 @@ def _routed(texts: DataFrame, rules: TemplateRules) -> DataFrame:
 def _drops(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """``key, drops``: the ``line_no`` of each line to drop, and its template's ``free`` places."""
     lines = save(_routed(texts, rules), "line-routes")
-    members = lines.select("key", "line_no", "form", F.explode("clusters").alias("cluster"))
+    lines = lines.select("key", "line_no", "form", F.explode("clusters").alias("cluster"))
+    lines = lines.withColumn("form", F.xxhash64("cluster", "form"))
     # Counting lines is cheap and rules out most clusters before their texts are counted.
-    busy = members.groupBy("cluster").count().where(F.col("count") >= rules.min_documents)
-    members = save(salted_join(members, busy.drop("count"), ["cluster"], "key"), "line-members")
+    busy = (
+        lines.groupBy("cluster")
+        .agg(F.count("*").alias("count"), (F.min("form") < F.max("form")).alias("varies"))
+        .where(F.col("count") >= rules.min_documents)
+    )
+    members = save(salted_join(lines, busy.drop("count"), ["cluster"], "key"), "line-members")
+    forms = save(_forms(members, rules), "line-forms")
 
-    exact = _recurring(members, "form", rules).withColumn("free", F.array().cast("array<int>"))
-    varied = _recurring(members, "cluster", rules).where("varies")
-    general = _generalised(texts, members, save(varied, "line-clusters"), rules)
-    matched = salted_join(members, exact, ["form"], "key").unionByName(
-        salted_join(members, save(general, "line-templates"), ["cluster"], "key")
+    exact = forms.where(F.size("holders") >= rules.min_documents).select(
+        "form", F.array().cast("array<int>").alias("free"), F.array_min("holders").alias("first")
     )
-    if rules.keep_first:
-        matched = matched.where("key.text_hash != first_text")
-    return (
-        matched.groupBy("key", "line_no")
-        .agg(F.max("free").alias("free"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "free"))).alias("drops"))
+    templates = (
+        _generalised(_candidates(texts, forms.where("varies"), rules), rules)
+        .unionByName(exact)
+        .groupBy("form")
+        .agg(F.max("free").alias("free"), F.min("first").alias("first"))
     )
+    matched = salted_join(members, save(templates, "line-templates"), ["form"], "key")
+    if rules.keep_first:
+        matched = matched.where("key.text_hash != first.text_hash")
+    matched = matched.groupBy("key", "line_no").agg(F.max("free").alias("free"))
+    drops = F.sort_array(F.collect_list(F.struct("line_no", "free")))
+    return matched.groupBy("key").agg(drops.alias("drops"))
 
 
-def _recurring(members: DataFrame, by: str, rules: TemplateRules) -> DataFrame:
-    """``first_text, varies`` for the forms or clusters that enough different texts have."""
-    no_id = F.lit(2**63 - 1)
+def _earliest(rows: DataFrame, by: list[str], order: list[str], count: int) -> DataFrame:
+    """The first rows of each group. Spark leaves the others out before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _forms(members: DataFrame, rules: TemplateRules) -> DataFrame:
+    """For each form, a ``sample`` line and the first different texts that have it, its ``holders``.
+
+    ``min_documents`` of them decide whether a template recurs and which text has it first.
+    """
+    doc_id = F.min(F.coalesce("key.doc_id", F.lit(2**63 - 1)))
+    held = (
+        members.groupBy("cluster", "varies", "form", "key.text_hash")
+        .agg(doc_id.alias("doc_id"), F.min(F.struct("key", "line_no")).alias("sample"))
+        .withColumn("holder", F.struct("doc_id", "text_hash"))
+    )
     return (
-        members.groupBy(by, "key.text_hash")
-        .agg(
-            F.min(F.coalesce("key.doc_id", no_id)).alias("doc_id"),
-            F.min("form").alias("least_form"),
-            F.max("form").alias("greatest_form"),
-        )
-        .groupBy(by)
-        .agg(
-            F.count("*").alias("texts"),
-            F.min(F.struct("doc_id", "text_hash"))["text_hash"].alias("first_text"),
-            (F.min("least_form") < F.max("greatest_form")).alias("varies"),
-        )
-        .where(F.col("texts") >= rules.min_documents)
-        .drop("texts")
+        _earliest(held, ["form"], ["holder"], max(rules.min_documents, 1))
+        .groupBy("cluster", "varies", "form")
+        .agg(F.collect_list("holder").alias("holders"), F.min("sample").alias("sample"))
     )
 
 
-def _generalised(
-    texts: DataFrame, members: DataFrame, clusters: DataFrame, rules: TemplateRules
-) -> DataFrame:
-    """The clusters whose lines are similar enough, with the ``free`` places of their templates."""
-    samples = (
-        members.groupBy("cluster", "form")
-        .agg(F.min(F.struct("key", "line_no")).alias("sample"))
-        .join(clusters, "cluster", "left_semi")
-        .groupBy("sample.key")
-        .agg(F.collect_list(F.struct("cluster", "sample.line_no")).alias("samples"))
-    )
-    place, agreed = F.col("place"), F.col("agreed")
-    return (
+def _is_similar(places: Column, rules: TemplateRules) -> Column:
+    """Whether the template that keeps these places of a candidate is close enough to it."""
+    constants = F.size(F.array_except(places, "masked"))
+    return (F.size(places) >= F.col("needed")) & (constants >= rules.min_constants)
+
+
+def _free(places: Column) -> Column:
+    return F.array_except(F.sequence(F.lit(0), F.col("n_tokens") - 1), places).alias("free")
+
+
+def _candidates(texts: DataFrame, forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The forms that have enough common tokens for a recurring template.
+
+    ``cells`` hash the tokens with their cluster and place. ``common`` lists the places whose cell
+    enough texts have, by falling ``counts``, and ``masked`` those that are variable from the start.
+    A template must keep ``needed`` places, the leading ones included.
+    """
+
+    def cell(token: Column, place: Column) -> Column:
+        return F.xxhash64("cluster", place, token)
+
+    samples = forms.groupBy("sample.key").agg(
+        F.collect_list(F.struct("cluster", "form", "holders", "sample.line_no")).alias("samples")
+    )
+    rest = F.col("n_tokens") - rules.leading_tokens
+    sizes = F.sequence(F.lit(0), rest)
+    too_few = F.filter(sizes, lambda size: F.try_divide(size, rest) < rules.similarity)
+    masked = F.transform("tokens", lambda token, place: F.when(token == VARIABLE, place))
+    spelled = (
         texts.join(samples, "key")
         .withColumn("lines", F.split("text", "\n"))
         .select("lines", F.inline("samples"))
-        .select("cluster", F.get("lines", F.col("line_no")).alias("line"))
-        .select("cluster", F.posexplode(_tokens(F.col("line"))).alias("place", "token"))
-        .groupBy("cluster", "place")
-        .agg(
-            (F.min(F.xxhash64("token")) == F.max(F.xxhash64("token"))).alias("agreed"),
-            F.bool_and(F.col("token") != VARIABLE).alias("spelled"),
+        .withColumn("tokens", _tokens(F.get("lines", F.col("line_no"))))
+        .withColumn("n_tokens", F.size("tokens"))
+        .select(
+            "form",
+            "holders",
+            "n_tokens",
+            F.transform("tokens", cell).alias("cells"),
+            F.array_compact(masked).alias("masked"),
+            (F.size(too_few) + rules.leading_tokens).alias("needed"),
         )
-        .groupBy("cluster")
+        .dropDuplicates(["form"])
+    )
+    spelled = save(spelled, "line-cells")
+    counts = (
+        spelled.select("cells", F.explode("holders.text_hash").alias("text_hash"))
+        .select("text_hash", F.explode("cells").alias("cell"))
+        .groupBy("cell")
+        .agg(F.count_distinct("text_hash").alias("texts"))
+        .where(F.col("texts") >= rules.min_documents)
+    )
+    cells = spelled.select("form", F.posexplode("cells").alias("place", "cell"))
+    commonest_first = F.sort_array(F.collect_list(F.struct(-F.col("texts"), "place", "texts")))
+    ranked = (
+        salted_join(cells, save(counts, "line-counts"), ["cell"], "form")
+        .groupBy("form")
+        .agg(commonest_first["place"].alias("common"), commonest_first["texts"].alias("counts"))
+    )
+    candidates = spelled.join(ranked, "form").where(_is_similar(F.col("common"), rules))
+    return save(candidates, "line-candidates")
+
+
+def _generalised(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``form, free, first``: recurring templates of the candidates, each with an early holder.
+
+    Grouping settles most forms, and a look at a few others most of the rest. What is still open
+    then is compared with every form that could share a template with it.
+    """
+    found = save(_dominant(candidates, rules), "line-groups")
+    for pair_up in (_likely_pairs, _possible_pairs):
+        known = found.groupBy("form").agg(F.min("first").alias("first"))
+        is_open = F.col("first").isNull()
+        if rules.keep_first:
+            is_open |= F.col("first") == F.array_min("holders")
+        unsettled = save(candidates.join(known, "form", "left").where(is_open), "line-unsettled")
+        if unsettled.isEmpty():
+            break
+        overlaps = _overlaps(unsettled, pair_up(unsettled, candidates, rules), candidates, rules)
+        found = found.unionByName(save(_regrouped(unsettled, overlaps, rules), "line-regrouped"))
+    return found
+
+
+def _dominant(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The recurring templates of the forms that have one *core*.
+
+    That is as many of a form's commonest tokens as a template needs, and those over half as common.
+    """
+    last_constant = F.get(F.array_except("common", "masked"), rules.min_constants - 1)
+    length = F.greatest("needed", F.array_position("common", last_constant).cast("int"))
+    length = F.size(F.filter("counts", lambda count: 2 * count > F.get("counts", length - 1)))
+    core = F.transform(F.slice("common", 1, length), lambda place: F.get("cells", place))
+    cored = candidates.withColumn("core", F.xxhash64(core))
+    recurring = (
+        cored.select("core", F.explode("holders").alias("holder"))
+        .groupBy("core")
+        .agg(F.count_distinct("holder.text_hash").alias("texts"), F.min("holder").alias("first"))
+        .where(F.col("texts") >= rules.min_documents)
+    )
+    unanimous = F.filter("votes", lambda vote: vote["forms"] == F.col("size"))["place"]
+    agreed = (
+        cored.select("core", "cells", F.explode("common").alias("place"))
+        .withColumn("cell", F.get("cells", F.col("place")))
+        .groupBy("core", "place")
+        .agg(F.count("*").alias("forms"), (F.min("cell") == F.max("cell")).alias("agreed"))
+        .where("agreed")
+        .groupBy("core")
         .agg(
-            F.sort_array(F.collect_list(F.when(~agreed, place))).alias("free"),
-            F.count_if(agreed & F.col("spelled")).alias("constants"),
-            F.avg(F.when(place >= rules.leading_tokens, agreed.cast("int"))).alias("similarity"),
+            F.max("forms").alias("size"), F.collect_list(F.struct("place", "forms")).alias("votes")
+        )
+        .select("core", unanimous.alias("places"))
+    )
+    forms = cored.select("form", "core", "n_tokens")
+    matched = salted_join(forms, recurring.join(agreed, "core"), ["core"], "form")
+    return matched.select("form", _free(F.col("places")), "first")
+
+
+def _postings(candidates: DataFrame) -> DataFrame:
+    since = F.array_min("holders").alias("since")
+    return candidates.select(F.col("form").alias("other"), since, "cells").select(
+        "other", "since", F.explode("cells").alias("cell")
+    )
+
+
+def _likely_pairs(forms: DataFrame, candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``form, other`` for the first few candidates that have a form's rarest common token."""
+    probes = forms.select("form", F.get("cells", F.element_at("common", -1)).alias("cell"))
+    postings = _postings(candidates).join(probes.select("cell").distinct(), "cell", "left_semi")
+    firsts = _earliest(postings, ["cell"], ["since", "other"], rules.min_documents)
+    return salted_join(probes, firsts, ["cell"], "form").select("form", "other")
+
+
+def _possible_pairs(forms: DataFrame, candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``form, other`` for all candidates that may be similar to a form.
+
+    If a form can spare ``n`` common tokens, a similar one has one of its ``n + 1`` rarest.
+    """
+    spare = F.size("common") - F.greatest("needed", F.lit(rules.min_constants))
+    rarest = F.slice(F.reverse("common"), 1, spare + 1)
+    cells = F.transform(rarest, lambda place: F.get("cells", place))
+    probes = forms.select("form", F.explode(cells).alias("cell"))
+    return probes.join(_postings(candidates), "cell").select("form", "other").distinct()
+
+
+def _overlaps(
+    forms: DataFrame, pairs: DataFrame, candidates: DataFrame, rules: TemplateRules
+) -> DataFrame:
+    """``form, places, holders``: where similar forms agree with a form, and their first texts."""
+
+    def agrees(place: Column) -> Column:
+        return F.get("cells", place) == F.get("other_cells", place)
+
+    others = candidates.selectExpr("form AS other", "cells AS other_cells", "holders AS texts")
+    held = (
+        pairs.where("form != other")
+        .join(others, "other")
+        .join(forms, "form")
+        .withColumn("places", F.filter("common", agrees))
+        .where(_is_similar(F.col("places"), rules))
+        .select("form", "first", "places", F.explode("texts").alias("holder"))
+        .distinct()
+    )
+    overlaps = (
+        _earliest(held, ["form", "places"], ["holder"], rules.min_documents)
+        .groupBy("form", "first", "places")
+        .agg(F.sort_array(F.collect_list("holder")).alias("holders"))
+    )
+    if rules.keep_first:
+        # A form that is known to recur can only gain from an earlier text.
+        overlaps = save(overlaps, "line-overlaps")
+        gaining = overlaps.where("first IS NULL OR holders[0] < first").select("form")
+        overlaps = overlaps.join(gaining, "form", "left_semi")
+    return overlaps.drop("first")
+
+
+def _regrouped(forms: DataFrame, overlaps: DataFrame, rules: TemplateRules) -> DataFrame:
+    """A recurring template for each form that has one, from an earlier text if that matters.
+
+    A form's overlaps are combined, the largest first, in all ways that stay similar to it, until
+    one combination has enough texts.
+    """
+
+    def recurs(template: Column) -> Column:
+        return F.size(template["holders"]) >= rules.min_documents
+
+    def merged(template: Column, overlap: Column) -> Column:
+        return F.struct(
+            F.array_intersect(template["places"], overlap["places"]).alias("places"),
+            F.array_union(template["holders"], overlap["holders"]).alias("holders"),
         )
-        .where(F.col("constants") >= rules.min_constants)
-        .where(F.col("similarity") >= rules.similarity)
-        .select("cluster", "free")
-        .join(clusters, "cluster")
+
+    def widened(templates: Column, overlap: Column) -> Column:
+        def gains(template: Column) -> Column:
+            return F.size(F.array_except(overlap["holders"], template["holders"])) > 0
+
+        wider = F.transform(F.filter(templates, gains), lambda template: merged(template, overlap))
+        wider = F.filter(wider, lambda template: _is_similar(template["places"], rules))
+        return F.when(F.exists(templates, recurs), templates).otherwise(F.concat(templates, wider))
+
+    def grown_from(seeds: Column) -> Column:
+        return F.get(F.filter(F.aggregate("overlaps", seeds, widened), recurs), 0)
+
+    own = F.struct(F.col("common").alias("places"), "holders")
+    template = grown_from(F.array(own))
+    if rules.keep_first:
+        earlier = F.filter("overlaps", lambda other: other["holders"][0] < F.array_min("holders"))
+        seeds = F.transform(earlier, lambda other: merged(own, other))
+        template = F.coalesce(grown_from(seeds), template)
+    largest_first = F.sort_array(F.collect_list(F.struct(-F.size("places"), "places", "holders")))
+    return (
+        forms.join(overlaps.groupBy("form").agg(largest_first.alias("overlaps")), "form")
+        .select("form", "n_tokens", F.inline(F.array_compact(F.array(template))))
+        .select("form", _free(F.col("places")), F.array_min("holders").alias("first"))
     )
