@@ -1,5 +1,7 @@
 import re
 from collections import defaultdict
+from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -42,6 +44,41 @@ def test_stray_lines_do_not_cancel_a_template_with_hundreds_of_variants(spark, t
     assert rows[301]["dropped"][0]["template"] == "Posted by <*> <*> <*> on the main board"
 
 
+def test_variable_fields_may_lie_all_over_a_line(spark):
+    # The bylines are made up for the test.
+    byline = "Posted by {} on the forum under {} and last edited by {} today"
+    texts = [byline.format(*words(prose(n, 3))) for n in range(200)]
+    rows = by_id(remove_template_lines(corpus(spark, texts)))
+    dropped = [{"line_no": 0, "template": byline.format(*["<*>"] * 3)}]
+    assert [rows[n]["dropped"] for n in range(200)] == [dropped] * 200
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_the_same_lines_go_as_when_every_template_is_tried(spark, keep_first):
+    def templates(line):
+        tokens = words(line)
+        for places in (*combinations(range(2, 8), 3), *combinations(range(2, 8), 4)):
+            if sum(tokens[place] != "7" for place in places) >= 2:
+                yield tuple((place, tokens[place]) for place in (0, 1, *places))
+
+    def goes(n, line):
+        recurring = [holders[each] for each in templates(line) if len(holders[each]) >= 5]
+        return any(min(texts) < n or not keep_first for texts in recurring)
+
+    random, holders = Random(0), defaultdict(set)
+    pool = [" ".join(["So", "xyz"[n % 3], *random.choices("abcd7", k=6)]) for n in range(400)]
+    pages = [random.choices(pool, k=3) for _ in range(70)]
+    for n, page in enumerate(pages):
+        for template in (template for line in page for template in templates(line)):
+            holders[template].add(n)
+    docs = corpus(spark, ["\n".join(page) for page in pages])
+    rows = by_id(remove_template_lines(docs, TemplateRules(keep_first=keep_first)))
+
+    assert 30 < sum(row["n_dropped"] for row in rows.values()) < 180
+    for n, page in enumerate(pages):
+        assert rows[n]["text"] == "\n".join(line for line in page if not goes(n, line))
+
+
 def test_a_line_must_recur_in_enough_different_texts(spark):
     texts = [f"{name}\nin four texts\nin four texts" for name in NAMES[:4]]
     texts += ["in exact copies"] * 6 + [None, "", "\n".join(words(prose(0, 5000)))]

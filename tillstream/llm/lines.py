@@ -4,14 +4,11 @@ As in Drain (He et al., ICWS 2017), tokens with a digit are variable from the st
 to the *leaf* for its token count and leading tokens. Similar lines of a leaf share a template, in
 which the places where they differ are variable.
 
-Drain compares a line with a leaf's clusters in arrival order, which cannot be distributed. Here the
-rest of the line is cut into one more *band* than it may have free fields. Lines of one template
-then agree in a whole band, and those that do form a cluster.
-
-Tokens are counted for each place of a cluster, and lines are grouped by their commonest ones. A
-line whose group is too small is compared with the lines that share its rarer tokens. So a line goes
-if any template that is similar enough to it recurs, whatever else the cluster holds. Everything
-runs as Spark SQL.
+Drain compares a line with a leaf's clusters in arrival order, which cannot be distributed. Here
+tokens are counted for each place of a leaf, and lines are grouped by their commonest ones. A line
+whose group is too small is compared with the lines that share its rarer tokens. So a line goes if
+any template that is similar enough to it recurs, wherever its variable places lie and whatever else
+the leaf holds. Everything runs as Spark SQL.
 """
 
 from dataclasses import dataclass
@@ -30,9 +27,9 @@ _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 class TemplateRules:
     """When lines share a template, and when a template recurs.
 
-    Lines that differ in up to ``free_fields`` places after their ``leading_tokens`` always meet.
-    They share a template if it keeps ``min_constants`` tokens, and the share ``similarity`` of
-    those after the leading ones. Lines that differ only in tokens with digits always share one.
+    Lines of one length and with the same ``leading_tokens`` share a template if it keeps
+    ``min_constants`` tokens, and the share ``similarity`` of those after the leading ones. Lines
+    that differ only in tokens with digits always share one.
 
     A template recurs if ``min_documents`` different texts have it. Exact copies count once, since
     they say nothing about boilerplate. With ``keep_first``, the text with the smallest id keeps its
@@ -41,7 +38,6 @@ class TemplateRules:
 
     min_documents: int = 5
     leading_tokens: int = 2
-    free_fields: int = 2
     similarity: float = 0.5
     min_constants: int = 4
     keep_first: bool = False
@@ -112,21 +108,10 @@ def _tokens(line: Column) -> Column:
 
 
 def _routed(texts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``key, line_no, form, clusters`` for each line with a token. A form hashes all tokens."""
-
-    def tokens_of(text: Column, count: Column) -> Column:
-        """So many tokens from the start, or from the end if the count is negative."""
-        return F.call_function("substring_index", text, F.lit(" "), count)
-
-    line, leading, bands = F.col("line"), F.lit(rules.leading_tokens), rules.free_fields + 1
+    """``key, line_no, form, leaf`` for each line with a token. A form hashes all tokens."""
+    line = F.col("line")
     n_spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-    leaf = F.xxhash64("n_tokens", tokens_of(line, leading))
-    rest = F.greatest(F.col("n_tokens") - leading, F.lit(0))
-
-    def cluster(band: int) -> Column:
-        start, end = ((rest * edge / bands).cast("int") for edge in (band, band + 1))
-        return F.xxhash64(leaf, F.lit(band), tokens_of(tokens_of(line, leading + end), start - end))
-
+    leaf = F.xxhash64("n_tokens", F.substring_index(line, " ", rules.leading_tokens))
     return (
         texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .where(line.rlike(WORD))
@@ -136,7 +121,7 @@ def _routed(texts: DataFrame, rules: TemplateRules) -> DataFrame:
             "key",
             "line_no",
             F.xxhash64(line).alias("form"),
-            F.array(*map(cluster, range(bands))).alias("clusters"),
+            leaf.alias("leaf"),
         )
     )
 
@@ -144,15 +129,13 @@ def _routed(texts: DataFrame, rules: TemplateRules) -> DataFrame:
 def _drops(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     """``key, drops``: the ``line_no`` of each line to drop, and its template's ``free`` places."""
     lines = save(_routed(texts, rules), "line-routes")
-    lines = lines.select("key", "line_no", "form", F.explode("clusters").alias("cluster"))
-    lines = lines.withColumn("form", F.xxhash64("cluster", "form"))
-    # Counting lines is cheap and rules out most clusters before their texts are counted.
+    # Counting lines is cheap and rules out most leaves before their texts are counted.
     busy = (
-        lines.groupBy("cluster")
+        lines.groupBy("leaf")
         .agg(F.count("*").alias("count"), (F.min("form") < F.max("form")).alias("varies"))
         .where(F.col("count") >= rules.min_documents)
     )
-    members = save(salted_join(lines, busy.drop("count"), ["cluster"], "key"), "line-members")
+    members = save(salted_join(lines, busy.drop("count"), ["leaf"], "key"), "line-members")
     forms = save(_forms(members, rules), "line-forms")
 
     exact = forms.where(F.size("holders") >= rules.min_documents).select(
@@ -167,7 +150,6 @@ def _drops(texts: DataFrame, rules: TemplateRules) -> DataFrame:
     matched = salted_join(members, save(templates, "line-templates"), ["form"], "key")
     if rules.keep_first:
         matched = matched.where("key.text_hash != first.text_hash")
-    matched = matched.groupBy("key", "line_no").agg(F.max("free").alias("free"))
     drops = F.sort_array(F.collect_list(F.struct("line_no", "free")))
     return matched.groupBy("key").agg(drops.alias("drops"))
 
@@ -185,13 +167,13 @@ def _forms(members: DataFrame, rules: TemplateRules) -> DataFrame:
     """
     doc_id = F.min(F.coalesce("key.doc_id", F.lit(2**63 - 1)))
     held = (
-        members.groupBy("cluster", "varies", "form", "key.text_hash")
+        members.groupBy("leaf", "varies", "form", "key.text_hash")
         .agg(doc_id.alias("doc_id"), F.min(F.struct("key", "line_no")).alias("sample"))
         .withColumn("holder", F.struct("doc_id", "text_hash"))
     )
     return (
         _earliest(held, ["form"], ["holder"], max(rules.min_documents, 1))
-        .groupBy("cluster", "varies", "form")
+        .groupBy("leaf", "varies", "form")
         .agg(F.collect_list("holder").alias("holders"), F.min("sample").alias("sample"))
     )
 
@@ -209,16 +191,16 @@ def _free(places: Column) -> Column:
 def _candidates(texts: DataFrame, forms: DataFrame, rules: TemplateRules) -> DataFrame:
     """The forms that have enough common tokens for a recurring template.
 
-    ``cells`` hash the tokens with their cluster and place. ``common`` lists the places whose cell
+    ``cells`` hash the tokens with their leaf and place. ``common`` lists the places whose cell
     enough texts have, by falling ``counts``, and ``masked`` those that are variable from the start.
     A template must keep ``needed`` places, the leading ones included.
     """
 
     def cell(token: Column, place: Column) -> Column:
-        return F.xxhash64("cluster", place, token)
+        return F.xxhash64("leaf", place, token)
 
     samples = forms.groupBy("sample.key").agg(
-        F.collect_list(F.struct("cluster", "form", "holders", "sample.line_no")).alias("samples")
+        F.collect_list(F.struct("leaf", "form", "holders", "sample.line_no")).alias("samples")
     )
     rest = F.col("n_tokens") - rules.leading_tokens
     sizes = F.sequence(F.lit(0), rest)
@@ -256,7 +238,7 @@ def _candidates(texts: DataFrame, forms: DataFrame, rules: TemplateRules) -> Dat
         .agg(commonest_first["place"].alias("common"), commonest_first["texts"].alias("counts"))
     )
     candidates = spelled.join(ranked, "form").where(_is_similar(F.col("common"), rules))
-    return save(candidates, "line-candidates")
+    return save(candidates.withColumn("core", _core(rules)), "line-candidates")
 
 
 def _generalised(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -279,25 +261,28 @@ def _generalised(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
     return found
 
 
-def _dominant(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The recurring templates of the forms that have one *core*.
-
-    That is as many of a form's commonest tokens as a template needs, and those over half as common.
-    """
+def _core(rules: TemplateRules) -> Column:
+    """Hashes as many of the commonest tokens as a template needs, and those over half as common."""
     last_constant = F.get(F.array_except("common", "masked"), rules.min_constants - 1)
     length = F.greatest("needed", F.array_position("common", last_constant).cast("int"))
-    length = F.size(F.filter("counts", lambda count: 2 * count > F.get("counts", length - 1)))
-    core = F.transform(F.slice("common", 1, length), lambda place: F.get("cells", place))
-    cored = candidates.withColumn("core", F.xxhash64(core))
+    # Inside a lambda, the bar would be worked out again for every token.
+    bars = F.array_repeat(F.get("counts", length - 1) / 2, F.size("counts"))
+    above = F.zip_with("counts", bars, lambda count, bar: count > bar)
+    places = F.slice("common", 1, F.size(F.array_remove(above, False)))
+    return F.xxhash64(F.transform(places, lambda place: F.get("cells", place)))
+
+
+def _dominant(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The recurring templates of the forms that have the same ``core``."""
     recurring = (
-        cored.select("core", F.explode("holders").alias("holder"))
+        candidates.select("core", F.explode("holders").alias("holder"))
         .groupBy("core")
         .agg(F.count_distinct("holder.text_hash").alias("texts"), F.min("holder").alias("first"))
         .where(F.col("texts") >= rules.min_documents)
     )
     unanimous = F.filter("votes", lambda vote: vote["forms"] == F.col("size"))["place"]
     agreed = (
-        cored.select("core", "cells", F.explode("common").alias("place"))
+        candidates.select("core", "cells", F.explode("common").alias("place"))
         .withColumn("cell", F.get("cells", F.col("place")))
         .groupBy("core", "place")
         .agg(F.count("*").alias("forms"), (F.min("cell") == F.max("cell")).alias("agreed"))
@@ -308,7 +293,7 @@ def _dominant(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
         )
         .select("core", unanimous.alias("places"))
     )
-    forms = cored.select("form", "core", "n_tokens")
+    forms = candidates.select("form", "core", "n_tokens")
     matched = salted_join(forms, recurring.join(agreed, "core"), ["core"], "form")
     return matched.select("form", _free(F.col("places")), "first")
 
