@@ -1,4 +1,5 @@
 import math
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from tests.llm.support import by_id, corpus, prose, table_rows
 from tests.support import columns, values_of
 from tillstream.llm import queries
-from tillstream.llm.neighbours import BlockMaxIndex
+from tillstream.llm.neighbours import BlockMaxIndex, ScanIndex
 from tillstream.llm.toxicity import ToxicitySettings, isotonic_curve, score_toxicity
 
 
@@ -29,6 +30,15 @@ def test_the_index_finds_the_exact_neighbours_and_skips_blocks(monkeypatch):
     assert len(reads) < len(dense[::9]) * index.n_blocks / 3
 
 
+def test_the_scan_finds_the_exact_neighbours_by_common_and_rare_terms():
+    random = np.random.default_rng(0)
+    dense = random.random((100, 900)) * (random.random((100, 900)) < 0.1)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = ScanIndex(dense.nonzero()[1], dense[dense > 0], (dense > 0).sum(axis=1), 900)
+    found = index.search([(np.flatnonzero(row), row[row > 0]) for row in dense], 5)
+    assert [near.tolist() for near, _ in found] == np.argsort(-dense @ dense.T)[:, :5].tolist()
+
+
 def test_the_calibration_curve_pools_what_would_fall():
     xs, ys = isotonic_curve([(0.1, 0, 2), (0.4, 1, 1), (0.6, 0, 1), (0.9, 0, 1), (0.9, 1, 3)])
     assert xs == pytest.approx([0.1, 0.5, 0.9]) and ys == pytest.approx([0, 0.5, 0.75])
@@ -82,6 +92,19 @@ def test_edited_copies_of_one_toxic_text_do_not_crowd_out_other_terms(spark):
     assert by_id(scores)[300]["score"] > 0.9
 
 
+def test_every_telling_term_counts_and_a_text_without_any_is_searched_too(spark):
+    # The insults are made up for the test. Too few examples have "zyx" for it to be telling.
+    insults = [f"z{first}{second}" for first in ascii_lowercase[:24] for second in ascii_lowercase]
+    texts = [f"{' '.join(insults)} {prose(n, 1)}" for n in range(10)]
+    texts += [f"zyx {prose(n, 1)}" for n in (10, 11, 12)] + [prose(n, 30) for n in range(13, 100)]
+    labels = columns(spark, doc_id=list(range(100)), toxic=[int(n < 13) for n in range(100)])
+    rows = by_id(score_toxicity(corpus(spark, [*texts, insults[-1], "zyx", texts[50]]), labels))
+
+    assert rows[0]["terms"] == insults and rows[100]["terms"] == insults[-1:]
+    assert {near["doc_id"] for near in rows[101]["neighbours"]} == {10, 11, 12}
+    assert rows[101]["terms"] == [] and rows[101]["score"] > 0.9 and rows[102]["score"] < 0.1
+
+
 def test_without_labels_all_scores_are_zero(spark):
     labels = columns(spark, doc_id=[0], toxic=[1]).limit(0)
     assert values_of(score_toxicity(corpus(spark, ["a", ""]), labels), "score") == [0, 0]

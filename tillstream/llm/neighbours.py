@@ -1,6 +1,7 @@
 """Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 
@@ -11,6 +12,9 @@ BLOCK_SIZE = 128
 # Cosines are rounded to this many digits, so that the order of a sum never decides a tie.
 _DIGITS = 9
 
+_DENSE_TERMS = 512
+_QUERIES_AT_ONCE = 64
+
 # Ascending term numbers, and their positive weights of unit length.
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -63,3 +67,49 @@ class BlockMaxIndex:
         postings = ranges(self.offsets[cells], counts)
         products = self.weights[postings] * np.repeat(weights, counts)
         return np.bincount(self.places[postings], products).round(_DIGITS)
+
+
+class ScanIndex:
+    """Posting lists that are read in full, for vectors so long that no block could be skipped.
+
+    The commonest terms are multiplied as a dense matrix, which is faster and gives the same sums.
+    """
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
+        """The vectors lie one after another in ``terms`` and ``weights``, and have ``sizes``."""
+        self.size = len(sizes)
+        self.counts = np.bincount(terms, minlength=n_terms)
+        self.starts = np.cumsum(self.counts) - self.counts
+        order = np.argsort(terms, kind="stable")
+        numbers = np.arange(self.size, dtype=np.min_scalar_type(self.size))
+        self.numbers, self.weights = np.repeat(numbers, sizes)[order], weights[order]
+
+    def search(self, queries: Sequence[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, what :meth:`BlockMaxIndex.search` gives."""
+        rows, matrix = self._dense
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            batch = queries[start : start + _QUERIES_AT_ONCE]
+            common = np.zeros((len(batch), len(matrix) + 1))
+            for own, (terms, weights) in zip(common, batch):
+                own[rows[terms]] = weights
+            for scores, (terms, weights) in zip(common[:, :-1] @ matrix, batch):
+                rare = rows[terms] < 0
+                counts = self.counts[terms[rare]]
+                postings = ranges(self.starts[terms[rare]], counts)
+                products = self.weights[postings] * np.repeat(weights[rare], counts)
+                scores += np.bincount(self.numbers[postings], products, self.size)
+                scores = scores.round(_DIGITS)
+                least = np.partition(scores, -k)[-k] if k < self.size else 0
+                near = np.flatnonzero((scores >= least) & (scores > 0))
+                near = near[np.argsort(-scores[near], kind="stable")[:k]]
+                yield near, scores[near]
+
+    @cached_property
+    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each term's row, or -1, and the matrix of the commonest terms' weights."""
+        commonest = np.argsort(-self.counts, kind="stable")[:_DENSE_TERMS]
+        rows, matrix = np.full(len(self.counts), -1), np.zeros((len(commonest), self.size))
+        for row, term in enumerate(commonest):
+            postings = slice(self.starts[term], self.starts[term] + self.counts[term])
+            rows[term], matrix[row, self.numbers[postings]] = row, self.weights[postings]
+        return rows, matrix

@@ -3,11 +3,13 @@
 A few abusive words decide a long document's label, so over the whole vocabulary its neighbours
 would merely share its topic. The vectors therefore span the terms that the labels show to matter.
 One more term stands for any word at all, so that a stem which a long text has by chance lies apart
-from the same stem in a short outburst. Document frequencies come from the whole corpus, and within
-that space the search is exact.
+from the same stem in a short outburst. A text without telling terms is searched over all the terms
+of the examples instead. Document frequencies come from the whole corpus, and both searches are
+exact.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -17,13 +19,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.frames import KEY_FIELD, keyed_texts, list_lengths, map_chunks, save
-from tillstream.llm.neighbours import BlockMaxIndex, Vector
+from tillstream.llm.frames import KEY_FIELD, keyed_texts, map_chunks, save
+from tillstream.llm.neighbours import BlockMaxIndex, ScanIndex, Vector
 from tillstream.llm.tokens import as_lists, split_terms
 
 STEM_LENGTHS = (4, 6)
 
 _NOMINATIONS = 8
+_FITTING_STEPS = 5000
 _BAG = "terms array<int>, counts array<int>, length long"
 _VERDICT = (
     "score double, terms array<string>, "
@@ -37,17 +40,16 @@ _Bag = tuple[tuple[int, ...], tuple[int, ...], int]
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` labelled texts, chosen by hash, and ``max_terms`` terms bound the model.
+    """``max_examples`` labelled texts, chosen by hash, bound the model.
 
     A term is a case-folded word or a stem of its first letters. It is a candidate if toxic examples
     have it ``min_lift`` times as often as others, with a likelihood-ratio statistic of
-    ``min_evidence``.
+    ``min_evidence``. All candidates are used, unless the caller sets ``max_terms``.
     """
 
     neighbours: int = 10
     max_examples: int = 20_000
-    max_candidates: int = 50_000
-    max_terms: int = 512
+    max_terms: int | None = None
     min_lift: float = 10.0
     min_evidence: float = 20.0
 
@@ -61,23 +63,40 @@ def score_toxicity(
     are those that the text has, and ``neighbours`` the nearest vectors: for each, the first example
     that has it and how many toxic and harmless ones do. Ties go by the vectors' terms.
 
-    A text without such terms, null or empty too, gets the toxic share of such examples; without any
-    labels all scores are 0. Labels with a null, or without a document, are ignored. Examples with
-    one text count once, as toxic if any is. Repeated rows are all returned, other columns are
-    ignored, and an empty corpus gives no rows.
+    A text without telling terms has no ``terms``, and its neighbours are single examples, with ties
+    by id. If it shares no term with any, as a null or empty one, it gets the toxic share of the
+    examples without telling terms. Without any labels all scores are 0. Labels with a null, or
+    without a document, are ignored. Examples with one text count once, as toxic if any is. Repeated
+    rows are all returned, other columns are ignored, and an empty corpus gives no rows.
     """
     texts = keyed_texts(docs)
     examples = save(_examples(texts, labels, settings.max_examples), "toxicity-examples")
-    candidates = _telling_terms(texts, examples, settings)
-    counting = partial(_bags, vocabulary=pa.array(candidates, pa.string()))
-    bags = map_chunks(texts, counting, f"{KEY_FIELD}, {_BAG}")
-    bags = save(bags, "toxicity-bags")
-    chosen = _nominated(bags, examples, settings.max_terms)
-    bags, vocabulary = _narrowed(bags, chosen), [candidates[number] for number in chosen]
+    labelled = texts.join(F.broadcast(examples), "key")
+    labelled = labelled.repartition(docs.sparkSession.sparkContext.defaultParallelism, "key")
+    labelled = save(labelled.dropDuplicates(["key"]), "toxicity-texts")
+    counts = save(_term_counts(labelled), "toxicity-terms")
+    vocabulary = _telling_terms(counts, examples, settings)
+    counting = partial(_bags, vocabulary=pa.array(vocabulary, pa.string()))
+    bags = save(map_chunks(texts, counting, f"{KEY_FIELD}, {_BAG}"), "toxicity-bags")
+    if settings.max_terms is not None:
+        chosen = _nominated(bags, examples, settings.max_terms)
+        bags, vocabulary = _narrowed(bags, chosen), [vocabulary[number] for number in chosen]
 
     known = bags.join(F.broadcast(examples), "key").distinct().toArrow()
     model = _Model(known, vocabulary, _rarities(bags, len(vocabulary)), settings.neighbours)
-    return map_chunks(bags, model.judge, f"doc_id long, {_VERDICT}", list_lengths("terms"))
+    wide = _WideModel(texts, labelled, counts, model.base_rate, settings.neighbours)
+    wide.calibrate(labelled.join(bags.where(F.size("terms") > 0), "key", "left_anti"))
+    return map_chunks(texts, partial(_judge, model=model, wide=wide), f"doc_id long, {_VERDICT}")
+
+
+def _judge(chunk: pa.RecordBatch, model: "_Model", wide: "_WideModel") -> dict:
+    """The verdicts for a chunk of ``key, text`` rows."""
+    bags = _bags_of(pa.table(_bags(chunk, pa.array(model.vocabulary, pa.string()))))
+    others = wide.verdicts(chunk.filter(pa.array([not bag[0] for bag in bags])))
+    verdict = cache(model.verdict)
+    scores, terms, neighbours = zip(*(verdict(bag) if bag[0] else next(others) for bag in bags))
+    ids = chunk["key"].field("doc_id")
+    return {"doc_id": ids, "score": scores, "terms": terms, "neighbours": neighbours}
 
 
 def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -127,7 +146,17 @@ def _label_counts(chunk: pa.RecordBatch) -> dict:
     }
 
 
-def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> list[str]:
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """``term, toxic, harmless``: how many examples of each kind have a term."""
+    return (
+        map_chunks(labelled, _label_counts, "term string, toxic long, harmless long")
+        .where("term IS NOT NULL")
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
+    )
+
+
+def _telling_terms(counts: DataFrame, examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     """The candidate terms, the most telling first."""
     n_toxic, n_harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     toxic, harmless = F.col("toxic"), F.col("harmless")
@@ -141,16 +170,10 @@ def _telling_terms(texts: DataFrame, examples: DataFrame, settings: ToxicitySett
         + log_likelihood(n_toxic - toxic, n_harmless - harmless)
         - log_likelihood(F.lit(n_toxic), F.lit(n_harmless))
     )
-    labelled = texts.join(F.broadcast(examples), "key").dropDuplicates(["key"])
     telling = (
-        map_chunks(labelled, _label_counts, "term string, toxic long, harmless long")
-        .where("term IS NOT NULL")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("harmless").alias("harmless"))
-        .where(toxic * n_harmless >= harmless * n_toxic * settings.min_lift)
+        counts.where(toxic * n_harmless >= harmless * n_toxic * settings.min_lift)
         .where(evidence >= settings.min_evidence)
         .orderBy(evidence.desc(), "term")
-        .limit(settings.max_candidates)
     )
     return [row.term for row in telling.collect()]
 
@@ -223,16 +246,11 @@ class _Model:
         self.index = BlockMaxIndex(vectors, len(self.rarities))
         self.curve = self._calibration(vectors)
 
-    def judge(self, chunk: pa.RecordBatch) -> dict:
-        """The verdicts for a chunk of ``key, terms, counts`` rows."""
-        scores, terms, neighbours = zip(*map(cache(self._verdict), _bags_of(chunk)))
-        ids = chunk["key"].field("doc_id")
-        return {"doc_id": ids, "score": scores, "terms": terms, "neighbours": neighbours}
-
-    def _verdict(self, bag: _Bag) -> tuple[float, list[str], list[tuple]]:
+    def verdict(self, bag: _Bag) -> tuple[float, list[str], list[tuple]]:
+        """The score, terms and neighbours of a text with telling terms."""
         near, cosines = self.index.search(self._vector(bag), self.k)
         toxic, sizes = self.toxic[near], self.sizes[near]
-        share = self._vote(cosines, toxic, sizes)
+        share = _vote(cosines, toxic, sizes, self.base_rate)
         score = np.interp(share, *self.curve) if len(near) else self.base_rate
         columns = self.first_ids[near], cosines, toxic, sizes - toxic
         evidence = list(zip(*(column.tolist() for column in columns)))
@@ -246,11 +264,6 @@ class _Model:
         weights = (1 + np.log(counts)) * self.rarities[terms]
         return terms, weights / np.linalg.norm(weights)
 
-    def _vote(self, cosines: np.ndarray, toxic: np.ndarray, sizes: np.ndarray) -> float:
-        """The toxic share of votes that weigh more the nearer they are. The base rate has one."""
-        weights = cosines / (1.1 - cosines)
-        return (weights @ toxic + self.base_rate) / (weights @ sizes + 1)
-
     def _calibration(self, vectors: list[Vector]) -> tuple[np.ndarray, np.ndarray]:
         """Fit the labels to the share that each example gets when it is left out of the vote."""
         outcomes = [(0.0, 0, 1), (1.0, 1, 1)]
@@ -260,10 +273,99 @@ class _Model:
             for label, count in enumerate([self.sizes[own] - self.toxic[own], self.toxic[own]]):
                 if count:
                     others = self.toxic[near] - label * left_out, self.sizes[near] - left_out
-                    outcomes.append((self._vote(cosines, *others), label, count))
+                    outcomes.append((_vote(cosines, *others, self.base_rate), label, count))
         return isotonic_curve(outcomes)
 
 
+class _WideModel:
+    """The examples over all their terms, for the texts that have no telling one."""
+
+    def __init__(
+        self, texts: DataFrame, labelled: DataFrame, counts: DataFrame, base_rate: float, k: int
+    ):
+        self.base_rate, self.k = base_rate, k
+        self.vocabulary = counts.select("term").toArrow()["term"].combine_chunks().sort()
+        found = map_chunks(texts, self._frequencies, "term long, texts long")
+        found = found.groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+        frequencies = np.zeros(len(self.vocabulary))
+        frequencies[found["term"].to_numpy()] = found["texts"].to_numpy()
+        self.rarities = np.log((1 + texts.count()) / (1 + frequencies)) + 1
+
+        schema = "doc_id long, text_hash long, toxic int, terms array<int>, weights array<float>"
+        known = save(map_chunks(labelled, self._weighted, schema), "toxicity-vectors")
+        known = known.orderBy("doc_id", "text_hash").toArrow()
+        self.ids, self.hashes, self.toxic = (np.array(column) for column in known.columns[:3])
+        terms, weights = (pc.list_flatten(column).to_numpy() for column in known.columns[3:])
+        sizes = pc.list_value_length(known["terms"]).to_numpy()
+        self.index = ScanIndex(terms, weights, sizes, len(self.vocabulary))
+
+    def calibrate(self, examples: DataFrame) -> None:
+        """Fit the labels to the share that each example gets when it is left out of the vote."""
+        outcomes = map_chunks(examples, self._left_out, "share double, toxic boolean").collect()
+        # Few of these examples are toxic, and an isotonic curve would follow each of them.
+        self.curve = _logistic_curve(sorted(outcomes))
+
+    def verdicts(self, chunk: pa.RecordBatch) -> Iterator[tuple[float, list[str], list[tuple]]]:
+        """The score, terms and neighbours of each ``key, text`` row."""
+        for near, cosines in self.index.search(self._vectors(chunk), self.k):
+            share, toxic = self._share(near, cosines), self.toxic[near]
+            score = np.interp(share, *self.curve) if len(near) else self.base_rate
+            columns = self.ids[near], np.minimum(cosines, 1), toxic, 1 - toxic
+            yield score, [], list(zip(*(column.tolist() for column in columns)))
+
+    def _frequencies(self, chunk: pa.RecordBatch) -> dict:
+        terms = _bags(chunk, self.vocabulary)["terms"].values.to_numpy()
+        return dict(zip(("term", "texts"), np.unique(terms, return_counts=True)))
+
+    def _vectors(self, chunk: pa.RecordBatch) -> list[Vector]:
+        bags = _bags(chunk, self.vocabulary)
+        terms, cuts = bags["terms"].values.to_numpy(), bags["terms"].offsets.to_numpy()[1:-1]
+        weights = (1 + np.log(bags["counts"].values.to_numpy())) * self.rarities[terms]
+        units = (own / np.linalg.norm(own) for own in np.split(weights, cuts))
+        return list(zip(np.split(terms, cuts), units))
+
+    def _weighted(self, chunk: pa.RecordBatch) -> dict:
+        vectors = self._vectors(chunk)
+        return {
+            "doc_id": chunk["key"].field("doc_id"),
+            "text_hash": chunk["key"].field("text_hash"),
+            "toxic": chunk["toxic"].cast(pa.int32()),
+            "terms": [terms.astype(np.int32) for terms, _ in vectors],
+            "weights": [weights.astype(np.float32) for _, weights in vectors],
+        }
+
+    def _share(self, near: np.ndarray, cosines: np.ndarray) -> float:
+        return _vote(cosines, self.toxic[near], np.ones(len(near)), self.base_rate)
+
+    def _left_out(self, chunk: pa.RecordBatch) -> dict:
+        shares, found = [], self.index.search(self._vectors(chunk), self.k + 1)
+        for own, (near, cosines) in zip(chunk["key"].field("text_hash").to_numpy(), found):
+            others = np.flatnonzero(self.hashes[near] != own)[: self.k]
+            shares.append(self._share(near[others], cosines[others]))
+        return {"share": shares, "toxic": chunk["toxic"]}
+
+
+def _vote(cosines: np.ndarray, toxic: np.ndarray, sizes: np.ndarray, base_rate: float) -> float:
+    """The toxic share of votes that weigh more the nearer they are. The base rate has one."""
+    weights = cosines / (1.1 - cosines)
+    return (weights @ toxic + base_rate) / (weights @ sizes + 1)
+
+
+def _logistic_curve(outcomes: list[tuple[float, bool]]) -> tuple[np.ndarray, np.ndarray]:
+    """The points of the sigmoid that fits ``(x, y)`` (Platt, 1999), or a level if all y agree."""
+    grid = np.linspace(0, 1, 1001)
+    xs, ys = np.array(outcomes, float).reshape(-1, 2).T
+    if len(set(ys)) < 2:
+        return grid, np.full(len(grid), ys.max(initial=0))
+    targets = np.where(ys, (ys.sum() + 1) / (ys.sum() + 2), 1 / (len(ys) - ys.sum() + 2))
+    design, line = np.vander(xs, 2), np.zeros(2)
+    # A sigmoid's slope is at most a quarter, so these steps never overshoot.
+    steps = 4 * np.linalg.pinv(design)
+    for _ in range(_FITTING_STEPS):
+        line += steps @ (targets - (1 + np.tanh(design @ line / 2)) / 2)
+    return grid, (1 + np.tanh(np.polyval(line, grid) / 2)) / 2
+
+
 def isotonic_curve(outcomes: list[tuple[float, int, int]]) -> tuple[np.ndarray, np.ndarray]:
     """The points of the rising curve that fits ``(x, y, count)`` best, by pooling violators."""
     pools = []
