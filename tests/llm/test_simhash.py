@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import by_id, corpus, prose, table_rows, words
-from tests.support import columns, values_of
+from tests.support import columns, recorded_stages, values_of
 from tillstream.llm import queries
 from tillstream.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 
@@ -84,3 +84,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     ]
     kept = drop_near_duplicates(corpus(spark, rows))
     assert values_of(kept, "text", "doc_id") == sorted([(one, 7), (two, 7), (three, None)])
+
+
+def test_dropping_near_duplicates_sends_no_probes_to_the_driver(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    with recorded_stages(spark) as stages:
+        assert drop_near_duplicates(docs).count() == 20_000
+    assert max(stage.resultSize() for stage in stages) < 1_000_000

@@ -4,6 +4,8 @@ import csv
 import io
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from hashlib import md5
@@ -87,6 +89,8 @@ def local_session(scratch: Path) -> SparkSession:
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ui.enabled": "false",
+            # Tests read the figures of stages. Beyond this number, even recent ones are forgotten.
+            "spark.ui.retainedStages": "100000",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -209,3 +213,14 @@ def _is_same(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages.extend(map(context.statusStore().lastStageAttempt, numbers))

@@ -74,7 +74,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     leaders = linked.groupBy("component").agg(_earliest("first").alias("first"))
     led = salted_join(linked.drop("first"), leaders, ["component"], "fingerprint")
     firsts = members.where(F.col("component").isNull()).unionByName(led).drop("component")
-    return salted_join(prints, firsts, ["fingerprint"], "key")
+    # Both sides have about a row per document, and take ten times their files' size in memory.
+    return salted_join(prints.hint("merge"), firsts, ["fingerprint"], "key")
 
 
 def _earliest(key: str) -> Column:
@@ -118,7 +119,7 @@ def hamming_links(
             matches.append(_verified(probes, entries, max_distance))
             break
         probes = salted_join(probes, crowded, ["bucket"], "fingerprint", "left")
-        probes = save(probes, "simhash-probes")
+        probes = save(probes, "simhash-probes").hint("merge")
         roomy = probes.where("count IS NULL")
         matches.append(_verified(roomy, roomy.where("is_entry"), max_distance))
         members = probes.where("count IS NOT NULL")
@@ -129,7 +130,8 @@ def hamming_links(
 def _probes(members: DataFrame, width: int, radius: int) -> DataFrame:
     """The buckets within ``radius`` bits of each half of a member's unused bits.
 
-    Of two segments only the greater probes the other, which halves the rows.
+    Of two segments only the greater probes the other, which halves the rows. They are still dozens
+    for each member. Spark takes them for one each and would broadcast them, unless told to merge.
     """
     flips = [
         sum(1 << bit for bit in bits)
@@ -148,6 +150,7 @@ def _probes(members: DataFrame, width: int, radius: int) -> DataFrame:
             f"shiftright(unused, (1 - half) * {width}) & {mask}L AS unused",
             "flip = 0 AS is_entry",
         )
+        .hint("merge")
     )
 
 
