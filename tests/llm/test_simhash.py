@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.support import by_id, corpus, prose, table_rows, words
 from tests.support import columns, recorded_stages, values_of
 from tillstream.llm import queries
+from tillstream.llm.frames import save
 from tillstream.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 
 
@@ -91,3 +92,11 @@ def test_dropping_near_duplicates_sends_no_probes_to_the_driver(spark):
     with recorded_stages(spark) as stages:
         assert drop_near_duplicates(docs).count() == 20_000
     assert max(stage.resultSize() for stage in stages) < 1_000_000
+
+
+@pytest.mark.parametrize("bucket_size", [4096, 2])
+def test_probes_are_not_broadcast_however_small_the_saved_fingerprints(spark, capsys, bucket_size):
+    prints = save(spark.range(3).toDF("fingerprint"), "fingerprints")
+    hamming_links(prints, 3, bucket_size).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
