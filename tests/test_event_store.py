@@ -6,7 +6,16 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NOON, assert_same_rows, frame, stored, uuid, values_of, write_rows
+from tests.support import (
+    NOON,
+    assert_same_rows,
+    frame,
+    recorded_stages,
+    stored,
+    uuid,
+    values_of,
+    write_rows,
+)
 from tillstream.folders import Folder
 from tillstream.jobs.daily_totals import StoreTotals
 from tillstream.operators.events import Lookup
@@ -204,3 +213,18 @@ def test_state_partitions_are_a_setting_that_leaves_the_session_alone(spark, sto
     Follower(store, table, state_partitions=3).catch_up()
     assert [name for name in (table.progress / "state/0").names() if name.isdigit()] == list("012")
     assert spark.conf.getAll == before
+
+
+def test_no_compaction_task_reads_more_than_a_file_holds(spark, tmp_path):
+    events = [stored(n, event_timestamp=NOON - n % 30 * DAY) for n in range(300)]
+    store = EventStore(spark, str(tmp_path / "store"))
+    store.create(write_rows(tmp_path / "history.parquet", "user_events", events))
+    with recorded_stages(spark) as stages:
+        store.compact(rows_per_file=20)
+
+    writing = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    statuses = spark.sparkContext._jsc.sc().statusStore()
+    tasks = statuses.taskList(writing.stageId(), writing.attemptId(), writing.numTasks())
+    metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+    assert [task.shuffleReadMetrics().recordsRead() for task in metrics] == [20] * 15
+    assert values_of(store_layout(store.read()), "events", "files") == [(10, 1)] * 30

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from itertools import count, takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -361,17 +361,36 @@ def _rows_per_date(events: DataFrame) -> Counter[date]:
     return Counter(dict(events.groupBy(utc_date("event_timestamp")).count().collect()))
 
 
+def _deal_dates(sizes: Counter[date], rows_per_file: int) -> tuple[dict[date, int], int]:
+    """The first task of each date, and the number of tasks, so that each sorts one file's worth.
+
+    Quiet dates share a task. Hashing the dates to tasks would heap up busy ones as well.
+    """
+    first_tasks, tasks, room = {}, 0, 0
+    for day, rows in sorted(sizes.items()):
+        if rows <= room:
+            first_tasks[day], room = tasks - 1, room - rows
+        else:
+            first_tasks[day], room = tasks, rows_per_file - rows
+            tasks += math.ceil(rows / rows_per_file)
+    return first_tasks, tasks
+
+
 def _write_by_date(
     events: DataFrame, sizes: Counter[date], rows_per_file: int, folder: Folder
 ) -> None:
     """Write each date as no more files than its size calls for, a busy date by as many tasks."""
+
+    def of_date(numbers: Mapping[date, int]) -> Column:
+        listed = ",".join(f"{day}:{number}" for day, number in numbers.items())
+        return F.str_to_map(F.lit(listed)).cast("map<date,int>")[F.col("event_date")]
+
     files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
-    counts = ",".join(f"{day}:{number}" for day, number in files.items())
-    files_of_date = F.str_to_map(F.lit(counts)).cast("map<date,int>")[F.col("event_date")]
-    tasks = max(folder.spark.sparkContext.defaultParallelism, sum(files.values()) - len(files))
+    first_tasks, tasks = _deal_dates(sizes, rows_per_file)
+    task = of_date(first_tasks) + F.pmod(F.xxhash64("event_id"), of_date(files)).cast("int")
     laid_out = (
         events.withColumn("event_date", utc_date("event_timestamp"))
-        .repartition(tasks, "event_date", F.pmod(F.xxhash64("event_id"), files_of_date))
+        .repartitionById(tasks, task)
         .sortWithinPartitions("event_date", *_FILE_ORDER)
     )
     bloom_filter = {
