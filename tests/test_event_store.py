@@ -215,16 +215,28 @@ def test_state_partitions_are_a_setting_that_leaves_the_session_alone(spark, sto
     assert spark.conf.getAll == before
 
 
+def compact_and_count_per_task(store, rows_per_file):
+    with recorded_stages(store.spark) as stages:
+        store.compact(rows_per_file)
+    writing = max(stages, key=lambda stage: stage.shuffleReadRecords())
+    statuses = store.spark.sparkContext._jsc.sc().statusStore()
+    tasks = statuses.taskList(writing.stageId(), writing.attemptId(), writing.numTasks())
+    metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+    return [task.shuffleReadMetrics().recordsRead() for task in metrics]
+
+
 def test_no_compaction_task_reads_more_than_a_file_holds(spark, tmp_path):
     events = [stored(n, event_timestamp=NOON - n % 30 * DAY) for n in range(300)]
     store = EventStore(spark, str(tmp_path / "store"))
     store.create(write_rows(tmp_path / "history.parquet", "user_events", events))
-    with recorded_stages(spark) as stages:
-        store.compact(rows_per_file=20)
-
-    writing = max(stages, key=lambda stage: stage.shuffleReadRecords())
-    statuses = spark.sparkContext._jsc.sc().statusStore()
-    tasks = statuses.taskList(writing.stageId(), writing.attemptId(), writing.numTasks())
-    metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
-    assert [task.shuffleReadMetrics().recordsRead() for task in metrics] == [20] * 15
+    assert compact_and_count_per_task(store, rows_per_file=20) == [20] * 15
     assert values_of(store_layout(store.read()), "events", "files") == [(10, 1)] * 30
+
+
+def test_each_file_of_a_busy_date_is_sorted_by_a_task_of_its_own(spark, tmp_path):
+    events = [stored(n, event_timestamp=NOON - n % 6 * DAY) for n in range(720)]
+    store = EventStore(spark, str(tmp_path / "store"))
+    store.restore(frame(spark, "user_events", events))
+    counts = compact_and_count_per_task(store, rows_per_file=100)
+    assert len(counts) == 12 and max(counts) <= 100
+    assert values_of(store_layout(store.read()), "events", "files") == [(120, 2)] * 6
