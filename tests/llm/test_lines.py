@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import by_id, corpus, prose, table_rows, words
 from tests.support import values_of
-from tillstream.llm import queries
+from tillstream.llm import lines, queries
 from tillstream.llm.lines import TemplateRules, drop_template_lines, remove_template_lines
 
 NAMES = ["Ada", "Bo", "Cy", "Di", "Ed"]
@@ -113,3 +113,21 @@ def test_all_recurring_lines_go_and_every_template_recurs(spark, sample_data):
         pattern = re.compile(r"\S+".join(map(re.escape, template.split("<*>"))))
         matching = filter(pattern.fullmatch, holders)
         assert len(set().union(*(holders[line] for line in matching))) >= 5
+
+
+def test_lines_that_share_common_tokens_but_no_template_are_not_all_paired(spark, monkeypatch):
+    def counted(*arguments):
+        pairs = possible_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    counts, possible_pairs = [], lines._possible_pairs
+    monkeypatch.setattr(lines, "_possible_pairs", counted)
+    # Each token is in 20 lines of the grid, and no two of those lines have a second one in common.
+    grid = [(x, y, (x + y) % 20) for x in range(20) for y in range(20)]
+    alike = [(0, 0, z) for z in range(1, 20)]
+    texts = [" ".join(["So it", *(prose(n, 1) for n in numbers)]) for numbers in grid + alike]
+    rows = by_id(remove_template_lines(corpus(spark, texts)))
+
+    assert [rows[n]["text"] for n in range(419)] == ["", *texts[1:400], *[""] * 19]
+    assert 0 < sum(counts) < len(texts)

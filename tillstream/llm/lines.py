@@ -12,6 +12,7 @@ the leaf holds. Everything runs as Spark SQL.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillstream.llm.frames import WORD, keyed_rows, keyed_texts, salted_join, sa
 VARIABLE = "<*>"
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+_OPEN_PER_BUCKET = 16
 
 
 @dataclass(frozen=True)
@@ -245,7 +247,7 @@ def _generalised(candidates: DataFrame, rules: TemplateRules) -> DataFrame:
     """``form, free, first``: recurring templates of the candidates, each with an early holder.
 
     Grouping settles most forms, and a look at a few others most of the rest. What is still open
-    then is compared with every form that could share a template with it.
+    then is searched exactly, among the forms that could share a recurring template with it.
     """
     found = save(_dominant(candidates, rules), "line-groups")
     for pair_up in (_likely_pairs, _possible_pairs):
@@ -306,23 +308,148 @@ def _postings(candidates: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(forms: DataFrame, candidates: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``form, other`` for the first few candidates that have a form's rarest common token."""
-    probes = forms.select("form", F.get("cells", F.element_at("common", -1)).alias("cell"))
+    """``form, other`` for the first few candidates that have a form's rarest common token.
+
+    A form that waits for an earlier text is often the first with that token. It also meets the
+    first few with the rarest token of its commonest template.
+    """
+    places = [F.element_at("common", -1)]
+    if rules.keep_first:
+        places.append(F.get("common", F.greatest("needed", F.lit(rules.min_constants)) - 1))
+    cells = F.array_distinct(F.array(*(F.get("cells", place) for place in places)))
+    probes = forms.select("form", F.explode(cells).alias("cell"))
     postings = _postings(candidates).join(probes.select("cell").distinct(), "cell", "left_semi")
     firsts = _earliest(postings, ["cell"], ["since", "other"], rules.min_documents)
     return salted_join(probes, firsts, ["cell"], "form").select("form", "other")
 
 
 def _possible_pairs(forms: DataFrame, candidates: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``form, other`` for all candidates that may be similar to a form.
+    """``form, other`` for enough candidates to show a recurring template of each form that has one.
 
-    If a form can spare ``n`` common tokens, a similar one has one of its ``n + 1`` rarest.
+    All forms of a template are in the bucket of its rarest token, in that of its two rarest, and so
+    on. A bucket with many open forms is split by a further token, unless that makes more pairs.
+    Once its tokens are a template themselves, its first texts stand for all.
     """
-    spare = F.size("common") - F.greatest("needed", F.lit(rules.min_constants))
-    rarest = F.slice(F.reverse("common"), 1, spare + 1)
-    cells = F.transform(rarest, lambda place: F.get("cells", place))
-    probes = forms.select("form", F.explode(cells).alias("cell"))
-    return probes.join(_postings(candidates), "cell").select("form", "other").distinct()
+    seekers = save(_seekers(forms, candidates, rules), "line-seekers")
+    entries = _branches(seekers.select("*", "root.*"))
+    # Most buckets have no open form, and leaving them out is cheaper than summing them up.
+    entries = entries.join(entries.where("before IS NOT NULL").select("bucket"), "bucket", "semi")
+    buckets, pairs = _buckets(entries, rules), []
+    while True:
+        buckets = save(buckets.drop("parent"), "line-buckets")
+        entries = salted_join(entries.drop("parent").hint("merge"), buckets, ["bucket"], "form")
+        entries = save(entries, "line-entries").hint("merge")
+        crowded = buckets.where("is_crowded").select(F.col("bucket").alias("parent"), "pairs")
+        pairs.append(_paired(entries.where("NOT is_crowded"), seekers, rules))
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, pairs).distinct()
+
+        parents = entries.where("is_crowded").withColumn("parent", F.col("bucket"))
+        entries = _branches(parents.join(seekers.select("form", "tokens"), "form"))
+        parts = save(_buckets(entries, rules), "line-parts")
+        costs = parts.groupBy("parent").agg(F.sum("pairs").alias("split_pairs"))
+        whole = crowded.join(costs, "parent").where("split_pairs > pairs").select("parent")
+        pairs.append(_paired(parents.join(whole, "parent", "left_semi"), seekers, rules))
+        buckets = parts.join(whole, "parent", "left_anti")
+
+
+def _seekers(forms: DataFrame, candidates: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Each candidate's common ``tokens`` after the leading ones, and the ``root`` of its buckets.
+
+    An open form looks for a template with a holder ``before`` a given one. For others that is null.
+    """
+
+    def token(place: Column) -> Column:
+        is_constant = ~F.array_contains("masked", place)
+        return F.struct(F.get("cells", place).alias("cell"), is_constant.alias("is_constant"))
+
+    last = F.lit(2**63 - 1)
+    before = F.coalesce("first", F.struct(last.alias("doc_id"), last.alias("text_hash")))
+    least = F.greatest("needed", F.lit(max(rules.min_constants, 1)))
+    leading = F.slice("common", 1, F.least(least - 1, F.lit(rules.leading_tokens)))
+    root = F.struct(
+        F.lit(0).cast("long").alias("bucket"),
+        (F.size("common") - F.size("leading")).alias("unused"),
+        (F.col("needed") - F.size("leading")).alias("places_due"),
+        (rules.min_constants - F.size(F.array_except("leading", "masked"))).alias("constants_due"),
+    )
+    return (
+        candidates.withColumn("leading", leading)
+        .select(
+            "form",
+            "holders",
+            F.array_min("holders").alias("since"),
+            F.size("holders").alias("texts"),
+            F.transform(F.array_except("common", "leading"), token).alias("tokens"),
+            root.alias("root"),
+        )
+        .join(forms.select("form", before.alias("before")), "form", "left")
+    )
+
+
+def _branches(entries: DataFrame) -> DataFrame:
+    """Extend each entry's bucket by every commoner token that leaves enough for a template.
+
+    Only the first ``unused`` of a form's tokens can follow, and a template lacks what is ``due``.
+    """
+    due = F.greatest("places_due", "constants_due", F.lit(1))
+    choices = F.slice("tokens", due, F.greatest(F.col("unused") - due + 1, F.lit(0)))
+    is_constant = F.col("token.is_constant").cast("int")
+    return (
+        entries.select("*", F.posexplode(choices).alias("skipped", "token"))
+        .select(
+            "form",
+            "since",
+            "texts",
+            "before",
+            F.col("bucket").alias("parent"),
+            F.xxhash64("bucket", "token.cell").alias("bucket"),
+            (due - 1 + F.col("skipped")).alias("unused"),
+            (F.col("places_due") - 1).alias("places_due"),
+            (F.col("constants_due") - is_constant).alias("constants_due"),
+        )
+        .hint("merge")
+    )
+
+
+def _buckets(entries: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The buckets in which an open form could find what it looks for, and their ``pairs``."""
+    is_busy = F.col("open") > _OPEN_PER_BUCKET
+    is_template = F.col("due") <= 0
+    partners = F.when(is_template, rules.min_documents).otherwise(F.col("forms"))
+    return (
+        entries.groupBy("parent", "bucket")
+        .agg(
+            F.count("*").alias("forms"),
+            F.count("before").alias("open"),
+            F.sum("texts").alias("texts"),
+            F.max(F.greatest("places_due", "constants_due")).alias("due"),
+            (F.min("since") < F.max("before")).alias("has_earlier"),
+        )
+        .where(F.col("has_earlier") & (F.col("texts") >= rules.min_documents))
+        .select(
+            "parent",
+            "bucket",
+            (F.col("open") * partners).alias("pairs"),
+            (is_busy & ~is_template).alias("is_crowded"),
+            (is_busy & is_template).alias("is_abridged"),
+        )
+    )
+
+
+def _paired(entries: DataFrame, seekers: DataFrame, rules: TemplateRules) -> DataFrame:
+    """``form, other`` within buckets. In an abridged one, the others are of its first texts."""
+    held = (
+        entries.where("is_abridged")
+        .join(seekers.select("form", "holders"), "form")
+        .select("bucket", "form", F.explode("holders").alias("holder"))
+        .groupBy("bucket", "holder")
+        .agg(F.min("form").alias("form"))
+    )
+    firsts = _earliest(held, ["bucket"], ["holder"], rules.min_documents).select("bucket", "form")
+    others = entries.where("NOT is_abridged").select("bucket", "form").union(firsts)
+    probes = entries.where("before IS NOT NULL").select("bucket", "form")
+    return probes.join(others.toDF("bucket", "other"), "bucket").select("form", "other")
 
 
 def _overlaps(
