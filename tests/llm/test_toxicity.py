@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 from string import ascii_lowercase
 from zlib import crc32
 
@@ -108,3 +109,26 @@ def test_every_telling_term_counts_and_a_text_without_any_is_searched_too(spark)
 def test_without_labels_all_scores_are_zero(spark):
     labels = columns(spark, doc_id=[0], toxic=[1]).limit(0)
     assert values_of(score_toxicity(corpus(spark, ["a", ""]), labels), "score") == [0, 0]
+
+
+def test_the_scan_tells_apart_cosines_that_single_precision_cannot():
+    random = np.random.default_rng(0)
+    dense = 1 + random.random((200, 600)) / 1000
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    stored = dense.astype(np.float32)
+    index = ScanIndex(stored.nonzero()[1], stored.ravel(), np.full(200, 600), 600)
+    found = index.search([(np.arange(600), row) for row in dense], 5)
+    expected = np.argsort(-(dense @ stored.T).round(9), kind="stable")[:, :5]
+    assert [near.tolist() for near, _ in found] == expected.tolist()
+
+
+def test_the_examples_are_stored_once_for_calibrating_and_scoring(spark):
+    def sizes():
+        return {file: file.stat().st_size for file in Path(spark.sparkContext._temp_dir).iterdir()}
+
+    docs = corpus(spark, [f"{prose('shared', 1000)} {prose(n, 1)}" for n in range(200)])
+    labels = columns(spark, doc_id=list(range(200)), toxic=[n % 2 for n in range(200)])
+    earlier = sizes()
+    scores = score_toxicity(docs, labels)
+    assert sum(size > 1_000_000 for file, size in sizes().items() if file not in earlier) == 1
+    assert len(by_id(scores)) == 200

@@ -1,5 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -7,8 +8,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +85,16 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def shared_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model to the executors once. In a closure it would be stored anew for every step."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     """The size of each row's ``text``."""
     return pc.binary_length(batch["text"]).fill_null(0).to_numpy()

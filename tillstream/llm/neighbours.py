@@ -2,8 +2,10 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from tillstream.llm.tokens import ranges
 
@@ -15,6 +17,9 @@ _DIGITS = 9
 _DENSE_TERMS = 512
 _QUERIES_AT_ONCE = 64
 
+# Single precision cannot be further off in a sum over the dense terms of two unit vectors.
+_DENSE_ERROR = _DENSE_TERMS * float(np.finfo(np.float32).eps)
+
 # Ascending term numbers, and their positive weights of unit length.
 Vector = tuple[np.ndarray, np.ndarray]
 
@@ -72,17 +77,24 @@ class BlockMaxIndex:
 class ScanIndex:
     """Posting lists that are read in full, for vectors so long that no block could be skipped.
 
-    The commonest terms are multiplied as a dense matrix, which is faster and gives the same sums.
+    The commonest terms are multiplied as a dense matrix, in the precision of the weights. Every
+    vector that rounding could keep from being among the nearest is then scored in full precision.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
         """The vectors lie one after another in ``terms`` and ``weights``, and have ``sizes``."""
         self.size = len(sizes)
-        self.counts = np.bincount(terms, minlength=n_terms)
+        self.counts = np.zeros(n_terms, np.int64)
+        np.add.at(self.counts, terms, 1)
         self.starts = np.cumsum(self.counts) - self.counts
-        order = np.argsort(terms, kind="stable")
-        numbers = np.arange(self.size, dtype=np.min_scalar_type(self.size))
-        self.numbers, self.weights = np.repeat(numbers, sizes)[order], weights[order]
+        self.numbers = np.empty(len(terms), np.min_scalar_type(self.size))
+        self.weights = np.empty_like(weights)
+        # Filled vector by vector, since sorting all postings takes several times their memory.
+        free = self.starts.copy()
+        for number, (start, end) in enumerate(pairwise([0, *np.cumsum(sizes)])):
+            postings = free[terms[start:end]]
+            self.numbers[postings], self.weights[postings] = number, weights[start:end]
+            free[terms[start:end]] = postings + 1
 
     def search(self, queries: Sequence[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, what :meth:`BlockMaxIndex.search` gives."""
@@ -92,23 +104,45 @@ class ScanIndex:
             common = np.zeros((len(batch), len(matrix) + 1))
             for own, (terms, weights) in zip(common, batch):
                 own[rows[terms]] = weights
-            for scores, (terms, weights) in zip(common[:, :-1] @ matrix, batch):
-                rare = rows[terms] < 0
-                counts = self.counts[terms[rare]]
-                postings = ranges(self.starts[terms[rare]], counts)
-                products = self.weights[postings] * np.repeat(weights[rare], counts)
-                scores += np.bincount(self.numbers[postings], products, self.size)
-                scores = scores.round(_DIGITS)
-                least = np.partition(scores, -k)[-k] if k < self.size else 0
-                near = np.flatnonzero((scores >= least) & (scores > 0))
-                near = near[np.argsort(-scores[near], kind="stable")[:k]]
-                yield near, scores[near]
+            common = common[:, :-1]
+            for own, estimates, query in zip(common, common.astype(matrix.dtype) @ matrix, batch):
+                rare = rows[query[0]] < 0
+                sums = self._sums(query[0][rare], query[1][rare])
+                estimates += sums
+                least = np.partition(estimates, -k)[-k] if k < self.size else 0
+                near = np.flatnonzero(estimates > max(least - 2 * _DENSE_ERROR, 0))
+                scores = (own @ matrix[:, near] + sums[near]).round(_DIGITS)
+                best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
+                yield near[best], scores[best]
+
+    def _sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the given terms of a query add to its cosine with each vector."""
+
+        def listed(values: np.ndarray, lists: pa.Array) -> np.ndarray:
+            return np.frombuffer(lists.take(terms).buffers()[2], values.dtype, len(products))
+
+        if not len(products := np.repeat(weights, self.counts[terms])):
+            return np.zeros(self.size)
+        numbers, stored = map(listed, (self.numbers, self.weights), self._lists)
+        products *= stored
+        return np.bincount(numbers, products, self.size)
+
+    @cached_property
+    def _lists(self) -> list[pa.Array]:
+        """Each term's numbers and weights as byte strings, which Arrow copies in one piece."""
+        bounds = np.append(self.starts, len(self.numbers))
+        buffers = (
+            [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+            for values in (self.numbers, self.weights)
+        )
+        return [pa.Array.from_buffers(pa.large_binary(), len(self.starts), own) for own in buffers]
 
     @cached_property
     def _dense(self) -> tuple[np.ndarray, np.ndarray]:
         """Each term's row, or -1, and the matrix of the commonest terms' weights."""
         commonest = np.argsort(-self.counts, kind="stable")[:_DENSE_TERMS]
-        rows, matrix = np.full(len(self.counts), -1), np.zeros((len(commonest), self.size))
+        rows = np.full(len(self.counts), -1)
+        matrix = np.zeros((len(commonest), self.size), self.weights.dtype)
         for row, term in enumerate(commonest):
             postings = slice(self.starts[term], self.starts[term] + self.counts[term])
             rows[term], matrix[row, self.numbers[postings]] = row, self.weights[postings]
