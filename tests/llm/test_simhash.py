@@ -100,3 +100,15 @@ def test_probes_are_not_broadcast_however_small_the_saved_fingerprints(spark, ca
     hamming_links(prints, 3, bucket_size).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_the_groups_of_many_near_duplicates_are_not_broadcast(spark, monkeypatch):
+    pairs = spark.range(100_000).selectExpr(
+        "named_struct('doc_id', id, 'text_hash', xxhash64(id)) AS key",
+        "xxhash64(id DIV 2) ^ (id % 2) AS fingerprint",
+    )
+    monkeypatch.setattr("tillstream.llm.simhash._fingerprints", lambda *_: pairs)
+    with recorded_stages(spark) as stages:
+        groups = near_duplicate_groups(corpus(spark, []))
+        assert groups.where("component_id = doc_id - doc_id % 2").count() == 100_000
+    assert max(stage.resultSize() for stage in stages) < 400_000

@@ -68,7 +68,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     distinct = save(distinct, "simhash-distinct")
     components = connected_components(hamming_links(distinct, max_distance))
     members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    members = save(members, "simhash-members")
+    # Spark would broadcast the linked members and their leaders by the size of this one file.
+    members = save(members, "simhash-members").hint("merge")
 
     linked = members.where(F.col("component").isNotNull())
     leaders = linked.groupBy("component").agg(_earliest("first").alias("first"))

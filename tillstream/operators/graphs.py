@@ -16,6 +16,9 @@ _STEPS_PER_PASS = 8
 _SALTS_PER_CORE = 16
 _PASSES_BY_NAME = 2
 
+# Spark sizes a table of names by its files. Broadcast, it takes ten times that, in every pass.
+_MAX_BROADCAST_EDGES = 10_000
+
 
 def link_members(rows: DataFrame, group: str, member: str) -> DataFrame:
     """``source, target`` edges that connect each group's members: one per row, never all pairs.
@@ -44,20 +47,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (randomised contraction: Boegeholz, Brand and Todor, ICDE 2020). The first passes go by name
     instead, which folds up at once the stars that :func:`link_members` makes.
     """
-    merges = []
+    merges, is_large = [], False
     for pass_no in count():
         edges = _simple(edges)
         edges, measured = materialize_measured(edges, "component-edges", edges=F.count("*"))
         if not measured["edges"]:
             break
         merge = materialize(_lowest_neighbours(edges, pass_no), "component-merges")
+        if measured["edges"] > _MAX_BROADCAST_EDGES:
+            merge, is_large = merge.hint("merge"), True
         merges.append(merge)
         edges = _renamed(_renamed(edges, "source", merge), "target", merge)
 
     components = edges.select(F.col("source").alias("node"), F.col("target").alias("component"))
     for merge in reversed(merges):
         components = _renamed(merge, "component", components)
-    return materialize(components, "components")
+    components = materialize(components, "components")
+    return components.hint("merge") if is_large else components
 
 
 def _simple(edges: DataFrame) -> DataFrame:
