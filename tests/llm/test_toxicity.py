@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, corpus, prose, table_rows
-from tests.support import columns, values_of
+from tests.support import columns, recorded_stages, values_of
 from tillstream.llm import queries
 from tillstream.llm.neighbours import BlockMaxIndex, ScanIndex
 from tillstream.llm.toxicity import ToxicitySettings, isotonic_curve, score_toxicity
@@ -132,3 +132,32 @@ def test_the_examples_are_stored_once_for_calibrating_and_scoring(spark):
     scores = score_toxicity(docs, labels)
     assert sum(size > 1_000_000 for file, size in sizes().items() if file not in earlier) == 1
     assert len(by_id(scores)) == 200
+
+
+def test_the_examples_are_gathered_in_under_four_bytes_a_term(spark):
+    random = np.random.default_rng(0)
+    texts = [" ".join(map(str, random.choice(4000, 2000, replace=False))) for _ in range(300)]
+    labels = columns(spark, doc_id=list(range(300)), toxic=[n % 2 for n in range(300)])
+    with recorded_stages(spark) as stages:
+        score_toxicity(corpus(spark, texts), labels)
+    newest = sorted(Path(spark.sparkContext._temp_dir).iterdir(), key=lambda f: f.stat().st_mtime)
+    assert max(stage.resultSize() for stage in stages) < 4 * 300 * 2000
+    assert 300 * 2000 < newest[-1].stat().st_size < 4 * 300 * 2000
+
+
+def test_high_counts_and_terms_far_apart_keep_their_weights(spark):
+    numbers = " ".join(f"m{n}" for n in range(70_000))
+    far_apart = f"{'a ' * 255}{'b ' * 70_000}z"
+    labels = columns(spark, doc_id=[0, 1], toxic=[0, 0])
+    rows = by_id(score_toxicity(corpus(spark, [numbers, far_apart, far_apart]), labels))
+    cosine = pytest.approx(1)
+    assert rows[2]["neighbours"] == [{"doc_id": 1, "cosine": cosine, "toxic": 0, "harmless": 1}]
+
+
+def test_the_scan_is_exact_with_many_queries_and_mostly_rare_terms():
+    random = np.random.default_rng(0)
+    dense = random.random((300, 4000)) * (random.random((300, 4000)) < 0.05)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    index = ScanIndex(dense.nonzero()[1], dense[dense > 0], (dense > 0).sum(axis=1), 4000)
+    found = index.search([(np.flatnonzero(row), row[row > 0]) for row in dense], 5)
+    assert [near.tolist() for near, _ in found] == np.argsort(-dense @ dense.T)[:, :5].tolist()

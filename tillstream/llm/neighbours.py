@@ -14,8 +14,8 @@ BLOCK_SIZE = 128
 # Cosines are rounded to this many digits, so that the order of a sum never decides a tie.
 _DIGITS = 9
 
-_DENSE_TERMS = 512
-_QUERIES_AT_ONCE = 64
+_DENSE_TERMS = 1024
+_QUERIES_AT_ONCE = 256
 
 # Single precision cannot be further off in a sum over the dense terms of two unit vectors.
 _DENSE_ERROR = _DENSE_TERMS * float(np.finfo(np.float32).eps)
@@ -98,20 +98,22 @@ class ScanIndex:
 
     def search(self, queries: Sequence[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, what :meth:`BlockMaxIndex.search` gives."""
-        rows, matrix = self._dense
+        places, matrix = self._dense
+        room = np.empty((min(len(queries), _QUERIES_AT_ONCE), self.size), matrix.dtype)
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             batch = queries[start : start + _QUERIES_AT_ONCE]
-            common = np.zeros((len(batch), len(matrix) + 1))
+            common = np.zeros((len(batch), matrix.shape[1] + 1))
             for own, (terms, weights) in zip(common, batch):
-                own[rows[terms]] = weights
+                own[places[terms]] = weights
             common = common[:, :-1]
-            for own, estimates, query in zip(common, common.astype(matrix.dtype) @ matrix, batch):
-                rare = rows[query[0]] < 0
+            np.matmul(common.astype(matrix.dtype), matrix.T, out=room[: len(batch)])
+            for own, estimates, query in zip(common, room, batch):
+                rare = places[query[0]] < 0
                 sums = self._sums(query[0][rare], query[1][rare])
-                estimates += sums
+                estimates += sums.astype(matrix.dtype)
                 least = np.partition(estimates, -k)[-k] if k < self.size else 0
                 near = np.flatnonzero(estimates > max(least - 2 * _DENSE_ERROR, 0))
-                scores = (own @ matrix[:, near] + sums[near]).round(_DIGITS)
+                scores = (matrix[near] @ own + sums[near]).round(_DIGITS)
                 best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
                 yield near[best], scores[best]
 
@@ -139,11 +141,11 @@ class ScanIndex:
 
     @cached_property
     def _dense(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's row, or -1, and the matrix of the commonest terms' weights."""
+        """Each term's column, or -1, and each vector's row of the commonest terms' weights."""
         commonest = np.argsort(-self.counts, kind="stable")[:_DENSE_TERMS]
-        rows = np.full(len(self.counts), -1)
-        matrix = np.zeros((len(commonest), self.size), self.weights.dtype)
-        for row, term in enumerate(commonest):
+        places = np.full(len(self.counts), -1, np.int16)
+        matrix = np.zeros((self.size, len(commonest)), self.weights.dtype)
+        for place, term in enumerate(commonest):
             postings = slice(self.starts[term], self.starts[term] + self.counts[term])
-            rows[term], matrix[row, self.numbers[postings]] = row, self.weights[postings]
-        return rows, matrix
+            places[term], matrix[self.numbers[postings], place] = place, self.weights[postings]
+        return places, matrix
