@@ -240,3 +240,12 @@ def test_each_file_of_a_busy_date_is_sorted_by_a_task_of_its_own(spark, tmp_path
     counts = compact_and_count_per_task(store, rows_per_file=100)
     assert len(counts) == 12 and max(counts) <= 100
     assert values_of(store_layout(store.read()), "events", "files") == [(120, 2)] * 6
+
+
+def test_a_busy_day_of_one_exported_file_is_restored_by_several_tasks(spark, tmp_path):
+    ids = spark.range(250_000, numPartitions=1).selectExpr("string(id) AS event_id")
+    events = ids.crossJoin(F.broadcast(frame(spark, "user_events", [stored(0)]).drop("event_id")))
+    store = EventStore(spark, str(tmp_path / "store"))
+    store.restore(events)
+    counts = values_of(store.read().groupBy("_metadata.file_name").count(), "count")
+    assert len(store.commits()) == 1 and sum(counts) == 250_000 and max(counts) <= 100_000

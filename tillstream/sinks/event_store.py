@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from itertools import count, takewhile
@@ -34,6 +34,9 @@ from tillstream.sources.replay import ANY_FILE_AGE, parquet_stream_reader, strea
 MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 4_000_000
 
+# Restored commits are there to be compacted, so larger files would only cost their tasks memory.
+_MAX_ROWS_PER_RESTORED_FILE = 500_000
+
 # Beyond either of these limits the newest commits get a run in the index.
 MAX_UNINDEXED_COMMITS = 16
 MAX_UNINDEXED_ROWS = 100_000
@@ -124,9 +127,12 @@ class EventStore:
         commits = [Commit(number, *size) for number, size in enumerate(sizes, start=1)]
         numbers = ",".join(f"{commit.name}:{commit.number}" for commit in commits)
         numbered = named.withColumn("commit", F.str_to_map(F.lit(numbers))[F.col("commit_name")])
+        counts = Counter({commit.number: commit.rows for commit in commits})
+        rows_per_file = min(self._fitting_file_size(counts.total()), _MAX_ROWS_PER_RESTORED_FILE)
         with self.folder.staging() as staged:
             appends = AppendTable(staged / "appends", STORED_SCHEMA)
-            write_parquet(numbered.hint("rebalance", "commit"), appends.folder, "commit")
+            dealt = _dealt(numbered, "commit", counts, rows_per_file) if commits else numbered
+            write_parquet(dealt, appends.folder, "commit")
             for number, name, rows in commits:
                 appends.commit_folder(number).write_json(NOTE, {"name": name, "rows": rows})
             staged.move("appends", self.folder, "appends")
@@ -361,38 +367,42 @@ def _rows_per_date(events: DataFrame) -> Counter[date]:
     return Counter(dict(events.groupBy(utc_date("event_timestamp")).count().collect()))
 
 
-def _deal_dates(sizes: Counter[date], rows_per_file: int) -> tuple[dict[date, int], int]:
-    """The first task of each date, and the number of tasks, so that each sorts one file's worth.
+def _first_tasks(sizes: Counter, rows_per_file: int) -> tuple[dict[Hashable, int], int]:
+    """The first task of each folder, and the number of tasks, so that each sorts one file's worth.
 
-    Quiet dates share a task. Hashing the dates to tasks would heap up busy ones as well.
+    Small folders share a task. Hashing the folders to tasks would heap up large ones as well.
     """
     first_tasks, tasks, room = {}, 0, 0
-    for day, rows in sorted(sizes.items()):
+    for value, rows in sorted(sizes.items()):
         if rows <= room:
-            first_tasks[day], room = tasks - 1, room - rows
+            first_tasks[value], room = tasks - 1, room - rows
         else:
-            first_tasks[day], room = tasks, rows_per_file - rows
+            first_tasks[value], room = tasks, rows_per_file - rows
             tasks += math.ceil(rows / rows_per_file)
     return first_tasks, tasks
 
 
+def _dealt(events: DataFrame, column: str, sizes: Counter, rows_per_file: int) -> DataFrame:
+    """Give each task one file's worth of events, from the ``sizes`` of a column's values."""
+
+    def of_value(numbers: Mapping[Hashable, int]) -> Column:
+        listed = ",".join(f"{value}:{number}" for value, number in numbers.items())
+        kind = events.schema[column].dataType.simpleString()
+        return F.str_to_map(F.lit(listed)).cast(f"map<{kind},int>")[F.col(column)]
+
+    files = {value: math.ceil(rows / rows_per_file) for value, rows in sizes.items()}
+    first_tasks, tasks = _first_tasks(sizes, rows_per_file)
+    task = of_value(first_tasks) + F.pmod(F.xxhash64("event_id"), of_value(files)).cast("int")
+    return events.repartitionById(tasks, task)
+
+
 def _write_by_date(
     events: DataFrame, sizes: Counter[date], rows_per_file: int, folder: Folder
 ) -> None:
     """Write each date as no more files than its size calls for, a busy date by as many tasks."""
-
-    def of_date(numbers: Mapping[date, int]) -> Column:
-        listed = ",".join(f"{day}:{number}" for day, number in numbers.items())
-        return F.str_to_map(F.lit(listed)).cast("map<date,int>")[F.col("event_date")]
-
-    files = {day: math.ceil(rows / rows_per_file) for day, rows in sizes.items()}
-    first_tasks, tasks = _deal_dates(sizes, rows_per_file)
-    task = of_date(first_tasks) + F.pmod(F.xxhash64("event_id"), of_date(files)).cast("int")
-    laid_out = (
-        events.withColumn("event_date", utc_date("event_timestamp"))
-        .repartitionById(tasks, task)
-        .sortWithinPartitions("event_date", *_FILE_ORDER)
-    )
+    dated = events.withColumn("event_date", utc_date("event_timestamp"))
+    dealt = _dealt(dated, "event_date", sizes, rows_per_file)
+    laid_out = dealt.sortWithinPartitions("event_date", *_FILE_ORDER)
     bloom_filter = {
         "parquet.bloom.filter.expected.ndv#user_id": min(rows_per_file, max(sizes.values())),
         "parquet.bloom.filter.max.bytes": 2 * MAX_ROWS_PER_FILE,
