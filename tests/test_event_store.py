@@ -249,3 +249,15 @@ def test_a_busy_day_of_one_exported_file_is_restored_by_several_tasks(spark, tmp
     store.restore(events)
     counts = values_of(store.read().groupBy("_metadata.file_name").count(), "count")
     assert len(store.commits()) == 1 and sum(counts) == 250_000 and max(counts) <= 100_000
+
+
+def test_the_ids_of_a_batch_are_fetched_once_for_all_parts_of_the_index(spark, store):
+    insert(store, "recent", stored(2))
+    ids = spark.range(40_000).selectExpr("md5(string(id)) AS event_id")
+    known = frame(spark, "user_events", [stored(1), stored(1), stored(2)]).drop("ingested_at")
+    events = ids.crossJoin(known.drop("event_id").limit(1)).unionByName(known)
+    events = events.withColumn("rank", F.lit(0)).localCheckpoint().cache()
+    with recorded_stages(spark) as stages:
+        assert store.insert(events, "batch", ["rank"], None, events.count()) == 40_000
+    events.unpersist()
+    assert sum(stage.resultSize() > 500_000 for stage in stages) == 1

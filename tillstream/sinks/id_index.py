@@ -120,7 +120,8 @@ class IdIndex:
 
         # Only an offered id can match, which bounds the second broadcast as well.
         stored = reduce(DataFrame.union, map(self._ids, runs), recent_ids)
-        known = stored.join(F.broadcast(events.select("event_id")), "event_id", "left_semi")
+        # Spark would move a semi join into each part of the union, and fetch the ids for each.
+        known = stored.join(F.broadcast(events.select("event_id")), "event_id")
         return firsts.join(F.broadcast(known), "event_id", "left_anti")
 
     def _probe(self, events: DataFrame, runs: Sequence[Run], recent_ids: DataFrame) -> list[str]:
