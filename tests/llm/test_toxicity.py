@@ -161,3 +161,60 @@ def test_the_scan_is_exact_with_many_queries_and_mostly_rare_terms():
     index = ScanIndex(dense.nonzero()[1], dense[dense > 0], (dense > 0).sum(axis=1), 4000)
     found = index.search([(np.flatnonzero(row), row[row > 0]) for row in dense], 5)
     assert [near.tolist() for near, _ in found] == np.argsort(-dense @ dense.T)[:, :5].tolist()
+
+
+def scan_index(dense):
+    return ScanIndex(dense.nonzero()[1], dense[dense > 0], (dense > 0).sum(axis=1), dense.shape[1])
+
+
+def unit_rows(dense):
+    return dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
+
+
+def assert_exact(index, stored, asked, k):
+    found = index.search([(np.flatnonzero(row), row[row > 0]) for row in asked], k)
+    for (near, cosines), exact in zip(found, (asked @ stored.T).round(9), strict=True):
+        expected = np.argsort(-exact, kind="stable")[: min(k, np.count_nonzero(exact))]
+        assert near.tolist() == expected.tolist() and cosines.tolist() == exact[expected].tolist()
+
+
+def test_the_scan_skips_the_clusters_of_other_topics(monkeypatch):
+    random = np.random.default_rng(0)
+    on_topic = random.integers(0, 4, (1200, 1)) == np.arange(4000) % 4
+    is_stop_word = np.arange(4000) < 20
+    has_term = random.random(on_topic.shape) < (on_topic | is_stop_word) / np.linspace(1, 20, 4000)
+    dense = unit_rows(has_term * (1 + np.log(1201 / (1 + has_term.sum(axis=0)))))
+    stored, asked = dense[:900].astype(np.float32), dense[900:]
+    index, pairs = scan_index(stored), []
+    products = type(index.clusters[0]).products
+
+    def counted(cluster, rows):
+        pairs.append(len(rows) * len(cluster.matrix))
+        return products(cluster, rows)
+
+    monkeypatch.setattr(type(index.clusters[0]), "products", counted)
+    assert_exact(index, stored, asked, 10)
+    assert sum(pairs) < len(asked) * len(stored) / 2
+
+
+@pytest.mark.parametrize("size", [0, 1, 7, 400])
+def test_the_scan_is_exact_with_copies_and_with_empty_short_and_long_vectors(size):
+    random = np.random.default_rng(0)
+    fullness = np.resize([0, 0.0005, 0.003, 0.05, 0.9], (size + 50, 1))
+    dense = unit_rows(1.0 * (random.random((size + 50, 3000)) < fullness))
+    dense[2::7] = dense[3]
+    stored = dense[:size].astype(np.float32)
+    assert_exact(scan_index(stored), stored, dense, 10)
+
+
+def test_null_empty_and_repeated_rows_are_scored_among_texts_without_telling_terms(spark):
+    texts = [prose(n, 30) for n in range(40)]
+    ids = [*range(40), 0, None, 40, 41]
+    docs = columns(spark, doc_id=ids, text=[*texts, texts[0], texts[0], None, ""])
+    labels = columns(spark, doc_id=[*range(42), None], toxic=[1, *[0] * 41, 1])
+    rows = score_toxicity(docs, labels).collect()
+
+    copies = [row[1:] for row in rows if row.doc_id in (0, None)]
+    assert len(rows) == len(ids) and copies == [copies[0]] * 3
+    assert tuple(copies[0][-1][0]) == (0, pytest.approx(1), 1, 0)
+    assert [row[1:] for row in rows if row.doc_id in (40, 41)] == [(0, [], [])] * 2

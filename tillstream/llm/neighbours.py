toxicity_scores: skip example clusters that hold no neighbour

Symptom: Scoring a corpus took 1,388 CPU seconds a GB, 1,300 of them in Python.
Evidence: The scoring stage took 541 task seconds on 0.51 GB. A profile put four fifths of it in the search over all terms, which multiplied every text with every example over one shared set of common terms.
Fix: Cluster the examples by the terms they use, give each cluster its own common terms, and multiply a text only with clusters whose Cauchy-Schwarz bound can beat its nearest so far. Posting lists are plain NumPy rows instead of Arrow buffers. The search stays exact.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1294 -> 1030 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 2.57 GB, longest task 77 -> 50 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9809 -> 6733 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 24.34 -> 24.34 GB, longest task 178 -> 122 s, peak JVM execution memory of a task 99 -> 99 MB; with hot keys, at 0.6 GB of input CPU 812 -> 603 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,11 +1,11 @@
 """Exact nearest neighbours by cosine, from a block-max inverted index (Ding and Suel, 2011)."""
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
 
 from tillstream.llm.tokens import ranges
 
@@ -14,11 +14,14 @@ BLOCK_SIZE = 128
 # Cosines are rounded to this many digits, so that the order of a sum never decides a tie.
 _DIGITS = 9
 
-_DENSE_TERMS = 1024
+_DENSE_TERMS = 512
 _QUERIES_AT_ONCE = 256
+_POSTINGS_PER_ROW = 8
 
-# Single precision cannot be further off in a sum over the dense terms of two unit vectors.
-_DENSE_ERROR = _DENSE_TERMS * float(np.finfo(np.float32).eps)
+# How the vectors are clustered decides only how much of a search can be skipped.
+_CLUSTERS = 32
+_CLUSTERING_TERMS = 512
+_CLUSTERING_STEPS = 5
 
 # Ascending term numbers, and their positive weights of unit length.
 Vector = tuple[np.ndarray, np.ndarray]
@@ -75,77 +78,197 @@ class BlockMaxIndex:
 
 
 class ScanIndex:
-    """Posting lists that are read in full, for vectors so long that no block could be skipped.
+    """An index for vectors so long that the greatest weights of a block would rule nothing out.
 
-    The commonest terms are multiplied as a dense matrix, in the precision of the weights. Every
+    The vectors are clustered by the terms they use. Each cluster keeps its own commonest terms as a
+    dense matrix, and the rest lies in posting lists that are read in full. A query is multiplied
+    only with the clusters that could hold a neighbour, in the precision of the weights. Every
     vector that rounding could keep from being among the nearest is then scored in full precision.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
         """The vectors lie one after another in ``terms`` and ``weights``, and have ``sizes``."""
-        self.size = len(sizes)
-        self.counts = np.zeros(n_terms, np.int64)
-        np.add.at(self.counts, terms, 1)
-        self.starts = np.cumsum(self.counts) - self.counts
-        self.numbers = np.empty(len(terms), np.min_scalar_type(self.size))
-        self.weights = np.empty_like(weights)
-        # Filled vector by vector, since sorting all postings takes several times their memory.
-        free = self.starts.copy()
-        for number, (start, end) in enumerate(pairwise([0, *np.cumsum(sizes)])):
-            postings = free[terms[start:end]]
-            self.numbers[postings], self.weights[postings] = number, weights[start:end]
-            free[terms[start:end]] = postings + 1
+        self.size, self.precision = len(sizes), weights.dtype
+        spans = pairwise([0, *np.cumsum(sizes)])
+        vectors = [(terms[start:end], weights[start:end]) for start, end in spans]
+        labels = _cluster_labels(vectors, n_terms)
+        # Within the index a vector's number is its place in this order.
+        self.order = np.argsort(labels, kind="stable")
+        self.edges = np.append(np.unique(labels[self.order], return_index=True)[1], self.size)
+        vectors = [vectors[number] for number in self.order]
+
+        self.clusters, rare_counts = [], np.zeros(n_terms, np.int32)
+        for start, end in pairwise(self.edges):
+            counts = _term_counts(vectors[start:end], n_terms)
+            # Long vectors have more terms in common. The mean width is at most _DENSE_TERMS.
+            width = _DENSE_TERMS * math.sqrt(counts.sum() / (end - start) / max(sizes.mean(), 1))
+            commonest = _commonest(counts, int(width))
+            self.clusters.append(_Cluster(slice(start, end), commonest, self.precision))
+            counts[commonest] = 0
+            rare_counts += counts
+        self.postings = _Postings(rare_counts, self.size, self.precision)
+        self._fill(vectors, n_terms)
+
+        dense = [np.empty(0, np.int64), *(cluster.terms for cluster in self.clusters)]
+        self.places = _places(np.unique(np.concatenate(dense)), n_terms)
+        self.columns = [self.places[cluster.terms].astype(np.intp) for cluster in self.clusters]
+        self.n_columns = self.places.max(initial=-1) + 1
+        # Single precision cannot be further off in a sum over the dense terms of two unit vectors.
+        self.error = max(_DENSE_TERMS, *map(len, dense)) * float(np.finfo(np.float32).eps)
 
     def search(self, queries: Sequence[Vector], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, what :meth:`BlockMaxIndex.search` gives."""
-        places, matrix = self._dense
-        room = np.empty((min(len(queries), _QUERIES_AT_ONCE), self.size), matrix.dtype)
-        for start in range(0, len(queries), _QUERIES_AT_ONCE):
-            batch = queries[start : start + _QUERIES_AT_ONCE]
-            common = np.zeros((len(batch), matrix.shape[1] + 1))
-            for own, (terms, weights) in zip(common, batch):
-                own[places[terms]] = weights
-            common = common[:, :-1]
-            np.matmul(common.astype(matrix.dtype), matrix.T, out=room[: len(batch)])
-            for own, estimates, query in zip(common, room, batch):
-                rare = places[query[0]] < 0
-                sums = self._sums(query[0][rare], query[1][rare])
-                estimates += sums.astype(matrix.dtype)
-                least = np.partition(estimates, -k)[-k] if k < self.size else 0
-                near = np.flatnonzero(estimates > max(least - 2 * _DENSE_ERROR, 0))
-                scores = (matrix[near] @ own + sums[near]).round(_DIGITS)
-                best = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
-                yield near[best], scores[best]
-
-    def _sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the given terms of a query add to its cosine with each vector."""
-
-        def listed(values: np.ndarray, lists: pa.Array) -> np.ndarray:
-            return np.frombuffer(lists.take(terms).buffers()[2], values.dtype, len(products))
-
-        if not len(products := np.repeat(weights, self.counts[terms])):
-            return np.zeros(self.size)
-        numbers, stored = map(listed, (self.numbers, self.weights), self._lists)
-        products *= stored
-        return np.bincount(numbers, products, self.size)
+        batches = math.ceil(len(queries) / _QUERIES_AT_ONCE)
+        for start, end in pairwise(np.linspace(0, len(queries), batches + 1, dtype=int)):
+            yield from self._search_batch(queries[start:end], k)
 
-    @cached_property
-    def _lists(self) -> list[pa.Array]:
-        """Each term's numbers and weights as byte strings, which Arrow copies in one piece."""
-        bounds = np.append(self.starts, len(self.numbers))
-        buffers = (
-            [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
-            for values in (self.numbers, self.weights)
-        )
-        return [pa.Array.from_buffers(pa.large_binary(), len(self.starts), own) for own in buffers]
+    def _fill(self, vectors: Sequence[Vector], n_terms: int) -> None:
+        # Filled vector by vector, since sorting all postings takes several times their memory.
+        for cluster in self.clusters:
+            places = _places(cluster.terms, n_terms)
+            for row, (terms, weights) in enumerate(vectors[cluster.span]):
+                columns = places.take(terms)
+                rare = columns < 0
+                cluster.matrix[row].put(columns[~rare], weights[~rare])
+                self.postings.add(cluster.span.start + row, terms[rare], weights[rare])
+
+    def _search_batch(
+        self, queries: Sequence[Vector], k: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        sums = np.empty((len(queries), self.size))
+        # The last column takes the terms that no cluster has, and is never read.
+        common = np.zeros((len(queries), self.n_columns + 1))
+        for row, (terms, weights) in enumerate(queries):
+            sums[row] = self.postings.sums(terms, weights)
+            common[row, self.places[terms]] = weights
+        estimates = sums.astype(self.precision)
+        floors = self._add_dense_terms(estimates, common.astype(self.precision), k)
+        for row, floor in enumerate(floors):
+            near = np.flatnonzero(estimates[row] > floor)
+            near = near[estimates[row, near] > self._floor(estimates[row, near], k)]
+            scores = self._cosines(near, common[row], sums[row])
+            best = np.lexsort((self.order[near], -scores))[: min(k, np.count_nonzero(scores))]
+            yield self.order[near[best]], scores[best]
+
+    def _add_dense_terms(self, estimates: np.ndarray, common: np.ndarray, k: int) -> np.ndarray:
+        """Complete the estimates that matter, and return a floor for each query's neighbours."""
+        floors = np.zeros(len(estimates), self.precision)
+        bounds = np.empty((len(self.clusters), len(estimates)))
+        squares = np.square(common.T, order="C")
+        for cluster, columns, bound in zip(self.clusters, self.columns, bounds):
+            # The dense terms add at most the product of the lengths that both vectors have in them.
+            most = np.outer(np.sqrt(squares[columns].sum(axis=0)), cluster.lengths)
+            most += estimates[:, cluster.span]
+            bound[:] = most.max(axis=1)
+        # A query's most promising cluster comes first, and sets the floor that others have to beat.
+        is_first = bounds == bounds.max(axis=0, initial=0)
+        for first in (True, False):
+            is_due = (is_first == first) & (bounds > floors)
+            for cluster, columns, rows in zip(self.clusters, self.columns, is_due):
+                if rows.any():
+                    found = cluster.products(common[rows].take(columns, axis=1))
+                    found += estimates[rows, cluster.span]
+                    estimates[rows, cluster.span] = found
+                    if first:
+                        floors[rows] = np.maximum(floors[rows], self._floor(found, k))
+        return floors
+
+    def _floor(self, estimates: np.ndarray, k: int) -> np.ndarray | int:
+        """What a vector's estimate must exceed for it to be as near as ``k`` of these."""
+        if estimates.shape[-1] <= k:
+            return 0
+        return np.partition(estimates, -k)[..., -k] - 2 * self.error
+
+    def _cosines(self, near: np.ndarray, common: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """A query's cosines with the vectors of some ascending numbers, in full precision."""
+        cosines, parts = sums[near], pairwise(near.searchsorted(self.edges).tolist())
+        for cluster, columns, (start, end) in zip(self.clusters, self.columns, parts):
+            if start < end:
+                stored = cluster.matrix[near[start:end] - cluster.span.start]
+                cosines[start:end] += stored @ common[columns]
+        return cosines.round(_DIGITS)
+
+
+class _Cluster:
+    """A ``span`` of similar vectors, each with a row of weights for their commonest ``terms``."""
+
+    def __init__(self, span: slice, terms: np.ndarray, precision: np.dtype):
+        self.span, self.terms = span, terms
+        self.matrix = np.zeros((span.stop - span.start, len(terms)), precision)
 
     @cached_property
-    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each term's column, or -1, and each vector's row of the commonest terms' weights."""
-        commonest = np.argsort(-self.counts, kind="stable")[:_DENSE_TERMS]
-        places = np.full(len(self.counts), -1, np.int16)
-        matrix = np.zeros((self.size, len(commonest)), self.weights.dtype)
-        for place, term in enumerate(commonest):
-            postings = slice(self.starts[term], self.starts[term] + self.counts[term])
-            places[term], matrix[self.numbers[postings], place] = place, self.weights[postings]
-        return places, matrix
+    def lengths(self) -> np.ndarray:
+        """The length of each row."""
+        return np.sqrt(np.einsum("ij,ij->i", self.matrix, self.matrix))
+
+    def products(self, queries: np.ndarray) -> np.ndarray:
+        """What the terms add to the cosine of each query with each vector."""
+        return queries @ self.matrix.T
+
+
+class _Postings:
+    """A list of vectors and weights for each term, with room for ``counts`` of them.
+
+    A list is cut into short rows, the last padded with weights of zero. NumPy fetches such a row
+    about as fast as a single value.
+    """
+
+    def __init__(self, counts: np.ndarray, size: int, precision: np.dtype):
+        self.size = size
+        self.rows = (counts + _POSTINGS_PER_ROW - 1) // _POSTINGS_PER_ROW
+        self.starts = np.cumsum(self.rows) - self.rows
+        self.filled = np.zeros_like(counts)
+        self.numbers = np.zeros((self.rows.sum(), _POSTINGS_PER_ROW), np.min_scalar_type(size))
+        self.weights = np.zeros(self.numbers.shape, precision)
+
+    def add(self, number: int, terms: np.ndarray, weights: np.ndarray) -> None:
+        """Put a vector on the lists of the given terms."""
+        filled = self.filled.take(terms)
+        postings = self.starts.take(terms) * _POSTINGS_PER_ROW + filled
+        self.numbers.put(postings, number)
+        self.weights.put(postings, weights)
+        self.filled.put(terms, filled + 1)
+
+    def sums(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the lists add to a query's cosine with each vector."""
+        counts = self.rows[terms]
+        rows = ranges(self.starts[terms], counts)
+        products = np.repeat(weights, counts * _POSTINGS_PER_ROW)
+        products *= self.weights.take(rows, axis=0).ravel()
+        return np.bincount(self.numbers.take(rows, axis=0).ravel(), products, self.size)
+
+
+def _cluster_labels(vectors: Sequence[Vector], n_terms: int) -> np.ndarray:
+    """Each vector's cluster, by k-means on which of the commonest terms it has."""
+    if not vectors:
+        return np.empty(0, np.int64)
+    places = _places(_commonest(_term_counts(vectors, n_terms), _CLUSTERING_TERMS), n_terms)
+    points = np.zeros((len(vectors), _CLUSTERING_TERMS), np.float32)
+    for point, (terms, _) in zip(points, vectors):
+        columns = places.take(terms)
+        point[columns[columns >= 0]] = 1
+    centres = points[:: len(points) // _CLUSTERS + 1]
+    for _ in range(_CLUSTERING_STEPS):
+        labels = np.argmin((centres**2).sum(axis=1) - 2 * (points @ centres.T), axis=1)
+        members = (labels == np.unique(labels)[:, None]).astype(np.float32)
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+    return labels
+
+
+def _term_counts(vectors: Sequence[Vector], n_terms: int) -> np.ndarray:
+    counts = np.zeros(n_terms, np.int32)
+    for terms, _ in vectors:
+        np.add.at(counts, terms, np.int32(1))
+    return counts
+
+
+def _commonest(counts: np.ndarray, limit: int) -> np.ndarray:
+    used = np.flatnonzero(counts)
+    return np.sort(used[np.argsort(-counts[used], kind="stable")[:limit]])
+
+
+def _places(terms: np.ndarray, n_terms: int) -> np.ndarray:
+    """Each term's place among the given ones, or -1."""
+    places = np.full(n_terms, -1, np.int32)
+    places[terms] = np.arange(len(terms))
+    return places
