@@ -13,8 +13,10 @@ from tests.support import (
     SECOND,
     assert_same_rows,
     frame,
+    recorded_stages,
     run_sql,
     stored,
+    uuid,
     values_of,
     write_rows,
 )
@@ -107,6 +109,28 @@ def test_a_late_purchase_withdraws_only_the_views_it_converts(spark, folder):
     assert left == [(times[0], "abandoned"), (times[3], "pending")]
 
 
+def test_a_batch_does_not_read_its_own_purchases_back(spark, folder):
+    kinds = product(range(500), ["view", "purchase"])
+    events = [stored(kind, user_id=f"USER_{kind[0]}", event_type=kind[1]) for kind in kinds]
+    views = AbandonedViews(folder)
+    with recorded_stages(spark) as stages:
+        views.write(frame(spark, "user_events", events[:-1]), 0)
+    assert sum(stage.inputRecords() for stage in stages) < 100
+    assert values_of(views.read(), "user_id") == ["USER_499"]
+
+
+def test_repeated_views_views_without_keys_and_empty_batches(spark, folder):
+    keys = [{}, {"user_id": None}, {"product_id": None}]
+    seen = [stored(n, event_type="view", **key) for n, key in enumerate(keys)]
+    bought = [stored(n + 3, **key) for n, key in enumerate(keys)]
+    twice = (seen + bought) * 2
+    steps = [(seen[:1], [0]), ([], [0]), (twice, [1, 2]), (bought, []), (seen, [1, 2])]
+    views = AbandonedViews(folder)
+    for batch_id, (events, left) in enumerate(steps):
+        views.write(frame(spark, "user_events", events), batch_id)
+        assert values_of(views.read(), "event_id") == sorted(map(uuid, left))
+
+
 @pytest.mark.parametrize("make_table", [UserSessions, AbandonedViews])
 def test_a_batch_opens_only_the_days_it_can_affect_after_a_merge(
     spark, folder, monkeypatch, make_table

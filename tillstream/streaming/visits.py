@@ -130,12 +130,12 @@ class AbandonedViews(LiveTable):
         return stream.select(*self._COLUMNS, "event_type")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        bought = purchase_slots(batch.where(is_purchase()), self.window)
+        with cached(batch), cached(bought):
             days = _days_in_reach(batch, self.window)
-            bought = purchase_slots(batch.where(is_purchase()), self.window)
             self._purchases.upsert(bought, batch_id)
 
-            added = self._unconverted(batch.where(is_view()), days)
+            added = self._unconverted(batch.where(is_view()), bought, days, batch_id)
             withdrawn = self._withdrawn(bought, days, batch_id)
             changes = added.withColumn("removed", F.lit(False)).unionByName(
                 withdrawn.withColumn("removed", F.lit(True))
@@ -147,13 +147,18 @@ class AbandonedViews(LiveTable):
         status = F.when(is_open, "pending").otherwise("abandoned")
         return self._views.read().withColumn("status", status)
 
-    def _unconverted(self, views: DataFrame, days: list[int]) -> DataFrame:
-        """The new views that no purchase so far converts."""
-        viewed = views.select(*_USER_AND_PRODUCT).distinct()
-        purchases = self._purchases.read(
-            restrict=lambda slots: slots.join(viewed, _USER_AND_PRODUCT, "left_semi"), days=days
+    def _unconverted(
+        self, views: DataFrame, purchases: DataFrame, days: list[int], batch_id: int
+    ) -> DataFrame:
+        """The new views that neither this batch's purchases nor earlier ones convert."""
+        slot = slot_number("event_timestamp", self.window).alias("slot")
+        viewed = views.select(*_USER_AND_PRODUCT, slot).distinct()
+        earlier = self._purchases.read(
+            batch_id, lambda slots: slots.join(viewed, viewed.columns, "left_semi"), days
         )
-        marked = mark_converted(views, merge_slots(purchases), self.window)
+        # As in the join above, a missing user or product matches nothing.
+        so_far = purchases.dropna(subset=_USER_AND_PRODUCT).unionByName(earlier)
+        marked = mark_converted(views, merge_slots(so_far), self.window)
         return marked.where(~F.col("converted")).select(*self._COLUMNS)
 
     def _withdrawn(self, purchases: DataFrame, days: list[int], batch_id: int) -> DataFrame:
