@@ -90,16 +90,22 @@ def first_after(value: Column) -> Running:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    row_count: int | None = None,
+    /,
+    **columns: Running,
 ) -> DataFrame:
     """Add running ``columns`` to rows, per key and in ``order``. No keys make all rows one run.
 
     Large keys are found in a sample, which affects only the balance and never the result. The rows
-    are read more than once, so write them out first if they are costly to compute.
+    are read more than once, so write them out first if they are costly to compute. A caller that
+    knows their ``row_count`` saves one of those reads.
     """
     key_hash = F.xxhash64(F.lit(0), *keys)
     position = F.struct(key_hash.alias("key_hash"), *order)
-    cuts = _sample_cuts(rows, position)
+    cuts = _sample_cuts(rows, position, rows.count() if row_count is None else row_count)
     if not cuts.count:
         near = _folded(columns, keys, order)
         return rows.withColumns(
@@ -124,7 +130,7 @@ def scan(
     )
 
 
-def _sample_cuts(rows: DataFrame, position: Column) -> _Cuts:
+def _sample_cuts(rows: DataFrame, position: Column, row_count: int) -> _Cuts:
     """The positions at which a key that fills a whole block starts another.
 
     The sample's size depends on the number of blocks and not on the data. The cuts are fixed here,
@@ -132,7 +138,7 @@ def _sample_cuts(rows: DataFrame, position: Column) -> _Cuts:
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(max(tasks * _BLOCKS_PER_TASK, MIN_BLOCKS), MAX_BLOCKS)
-    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(rows.count(), 1))
+    fraction = min(1.0, blocks * _SAMPLES_PER_BLOCK / max(row_count, 1))
 
     def ends_full_block(sampled: Column, rank: Column) -> Column:
         block_start = F.get("sample", rank - _SAMPLES_PER_BLOCK)

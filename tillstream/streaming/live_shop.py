@@ -3,6 +3,7 @@
 import logging
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +11,18 @@ from pyspark.sql import functions as F
 from tillstream.jobs.loader import BatchAudit
 from tillstream.operators.events import events_from_actions
 from tillstream.operators.ordered import count_before, scan
+from tillstream.session import session_defaults
 from tillstream.settings import Settings
 from tillstream.sinks.landing import write_landing_files
 from tillstream.streaming.ingest import IngestJob
 from tillstream.streaming.runner import stop_between_batches
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
+# Bare ids compress so well that merging partitions by their bytes would heap them on a few tasks.
+_RANKING_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @dataclass
 class RunTotals:
@@ -43,19 +48,36 @@ def produce_while_ingesting(
     They land in several deliveries, each once the one before is committed. The job is started first
     and stopped when it has taken the last file.
     """
-    events = materialize(events_from_actions(actions, catalog, "action_id"), "produced-events")
-    events = materialize(scan(events, [], ["action_id"], place=count_before()), "produced-order")
-    totals = RunTotals(produced=events.count())
-    size = math.ceil(totals.produced / deliveries) or 1
+    events = events_from_actions(actions, catalog, "action_id")
+    events, counts = materialize_measured(events, "produced-events", produced=F.count("*"))
+    totals = RunTotals(produced=counts["produced"])
+    parts = _in_parts(events, totals.produced, deliveries)
 
     query = IngestJob(actions.sparkSession, settings, after_batch=totals.add).start()
     try:
-        for first in range(0, totals.produced, size):
-            delivery = events.where(F.col("place").between(first, first + size - 1))
+        for delivery in parts:
             landing = settings.landing
-            write_landing_files(delivery, landing.folder, landing.rows_per_file, order="place")
+            write_landing_files(delivery, landing.folder, landing.rows_per_file, order="action_id")
             query.processAllAvailable()
     finally:
         stop_between_batches(query)
     log.info("The run has ended: %s", totals)
     return totals
+
+
+def _in_parts(events: DataFrame, row_count: int, parts: int) -> list[DataFrame]:
+    """Equally full, ascending ranges of the events' distinct ``action_id``. A null comes first."""
+    if not row_count:
+        return []
+    action, place = F.col("action_id"), F.col("place")
+    # Only the ids are ranked, so the events are shuffled just once more, on their way to the files.
+    ranked = scan(events.select(action), [], ["action_id"], row_count, place=count_before())
+    firsts = ranked.where((place > 0) & (place % math.ceil(row_count / parts) == 0))
+    with session_defaults(events.sparkSession, _RANKING_DEFAULTS):
+        cuts = sorted(row.action_id for row in firsts.collect())
+
+    def between(start: int | None, end: int | None) -> DataFrame:
+        onwards = events if start is None else events.where(action >= start)
+        return onwards if end is None else onwards.where(action.isNull() | (action < end))
+
+    return [between(start, end) for start, end in pairwise([None, *cuts, None])]
